@@ -1,0 +1,63 @@
+"""Tables with one row per report or per flight, for jobs that should not parse CSV again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.functions.predicates import all_present, is_one_of
+from skytally.operators.changes import newest_per_key
+from skytally.plans.concurrency import run_together
+from skytally.plans.partitions import partitions_in
+from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REPORTED_COLUMNS, REVISABLE_COLUMNS, flight_columns
+from skytally.series.totals import flight_measures
+from skytally.sinks.datasets import Dataset, FolderDataset, Table
+from skytally.sources.raw_zone import RawZone
+
+TYPED_FLIGHTS = Table("typed_flights", {"path": "string"} | FILE_COLUMNS | REPORTED_COLUMNS, ("Year", "Month"))
+
+_REPORT = flight_columns([*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "record_id"]) | {"reissued": "boolean"}
+
+# Partitioned by the month of FlightDate, which is part of the key: all reports of a flight meet in one partition.
+NEWEST_FLIGHTS = Table(
+    "newest_flights", _REPORT | {"flight_year": "int", "flight_month": "int"}, ("flight_year", "flight_month")
+)
+UNKEYED_FLIGHTS = Table("unkeyed_flights", _REPORT | {"delivery": "string"}, ("delivery",))
+
+# A later file wins; within a file, its reissue; within an edition, the later line.
+_PRECEDENCE = (*FILE_COLUMNS, "reissued", "record_id")
+
+
+def convert_history(zone: RawZone, dataset: Dataset) -> DataFrame:
+    """Replace `typed_flights` with every line of the raw zone, stored by its own period, and return the table."""
+    dataset.replace(TYPED_FLIGHTS, zone.read_history(REPORTED_COLUMNS))
+    return dataset.read(TYPED_FLIGHTS)
+
+
+def summarize_periods(typed_flights: DataFrame) -> DataFrame:
+    """Per partition of `typed_flights`: how many files fed it, the dates it spans, and its totals."""
+    return typed_flights.groupBy("Year", "Month").agg(
+        F.count_distinct("path").alias("n_files"),
+        F.min("FlightDate").alias("first_date"),
+        F.max("FlightDate").alias("last_date"),
+        *flight_measures(),
+    )
+
+
+def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, reissued: bool = False) -> None:
+    """Bring `newest_flights` up to date with a delivery, rewriting only the months that it reports on.
+
+    Which report wins is decided from the reports alone, so order and repetition of deliveries do not matter.
+    Reports with a null in the flight key are set aside in `unkeyed_flights`, under the name of the delivery.
+    """
+    reports = flights.withColumn("reissued", F.lit(reissued)).select(*_REPORT)
+    has_key = all_present(*FLIGHT_KEY)
+
+    def quarantine() -> None:
+        dataset.replace_partitions(UNKEYED_FLIGHTS, reports.where(~has_key).withColumn("delivery", F.lit(delivery)))
+
+    def upsert() -> None:
+        month = {"flight_year": F.year("FlightDate"), "flight_month": F.month("FlightDate")}
+        keyed = reports.where(has_key).withColumns(month)
+        stored = dataset.read(NEWEST_FLIGHTS).where(is_one_of(month, partitions_in(keyed, month)))
+        dataset.replace_partitions(NEWEST_FLIGHTS, newest_per_key(stored.unionByName(keyed), FLIGHT_KEY, _PRECEDENCE))
+
+    run_together(dataset.spark, [upsert, quarantine])

@@ -1,0 +1,74 @@
+"""Run a graph algorithm on many graphs at once, each in the way that suits its size.
+
+Route networks are many and small: their edges are bounded by pairs of airports, not by flights. Iterating on them
+with joins would spend nearly all its time starting jobs, so a graph within a checked number of edges is solved
+in the memory of a task. Any larger graph is solved by joins, with a checkpoint after every step.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.plans.lineage import checkpoint
+from skytally.schema import ddl
+
+Arrays = dict[str, np.ndarray]
+
+# Some tens of megabytes of arrays.
+MAX_TASK_EDGES = 1_000_000
+
+
+@dataclass(frozen=True)
+class Graph:
+    """One graph in memory. Edge i leads from `nodes[src[i]]` to `nodes[dst[i]]`; `nodes` is sorted."""
+
+    nodes: np.ndarray
+    src: np.ndarray
+    dst: np.ndarray
+    edge_values: Arrays
+
+
+@dataclass(frozen=True)
+class Algorithm:
+    """Two implementations that give the same `columns`.
+
+    `in_memory` yields the result for one graph in pieces. `by_joins` gets the edges of any number of graphs and
+    the names of the columns that tell them apart.
+    """
+
+    columns: Mapping[str, str]
+    in_memory: Callable[[Graph], Iterator[Arrays]]
+    by_joins: Callable[[DataFrame, list[str]], DataFrame]
+
+
+def solve_graphs(edges: DataFrame, keys: Iterable[str], algorithm: Algorithm, max_task_edges: int) -> DataFrame:
+    """Apply the algorithm to each graph. Edges have the non-null `keys`, `src`, `dst` and any numeric values."""
+    keys, edges = list(keys), checkpoint(edges)
+    large = edges.groupBy(keys).count().where(F.col("count") > max_task_edges)
+    if large.isEmpty():
+        return _solve_in_tasks(edges, keys, algorithm)
+    in_tasks = _solve_in_tasks(edges.join(large, keys, "left_anti"), keys, algorithm)
+    by_joins = algorithm.by_joins(checkpoint(edges.join(large, keys, "left_semi")), keys)
+    return in_tasks.union(by_joins.select(in_tasks.columns))
+
+
+def _solve_in_tasks(edges: DataFrame, keys: list[str], algorithm: Algorithm) -> DataFrame:
+    in_memory = algorithm.in_memory
+    value_columns = [column for column in edges.columns if column not in (*keys, "src", "dst")]
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        graph = Graph(nodes, *np.split(positions, 2), {column: table[column].to_numpy() for column in value_columns})
+        for piece in in_memory(graph):
+            n_rows = len(next(iter(piece.values())))
+            yield pa.record_batch({name: pa.repeat(value, n_rows) for name, value in zip(keys, key)} | piece)
+
+    # An explicit number of tasks, because few bytes of edges can mean much work.
+    spread = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(keys).applyInArrow(solve, ddl({**dict(edges.select(keys).dtypes), **algorithm.columns}))
