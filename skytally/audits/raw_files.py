@@ -71,6 +71,12 @@ def infer_column_types(raw: RawText) -> DataFrame:
     )
 
 
+def inferred_columns(raw: RawText) -> dict[str, str]:
+    """Every column that the files name, with its type over all of them: a schema to read by, where none is declared."""
+    by_name = infer_column_types(raw).groupBy("column_name", "history_type").agg(F.min("position").alias("position"))
+    return {row.column_name: row.history_type for row in by_name.orderBy("position", "column_name").collect()}
+
+
 def check_lines(raw: RawText) -> DataFrame:
     """Every line with its typed core columns, the columns it has bad values in, and a `reason` if it is rejected."""
     names = header_names(F.col("header_line"))

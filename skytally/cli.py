@@ -1,0 +1,214 @@
+"""The command line: `python -m skytally COMMAND ...`, or `spark-submit skytally/__main__.py COMMAND ...`."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skytally.audits import queries as audit_queries
+from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
+from skytally.estimates import queries as estimate_queries
+from skytally.landing import queries as landing_queries
+from skytally.landing.land import MODES, land
+from skytally.loads import jobs
+from skytally.loads import queries as load_queries
+from skytally.loads.conversion import convert_flights, convert_lookups
+from skytally.loads.loaders import LOADERS
+from skytally.models import queries as model_queries
+from skytally.network import queries as network_queries
+from skytally.reports import queries as report_queries
+from skytally.schema import ALL_SERIES
+from skytally.series import queries as series_queries
+from skytally.series.preview import PREVIEW_ROWS, newest_rows
+from skytally.session import open_session
+from skytally.sinks.datasets import Dataset, FolderDataset, Table, open_dataset
+from skytally.sources.archives import read_archives
+from skytally.sources.lookup_files import read_lookup_files
+from skytally.sources.raw_text import raw_text_of
+from skytally.sources.raw_zone import RawZone
+from skytally.streaming import flight_streams
+from skytally.streaming.raw_zone_stream import watch_raw_zone
+from skytally.streaming.target import StreamTarget, await_all
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_QUERY_MODULES = (
+    series_queries,
+    landing_queries,
+    load_queries,
+    audit_queries,
+    report_queries,
+    network_queries,
+    estimate_queries,
+    model_queries,
+)
+
+_STREAMS_WITH_NAMES = {
+    "enriched": flight_streams.follow_enriched,
+    "airline-series": flight_streams.follow_airline_series,
+}
+_STREAMS = _STREAMS_WITH_NAMES | {
+    "origin-totals": flight_streams.follow_origin_totals,
+    "distinct-reports": flight_streams.follow_distinct_reports,
+    "delay-alerts": flight_streams.follow_delay_alerts,
+    "aircraft": flight_streams.follow_aircraft,
+}
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query that runs on a data folder, by name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    args.run(open_session(f"skytally {args.command}"), args)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unpack downloads into the raw zone."""
+    lookup_files = None if args.mode == "month" else read_lookup_files(spark, args.downloads)
+    archives = read_archives(spark, args.downloads)
+    landing = land(RawZone(spark, args.raw_root), archives, lookup_files, args.mode, args.year, args.month)
+    print(f"months landed: {len(landing.landed)}, kept: {len(landing.kept)}, missing: {len(landing.missing)}")
+
+
+def _refresh_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the three daily tables from the whole raw zone."""
+    _preview(jobs.refresh_history(*_places(spark, args), LOADERS[args.layout]), args)
+
+
+def _load_month(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one landed month to the three daily tables."""
+    _preview(jobs.load_month(args.year, args.month, *_places(spark, args), LOADERS[args.layout]), args)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the history and the lookups, then rebuild the daily tables."""
+    downloads = read_archives(spark, args.downloads), read_lookup_files(spark, args.downloads)
+    _preview(jobs.backfill(*downloads, *_places(spark, args), LOADERS[args.layout]), args)
+
+
+def _monthly_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land one month, then add it to the daily tables."""
+    archives = read_archives(spark, args.downloads)
+    _preview(jobs.monthly_run(archives, args.year, args.month, *_places(spark, args), LOADERS[args.layout]), args)
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the landed months that tables of the layout 'tracked' still lack."""
+    _preview(jobs.catch_up(*_places(spark, args)), args)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land newly downloaded lookups and apply them to the daily tables."""
+    changes = jobs.refresh_lookups(read_lookup_files(spark, args.downloads), *_places(spark, args), LOADERS[args.layout])
+    changes.groupBy("series", "change").count().orderBy("series", "change").show()
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the raw zone into a data folder that queries run on."""
+    zone = RawZone(spark, args.raw_root)
+    convert_lookups(zone, args.data_dir)
+    convert_flights(zone, args.data_dir)
+
+
+def _audit_raw_zone(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the raw zone's headers, column types and lines, and store the findings."""
+    raw, findings = raw_text_of(RawZone(spark, args.raw_root)), FolderDataset(spark, args.output)
+    for name, rows in {"file_headers": check_headers(raw), "column_types": infer_column_types(raw)}.items():
+        findings.replace(Table(name, dict(rows.dtypes)), rows)
+    _, quarantine = split_lines(raw, findings)
+    quarantine.groupBy("reason").count().orderBy("reason").show()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each flight file that arrives in the raw zone to the daily tables."""
+    await_all(watch_raw_zone(RawZone(spark, args.raw_root), StreamTarget(FolderDataset(spark, args.output), args.every)))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current as Parquet files of typed flights arrive."""
+    if args.job in _STREAMS_WITH_NAMES and not args.raw_root:
+        raise SystemExit(f"the stream {args.job} needs --raw-root, for the lookups")
+    lookups = [RawZone(spark, args.raw_root).read_lookups()] if args.job in _STREAMS_WITH_NAMES else []
+    target = StreamTarget(FolderDataset(spark, args.output), args.every)
+    await_all(_STREAMS[args.job](flight_streams.read_flight_stream(spark, args.inbox), target, *lookups))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query on a data folder; store the result as Parquet, or show its first rows."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(PREVIEW_ROWS, truncate=40)
+
+
+def _places(spark: SparkSession, args: argparse.Namespace) -> tuple[str, str | None, Dataset]:
+    return args.raw_root, args.staging, open_dataset(spark, args.dataset, args.format, args.staging, dict(args.option))
+
+
+def _preview(tables: DataFrame, args: argparse.Namespace) -> None:
+    if args.preview:
+        newest_rows(tables).orderBy("series", "position").show(PREVIEW_ROWS * len(ALL_SERIES), truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    queries = named_queries()
+    arguments = {
+        "name": {"choices": queries, "metavar": "NAME", "help": "one of the queries below"},
+        "job": {"choices": _STREAMS},
+        "--downloads": {"help": "folder with the monthly ZIP archives, airlines.csv and airports.csv"},
+        "--raw-root": {"help": "folder or bucket that holds raw/"},
+        "--data-dir": {"help": "folder of typed Parquet tables"},
+        "--inbox": {"help": "folder in which Parquet files of flights arrive"},
+        "--output": {"help": "folder to write to"},
+        "--year": {"type": int},
+        "--month": {"type": int, "choices": range(1, 13), "metavar": "MONTH"},
+        "--mode": {"choices": MODES, "default": "all", "help": "'month' needs --year and --month"},
+        "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when done"},
+        "--dataset": {"help": "a folder (with a slash), a catalog database, or a connector's dataset"},
+        "--staging": {"help": "folder for intermediate results; spark.checkpoint.dir by default"},
+        "--format": {"default": "parquet", "help": "parquet, orc, json, or a connector such as bigquery"},
+        "--option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE"), "help": "for connectors"},
+        "--layout": {"choices": LOADERS, "default": "append", "help": "how monthly files enter the tables"},
+        "--preview": {"action": "store_true", "help": "show the newest rows of each table afterwards"},
+    }
+    parser = argparse.ArgumentParser(prog="skytally", description="Airline on-time reports on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        subparser.set_defaults(run=run)
+        for argument in required.split() + optional.split():
+            subparser.add_argument(argument, **arguments[argument]).required = argument in required.split()
+        return subparser
+
+    writing = "--staging --format --option"
+    command(_backfill, "--downloads --raw-root --dataset", f"{writing} --layout --preview")
+    command(_monthly_run, "--year --month --downloads --raw-root --dataset", f"{writing} --layout --preview")
+    command(_land, "--downloads --raw-root", "--mode --year --month")
+    command(_refresh_history, "--raw-root --dataset", f"{writing} --layout --preview")
+    command(_load_month, "--year --month --raw-root --dataset", f"{writing} --layout --preview")
+    command(_catch_up, "--raw-root --dataset", f"{writing} --preview")
+    command(_restate, "--downloads --raw-root --dataset", f"{writing} --layout")
+    command(_convert, "--raw-root --data-dir")
+    command(_audit_raw_zone, "--raw-root --output")
+    command(_watch, "--raw-root --output", "--every")
+    command(_stream, "job --inbox --output", "--raw-root --every")
+    listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in queries.items())
+    command(_query, "name --data-dir", "--output").epilog = f"queries:\n{listing}"
+    return parser

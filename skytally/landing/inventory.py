@@ -21,7 +21,7 @@ def inventory(zone: RawZone) -> DataFrame:
     lines = CsvFiles(zone.spark, _present(zone, [FLIGHTS_PATH, *LOOKUP_PATHS]), wanted).lines()
 
     # The header is the first row of the split that starts the file.
-    order_in_first_split = F.when(F.col("place.file_block_start") == 0, F.col("place.row"))
+    order_in_first_split = F.when(F.col("place.split_start") == 0, F.col("place.row"))
     sizes = {"n_lines": F.lit(1), "n_filled_lines": (~is_blank(F.col("line"))).cast("int"), "n_chars": F.length("line")}
     by_file = lines.groupBy("file").agg(
         *((F.sum(size) - F.min_by(size, order_in_first_split)).alias(name) for name, size in sizes.items())

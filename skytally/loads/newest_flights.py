@@ -1,4 +1,4 @@
-"""Tables with one row per report or per flight, for jobs that should not parse CSV again."""
+"""A table with the newest report of every flight, kept by upserting deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,8 @@ from skytally.functions.predicates import all_present, is_one_of
 from skytally.operators.changes import newest_per_key
 from skytally.plans.concurrency import run_together
 from skytally.plans.partitions import partitions_in
-from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REPORTED_COLUMNS, REVISABLE_COLUMNS, flight_columns
-from skytally.series.totals import flight_measures
-from skytally.sinks.datasets import Dataset, FolderDataset, Table
-from skytally.sources.raw_zone import RawZone
-
-TYPED_FLIGHTS = Table("typed_flights", {"path": "string"} | FILE_COLUMNS | REPORTED_COLUMNS, ("Year", "Month"))
+from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS, flight_columns
+from skytally.sinks.datasets import FolderDataset, Table
 
 _REPORT = flight_columns([*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "record_id"]) | {"reissued": "boolean"}
 
@@ -26,22 +22,6 @@ UNKEYED_FLIGHTS = Table("unkeyed_flights", _REPORT | {"delivery": "string"}, ("d
 _PRECEDENCE = (*FILE_COLUMNS, "reissued", "record_id")
 
 
-def convert_history(zone: RawZone, dataset: Dataset) -> DataFrame:
-    """Replace `typed_flights` with every line of the raw zone, stored by its own period, and return the table."""
-    dataset.replace(TYPED_FLIGHTS, zone.read_history(REPORTED_COLUMNS))
-    return dataset.read(TYPED_FLIGHTS)
-
-
-def summarize_periods(typed_flights: DataFrame) -> DataFrame:
-    """Per partition of `typed_flights`: how many files fed it, the dates it spans, and its totals."""
-    return typed_flights.groupBy("Year", "Month").agg(
-        F.count_distinct("path").alias("n_files"),
-        F.min("FlightDate").alias("first_date"),
-        F.max("FlightDate").alias("last_date"),
-        *flight_measures(),
-    )
-
-
 def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, reissued: bool = False) -> None:
     """Bring `newest_flights` up to date with a delivery, rewriting only the months that it reports on.
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.flights import is_history
 from skytally.landing.land import land_lookups
-from skytally.loads.flight_tables import NEWEST_FLIGHTS, upsert_flights
 from skytally.loads.jobs import backfill, monthly_run
 from skytally.loads.loaders import AppendingLoader, MergingLoader
+from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.loads.publish import publish
 from skytally.months import FIRST_MONTHLY_LOAD, FileMonth
 from skytally.plans.lineage import work_folder

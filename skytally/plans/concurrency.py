@@ -14,6 +14,11 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run all actions to their end, then return their results in order or raise the first one's error."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS, initializer=_activate, initargs=(spark,)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _activate(spark: SparkSession) -> None:
+    """A new thread has no active session, and without one Spark does not find the session's own data sources."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)

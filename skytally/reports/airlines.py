@@ -28,8 +28,15 @@ def period_rollup(flights: DataFrame, lookups: Lookups) -> DataFrame:
     levels = {"airline": "airlane_name", "year": "Year", "quarter": "Quarter", "month": "Month"}
     monthly = series_totals(flights, lookups, AIRLINE, by=["Year", "Quarter", "Month"])
     finest_kept = (F.when(F.grouping(column) == 0, level) for level, column in reversed(levels.items()))
-    rolled = monthly.rollup(*levels.values()).agg(F.coalesce(*finest_kept, F.lit("all")).alias("level"), *summed_measures())
-    return rolled.select("level", *levels.values(), *MEASURES, arr_delay_per_flight())
+    # A rollup of no rows has no grand total, so it is given a row of zero flights that only that total keeps.
+    zero = flights.sparkSession.range(1, numPartitions=1).toDF("n_flights")
+    return (
+        monthly.unionByName(zero, allowMissingColumns=True)
+        .rollup(*levels.values())
+        .agg(F.coalesce(*finest_kept, F.lit("all")).alias("level"), *summed_measures())
+        .where((F.col("n_flights") > 0) | (F.col("level") == "all"))
+        .select("level", *levels.values(), *MEASURES, arr_delay_per_flight())
+    )
 
 
 def monthly_ranking(flights: DataFrame, lookups: Lookups) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,8 +17,8 @@ from skytally.storage import folders
 # Formats that Spark stores as files and that give back exactly what was written, empty strings included.
 FILE_FORMATS = ("parquet", "orc", "json")
 
-# The writer option through which a warehouse connector takes its staging area.
-STAGING_OPTIONS = {"bigquery": "temporaryGcsBucket"}
+# The writer option through which a warehouse connector takes its staging bucket.
+STAGING_BUCKET_OPTIONS = {"bigquery": "temporaryGcsBucket"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -156,13 +157,15 @@ def open_dataset(
     """The dataset that a command line names.
 
     With a file format, a name with a slash is a folder and any other is a catalog database. Every other format
-    is taken for a connector, which gets `options` and, if it stages its loads, the staging folder.
+    is taken for a connector, which gets `options` and, if it stages its loads, the staging folder's bucket.
     """
     if output_format in FILE_FORMATS:
         kind = FolderDataset if "/" in dataset else CatalogDataset
         return kind(spark, dataset, output_format)
-    staged = {STAGING_OPTIONS[output_format]: staging} if staging and output_format in STAGING_OPTIONS else {}
-    return ConnectorDataset(spark, dataset, output_format, {**staged, **(options or {})})
+    options = dict(options or {})
+    if output_format in STAGING_BUCKET_OPTIONS and (bucket := urlsplit(staging or "").netloc):
+        options.setdefault(STAGING_BUCKET_OPTIONS[output_format], bucket)
+    return ConnectorDataset(spark, dataset, output_format, options)
 
 
 def scratch_dataset(spark: SparkSession) -> FolderDataset:

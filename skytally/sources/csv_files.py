@@ -8,7 +8,7 @@ by the positions in its own file. The data is still scanned once, by Spark's par
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_text import header_names, read_as
@@ -20,6 +20,11 @@ from skytally.storage.task_files import TaskFiles
 # A header line, and "" for a quote inside a quoted field.
 CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
 
+# A record id is the slot in which its split starts, followed by its row number within the task.
+# That leaves room for two petabytes, with splits of at least one slot and tasks of up to 268 million rows.
+_SLOT_BYTES = 64 << 10
+_ROWS_PER_SLOT = 1 << 28
+
 
 def file_uri() -> Column:
     """In a file scan, the percent-encoded URI of the file that a row comes from."""
@@ -34,16 +39,16 @@ def percent_decoded(text: Column) -> Column:
 class CsvFiles:
     """The files at or below some locations, narrowed by `wanted`, a condition on `file_uri()`."""
 
-    def __init__(self, spark: SparkSession, locations: list[str], wanted: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, locations: list[str], wanted: Column) -> None:
         self.spark = spark
         self.locations = locations
-        self.wanted = F.lit(True) if wanted is None else wanted
+        self.wanted = wanted
 
     def headers(self) -> DataFrame:
-        """Rows of (file, header_line). Tasks read the first line of each file and no more."""
-        files = self._scan(self.spark.read.format("binaryFile")).select("file", F.col("path").alias("location"))
+        """Rows of (file, length, header_line). Tasks read the first line of each file and no more."""
+        files = self._scan(self.spark.read.format("binaryFile")).select("file", "length", "path")
         cores = self.spark.sparkContext.defaultParallelism
-        return files.coalesce(cores).mapInArrow(_read_first_lines, "file string, header_line string")
+        return files.coalesce(cores).mapInArrow(_read_first_lines, "file string, length bigint, header_line string")
 
     def lines(self) -> DataFrame:
         """Every line without its line end, headers and blank lines too, as (file, place, line).
@@ -51,8 +56,7 @@ class CsvFiles:
         `place` sorts the lines of a file in their order, also when several tasks share the file.
         """
         text = self._scan(self.spark.read.format("text").option("lineSep", "\n"))
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        return text.select("file", place.alias("place"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+        return text.select("file", "place", F.regexp_replace("value", r"\r\z", "").alias("line"))
 
     def records(self) -> DataFrame:
         """The lines that `read` parses, unparsed, as (file, line)."""
@@ -60,31 +64,36 @@ class CsvFiles:
         reader = self.spark.read.format("csv").options(header=True, sep="\r", quote="").schema("line string")
         return self._scan(reader).select("file", "line")
 
-    def read(self, columns: Mapping[str, str], file_columns: Mapping[str, Column] | None = None) -> DataFrame:
+    def read(self, columns: Mapping[str, str], file_columns: Mapping[str, Column], numbered: bool = False) -> DataFrame:
         """One row per line that is not blank. A field that is absent, empty or unreadable is null.
 
-        `file_columns` are expressions over `file`. They come first in the result and are computed once per file.
+        `file_columns` are expressions over `file`; they come first and are computed once per file. `numbered`
+        adds a `record_id` that is unique and grows with the file's name and the line's place in it.
         """
-        file_columns = dict(file_columns or {})
-        named = self.headers().withColumns({"names": header_names(F.col("header_line")), **file_columns})
-        positions = checkpoint(
-            named.select("file", *file_columns, *(F.array_position("names", name).alias(name) for name in columns))
-        )
-        n_files, *taken = positions.agg(F.count("*"), *(F.collect_set(name) for name in columns)).first()
+        layouts = checkpoint(self._layouts(columns, {**file_columns, **({"slot": _first_slot()} if numbered else {})}))
+        positions = [F.col("positions")[index] for index in range(len(columns))]
+        n_files, *candidates = layouts.agg(F.count("*"), *map(F.collect_set, positions)).first()
 
-        width = max((position for of_column in taken for position in of_column), default=0) or 1
+        width = max([1, *(position for of_column in candidates for position in of_column)])
         schema = ddl({f"field_{position}": "string" for position in range(1, width + 1)})
         fields = self._scan(self.spark.read.format("csv").options(**CSV_OPTIONS).schema(schema))
-        values = (
-            read_as(_field_at(F.col(name), of_column), kind).alias(name)
-            for (name, kind), of_column in zip(columns.items(), taken)
-        )
-        joined = fields.join(F.broadcast(positions) if n_files <= BROADCAST_LIMIT_ROWS else positions, "file")
-        return joined.select(*file_columns, *values)
+        rows = fields.join(F.broadcast(layouts) if n_files <= BROADCAST_LIMIT_ROWS else layouts, "file")
+
+        texts = dict(zip(columns, map(_field_at, positions, candidates)))
+        values = (read_as(texts[name], kind).alias(name) for name, kind in columns.items())
+        return rows.select(*file_columns, *values, *([_record_id()] if numbered else []))
+
+    def _layouts(self, columns: Mapping[str, str], file_columns: Mapping[str, Column]) -> DataFrame:
+        """One row per file, with the position of each column in its header, or 0 if it is absent."""
+        named = self.headers().withColumns({"names": header_names(F.col("header_line")), **file_columns})
+        positions = F.array(*(F.array_position("names", name) for name in columns))
+        return named.select("file", *file_columns, positions.alias("positions"))
 
     def _scan(self, reader: DataFrameReader) -> DataFrame:
+        split_start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        place = F.struct(split_start.alias("split_start"), row.alias("row"))
         rows = reader.option("recursiveFileLookup", True).load(self.locations)
-        return rows.where(self.wanted).withColumn("file", file_uri())
+        return rows.where(self.wanted).withColumns({"file": file_uri(), "place": place})
 
 
 def read_csv_file(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
@@ -102,8 +111,19 @@ def _field_at(position: Column, candidates: list[int]) -> Column:
     return F.coalesce(*picks, F.lit(None).cast("string"))
 
 
+def _first_slot() -> Column:
+    """A running total over the list of files, which Spark's file index holds on one machine in any case."""
+    n_slots = F.floor(F.col("length") / _SLOT_BYTES) + 1
+    return F.sum(n_slots).over(Window.orderBy("file")) - n_slots
+
+
+def _record_id() -> Column:
+    slot = F.col("slot") + F.floor(F.col("place.split_start") / _SLOT_BYTES)
+    return (slot * _ROWS_PER_SLOT + F.col("place.row") % _ROWS_PER_SLOT).alias("record_id")
+
+
 def _read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
     for batch in batches:
-        lines = [files.first_line(location) for location in batch["location"].to_pylist()]
-        yield pa.record_batch({"file": batch["file"], "header_line": pa.array(lines, pa.string())})
+        lines = [files.first_line(location) for location in batch["path"].to_pylist()]
+        yield batch.drop_columns("path").append_column("header_line", pa.array(lines, pa.string()))

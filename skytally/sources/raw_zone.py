@@ -73,15 +73,17 @@ class RawZone:
         locations = [self.location(FLIGHTS_PATH)] if locations is None else list(locations)
         return CsvFiles(self.spark, locations, self.flight_path(file_uri()) != "")
 
-    def read_flights(self, files: CsvFiles, columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
-        """The flights in some of the zone's files, each read by its own header."""
+    def read_flights(
+        self, files: CsvFiles, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False
+    ) -> DataFrame:
+        """The flights in some of the zone's files, each read by its own header; if `numbered`, with a `record_id`."""
         path = self.flight_path(F.col("file"))
         year, month = (F.regexp_extract(path, _MONTH_PATTERN, group).try_cast("int") for group in (1, 2))
-        return files.read(columns, {"path": path, "file_year": year, "file_month": month})
+        return files.read(columns, {"path": path, "file_year": year, "file_month": month}, numbered)
 
-    def read_history(self, columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
+    def read_history(self, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False) -> DataFrame:
         """The flights of every file that has been landed, whatever its year."""
-        return self.read_flights(self.flight_files([self._required(FLIGHTS_PATH)]), columns)
+        return self.read_flights(self.flight_files([self._required(FLIGHTS_PATH)]), columns, numbered)
 
     def read_months(self, months: Iterable[FileMonth], columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
         """The flights in the files of these months, whatever their own dates. No other file is listed or opened."""

@@ -1,5 +1,8 @@
-"""Compare a query's result with that of SQL run by DuckDB on the same tables."""
+"""Look at results and plans, and compare results with those of SQL run by DuckDB on the same tables."""
 
+import io
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,4 +46,25 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as plain tuples in a fixed order, nulls first."""
     selected = result.select(*columns) if columns else result
-    return [tuple(row) for row in selected.orderBy(*selected.columns).collect()]
+    return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The result of SQL as plain tuples, in the statement's own order."""
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
+def flights_by_day(stacked: DataFrame) -> dict[str, int]:
+    """The flights that the three daily tables hold for each date, on which they must agree."""
+    counts = {"airline": Counter(), "origin": Counter(), "dest": Counter()}
+    for series, date, n_flights in rows(stacked, "series", "FlightDate", "n_flights"):
+        counts[series][str(date)] += n_flights
+    assert counts["airline"] == counts["origin"] == counts["dest"]
+    return dict(counts["airline"])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
