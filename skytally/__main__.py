@@ -1,6 +1,18 @@
-"""Run the command line."""
+"""Run the command line, with `python -m skytally` or as the script given to `spark-submit`."""
+
+import logging
+from collections.abc import Sequence
+
+from skytally.cli.arguments import build_parser
+from skytally.session import open_session
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    args.run(open_session(f"skytally {args.command}"), args)
 
-from skytally.cli import main
 
 if __name__ == "__main__":
     main()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import file_month_start
 from skytally.functions.predicates import all_present, is_one_of
 from skytally.operators.changes import newest_per_key
+from skytally.plans.joins import broadcast_if_few
+from skytally.plans.lineage import checkpoint
 from skytally.plans.partitions import partitions_in
 from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS
 
@@ -16,13 +18,14 @@ from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_CO
 def repeated_reports(flights: DataFrame) -> DataFrame:
     """Flights reported more than once: in how many files and versions, and the arrival minutes counted too often.
 
-    Few flights repeat, so a narrow count finds them first and only their rows enter the distinct counts.
+    Few flights repeat, so a narrow count finds them first and only their rows enter the distinct counts. Their
+    keys are stored in between: few are then broadcast, and many get a join in which Spark can split a hot key.
     """
     keyed = flights.where(all_present(*FLIGHT_KEY))
-    repeated_keys = keyed.groupBy(*FLIGHT_KEY).count().where("count > 1")
+    repeated_keys = checkpoint(keyed.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count"))
     minutes = F.coalesce("ArrDelayMinutes", F.lit(0.0))
     return (
-        keyed.join(repeated_keys, list(FLIGHT_KEY), "left_semi")
+        keyed.join(broadcast_if_few(repeated_keys), list(FLIGHT_KEY), "left_semi")
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -62,7 +65,8 @@ def find_gaps(flights: DataFrame, min_days: int = 7) -> DataFrame:
     """Stretches of `min_days` or more between two days on which an airline reported departures from an airport."""
     station = ["Reporting_Airline", "OriginAirportID"]
     days = flights.where(all_present(*station, "FlightDate")).groupBy(*station, "FlightDate").count()
-    followed = days.withColumn("next_date", F.lead("FlightDate").over(Window.partitionBy(station).orderBy("FlightDate")))
+    in_date_order = Window.partitionBy(station).orderBy("FlightDate")
+    followed = days.withColumn("next_date", F.lead("FlightDate").over(in_date_order))
     return followed.select(
         *station,
         F.date_add("FlightDate", 1).alias("gap_start"),

@@ -5,22 +5,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.predicates import all_present
 from skytally.plans.joins import join_null_safe
-from skytally.schema import ALL_SERIES, MEASURES, Series
+from skytally.schema import ALL_SERIES, MEASURES
 from skytally.series.totals import flight_measures, summed_measures
 from skytally.sources.lookups import Lookups
 
 
 def audit_codes(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """For each role and code that flights use: its flights, its lookup rows, and the first thing wrong with it."""
-    codes = [role.code_column for role in ALL_SERIES]
-    role = F.coalesce(*(F.when(F.grouping(role.code_column) == 0, role.label) for role in ALL_SERIES))
-    used = (
-        flights.groupingSets([[code] for code in codes], *codes)
-        .agg(role.alias("role"), F.count("*").alias("n_flights"))
-        .withColumn("code", F.coalesce(*(F.col(code).cast("string") for code in codes)))
+    same_name = Window.partitionBy("role", "name")
+    listed = (
+        _lookup_rows(lookups)
+        .withColumn("shares_name", F.min("code").over(same_name) != F.max("code").over(same_name))
+        .groupBy("role", "code")
+        .agg(
+            F.count("*").alias("n_listed"),
+            (F.count_if(F.col("name") != "") > 0).alias("is_named"),
+            F.bool_or("shares_name").alias("shares_name"),
+        )
     )
-    listed = reduce(DataFrame.union, (_listed_codes(lookups, role) for role in ALL_SERIES))
     status = (
         F.when(F.col("code").isNull(), "null_code")
         .when(F.col("n_listed").isNull(), "unmatched")
@@ -29,11 +33,53 @@ def audit_codes(flights: DataFrame, lookups: Lookups) -> DataFrame:
         .when(F.col("shares_name"), "shared_name")
         .otherwise("ok")
     )
-    return used.join(listed, ["role", "code"], "left").select(
-        "role", "code", "n_flights", F.coalesce("n_listed", F.lit(0)).alias("n_lookup_rows"), status.alias("status")
+    used = _used_codes(flights).join(listed, ["role", "code"], "left")
+    n_lookup_rows = F.zeroifnull("n_listed").alias("n_lookup_rows")
+    return used.select("role", "code", "n_flights", n_lookup_rows, status.alias("status"))
+
+
+def suggest_airline_codes(flights: DataFrame, lookups: Lookups) -> DataFrame:
+    """Airline codes that the lookup lacks, each with the listed code that it equals but for case and outer spaces.
+
+    There is no suggestion unless exactly one listed code fits.
+    """
+    used = flights.where(all_present("Reporting_Airline")).groupBy(F.col("Reporting_Airline").alias("code")).count()
+    spelling = F.upper(F.trim("code")).alias("spelling")
+    unmatched = used.join(lookups.airlines, "code", "left_anti").select("*", spelling)
+    unambiguous = (
+        lookups.airlines.groupBy(spelling)
+        .agg(F.min("code").alias("suggested_code"), F.max("code").alias("rival"), F.min("name").alias("suggested_name"))
+        .where("suggested_code = rival")
+    )
+    return unmatched.join(unambiguous, "spelling", "left").select(
+        F.col("code").alias("Reporting_Airline"), F.col("count").alias("n_flights"), "suggested_code", "suggested_name"
     )
 
 
+def compare_lookups(flights: DataFrame, old: Lookups, new: Lookups) -> DataFrame:
+    """Per role, the codes in use that new lookups would change, with their flights and their smallest names.
+
+    A code is 'added', 'dropped', 'renamed', or 'recounted' if it keeps its names but not their number of rows.
+    """
+    both = _lookup_rows(old).withColumn("is_new", F.lit(False)).union(_lookup_rows(new).select("*", F.lit(True)))
+    by_name = both.groupBy("role", "code", "name").agg(
+        F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")
+    )
+    in_old, in_new = F.col("n_old") > 0, F.col("n_new") > 0
+    change = (
+        F.when(~F.bool_or(in_old), "added")
+        .when(~F.bool_or(in_new), "dropped")
+        .when(F.bool_or(in_old != in_new), "renamed")
+        .when(F.bool_or(F.col("n_old") != F.col("n_new")), "recounted")
+    )
+    by_code = by_name.groupBy("role", "code").agg(
+        change.alias("change"),
+        F.min(F.when(in_old, F.col("name"))).alias("old_name"),
+        F.min(F.when(in_new, F.col("name"))).alias("new_name"),
+    )
+    return by_code.where(all_present("change")).join(_used_codes(flights), ["role", "code"])
+
+
 def reconcile(stacked_series: DataFrame, flights: DataFrame) -> DataFrame:
     """Per series and month, the stored totals against those of the raw flights. Only repeated codes part them."""
     period = ["Year", "Month"]
@@ -51,12 +97,17 @@ def reconcile(stacked_series: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def _listed_codes(lookups: Lookups, role: Series) -> DataFrame:
-    rows = lookups.for_series(role).toDF("code", "name").where(F.col("code").isNotNull())
-    same_name = Window.partitionBy("name")
-    flagged = rows.withColumn("shares_name", F.min("code").over(same_name) != F.max("code").over(same_name))
-    return flagged.groupBy(F.lit(role.label).alias("role"), F.col("code").cast("string").alias("code")).agg(
-        F.count("*").alias("n_listed"),
-        (F.count_if(F.col("name") != "") > 0).alias("is_named"),
-        F.bool_or("shares_name").alias("shares_name"),
-    )
+def _used_codes(flights: DataFrame) -> DataFrame:
+    """Rows of (role, code as text, n_flights), from one scan of the flights."""
+    codes = [role.code_column for role in ALL_SERIES]
+    role = F.coalesce(*(F.when(F.grouping(role.code_column) == 0, role.label) for role in ALL_SERIES)).alias("role")
+    counted = flights.groupingSets([[code] for code in codes], *codes).agg(role, F.count("*").alias("n_flights"))
+    code = F.coalesce(*(F.col(code).cast("string") for code in codes)).alias("code")
+    return counted.select("role", code, "n_flights")
+
+
+def _lookup_rows(lookups: Lookups) -> DataFrame:
+    """Rows of (role, code as text, name) for every lookup row that has a code. Airports appear in both roles."""
+    code = F.col("code").cast("string")
+    of_roles = (lookups.of_series(role).select(F.lit(role.label).alias("role"), code, "name") for role in ALL_SERIES)
+    return reduce(DataFrame.union, of_roles).where(all_present("code"))

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.audits.completeness import arrivals_by_lag, find_thin_days
 from skytally.audits.deliveries import check_calendar, compare_editions, find_gaps, profile_columns, repeated_reports
-from skytally.audits.lookup_keys import audit_codes, reconcile
+from skytally.audits.lookup_keys import audit_codes, compare_lookups, reconcile, suggest_airline_codes
+from skytally.audits.plausibility import count_faults
 from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
 from skytally.loads.loaders import AppendingLoader
 from skytally.sinks.datasets import scratch_dataset
+from skytally.sources.lookup_files import parse_lookups
 from skytally.sources.lookups import read_lookups
 from skytally.sources.raw_text import read_raw_text
 from skytally.sources.tables import read_flights, read_table
@@ -33,6 +36,17 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_codes(read_flights(spark, data_dir), read_lookups(spark, data_dir))
 
 
+def airline_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the listed code for each airline code that goes unnamed only because of its case or spaces."""
+    return suggest_airline_codes(read_flights(spark, data_dir), read_lookups(spark, data_dir))
+
+
+def lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which codes the newly downloaded lookups change and how many flights that touches, before restating."""
+    downloaded = parse_lookups(read_table(spark, data_dir, "lookup_files"))
+    return compare_lookups(read_flights(spark, data_dir), read_lookups(spark, data_dir), downloaded)
+
+
 def reconcile_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three daily tables and check their monthly totals against the raw flights."""
     flights, loader = read_flights(spark, data_dir), AppendingLoader(scratch_dataset(spark))
@@ -55,6 +69,21 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(read_flights(spark, data_dir))
 
 
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many monthly files it takes until the flights of a month are all reported."""
+    return arrivals_by_lag(read_flights(spark, data_dir))
+
+
+def thin_reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days with far fewer reports than is usual for their weekday at that time."""
+    return find_thin_days(read_flights(spark, data_dir))
+
+
+def implausible_flight_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each file's reports that cannot be true, such as a departure at 9:75 or a cancelled flight that lands."""
+    return count_faults(read_flights(spark, data_dir))
+
+
 def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the core columns file by file, to spot a delivery that differs from the one before."""
     return profile_columns(read_flights(spark, data_dir))

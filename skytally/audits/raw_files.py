@@ -1,8 +1,6 @@
 """Checks on raw flight files: their headers, the types of their columns, and their single lines."""
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,16 +84,21 @@ def check_lines(raw: RawText) -> DataFrame:
         *((F.array_position(names, column).cast("int") - 1).alias(column) for column in CORE_COLUMNS),
     )
     lines = spread_if_small(raw.lines).join(broadcast_if_small(layouts), "path")
-    fields = lines.withColumn("fields", split_fields(F.col("line")))
-    texts = fields.withColumns({f"{column}_text": field_text(F.get("fields", column)) for column in CORE_COLUMNS})
+    texts = lines.withColumn("fields", split_fields(F.col("line"))).select(
+        *_LINE,
+        "line",
+        (F.size("fields") - F.col("n_fields")).alias("surplus"),
+        *(field_text(F.get("fields", column)).alias(f"{column}_text") for column in CORE_COLUMNS),
+    )
     typed = texts.withColumns({column: read_as(F.col(f"{column}_text"), kind) for column, kind in CORE_COLUMNS.items()})
     is_bad = {column: F.col(f"{column}_text").isNotNull() & F.col(column).isNull() for column in CORE_COLUMNS}
     reason = (
-        F.when(F.size("fields") < F.col("n_fields"), "too_few_fields")
-        .when(F.size("fields") > F.col("n_fields"), "too_many_fields")
-        .when(reduce(operator.or_, is_bad.values()), "bad_value")
+        F.when(F.col("surplus") < 0, "too_few_fields")
+        .when(F.col("surplus") > 0, "too_many_fields")
+        .when(F.col("bad_columns") != "", "bad_value")
     )
-    return typed.select(*_LINE, *CORE_COLUMNS, reason.alias("reason"), _names_where(is_bad).alias("bad_columns"), "line")
+    checked = typed.withColumn("bad_columns", _names_where(is_bad)).withColumn("reason", reason)
+    return checked.select(*_LINE, *CORE_COLUMNS, *_REJECTION)
 
 
 def split_lines(raw: RawText, dataset: Dataset) -> tuple[DataFrame, DataFrame]:

@@ -132,3 +132,74 @@ SELECT file_year, file_month, {_KEY},
     o.ArrDelayMinutes AS old_arr_delay, n.ArrDelayMinutes AS new_arr_delay
 FROM o FULL JOIN n USING (file_year, file_month, {_KEY})
 WHERE o.version IS DISTINCT FROM n.version"""
+
+AIRLINE_CODE_REPAIRS = """
+WITH unmatched AS (
+    SELECT Reporting_Airline, count(*) AS n_flights FROM flights ANTI JOIN airlines ON Code = Reporting_Airline
+    WHERE Reporting_Airline IS NOT NULL GROUP BY ALL)
+SELECT Reporting_Airline, n_flights,
+    CASE WHEN count(DISTINCT Code) = 1 THEN min(Code) END AS suggested_code,
+    CASE WHEN count(DISTINCT Code) = 1 THEN min(Description) END AS suggested_name
+FROM unmatched LEFT JOIN airlines ON upper(trim(Code, ' ')) = upper(trim(Reporting_Airline, ' '))
+GROUP BY Reporting_Airline, n_flights"""
+
+LOOKUP_CHANGES = f"""
+WITH {PARSED_LOOKUPS},
+used AS (
+    SELECT role, code, count(*) AS n_flights
+    FROM (SELECT unnest(['airline', 'origin', 'dest']) AS role,
+            unnest([Reporting_Airline, OriginAirportID::VARCHAR, DestAirportID::VARCHAR]) AS code FROM flights)
+    GROUP BY ALL),
+listed(is_new, is_airline, code, name) AS (
+    SELECT false, true, Code, Description FROM airlines
+    UNION ALL SELECT true, true, Code, Description FROM parsed_airlines
+    UNION ALL SELECT false, false, Code::VARCHAR, {AIRPORT_NAME} FROM airports
+    UNION ALL SELECT true, false, Code::VARCHAR, {AIRPORT_NAME} FROM parsed_airports),
+sides AS (
+    SELECT role, used.code, n_flights,
+        list([name] ORDER BY name) FILTER (NOT is_new) AS old_rows, min(name) FILTER (NOT is_new) AS old_name,
+        list([name] ORDER BY name) FILTER (is_new) AS new_rows, min(name) FILTER (is_new) AS new_name
+    FROM used JOIN listed ON listed.code = used.code AND is_airline = (role = 'airline') GROUP BY ALL)
+SELECT role, code,
+    CASE WHEN old_rows IS NULL THEN 'added' WHEN new_rows IS NULL THEN 'dropped'
+        WHEN list_has_all(old_rows, new_rows) AND list_has_all(new_rows, old_rows) THEN 'recounted'
+        ELSE 'renamed' END AS change,
+    old_name, new_name, n_flights
+FROM sides WHERE old_rows IS DISTINCT FROM new_rows"""
+
+REPORTING_LAG = """
+WITH counted AS (
+    SELECT date_trunc('month', FlightDate)::DATE AS month_start,
+        greatest(12 * (file_year - year(FlightDate)) + file_month - month(FlightDate), 0)::INT AS months_late,
+        count(*) AS n_flights
+    FROM flights WHERE FlightDate IS NOT NULL GROUP BY ALL)
+SELECT own.*, sum(other.n_flights) FILTER (other.months_late <= own.months_late) / sum(other.n_flights)
+    AS share_reported
+FROM counted own JOIN counted other USING (month_start) GROUP BY ALL"""
+
+THIN_REPORTING_DAYS = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(FlightDate), max(FlightDate), INTERVAL 7 DAY))::DATE AS FlightDate
+    FROM flights GROUP BY isodow(FlightDate)),
+daily AS (
+    SELECT FlightDate, count(record_id) AS n_flights FROM calendar LEFT JOIN flights USING (FlightDate) GROUP BY ALL)
+SELECT own.*, avg(other.n_flights) AS usual_flights
+FROM daily own JOIN daily other ON abs(other.FlightDate - own.FlightDate) IN (7, 14, 21, 28)
+GROUP BY ALL HAVING own.n_flights < 0.75 * usual_flights AND usual_flights - own.n_flights > 3 * sqrt(usual_flights)"""
+
+IMPLAUSIBLE_FLIGHT_VALUES = """
+WITH checked AS (
+    SELECT file_year, file_month, record_id, count(*) OVER (PARTITION BY file_year, file_month) AS n_rows,
+        CRSDepTime < 0 OR CRSDepTime > 2359 OR CRSDepTime % 100 > 59 AS impossible_time,
+        OriginAirportID = DestAirportID AS same_airport,
+        CRSElapsedTime <= 0 AS no_duration,
+        Distance <= 0 AS no_distance,
+        DepDelayMinutes > 1440 OR ArrDelayMinutes > 1440 AS delay_over_a_day,
+        Cancelled = 1 AND ArrDelayMinutes IS NOT NULL AS cancelled_but_arrived,
+        list_sum([CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, LateAircraftDelay]) <> ArrDelayMinutes
+            AS causes_do_not_add_up
+    FROM flights)
+SELECT file_year, file_month, fault, count(*) AS n_faulty, min(record_id) AS first_record_id,
+    count(*) / min(n_rows) AS faulty_share
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (file_year, file_month, record_id, n_rows)) INTO NAME fault VALUE applies)
+WHERE applies GROUP BY ALL"""

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A comma and the field behind it. A quoted field is captured with its opening quote but not the closing one.
 _FIELD = r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
+# A line whose quotes enclose whole fields and protect nothing, so that they can simply be dropped.
+_NEEDS_NO_QUOTES = r'\A[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
+
 # Spark's casts also accept ' 5', '1e3', 'NaN' or '2024'; in a flight report those are damage, not values.
 _READABLE = {
     "int": r"\A-?[0-9]+\z",
@@ -22,7 +25,9 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """One array element per field of the line. Pass the elements that are needed to `field_text`."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    at_commas = F.split(F.replace(line, F.lit('"')), ",")
+    field_by_field = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.rlike(_NEEDS_NO_QUOTES), at_commas).otherwise(field_by_field)
 
 
 def field_text(field: Column) -> Column:

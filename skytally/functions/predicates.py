@@ -15,15 +15,25 @@ def all_present(*columns: str) -> Column:
 
 
 def is_one_of(columns: Iterable[str], combinations: Iterable[Sequence]) -> Column:
-    """True if the columns hold one of the combinations of values; `None` matches null. Never null itself."""
+    """True if the columns hold one of the combinations of values; `None` matches null. Never null itself.
+
+    Values that go with the same further values share a test, so whole years of months make two short lists.
+    """
     column, *inner_columns = columns
-    by_value = defaultdict(list)
+    inner_by_value = defaultdict(set)
     for value, *inner_values in combinations:
-        by_value[value].append(inner_values)
-    matches = (
-        F.col(column).eqNullSafe(value) & is_one_of(inner_columns, inner)
-        if inner_columns
-        else F.col(column).eqNullSafe(value)
-        for value, inner in by_value.items()
-    )
-    return reduce(operator.or_, matches, F.lit(False))
+        inner_by_value[value].add(tuple(inner_values))
+    values_by_inner = defaultdict(set)
+    for value, inner in inner_by_value.items():
+        values_by_inner[frozenset(inner)].add(value)
+
+    matches = F.lit(False)
+    for inner, values in values_by_inner.items():
+        match = _is_in(F.col(column), values)
+        matches |= match & is_one_of(inner_columns, inner) if inner_columns else match
+    return matches
+
+
+def _is_in(column: Column, values: set) -> Column:
+    listed = column.isin(sorted(values - {None}))
+    return column.isNull() | listed if None in values else column.isNotNull() & listed

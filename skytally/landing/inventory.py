@@ -1,7 +1,5 @@
 """What the raw zone holds, measured on the landed files themselves."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,15 +8,13 @@ from skytally.landing.land import Landing
 from skytally.months import FileMonth
 from skytally.schema import FILE_COLUMNS
 from skytally.sources.archives import archive_name_of
-from skytally.sources.csv_files import CsvFiles, file_uri
-from skytally.sources.raw_zone import FLIGHTS_PATH, LOOKUP_PATHS, RawZone, month_path
+from skytally.sources.raw_zone import FLIGHT_FILE_GLOB, LOOKUP_PATHS, RawZone, month_path
 from skytally.sources.tables import literal_table
 
 
 def inventory(zone: RawZone) -> DataFrame:
     """Per month or lookup: its source files, and their lines, non-blank lines and characters below the headers."""
-    wanted = (zone.flight_path(file_uri()) != "") | zone.relative_path(file_uri()).isin(*LOOKUP_PATHS)
-    lines = CsvFiles(zone.spark, _present(zone, [FLIGHTS_PATH, *LOOKUP_PATHS]), wanted).lines()
+    lines = zone.files(FLIGHT_FILE_GLOB, *LOOKUP_PATHS).lines()
 
     # The header is the first row of the split that starts the file.
     order_in_first_split = F.when(F.col("place.split_start") == 0, F.col("place.row"))
@@ -34,7 +30,7 @@ def inventory(zone: RawZone) -> DataFrame:
 
 def landed_lines(zone: RawZone, month: FileMonth) -> DataFrame:
     """Every line of a landed month, numbered from 1 within the archive that it came from."""
-    lines = zone.flight_files(_present(zone, [month_path(month)])).lines()
+    lines = zone.files(month_path(month)).lines()
     line_no = F.row_number().over(Window.partitionBy("file").orderBy("place"))
     return lines.select(
         archive_name_of(F.col("file")).alias("archive_name"),
@@ -55,7 +51,3 @@ def month_statuses(zone: RawZone, landing: Landing) -> DataFrame:
         F.coalesce("n_sources", F.lit(0)).alias("n_archives"),
         F.coalesce("n_filled_lines", F.lit(0)).alias("n_lines"),
     )
-
-
-def _present(zone: RawZone, paths: Iterable[str]) -> list[str]:
-    return [zone.location(path) for path in paths if zone.has(path)]

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skytally.schema import AIRLINE_LOOKUP_COLUMNS, AIRPORT_LOOKUP_COLUMNS, FLIGHT_COLUMNS, REPORTED_COLUMNS
 from skytally.series.totals import flight_measures
 from skytally.sinks.datasets import FolderDataset, Table
-from skytally.sources.csv_files import read_csv_file
 from skytally.sources.raw_zone import AIRLINES_PATH, AIRPORTS_PATH, RawZone
 
 TYPED_FLIGHTS = Table("flights.parquet", FLIGHT_COLUMNS | {"path": "string"}, ("Year", "Month"))
@@ -29,8 +28,9 @@ def convert_flights(zone: RawZone, data_dir: str) -> DataFrame:
 
 def convert_lookups(zone: RawZone, data_dir: str) -> None:
     """Replace the folder's airlines and airports with the landed lookups."""
+    folder = FolderDataset(zone.spark, data_dir)
     for path, table in _TYPED_LOOKUPS.items():
-        FolderDataset(zone.spark, data_dir).replace(table, read_csv_file(zone.spark, zone.location(path), table.columns))
+        folder.replace(table, zone.read_lookup_file(path, table.columns))
 
 
 def summarize_periods(typed_flights: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.predicates import all_present, is_one_of
+from skytally.months import FileMonth
 from skytally.operators.changes import newest_per_key
 from skytally.plans.concurrency import run_together
+from skytally.plans.lineage import staged
 from skytally.plans.partitions import partitions_in
 from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS, flight_columns
 from skytally.sinks.datasets import FolderDataset, Table
+from skytally.sources.raw_zone import RawZone
 
 _REPORT = flight_columns([*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "record_id"]) | {"reissued": "boolean"}
 
@@ -41,3 +44,10 @@ def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, re
         dataset.replace_partitions(NEWEST_FLIGHTS, newest_per_key(stored.unionByName(keyed), FLIGHT_KEY, _PRECEDENCE))
 
     run_together(dataset.spark, [upsert, quarantine])
+
+
+def upsert_month(dataset: FolderDataset, zone: RawZone, year: int, month: int, reissued: bool = False) -> None:
+    """Upsert a landed month. Its CSV is parsed once, although the upsert reads a delivery several times."""
+    file = FileMonth.of(year, month)
+    with staged(zone.read_months([file], numbered=True)) as flights:
+        upsert_flights(dataset, flights, f"{file}-reissue" if reissued else str(file), reissued)

@@ -67,6 +67,14 @@ def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.read().drop("last_file")
 
 
+def withdraw_monthly_file(spark: SparkSession, data_dir: str, file: FileMonth = FIRST_MONTHLY_LOAD) -> DataFrame:
+    """Load every file, then take one out again without reading a flight, and return the tables that remain."""
+    loader = MergingLoader(scratch_dataset(spark))
+    loader.rebuild(read_flights(spark, data_dir), read_lookups(spark, data_dir))
+    loader.withdraw(file)
+    return loader.read()
+
+
 def restate_series_after_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the series, apply the newly downloaded lookups, and list the rows inserted, updated or deleted."""
     flights = read_flights(spark, data_dir)

@@ -25,6 +25,10 @@ WITH newest_editions AS (
     UNION ALL BY NAME SELECT * FROM reissued_flights)
 SELECT * FROM {stacked(enriched("newest_editions"))}"""
 
+WITHDRAW_MONTHLY_FILE = f"""
+WITH remaining AS (FROM flights WHERE 100 * file_year + file_month <> 202401)
+SELECT * FROM {stacked(enriched("remaining"), measures=_WITH_LAST_FILE)}"""
+
 RESTATE_SERIES_AFTER_LOOKUP_REFRESH = f"""
 WITH {PARSED_LOOKUPS},
 earlier AS {stacked(enriched())},

@@ -28,7 +28,8 @@ def delay_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
         "month": F.month("FlightDate"),
     }
     complete = all_present("Reporting_Airline", "OriginAirportID", "FlightDate", "DepDelayMinutes")
-    model = fit_additive(flights.where(complete & has_valid_departure_time()), factors, F.col("DepDelayMinutes"), penalty)
+    observed = flights.where(complete & has_valid_departure_time())
+    model = fit_additive(observed, factors, F.col("DepDelayMinutes"), penalty)
     return model.where(F.col("factor") != MEAN).withColumnsRenamed({"n_rows": "n_flights", "effect": "effect_mins"})
 
 

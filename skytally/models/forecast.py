@@ -55,7 +55,7 @@ def forecast_airlines(flights: DataFrame, cutoff: datetime.date, weeks_ahead: in
 
 
 def _weekly_examples(past: DataFrame, weeks_ahead: int) -> DataFrame:
-    """For every week since an airline's first flight (the last is week -1): its averages, and the totals that followed."""
+    """For every week from an airline's first flight to week -1: its averages, and the totals that followed."""
     series = ["Reporting_Airline", "measure"]
     flown = past.groupBy(*series, F.floor(F.col("day") / 7).alias("flown_week")).agg(
         F.sum("value").alias("total"), F.max("day").alias("last_day")

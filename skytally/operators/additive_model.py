@@ -83,7 +83,8 @@ def _split(term: str) -> tuple[str, str | None]:
 
 def _count_pairs(rows: DataFrame, factors: Mapping[str, Column], target: Column) -> DataFrame:
     observations = rows.select(*(level.alias(name) for name, level in factors.items()), target.alias("target"))
-    terms = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, _term(F.lit(name), F.col(name))) for name in factors)))
+    grouped_terms = (F.when(F.grouping(name) == 0, _term(F.lit(name), F.col(name))) for name in factors)
+    terms = F.array_compact(F.array(*grouped_terms))
     return (
         observations.groupingSets([list(pair) for pair in combinations(factors, 2)], *factors)
         .agg(terms.alias("terms"), F.count("*").alias("n"), F.sum("target").alias("total"))

@@ -24,13 +24,12 @@ def differences(old: DataFrame, new: DataFrame, keys: Iterable[str], measures: I
     """
     keys, measures = list(keys), list(measures)
     both = old.select(*keys, *measures, F.lit(False).alias("is_new")).union(new.select(*keys, *measures, F.lit(True)))
-    is_new = F.col("is_new")
-    sides = both.groupBy(*keys).agg(
-        *(
-            F.when(F.bool_or(on_side), F.struct(*(F.sum(F.when(on_side, F.col(m))).alias(m) for m in measures))).alias(side)
-            for side, on_side in {"old": ~is_new, "new": is_new}.items()
-        )
-    )
+
+    def totals_of(on_side: Column) -> Column:
+        sums = (F.sum(F.when(on_side, F.col(measure))).alias(measure) for measure in measures)
+        return F.when(F.bool_or(on_side), F.struct(*sums))
+
+    sides = both.groupBy(*keys).agg(totals_of(~F.col("is_new")).alias("old"), totals_of(F.col("is_new")).alias("new"))
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys, "new.*", change.alias("change"))
 

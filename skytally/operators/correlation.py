@@ -26,6 +26,7 @@ def pairwise_correlation(daily: DataFrame, min_days: int, series_per_block: int
 
     Pairs need `min_days` shared days. The correlation is null if either series is constant on them.
     """
+    # With one point per day, the calendar bounds a series.
     points = F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")).alias("points")
     series = checkpoint(daily.groupBy("id").agg(points).where(F.size("points") >= min_days))
     n_blocks = max(1, math.ceil(series.count() / series_per_block))

@@ -1,13 +1,14 @@
 """k-means on standardized features, with many restarts for the price of one.
 
-A single run often ends in a poor local optimum, and every restart in Spark costs dozens of jobs. So the restarts
-run on a weighted sample of bounded size (a lightweight coreset; Bachem, Lucic and Krause, 2018), and only the
-best of them is refined by Lloyd's steps in Spark, over all points.
+A single run often ends in a poor local optimum, and every restart in MLlib costs dozens of jobs. So tasks run the
+restarts side by side on a weighted sample of bounded size (a lightweight coreset; Bachem, Lucic and Krause, 2018).
+The best of them is then refined by Lloyd's steps over all points, each step one aggregation.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,12 @@ MAX_STEPS = 100
 
 
 def with_clusters(
-    rows: DataFrame, row_id: str, features: Mapping[str, Column], k: int, seed: int = 0, coreset_size: int = CORESET_SIZE
+    rows: DataFrame,
+    row_id: str,
+    features: Mapping[str, Column],
+    k: int,
+    seed: int = 0,
+    coreset_size: int = CORESET_SIZE,
 ) -> DataFrame:
     """Add `cluster_id`, from 0 to k - 1. No cluster is empty; there are fewer only with fewer distinct points."""
     axes = list(features)
@@ -31,12 +37,9 @@ def with_clusters(
     remoteness = sum(F.col(axis) ** 2 for axis in axes) / len(axes)
     chance = F.least(F.lit(1.0), coreset_size * (1 + remoteness) / (2 * n_points))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / 2.0**53
-    sample = np.array(sorted(points.where(lot < chance).select(*axes, 1 / chance).collect()))
+    sample = points.where(lot < chance).select(*axes, (1 / chance).alias("weight"))
 
-    generator = np.random.default_rng(seed)
-    attempts = (_fit_sample(sample[:, :-1], sample[:, -1], k, generator) for _ in range(RESTARTS))
-    _, centres = min(attempts, key=lambda attempt: attempt[0])
-    centres = _refine(points, axes, centres)
+    centres = _refine(points, axes, _best_restart(sample, axes, k, seed))
     return points.select(*rows.columns, _nearest(axes, centres).alias("cluster_id"))
 
 
@@ -51,6 +54,19 @@ def _standardized(points: DataFrame, axes: list[str]) -> tuple[DataFrame, int]:
     return points.withColumns(scaled), n_points
 
 
+def _best_restart(sample: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
+    """The centres of the restart that fits the sample best."""
+
+    def fit(restart: tuple, copy: pd.DataFrame) -> pd.DataFrame:
+        copy, generator = copy.sort_values(axes), np.random.default_rng([seed, *restart])
+        cost, centres = _fit_sample(copy[axes].to_numpy(), copy["weight"].to_numpy(), k, generator)
+        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
+
+    copies = sample.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
+    attempts = copies.groupBy("restart").applyInPandas(fit, "cost double, centres array<array<double>>")
+    return np.array(attempts.orderBy("cost", "centres").first().centres)
+
+
 def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> tuple:
     """The cost and the centres of one weighted run, seeded by k-means++."""
     centres, pull = np.empty((0, points.shape[1])), weights
@@ -87,5 +103,6 @@ def _refine(points: DataFrame, axes: list[str], centres: np.ndarray) -> np.ndarr
 
 
 def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist()))
+    to_centres = (sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist())
+    distances = F.array(*to_centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -1,29 +1,28 @@
 """Rows in order within a key: their predecessors, and unbroken runs of days or months."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(rows: DataFrame, keys: Iterable[str], order: str, columns: Iterable[str], span: int) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], span: int) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row by the number `order`, null for its first.
 
     This is `lag` without giving one task a whole key. The key's rows are cut into blocks of `span` units of
-    `order` and linked within each block. Only the first and last row of each block meet, to link the blocks.
+    `order`, and each block borrows the last row of the block before it. No key may have an `order` twice.
     """
-    value = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, F.floor(F.col(order) / span)).orderBy(order)
-    linked = rows.withColumns({"previous": F.lag(value).over(in_block), "next": F.lead(order).over(in_block)})
-    opens_block, closes_block = F.col("previous").isNull(), F.col("next").isNull()
+    blocked = rows.withColumn("block", F.floor(F.col(order) / span))
+    last_values = (F.max_by(column, order).alias(column) for column in rows.columns if column not in keys)
+    next_block = F.lead("block").over(Window.partitionBy(*keys).orderBy("block"))
+    lent = blocked.groupBy(*keys, "block").agg(*last_values).withColumn("block", next_block).dropna(subset="block")
 
-    across_blocks = F.lag(value).over(Window.partitionBy(*keys).orderBy(order))
-    block_ends = linked.where(opens_block | closes_block).withColumn("previous_end", across_blocks)
-    openers = block_ends.where(opens_block).select(*rows.columns, F.col("previous_end").alias("previous"))
-    return linked.where(~opens_block).drop("next").unionByName(openers)
+    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "block").orderBy(order))
+    both = blocked.withColumn("is_own", F.lit(True)).unionByName(lent.withColumn("is_own", F.lit(False)))
+    return both.withColumn("previous", previous).where("is_own").drop("block", "is_own")
 
 
-def with_run_length(rows: DataFrame, keys: Iterable[str], index: Column, name: str) -> DataFrame:
+def with_run_length(rows: DataFrame, keys: Collection[str], index: Column, name: str) -> DataFrame:
     """Add the length of the unbroken run of consecutive `index` values that ends with each row, at least 1.
 
     A key must have at most one row per index, such as a day or month number, which also bounds its rows.

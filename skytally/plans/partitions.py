@@ -1,9 +1,10 @@
 """Decisions about how rows are spread over tasks and table partitions."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
+from skytally.functions.predicates import is_one_of
 from skytally.plans.joins import estimated_bytes
 
 # Spark does not cut files into smaller splits than this (the default of spark.sql.files.openCostInBytes).
@@ -19,3 +20,10 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 def partitions_in(rows: DataFrame, columns: Iterable[str]) -> set[tuple]:
     """The distinct values of partition columns. Only for columns that the calendar bounds, such as months."""
     return {tuple(row) for row in rows.select(*columns).distinct().collect()}
+
+
+def partitions_without_rows(rows: DataFrame, columns: Collection[str], candidates: set[tuple]) -> set[tuple]:
+    """Those of the candidate partitions in which none of the rows fall. Without candidates, no job runs."""
+    if not candidates:
+        return set()
+    return candidates - partitions_in(rows.where(is_one_of(columns, candidates)), columns)

@@ -9,19 +9,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import LATE_MINUTES, is_cancelled, is_diverted
 from skytally.functions.predicates import all_present
-from skytally.schema import AIRLINE, MEASURES, ROUTE
+from skytally.schema import AIRLINE, CAUSE_COLUMNS, MEASURES, ROUTE
 from skytally.series.totals import arr_delay_per_flight, series_totals, summed_measures
 from skytally.sources.lookups import Lookups
 
-# The causes into which a report splits an arrival delay, and the columns that hold their minutes.
-CAUSE_COLUMNS = {
-    "carrier": "CarrierDelay",
-    "weather": "WeatherDelay",
-    "nas": "NASDelay",
-    "security": "SecurityDelay",
-    "late_aircraft": "LateAircraftDelay",
-}
-
 
 def period_rollup(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Totals at the levels 'month', 'quarter', 'year', 'airline' and 'all'. `level` tells a dropped key from a null."""

@@ -163,11 +163,11 @@ def weekday_and_hour(flights: DataFrame) -> DataFrame:
 
 def peak_hours(flights: DataFrame) -> DataFrame:
     """Each origin's 60 minutes with the most scheduled departures in each month; of equal spans, the earliest."""
-    span_minutes = 60
+    span_minutes, delay = 60, F.col("DepDelayMinutes")
     minutes = (
         flights.where(all_present("OriginAirportID", "FlightDate") & has_valid_departure_time())
         .groupBy("OriginAirportID", "FlightDate", "CRSDepTime")
-        .agg(F.count("*").alias("n"), F.count("DepDelayMinutes").alias("n_measured"), F.sum("DepDelayMinutes").alias("delay"))
+        .agg(F.count("*").alias("n"), F.count(delay).alias("n_measured"), F.sum(delay).alias("delay"))
         .withColumns({"minute": due_out(), "own_month": F.trunc("FlightDate", "month")})
     )
     # Months are windowed apart, so the first minutes of each are lent to the one before, whose last spans reach them.

@@ -1,26 +1,28 @@
 """Connections offered and missed, counted without ever pairing flights.
 
 At a hub, pairs of arrivals and departures grow with the square of the traffic. So each flight becomes two
-events, equal events are merged, and Spark sorts the events of each airline, airport and day by time. The
-departures that an arrival connects to are then a slice of that order, and a task counts within slices as the
-events stream past. It holds one batch, plus the departures of the last few hours.
+events, equal events are merged, and Spark spreads them by airline, airport and shift of the day and sorts them
+by time. The departures that an arrival connects to are then a slice of its station's events, and a task counts
+within slices as the events stream past. It holds one batch, plus the departures of the last few hours.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import MINUTES_PER_DAY, due_out, has_valid_departure_time, is_cancelled, is_diverted
+from skytally.functions.flights import due_out, has_valid_departure_time, is_cancelled, is_diverted
 from skytally.functions.predicates import all_present
 from skytally.operators.slice_sums import slice_sums, slice_sums_at_least
 from skytally.schema import ROUTE, ddl
 
-_STATION_DAY = ("Reporting_Airline", "airport_id", "day")
+# Shorter shifts split a busy day over more tasks, but list more arrivals twice.
+_SHIFT_MINUTES = 8 * 60
+
+_STATION_SHIFT = ("Reporting_Airline", "airport_id", "shift")
 _KEYS = {"Reporting_Airline": "string", "airport_id": "bigint", "month_start": "date"}
 _COUNTS = {"n_connections": "bigint", "n_missed": "bigint"}
 
@@ -32,39 +34,43 @@ def count_connections(flights: DataFrame, min_minutes: int = 30, max_minutes: in
     that does not lead straight back. It is missed if either flight is cancelled, the arrival is diverted, or
     delays leave less than `min_minutes` to change.
     """
-    events = _events(flights, min_minutes, max_minutes)
-    in_time_order = events.repartition(*_STATION_DAY).sortWithinPartitions(*_STATION_DAY, "minute", "is_arrival")
-    counted = in_time_order.mapInArrow(partial(_sweep, reach=max_minutes - min_minutes), ddl(_KEYS | _COUNTS))
+    reach = max_minutes - min_minutes
+    # Shift, minute, and departures before arrivals, as a single number that Spark can sort by radix.
+    time_order = (F.col("shift") * (_SHIFT_MINUTES + reach) + F.col("minute")) * 2 + F.col("is_arrival").cast("int")
+    events = _events(flights, min_minutes, max_minutes).repartition(*_STATION_SHIFT).sortWithinPartitions(time_order)
+    counted = events.mapInArrow(partial(_sweep, reach=reach), ddl(_KEYS | _COUNTS))
     return counted.groupBy(*_KEYS).agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
 
 def _events(flights: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
-    """Distinct events with their number of flights `n`. Times are minutes after the start of `day`.
+    """Distinct events with their number of flights `n`. Times are minutes after the start of `shift`.
 
     For a departure, `minute` is when it is due out and `actual` when it really leaves. For an arrival, `minute`
     is the last departure it connects to and `actual` is when its passengers are really ready. An arrival whose
-    connections straddle midnight is listed on both days.
+    connections straddle two shifts is listed in both.
     """
     due_in = due_out() + F.col("CRSElapsedTime").cast("bigint")
-    leaves = F.when(is_cancelled(), -np.inf).otherwise(due_out() + F.zeroifnull("DepDelayMinutes"))
-    ready = F.when(is_cancelled() | is_diverted(), np.inf).otherwise(due_in + F.zeroifnull("ArrDelayMinutes") + min_minutes)
+    leaves, ready = due_out() + F.zeroifnull("DepDelayMinutes"), due_in + F.zeroifnull("ArrDelayMinutes") + min_minutes
     departure_and_arrival = {
         "is_arrival": (F.lit(False), F.lit(True)),
         "airport_id": (F.col("OriginAirportID"), F.col("DestAirportID")),
         "other_airport_id": (F.col("DestAirportID"), F.col("OriginAirportID")),
         "first_minute": (due_out(), due_in + min_minutes),
         "minute": (due_out(), due_in + max_minutes),
-        "actual": (leaves, ready),
+        "actual": (
+            F.when(is_cancelled(), -np.inf).otherwise(leaves),
+            F.when(is_cancelled() | is_diverted(), np.inf).otherwise(ready),
+        ),
     }
     ends = (F.struct(*(pair[end].alias(name) for name, pair in departure_and_arrival.items())) for end in (0, 1))
     is_scheduled = all_present("Reporting_Airline", "FlightDate", *ROUTE) & has_valid_departure_time()
-    days = F.sequence(*(F.floor(F.col(minute) / MINUTES_PER_DAY) for minute in ("first_minute", "minute")))
+    shifts = F.sequence(*(F.floor(F.col(minute) / _SHIFT_MINUTES) for minute in ("first_minute", "minute")))
     return (
         flights.where(is_scheduled & (F.col("CRSElapsedTime") > 0))
         .select("Reporting_Airline", F.trunc("FlightDate", "month").alias("month_start"), F.inline(F.array(*ends)))
-        .withColumn("day", F.explode(days))
-        .withColumns({time: F.col(time) - F.col("day") * MINUTES_PER_DAY for time in ("minute", "actual")})
-        .groupBy(*_STATION_DAY, "minute", "is_arrival", "other_airport_id", "actual", "month_start")
+        .withColumn("shift", F.explode(shifts))
+        .withColumns({time: F.col(time) - F.col("shift") * _SHIFT_MINUTES for time in ("minute", "actual")})
+        .groupBy(*_STATION_SHIFT, "minute", "is_arrival", "other_airport_id", "actual", "month_start")
         .agg(F.count("*").alias("n"))
     )
 
@@ -85,25 +91,30 @@ def _sweep(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordB
 
 def _count(events: pa.RecordBatch, reach: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The counts of the arrivals among sorted events, and the departures that are still within reach at the end."""
-    changes = (pc.not_equal(events[key][1:], events[key][:-1]).to_numpy(zero_copy_only=False) for key in _STATION_DAY)
-    station_day = np.concatenate([[0], np.cumsum(np.logical_or.reduce(list(changes)))])
     is_arrival = events["is_arrival"].to_numpy(zero_copy_only=False)
-    minute, actual, n, other = (events[name].to_numpy() for name in ("minute", "actual", "n", "other_airport_id"))
+    shift, minute, actual, n = (events[name].to_numpy() for name in ("shift", "minute", "actual", "n"))
 
     def offered_and_made(group: np.ndarray) -> np.ndarray:
-        place = group * (MINUTES_PER_DAY + 2 * reach) + minute
+        place = group * (_SHIFT_MINUTES + 2 * reach) + minute
         departures = np.flatnonzero(~is_arrival)
-        departures = departures[np.argsort(place[departures], kind="stable")]
+        departures = departures[np.argsort(place[departures])]
         start = np.searchsorted(place[departures], place[is_arrival] - reach, "left")
         stop = np.searchsorted(place[departures], place[is_arrival], "right")
         made = slice_sums_at_least(n[departures], start, stop, actual[departures], actual[is_arrival])
         return np.stack([slice_sums(n[departures], start, stop), made])
 
-    other_airports, other_index = np.unique(other, return_inverse=True)
-    straight_back = offered_and_made(station_day * len(other_airports) + other_index)
-    offered, made = (offered_and_made(station_day) - straight_back) * n[is_arrival]
+    station_shift = reduce(_subdivide, (events[key] for key in _STATION_SHIFT), np.zeros(len(events), np.int64))
+    straight_back = offered_and_made(_subdivide(station_shift, events["other_airport_id"]))
+    offered, made = (offered_and_made(station_shift) - straight_back) * n[is_arrival]
 
     arrivals = events.filter(is_arrival)
     counts = pa.record_batch({key: arrivals[key] for key in _KEYS} | dict(zip(_COUNTS, (offered, offered - made))))
-    within_reach = ~is_arrival & (station_day == station_day[-1]) & (minute >= minute[-1] - reach)
+    within_reach = ~is_arrival & (shift == shift[-1]) & (minute >= minute[-1] - reach)
     return counts.filter(offered > 0), events.filter(within_reach)
+
+
+def _subdivide(group: np.ndarray, column: pa.Array) -> np.ndarray:
+    """Group numbers, from 0, that also tell the values of a further column apart."""
+    values = column.dictionary_encode()
+    combined = pa.array(group * len(values.dictionary) + values.indices.to_numpy())
+    return combined.dictionary_encode().indices.to_numpy().astype(np.int64)

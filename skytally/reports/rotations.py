@@ -28,8 +28,8 @@ def turnarounds(flights: DataFrame, max_ground_minutes: int = MINUTES_PER_DAY) -
 
     planned = F.col("due_out") - F.col("previous.due_in")
     late_out, late_in = F.col("DepDelayMinutes"), F.col("previous.ArrDelayMinutes")
-    is_turnaround = (F.col("previous.DestAirportID") == F.col("OriginAirportID")) & planned.between(0, max_ground_minutes)
-    return paired.where(is_turnaround).select(
+    landed_here = F.col("previous.DestAirportID") == F.col("OriginAirportID")
+    return paired.where(landed_here & planned.between(0, max_ground_minutes)).select(
         "record_id",
         F.col("previous.record_id").alias("previous_record_id"),
         "OriginAirportID",

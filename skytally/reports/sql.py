@@ -1,4 +1,4 @@
-"""The reports stated plainly in DuckDB's dialect, pairing flights freely. Tests compare each query with its namesake."""
+"""The reports stated plainly in DuckDB's dialect. Tests compare each query with the constant of the same name."""
 
 from skytally.series.sql import AIRPORT_NAME, TOTALS, enriched
 

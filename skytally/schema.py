@@ -44,6 +44,15 @@ REVISABLE_COLUMNS = ("DestAirportID", "Tail_Number", "DepDelayMinutes", "ArrDela
 
 ROUTE = ("OriginAirportID", "DestAirportID")
 
+# The causes into which a report splits an arrival delay, and the columns that hold their minutes.
+CAUSE_COLUMNS = {
+    "carrier": "CarrierDelay",
+    "weather": "WeatherDelay",
+    "nas": "NASDelay",
+    "security": "SecurityDelay",
+    "late_aircraft": "LateAircraftDelay",
+}
+
 AIRLINE_LOOKUP_COLUMNS = {"Code": "string", "Description": "string"}
 AIRPORT_LOOKUP_COLUMNS = {"Code": "bigint", "Description": "string"}
 

@@ -30,7 +30,8 @@ def with_names(rows: DataFrame, lookups: Lookups, roles: Iterable[Series] = ALL_
     A row whose code is unknown stays, with a null name. A code that is listed twice doubles the row.
     """
     for role in roles:
-        rows = rows.join(broadcast_if_small(lookups.for_series(role)), role.code_column, "left")
+        names = lookups.of_series(role).toDF(role.code_column, role.name_column)
+        rows = rows.join(broadcast_if_small(names), role.code_column, "left")
     return rows
 
 

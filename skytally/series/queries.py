@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.schema import AIRLINE, DEST, ORIGIN
 from skytally.series.enrich import enrich
+from skytally.series.newest_reports import newest_reports
 from skytally.series.preview import newest_rows
 from skytally.series.totals import series_totals, stacked_totals
 from skytally.sources.lookup_files import parse_airlines, parse_airports
@@ -42,10 +43,16 @@ def series_dest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_unique_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three series with one name per code, so that each counts every flight exactly once."""
+    """All three series with one name per code, so that a repeated code inflates nothing."""
     return stacked_totals(read_flights(spark, data_dir), read_lookups(spark, data_dir).unique())
 
 
+def series_newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three series with reissues applied and every flight counted once, as it was last reported."""
+    flights = newest_reports(read_flights(spark, data_dir), read_table(spark, data_dir, "reissued_flights"))
+    return stacked_totals(flights, read_lookups(spark, data_dir).unique())
+
+
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of each series, for a look before publishing."""
     return newest_rows(stacked_totals(read_flights(spark, data_dir), read_lookups(spark, data_dir)))

@@ -46,14 +46,26 @@ SERIES_ORIGIN = f"SELECT {DAY}, Origin_AirportName, {TOTALS} FROM {enriched()} G
 
 SERIES_DEST = f"SELECT {DAY}, Dest_AirportName, {TOTALS} FROM {enriched()} GROUP BY ALL"
 
-SERIES_UNIQUE_LOOKUPS = f"""
-WITH named AS (
-    SELECT *,
-        (SELECT min(Description) FROM airlines WHERE Code = Reporting_Airline) AS airlane_name,
-        (SELECT min({AIRPORT_NAME}) FROM airports WHERE Code = OriginAirportID) AS Origin_AirportName,
-        (SELECT min({AIRPORT_NAME}) FROM airports WHERE Code = DestAirportID) AS Dest_AirportName
-    FROM flights)
-SELECT * FROM {stacked("named")}"""
+_ONE_NAME_PER_CODE = f"""
+    (SELECT min(Description) FROM airlines WHERE Code = Reporting_Airline) AS airlane_name,
+    (SELECT min({AIRPORT_NAME}) FROM airports WHERE Code = OriginAirportID) AS Origin_AirportName,
+    (SELECT min({AIRPORT_NAME}) FROM airports WHERE Code = DestAirportID) AS Dest_AirportName"""
+
+SERIES_UNIQUE_LOOKUPS = f"WITH named AS (SELECT *, {_ONE_NAME_PER_CODE} FROM flights) FROM {stacked('named')}"
+
+SERIES_NEWEST_REPORTS = f"""
+WITH editions AS (
+    SELECT * FROM flights ANTI JOIN reissued_flights USING (file_year, file_month)
+    UNION ALL BY NAME SELECT * FROM reissued_flights),
+named AS (
+    SELECT *, {_ONE_NAME_PER_CODE} FROM editions f
+    WHERE NOT EXISTS (
+        FROM editions later
+        WHERE later.FlightDate = f.FlightDate AND later.Reporting_Airline = f.Reporting_Airline
+            AND later.Flight_Number_Reporting_Airline = f.Flight_Number_Reporting_Airline
+            AND later.OriginAirportID = f.OriginAirportID
+            AND (later.file_year, later.file_month, later.record_id) > (f.file_year, f.file_month, f.record_id)))
+FROM {stacked("named")}"""
 
 PREVIEW_SERIES = f"""
 SELECT *, row_number() OVER (

@@ -1,19 +1,18 @@
 """Flight counts and delay totals by airline, origin and destination name.
 
-By definition a series groups the enriched fact, in which a code that a lookup lists twice doubles the flight
-for all three series. Building that fact would put three long names on every flight and hash them. Instead,
-flights are weighted by how many enriched rows they stand for and summed by their short codes, and only those
-totals get names. The shuffle then carries one row per day and code from each task, however busy an airport is.
+A series groups the enriched fact, in which a code that a lookup lists twice doubles the flight for all three
+series. Building that fact would put three long names on every flight and hash them. Instead, flights get a
+number in place of each name and a weight in place of their copies, and only the totals get their names back.
+The one shuffle carries a row per day and name from each task, however busy an airport is.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.plans.joins import broadcast_if_small
 from skytally.schema import ALL_SERIES, DAY_COLUMNS, MEASURES, Series
-from skytally.series.enrich import with_names
 from skytally.sources.lookups import Lookups
 
 # Identifies a row of the three daily series when they are stacked in one DataFrame.
@@ -39,49 +38,45 @@ def arr_delay_per_flight() -> Column:
     return (F.col("total_mins_delay_arr") / F.col("n_flights")).alias("arr_delay_per_flight")
 
 
-def series_totals(flights: DataFrame, lookups: Lookups, series: Series, by: Iterable[str] = DAY_COLUMNS) -> DataFrame:
+def series_totals(flights: DataFrame, lookups: Lookups, series: Series, by: Collection[str] = DAY_COLUMNS) -> DataFrame:
     """One series: the measures per name and per value of the flight columns in `by`, daily by default."""
-    other_roles = [role for role in ALL_SERIES if role != series]
-    weighted = _weighted(flights, lookups, other_roles)
-    by_code = weighted.groupBy(*by, series.code_column).agg(*flight_measures(F.col("weight")))
-    return with_names(by_code, lookups, [series]).groupBy(*by, series.name_column).agg(*summed_measures())
+    numbered = _numbered(flights, lookups).withColumnRenamed(series.label, "name_id")
+    return _named_totals(numbered, lookups, by).withColumnRenamed("name", series.name_column)
 
 
 def stacked_totals(
-    flights: DataFrame, lookups: Lookups, by: Iterable[str] = DAY_COLUMNS, series: Iterable[Series] = ALL_SERIES
+    flights: DataFrame, lookups: Lookups, by: Collection[str] = DAY_COLUMNS, series: Collection[Series] = ALL_SERIES
 ) -> DataFrame:
     """Several series from a single scan of the flights, as rows of (series, *by, name, *measures)."""
-    codes = [role.code_column for role in series]
-
-    def of_own_series(value_of) -> Column:
-        return F.coalesce(*(F.when(F.grouping(role.code_column) == 0, value_of(role)) for role in series))
-
-    by_code = (
-        _weighted(flights, lookups, ALL_SERIES)
-        .groupingSets([[*by, code] for code in codes], *by, *codes)
-        .agg(
-            of_own_series(lambda role: role.label).alias("series"),
-            of_own_series(lambda role: F.max(_copies_column(role))).alias("own_copies"),
-            *flight_measures(F.col("weight")),
-        )
-    )
-    # The weights already count the copies of a series' own code, so each of its lookup rows takes an equal share.
-    own_copies = F.coalesce("own_copies", F.lit(1))
-    shares = by_code.withColumns({name: (F.col(name) / own_copies).cast(kind) for name, kind in MEASURES.items()})
-    name = F.coalesce(*(role.name_column for role in series)).alias("name")
-    return with_names(shares, lookups, series).groupBy("series", *by, name).agg(*summed_measures())
-
-
-def _copies_column(role: Series) -> str:
-    return f"{role.label}_copies"
-
-
-def _weighted(flights: DataFrame, lookups: Lookups, roles: Iterable[Series]) -> DataFrame:
-    """Add `weight`: the number of rows that joining the lookups of these roles would turn the flight into."""
-    weight = F.lit(1).cast("bigint")
-    for role in roles:
-        copies = _copies_column(role)
-        listed = lookups.for_series(role).groupBy(role.code_column).agg(F.count("*").alias(copies))
-        flights = flights.join(broadcast_if_small(listed.where(F.col(copies) > 1)), role.code_column, "left")
+    shared = [*by, "ArrDelayMinutes", "DepDelayMinutes", "weight"]
+    numbered = _numbered(flights, lookups).unpivot(shared, [role.label for role in series], "series", "name_id")
+    return _named_totals(numbered, lookups, ["series", *by])
+
+
+def _name_id() -> Column:
+    """The number that stands for a name. A hash needs no coordination; `_names` makes sure that it is unique."""
+    return F.when(F.col("name").isNotNull(), F.xxhash64("name")).alias("name_id")
+
+
+def _numbered(flights: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add each name's number under the label of its series, and `weight`, the enriched rows that a row stands for."""
+    weight, name_id = F.lit(1), _name_id()
+    for role in ALL_SERIES:
+        copies = f"{role.label}_copies"
+        listed = lookups.of_series(role).groupBy("code", name_id).count().toDF(role.code_column, role.label, copies)
+        flights = flights.join(broadcast_if_small(listed), role.code_column, "left")
         weight *= F.coalesce(copies, F.lit(1))
     return flights.withColumn("weight", weight)
+
+
+def _named_totals(numbered: DataFrame, lookups: Lookups, by: Collection[str]) -> DataFrame:
+    totals = numbered.groupBy(*by, "name_id").agg(*flight_measures(F.col("weight")))
+    return totals.join(broadcast_if_small(_names(lookups)), "name_id", "left").select(*by, "name", *MEASURES)
+
+
+def _names(lookups: Lookups) -> DataFrame:
+    """The name behind each number. Should two names ever share one, the job fails rather than merge them."""
+    first, last = F.min("name"), F.max("name")
+    clash = F.raise_error(F.format_string("the names '%s' and '%s' have the same hash", first, last))
+    names = lookups.airlines.select("name").union(lookups.airports.select("name"))
+    return names.groupBy(_name_id()).agg(F.when(first != last, clash).otherwise(first).alias("name"))

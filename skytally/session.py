@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets adaptive execution size the partitions of the small intermediates that jobs cache.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Parsing a megabyte of CSV costs more than opening a file; the default of 4 MB gives tasks uneven loads.
+    "spark.sql.files.openCostInBytes": "1m",
     # Iterative jobs checkpoint often; Spark then expires each checkpoint once nothing points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.

@@ -5,7 +5,8 @@ shifted, without an error. Here the first line of every file is read on its own,
 by the positions in its own file. The data is still scanned once, by Spark's parser, with unused fields pruned.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -37,12 +38,11 @@ def percent_decoded(text: Column) -> Column:
 
 
 class CsvFiles:
-    """The files at or below some locations, narrowed by `wanted`, a condition on `file_uri()`."""
+    """The files that some globs match, and those directly inside the folders that they match."""
 
-    def __init__(self, spark: SparkSession, locations: list[str], wanted: Column) -> None:
+    def __init__(self, spark: SparkSession, globs: Iterable[str]) -> None:
         self.spark = spark
-        self.locations = locations
-        self.wanted = wanted
+        self.globs = list(globs)
 
     def headers(self) -> DataFrame:
         """Rows of (file, length, header_line). Tasks read the first line of each file and no more."""
@@ -70,30 +70,26 @@ class CsvFiles:
         `file_columns` are expressions over `file`; they come first and are computed once per file. `numbered`
         adds a `record_id` that is unique and grows with the file's name and the line's place in it.
         """
-        layouts = checkpoint(self._layouts(columns, {**file_columns, **({"slot": _first_slot()} if numbered else {})}))
-        positions = [F.col("positions")[index] for index in range(len(columns))]
+        names = header_names(F.col("header_line"))
+        positions = {f"position_{index}": F.array_position("names", name) for index, name in enumerate(columns)}
+        per_file = {**positions, **file_columns, **({"slot": _first_slot()} if numbered else {})}
+        layouts = checkpoint(self.headers().withColumn("names", names).withColumns(per_file).select("file", *per_file))
         n_files, *candidates = layouts.agg(F.count("*"), *map(F.collect_set, positions)).first()
 
-        width = max([1, *(position for of_column in candidates for position in of_column)])
+        width = max([1, *chain.from_iterable(candidates)])
         schema = ddl({f"field_{position}": "string" for position in range(1, width + 1)})
         fields = self._scan(self.spark.read.format("csv").options(**CSV_OPTIONS).schema(schema))
         rows = fields.join(F.broadcast(layouts) if n_files <= BROADCAST_LIMIT_ROWS else layouts, "file")
 
-        texts = dict(zip(columns, map(_field_at, positions, candidates)))
-        values = (read_as(texts[name], kind).alias(name) for name, kind in columns.items())
-        return rows.select(*file_columns, *values, *([_record_id()] if numbered else []))
-
-    def _layouts(self, columns: Mapping[str, str], file_columns: Mapping[str, Column]) -> DataFrame:
-        """One row per file, with the position of each column in its header, or 0 if it is absent."""
-        named = self.headers().withColumns({"names": header_names(F.col("header_line")), **file_columns})
-        positions = F.array(*(F.array_position("names", name) for name in columns))
-        return named.select("file", *file_columns, positions.alias("positions"))
+        # Picking and typing are two steps: as one, the generated method is too long for the JVM to compile.
+        picked = (_field_at(*field).alias(name) for name, *field in zip(columns, positions, candidates))
+        texts = rows.select(*file_columns, *picked, *([_record_id()] if numbered else []))
+        return texts.withColumns({name: read_as(F.col(f"`{name}`"), kind) for name, kind in columns.items()})
 
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         split_start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         place = F.struct(split_start.alias("split_start"), row.alias("row"))
-        rows = reader.option("recursiveFileLookup", True).load(self.locations)
-        return rows.where(self.wanted).withColumns({"file": file_uri(), "place": place})
+        return reader.load(self.globs).withColumns({"file": file_uri(), "place": place})
 
 
 def read_csv_file(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
@@ -105,10 +101,13 @@ def read_csv_file(spark: SparkSession, location: str, columns: Mapping[str, str]
     )
 
 
-def _field_at(position: Column, candidates: list[int]) -> Column:
-    """The field at a row's own position. Naming only the candidates lets Spark prune all other fields."""
-    picks = (F.when(position == candidate, F.col(f"field_{candidate}")) for candidate in candidates if candidate)
-    return F.coalesce(*picks, F.lit(None).cast("string"))
+def _field_at(position: str, candidates: list[int]) -> Column:
+    """The field at a row's own position, null at position 0. Naming only the candidates lets Spark prune the rest."""
+    fields = {at: F.col(f"field_{at}") if at else F.lit(None).cast("string") for at in sorted(candidates) or [0]}
+    _, picked = fields.popitem()
+    for at, field in fields.items():
+        picked = F.when(F.col(position) == at, field).otherwise(picked)
+    return picked
 
 
 def _first_slot() -> Column:

@@ -47,10 +47,9 @@ class Lookups:
         smallest = F.min("name").alias("name")
         return Lookups(self.airlines.groupBy("code").agg(smallest), self.airports.groupBy("code").agg(smallest))
 
-    def for_series(self, series: Series) -> DataFrame:
-        """The lookup of a series, its columns named after the series' code column and name column."""
-        lookup = self.airlines if series == AIRLINE else self.airports
-        return lookup.toDF(series.code_column, series.name_column)
+    def of_series(self, series: Series) -> DataFrame:
+        """The lookup that names the codes of a series. Origins and destinations share one."""
+        return self.airlines if series == AIRLINE else self.airports
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:

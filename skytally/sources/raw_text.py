@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_text import is_blank
-from skytally.sources.raw_zone import FLIGHT_FILE_PATTERN, RawZone
+from skytally.sources.raw_zone import FLIGHT_FILE_GLOB, FLIGHT_FILE_PATTERN, RawZone
 from skytally.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def read_raw_text(spark: SparkSession, data_dir: str) -> RawText:
 
 def raw_text_of(zone: RawZone) -> RawText:
     """From the files of a raw zone. Every volume has its own header, so it counts as a file of its own."""
-    files, path = zone.flight_files(), zone.relative_path(F.col("file")).alias("path")
+    files, path = zone.files(FLIGHT_FILE_GLOB), zone.relative_path(F.col("file")).alias("path")
     return RawText(
         files.headers().select(path, "header_line"),
         files.records().select(F.monotonically_increasing_id().alias("line_id"), path, "line"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.months import FileMonth
 from skytally.schema import AIRLINE_LOOKUP_COLUMNS, AIRPORT_LOOKUP_COLUMNS, CORE_COLUMNS
-from skytally.sources.csv_files import CsvFiles, file_uri, percent_decoded, read_csv_file
+from skytally.sources.csv_files import CsvFiles, percent_decoded, read_csv_file
 from skytally.sources.lookups import Lookups
 from skytally.storage import folders
 
@@ -22,7 +22,8 @@ AIRLINES_PATH = "raw/airlines.csv"
 AIRPORTS_PATH = "raw/airports.csv"
 LOOKUP_PATHS = (AIRLINES_PATH, AIRPORTS_PATH)
 
-# raw/flights/*/*.csv. Other endings and deeper folders are strays that no job reads.
+# The flight files, as a glob and as a regular expression. Other endings and deeper folders are strays.
+FLIGHT_FILE_GLOB = "raw/flights/*/*.csv"
 FLIGHT_FILE_PATTERN = r"raw/flights/[^/]*/[^/]*\.csv"
 
 _MONTH_PATTERN = r"^raw/flights/([0-9]{4})/(0[1-9]|1[0-2])\.csv$"
@@ -68,10 +69,10 @@ class RawZone:
         """The flight file that a scanned file is, or is a volume of; the empty string for anything else."""
         return F.regexp_extract(self.relative_path(uri), rf"\A({FLIGHT_FILE_PATTERN})(?:/[^/]+)?\z", 1)
 
-    def flight_files(self, locations: Iterable[str] | None = None) -> CsvFiles:
-        """The flight files at or below the given locations, by default all of them."""
-        locations = [self.location(FLIGHTS_PATH)] if locations is None else list(locations)
-        return CsvFiles(self.spark, locations, self.flight_path(file_uri()) != "")
+    def files(self, *globs: str) -> CsvFiles:
+        """The files that match paths or globs below the root, with all their volumes. There may be none."""
+        in_full = (f"{folders.as_glob(self.root)}/{glob}" for glob in globs)
+        return CsvFiles(self.spark, (glob for glob in in_full if folders.matches_anything(self.spark, glob)))
 
     def read_flights(
         self, files: CsvFiles, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False
@@ -83,24 +84,31 @@ class RawZone:
 
     def read_history(self, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False) -> DataFrame:
         """The flights of every file that has been landed, whatever its year."""
-        return self.read_flights(self.flight_files([self._required(FLIGHTS_PATH)]), columns, numbered)
+        return self.read_flights(CsvFiles(self.spark, [self._required(FLIGHT_FILE_GLOB)]), columns, numbered)
 
-    def read_months(self, months: Iterable[FileMonth], columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
+    def read_months(
+        self, months: Iterable[FileMonth], columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False
+    ) -> DataFrame:
         """The flights in the files of these months, whatever their own dates. No other file is listed or opened."""
-        return self.read_flights(self.flight_files(self._required(month_path(month)) for month in months), columns)
+        files = CsvFiles(self.spark, (self._required(month_path(month)) for month in months))
+        return self.read_flights(files, columns, numbered)
 
     def read_month(self, year: int | str, month: int | str, columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
         """The flights in one month's file. An impossible or missing month is rejected before anything is read."""
         return self.read_months([FileMonth.of(year, month)], columns)
 
+    def read_lookup_file(self, path: str, columns: Mapping[str, str]) -> DataFrame:
+        """One of the landed lookup files, typed."""
+        return read_csv_file(self.spark, self._required(path), columns)
+
     def read_lookups(self) -> Lookups:
         """The lookups as they were last landed."""
         return Lookups.of(
-            read_csv_file(self.spark, self._required(AIRLINES_PATH), AIRLINE_LOOKUP_COLUMNS),
-            read_csv_file(self.spark, self._required(AIRPORTS_PATH), AIRPORT_LOOKUP_COLUMNS),
+            self.read_lookup_file(AIRLINES_PATH, AIRLINE_LOOKUP_COLUMNS),
+            self.read_lookup_file(AIRPORTS_PATH, AIRPORT_LOOKUP_COLUMNS),
         )
 
-    def _required(self, path: str) -> str:
-        if not self.has(path):
-            raise FileNotFoundError(f"{self.location(path)} has not been landed")
-        return self.location(path)
+    def _required(self, glob: str) -> str:
+        if not (found := self.files(glob).globs):
+            raise FileNotFoundError(f"{self.location(glob)} has not been landed")
+        return found[0]

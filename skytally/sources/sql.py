@@ -1,4 +1,4 @@
-"""Building blocks in DuckDB's dialect that state how raw text is read. Tests compare the jobs with SQL built on them."""
+"""How raw text is read, as building blocks in DuckDB's dialect. Tests compare the jobs with SQL built on them."""
 
 from skytally.schema import REPORTED_COLUMNS
 

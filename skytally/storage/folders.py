@@ -1,5 +1,6 @@
 """Folder-level operations through the session's Hadoop file systems (local, HDFS, object stores)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def as_glob(location: str) -> str:
+    """A glob that matches just this location, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def matches_anything(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches a glob. Spark's readers refuse one that does not."""
+    filesystem, path = _open(spark, glob)
+    return bool(filesystem.globStatus(path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries directly inside a folder; none if the folder does not exist."""
     filesystem, path = _open(spark, folder)

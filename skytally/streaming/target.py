@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skytally.functions.predicates import is_one_of
 from skytally.plans.joins import join_null_safe
 from skytally.plans.lineage import staged
-from skytally.plans.partitions import partitions_in
+from skytally.plans.partitions import partitions_in, partitions_without_rows
 from skytally.sinks.datasets import FolderDataset, Table
 
 # By default a file stream skips files a week older than the newest, such as copies that keep their timestamps.
@@ -32,7 +32,7 @@ class StreamTarget:
         writer = stream.select(*table.columns).writeStream.format(self.dataset.output_format)
         return self._start(table.name, writer.option("path", self.dataset.location(table)))
 
-    def upsert(self, table: Table, totals: DataFrame, keys: Iterable[str], keep: Column | None = None) -> StreamingQuery:
+    def upsert(self, table: Table, totals: DataFrame, keys: list[str], keep: Column | None = None) -> StreamingQuery:
         """Mirror a streaming aggregate: one row per key, or none for a key whose totals do not meet `keep`.
 
         Each batch brings the full new totals of the keys it changed, and only their partitions are rewritten.
@@ -50,7 +50,7 @@ class StreamTarget:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.dataset.root}/_checkpoints/{name}").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.dataset.root}/_checkpoints/{name}")
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -64,7 +64,7 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def _upsert(dataset: FolderDataset, table: Table, changes: DataFrame, keys: Iterable[str], keep: Column) -> None:
+def _upsert(dataset: FolderDataset, table: Table, changes: DataFrame, keys: list[str], keep: Column) -> None:
     outcomes = partitions_in(changes.withColumn("is_kept", keep), [*table.partition_by, "is_kept"])
     touched = {outcome[:-1] for outcome in outcomes}
     if not touched:
@@ -72,7 +72,6 @@ def _upsert(dataset: FolderDataset, table: Table, changes: DataFrame, keys: Iter
     stored = dataset.read(table).where(is_one_of(table.partition_by, touched))
     unchanged = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
 
-    emptied = touched - {outcome[:-1] for outcome in outcomes if outcome[-1]}
-    if emptied:
-        emptied -= partitions_in(unchanged, table.partition_by)
+    refilled = {outcome[:-1] for outcome in outcomes if outcome[-1]}
+    emptied = partitions_without_rows(unchanged, table.partition_by, touched - refilled)
     dataset.replace_partitions(table, unchanged.unionByName(changes.where(keep).select(*table.columns)), emptied)

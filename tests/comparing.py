@@ -29,7 +29,7 @@ def run_sql(statement: str, data_dir: str, **replaced_tables: pa.Table) -> pa.Ta
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order of rows. Doubles may differ by floating-point error."""
     actual = result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

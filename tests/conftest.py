@@ -15,6 +15,8 @@ from tests.cramped import cramped_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -6,7 +6,7 @@ Everything here is made up for the tests, and much of it is damaged on purpose.
 import datetime
 import random
 
-from skytally.schema import REPORTED_COLUMNS
+from skytally.schema import CAUSE_COLUMNS, REPORTED_COLUMNS
 from tests.building import download, zipped
 
 AIRLINES = [("07", "Seven"), ("7", "seven"), ("NA", 'Né "Air", Inc.'), ("NA", "Other"), ("X", "Seven"), ("Y", None)]
@@ -27,7 +27,7 @@ _VALUES = {
     "Diverted": [0] * 9 + [1],
     "CRSElapsedTime": [-5, 0, 1, 29, 30, 30, 60, 60, 150, 1440, 3000],
     "Distance": [0, 100, 100, 250, 251, 900],
-    **dict.fromkeys(["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"], [None, -3, 0, 9]),
+    **dict.fromkeys(CAUSE_COLUMNS.values(), [None, -3, 0, 9]),
 }
 
 _ODD_FIELDS = ['""', " 5", "5 ", "+5", "5.", ".5", "1e3", "NaN", "-0", "007", "2147483648", "9" * 20, '"1,204"', "#ERR"]
@@ -38,7 +38,8 @@ def cramped_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table of a data folder."""
     rng = random.Random(seed)
     flights = _flights(rng, 5000)
-    reissued = [report for report in flights + _flights(rng, 900) if report["file_month"] in (1, 11) and rng.random() < 0.8]
+    old_and_new = flights + _flights(rng, 900)
+    reissued = [report for report in old_and_new if report["file_month"] in (1, 11) and rng.random() < 0.8]
     paths = [f"raw/flights/{name}" for name in ("2023/12.csv", "2024/01.csv", "2024/02.csv", "misc/a b+c.csv")]
     paths += ["raw/flights/2024/01.csv.tmp", "raw/flights/2024/old/03.csv", "raw/flights/top.csv"]
     files = {path: _csv_lines(rng, 150) for path in paths} | {"raw/flights/2024/07.csv": _csv_lines(rng, 0)}

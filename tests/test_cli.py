@@ -2,8 +2,9 @@
 
 import pytest
 
-from skytally.cli import main
-from skytally.loads.loaders import TrackedLoader
+from skytally.__main__ import main
+from skytally.loads.loaders import MergingLoader, TrackedLoader
+from skytally.loads.newest_flights import NEWEST_FLIGHTS
 from skytally.streaming.flight_streams import ENRICHED_FLIGHTS
 from skytally.streaming.raw_zone_stream import watched_tables
 from tests.building import LOOKUP_FILES, csv_text, flight, flights_of, write_files, zipped
@@ -40,13 +41,33 @@ def test_backfill_monthly_runs_catch_up_and_restating(run, dataset, tmp_path, ca
     assert set(rows(TrackedLoader(dataset).read(), "name")) == {("Omega Air",), ("One",), ("Two",)}
 
 
-def test_convert_then_query_and_audit(run, spark, tmp_path):
+def test_a_withdrawn_month_leaves_the_tables_and_the_raw_zone(run, dataset, tmp_path):
+    run("backfill --downloads @downloads --raw-root @lake --dataset @dataset --layout merge")
+    run("monthly-run --year 2024 --month 1 --downloads @downloads --raw-root @lake --dataset @dataset --layout merge")
+    run("withdraw-month --year 2024 --month 1 --raw-root @lake --dataset @dataset")
+    assert flights_by_day(MergingLoader(dataset).read()) == {"2023-12-31": 1}
+    assert not (tmp_path / "lake/raw/flights/2024/01.csv").exists()
+    assert list(tmp_path.glob("lake/landing/superseded/*/raw/flights/2024/01.csv/*.csv"))
+
+
+def test_landed_months_are_upserted_by_flight(run, dataset):
+    for month in ("--year 2024 --month 1", "--year 2023 --month 12"):
+        run(f"land --downloads @downloads --raw-root @lake --mode month {month}")
+        run(f"upsert-flights {month} --raw-root @lake --output @dataset")
+    assert rows(dataset.read(NEWEST_FLIGHTS), "flight_month", "file_month") == [(1, 1), (12, 1)]
+
+
+def test_convert_then_query_score_and_audit(run, spark, tmp_path):
     run("land --downloads @downloads --raw-root @lake")
     run("land --downloads @downloads --raw-root @lake --mode month --year 2024 --month 1")
     run("convert --raw-root @lake --data-dir @data")
     run("query duplicate_flights --data-dir @data --output @duplicates")
     assert rows(spark.read.parquet(str(tmp_path / "duplicates")), "n_rows", "n_files", "n_versions") == [(2, 2, 1)]
 
+    run("train --data-dir @data --model @model")
+    run("score --data-dir @data --model @model --output @scores --cutoff 2024-01-05")
+    assert rows(spark.read.parquet(str(tmp_path / "scores")), "is_late", "p_late") == [(False, 0.0)]
+
     run("audit-raw-zone --raw-root @lake --output @findings")
     headers = spark.read.parquet(str(tmp_path / "findings/file_headers"))
     assert rows(headers, "missing_columns") == [("Tail_Number",)] * 2

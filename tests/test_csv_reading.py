@@ -66,8 +66,9 @@ def drifting_zone(spark, tmp_path):
         "raw/flights/2024/04.csv": "",
         "raw/flights/2024/01.csv.tmp": "Year\n1999\n",
         "raw/flights/2024/old/01.csv": "Year\n1999\n",
+        "raw/flights/2024/02.csv/old/first.csv": "Year\n1999\n",
     }
-    return RawZone(spark, write_files(tmp_path / "a lake+é%41", files))
+    return RawZone(spark, write_files(tmp_path / "a lake+é%41[1]{a,b}*", files))
 
 
 def test_each_file_is_read_by_its_own_header(drifting_zone):
@@ -91,7 +92,9 @@ def test_the_zone_lists_its_months(drifting_zone):
     assert drifting_zone.months() == [FileMonth(2024, month) for month in (1, 2, 3, 4)]
 
 
-@pytest.mark.parametrize(("year", "month"), [(2024, 0), (2024, 13), (24, 1), (2024, None), ("2024", "../1"), (2024, 1.5)])
+@pytest.mark.parametrize(
+    ("year", "month"), [(2024, 0), (2024, 13), (24, 1), (2024, None), ("2024", "../1"), (2024, 1.5)]
+)
 def test_an_impossible_month_is_rejected(drifting_zone, year, month):
     with pytest.raises(ValueError, match="month"):
         drifting_zone.read_month(year, month)
@@ -106,6 +109,10 @@ def test_only_the_fields_in_use_are_parsed(drifting_zone):
     assert "ReadSchema: struct<field_1:string>" in plan_of(drifting_zone.read_history().select("Year"))
 
 
+def test_paths_are_worked_out_per_file_and_not_per_line(drifting_zone):
+    assert "regexp_extract" not in plan_of(drifting_zone.read_history())
+
+
 def test_types_can_be_inferred_instead_of_declared(drifting_zone):
     columns = inferred_columns(raw_text_of(drifting_zone))
     assert columns == {"Year": "int", "DepDelayMinutes": "string", "ArrDelayMinutes": "int", "Remarks": "string"}

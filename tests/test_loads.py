@@ -5,6 +5,7 @@ import pytest
 from skytally.loads import jobs
 from skytally.loads.loaders import AppendingLoader, MergingLoader, TrackedLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, UNKEYED_FLIGHTS, upsert_flights
+from skytally.months import FileMonth
 from skytally.schema import DEST, ORIGIN
 from tests.building import (
     LOOKUP_FILES,
@@ -84,7 +85,8 @@ def test_tracked_loads_leave_the_history_unwritten_and_report_what_they_added(da
     loader.add(history.union(january), lookups)
     assert before.items() <= snapshot(dataset.root).items()
     assert loader.loaded_files() == {(2022, 5), (2023, 12), (2024, 1)}
-    assert rows(loader.monthly_loads()) == [(2024, 1, series, 2, 2, 14.0, 10.0) for series in ("airline", "dest", "origin")]
+    added = [(2024, 1, series, 2, 2, 14.0, 10.0) for series in ("airline", "dest", "origin")]
+    assert rows(loader.monthly_loads()) == added
 
 
 def test_merging_keeps_keys_unique_in_any_order_of_files(spark, dataset, lookups):
@@ -109,6 +111,18 @@ def test_a_reissue_deletes_emptied_periods_and_leaves_others_unwritten(spark, da
     assert untouched and untouched.items() <= snapshot(dataset.root).items()
 
 
+def test_a_withdrawal_survives_a_crash_and_the_file_can_come_back(dataset, lookups, history, january):
+    loader = MergingLoader(dataset)
+    loader.rebuild(history.union(january), lookups)
+    with pytest.raises(Outage):
+        MergingLoader(FailingDataset(dataset, DEST.table_name)).withdraw(FileMonth(2024, 1))
+    loader.withdraw(FileMonth(2024, 1))
+    assert flights_by_day(loader.read()) == {"2022-05-05": 1, "2023-12-31": 1}
+
+    loader.add(january, lookups)
+    assert flights_by_day(loader.read()) == BOTH_LOADS
+
+
 @EVERY_LAYOUT
 def test_restating_applies_the_changes_that_it_lists(spark, dataset, lookups, layout):
     flights, renamed = flights_of(spark, flight()), lookups_of(spark, airlines=[("AA", "Omega Air")] * 2)
@@ -142,8 +156,9 @@ def test_a_job_leaves_the_staging_folder_as_it_found_it(dataset, tmp_path):
 
 @pytest.mark.parametrize("order", ["abc", "cbab"])
 def test_upserts_give_the_same_table_in_any_order(spark, dataset, order):
+    twice_in_one_file = [flight(Tail_Number="early"), flight(Tail_Number="later line")]
     deliveries = {
-        "a": ([flight(Tail_Number="early"), flight(Tail_Number="later line"), flight("2023-03-03"), flight(None)], False),
+        "a": ([*twice_in_one_file, flight("2023-03-03"), flight(None)], False),
         "b": ([flight(Tail_Number=None), flight("2024-01-11", Tail_Number="reissued")], True),
         "c": ([flight("2024-01-11", (2024, 2), Tail_Number="later file")], False),
     }

@@ -33,7 +33,9 @@ def test_arrival_fits_agree_with_least_squares_on_the_rows(spark, data_dir):
 
 @pytest.mark.parametrize("miles", [lambda dep: 333, lambda dep: 7 * dep + 11], ids=["constant", "collinear"])
 def test_a_fit_that_is_not_unique_is_null(spark, miles):
-    reports = [flight("2023-05-05", DepDelayMinutes=dep, Distance=miles(dep), ArrDelayMinutes=dep % 7) for dep in range(49)]
+    reports = [
+        flight("2023-05-05", DepDelayMinutes=dep, Distance=miles(dep), ArrDelayMinutes=dep % 7) for dep in range(49)
+    ]
     fits = arrival_delay_fits(flights_of(spark, *reports, flight()), CUTOFF)
     assert rows(fits) == [("AA", 49, 1, None, None, None, None)]
 
@@ -47,7 +49,8 @@ def test_delay_effects_agree_with_dense_ridge_regression(spark, data_dir):
     x, y = dummies.values, (observed.delay - observed.delay.mean()).values
     effects = np.linalg.solve(x.T @ x + 100 * np.eye(x.shape[1]), x.T @ y)
 
-    result = {(f"{factor}={level}", n): effect for factor, level, n, effect in rows(queries.fit_delay_effects(spark, data_dir))}
+    fitted = rows(queries.fit_delay_effects(spark, data_dir))
+    result = {(f"{factor}={level}", n): effect for factor, level, n, effect in fitted}
     assert result == pytest.approx(dict(zip(dummies.sum().items(), effects)), abs=1e-8)
 
 
@@ -87,7 +90,8 @@ def test_scores_come_from_the_saved_model_and_ignore_the_outcome(spark, dataset)
     )
     with pytest.raises(LookupError, match="train"):
         late_arrival.score(newer, dataset)
-    late_arrival.train(flights_of(spark, *[flight(), flight(Reporting_Airline="BB", ArrDelayMinutes=15)] * 100), dataset)
+    punctual_and_late = [flight(), flight(Reporting_Airline="BB", ArrDelayMinutes=15)]
+    late_arrival.train(flights_of(spark, *punctual_and_late * 100), dataset)
     assert [row[2] for row in rows(late_arrival.score(newer, dataset))] == pytest.approx([0.25, 0.25, 0.5, 0.75])
 
 
@@ -101,7 +105,8 @@ def test_forecasts_cover_active_airlines_and_beat_repeating_four_weeks_ago(spark
             FROM daily WHERE year(daily.d) = 2023 AND airline IS NOT NULL)
         SELECT grid.*, coalesce(a.n, 0) AS n, coalesce(a.mins, 0) AS mins,
             coalesce(b.n, 0) AS earlier_n, coalesce(b.mins, 0) AS earlier_mins
-        FROM grid LEFT JOIN daily a USING (airline, d) LEFT JOIN daily b ON b.airline = grid.airline AND b.d = grid.d - 28
+        FROM grid LEFT JOIN daily a USING (airline, d)
+        LEFT JOIN daily b ON b.airline = grid.airline AND b.d = grid.d - 28
         ORDER BY 1, 2"""
     expected, result = sql_rows(statement, data_dir), rows(queries.forecast_airline_series(spark, data_dir))
     assert [row[:2] + row[4:] for row in result] == [row[:4] for row in expected]
@@ -134,8 +139,10 @@ def spread_around_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def test_peer_groups_are_stable_and_as_tight_as_the_best_of_many_tries(spark, sample_dir):
     result = np.array(rows(queries.cluster_airports(spark, sample_dir)))
-    statement = """SELECT OriginAirportID, count(*) AS n, avg(DepDelayMinutes) AS mean, avg((DepDelayMinutes >= 15)::INT) AS late
-        FROM flights WHERE OriginAirportID IS NOT NULL AND DepDelayMinutes IS NOT NULL GROUP BY 1 HAVING n >= 30 ORDER BY 1"""
+    statement = """SELECT OriginAirportID, count(*) AS n, avg(DepDelayMinutes) AS mean,
+            avg((DepDelayMinutes >= 15)::INT) AS late
+        FROM flights WHERE OriginAirportID IS NOT NULL AND DepDelayMinutes IS NOT NULL
+        GROUP BY 1 HAVING n >= 30 ORDER BY 1"""
     np.testing.assert_allclose(result[:, :4], sql_rows(statement, sample_dir))
 
     points, labels = np.column_stack([np.log(result[:, 1]), result[:, 2:4]]), result[:, 4].astype(int)

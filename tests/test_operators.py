@@ -24,7 +24,8 @@ LEVELS = st.sampled_from([-np.inf, *range(9), np.inf])
 @settings(derandomize=True, database=None, deadline=None)
 @given(st.lists(st.tuples(LEVELS, st.integers(1, 10**9)), max_size=12))
 def test_slice_sums_agree_with_summing_each_slice(elements):
-    values, weights = np.array([value for value, _ in elements]), np.array([weight for _, weight in elements], dtype=int)
+    values = np.array([value for value, _ in elements])
+    weights = np.array([weight for _, weight in elements], dtype=int)
     slices = itertools.combinations_with_replacement(range(len(elements) + 1), 2)
     queries = [(*ends, threshold) for ends in slices for threshold in (-np.inf, 0, 2.5, 4, 8, np.inf)]
     start, stop, thresholds = map(np.array, zip(*queries))
@@ -37,7 +38,8 @@ def test_the_previous_row_is_found_across_blocks(spark, span):
     times = {"a": [-3, 0, 1, 5, 9, 10, 47, 90, 91], "b": [5], "c": [2, 95]}
     events = literal_table(spark, [(key, t) for key in times for t in times[key]], {"key": "string", "t": "bigint"})
     expected = [(key, t, before) for key in times for t, before in zip(times[key], [None, *times[key]])]
-    assert rows(with_previous(events, ["key"], "t", ["t"], span).selectExpr("key", "t", "previous.t AS before")) == expected
+    linked = with_previous(events, ["key"], "t", ["t"], span)
+    assert rows(linked.selectExpr("key", "t", "previous.t AS before")) == expected
 
 
 @pytest.mark.parametrize("series_per_block", [2, 100])

@@ -1,22 +1,23 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
+import itertools
 import re
 from types import SimpleNamespace
 
 import pytest
 
-from skytally.cli import named_queries
 from skytally.functions.predicates import is_one_of
 from skytally.operators.changes import newest_per_key
 from skytally.plans.joins import broadcast_if_few, broadcast_if_small
 from skytally.plans.lineage import shared_folder, work_folder
+from skytally.registry import named_queries
 from skytally.reports import queries as reports
 from skytally.schema import FLIGHT_KEY
 from skytally.series.queries import enriched_flights
 from skytally.series.totals import stacked_totals
 from skytally.sinks.datasets import Table
 from skytally.sources.lookups import read_lookups
-from skytally.sources.tables import read_flights, read_table
+from skytally.sources.tables import literal_table, read_flights, read_table
 from tests.comparing import plan_of, rows
 
 REPORTS = [query for query in named_queries().values() if query.__module__ == reports.__name__]
@@ -32,9 +33,16 @@ def test_enrichment_never_shuffles_the_flights(spark, sample_dir, configure):
 def test_three_series_take_one_pruned_scan(spark, sample_dir):
     plan = plan_of(stacked_totals(read_flights(spark, sample_dir), read_lookups(spark, sample_dir)))
     assert plan.count("flights.parquet") == 1
+    assert plan.count("hashpartitioning(series") == 1
     assert "Tail_Number" not in plan and "SortMergeJoin" not in plan
 
 
+def test_legs_are_scanned_and_merged_once_for_all_their_blocks(spark, sample_dir):
+    turnarounds = reports.aircraft_turnarounds(spark, sample_dir)
+    turnarounds.collect()
+    assert "ReusedExchange" in plan_of(turnarounds)
+
+
 @pytest.mark.parametrize("hint", [broadcast_if_small, broadcast_if_few])
 def test_a_side_beyond_the_limit_is_not_broadcast(spark, sample_dir, configure, hint):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -63,6 +71,14 @@ def test_a_filter_on_periods_opens_no_other_partition(spark, dataset, tmp_path):
     assert rows(dataset.read(table).where(is_one_of(["y", "m"], [(None, 1), (1, 0)])), "id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("wanted", [[], [(None, None)], [(0, 1), (1, 1), (1, None)], [(None, 0), (0, 0), (1, 1)]])
+def test_a_filter_on_combinations_and_its_negation_split_the_rows(spark, wanted):
+    grid = list(itertools.product([None, 0, 1], repeat=2))
+    table, is_wanted = literal_table(spark, grid, {"y": "int", "m": "int"}), is_one_of(["y", "m"], wanted)
+    assert set(rows(table.where(is_wanted))) == set(wanted)
+    assert set(rows(table.where(~is_wanted))) == set(grid) - set(wanted)
+
+
 def test_work_folders_lie_in_the_shared_folder_and_differ(spark):
     assert shared_folder(spark) in work_folder(spark)
     assert work_folder(spark) != work_folder(spark)

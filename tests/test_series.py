@@ -1,9 +1,12 @@
 """The rules of the enriched fact and the daily series, on rows small enough to check by hand."""
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from skytally.schema import AIRLINE, ALL_SERIES, MEASURES
 from skytally.series.enrich import enrich
+from skytally.series.newest_reports import newest_reports
 from skytally.series.totals import series_totals, stacked_totals
 from skytally.sources.lookups import airport_name
 from skytally.sources.tables import literal_table
@@ -63,3 +66,20 @@ def test_a_repeated_code_multiplies_the_flight_in_every_series(spark):
 
     once = stacked_totals(flights, lookups.unique())
     assert rows(once, "series", "name", "n_flights") == [("airline", "New", 1), ("dest", None, 1), ("origin", "One", 1)]
+
+
+def test_a_billion_copies_of_a_flight_are_counted_without_making_them(spark):
+    lookups = lookups_of(spark, [("AA", "Alpha Air")] * 1000, [(1, "a: One"), (2, "b: Two")] * 1000)
+    assert rows(stacked_totals(flights_of(spark, flight()), lookups), *MEASURES) == [(10**9, 7e9, 5e9)] * 3
+
+
+def test_names_with_one_hash_fail_the_job_instead_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    with pytest.raises(SparkRuntimeException, match="'One' and 'Two' have the same hash"):
+        stacked_totals(flights_of(spark, flight()), lookups_of(spark)).collect()
+
+
+def test_only_the_newest_report_of_the_newest_editions_stands(spark):
+    first = [flight("2023-12-30"), flight("2023-12-31"), flight("2024-01-10"), *[flight(None, (2024, 2))] * 2]
+    reissued = flights_of(spark, flight("2023-12-31", (2024, 1), record_id=0))
+    assert rows(newest_reports(flights_of(spark, *first), reissued), "record_id") == [(0,), (1,), (4,), (5,)]

@@ -3,9 +3,9 @@
 import pytest
 
 from skytally.audits import sql as audits_sql
-from skytally.cli import named_queries
 from skytally.loads import sql as loads_sql
 from skytally.network import sql as network_sql
+from skytally.registry import named_queries
 from skytally.reports import sql as reports_sql
 from skytally.series import sql as series_sql
 from tests.comparing import assert_same_rows, run_sql

@@ -102,12 +102,14 @@ def test_a_late_report_adds_to_an_aircrafts_totals_only(dataset, deliver):
     job, table = streams.follow_aircraft, streams.AIRCRAFT_STATE
     deliver(job, flight(record_id=1, DestAirportID=None), flight(record_id=2, CRSDepTime=None))
     deliver(job, flight("2023-01-01", record_id=3), flight("2024-05-05", Cancelled=1), crash_after_writing=table)
-    assert rows(dataset.read(table), "n_flights", "total_miles", "last_record_id", "last_airport_id") == [(3, 300.0, 1, None)]
+    state = rows(dataset.read(table), "n_flights", "total_miles", "last_record_id", "last_airport_id")
+    assert state == [(3, 300.0, 1, None)]
 
 
 def test_arriving_csv_files_are_loaded_exactly_once(spark, dataset, tmp_path):
     lake = tmp_path / "a lake"
-    write_files(lake, LOOKUP_FILES | {"raw/flights/2024/01.csv": csv_text("2024-01-10"), "raw/flights/2024/x.tmp": "x\n1"})
+    write_files(lake, LOOKUP_FILES)
+    write_files(lake, {"raw/flights/2024/01.csv": csv_text("2024-01-10"), "raw/flights/2024/x.tmp": "x\n1"})
     zone, tables = RawZone(spark, str(lake)), watched_tables(dataset)
     await_all(watch_raw_zone(zone, StreamTarget(dataset)))
 
