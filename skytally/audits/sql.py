@@ -2,7 +2,7 @@
 
 from skytally.schema import CORE_COLUMNS, FLIGHT_KEY
 from skytally.series.sql import AIRPORT_NAME, enriched
-from skytally.sources.sql import SPLIT_LINES, field_named, typed
+from skytally.sources.sql import PARSED_LOOKUPS, SPLIT_LINES, field_named, typed
 
 _KEY = ", ".join(FLIGHT_KEY)
 _HAS_KEY = f"COLUMNS({list(FLIGHT_KEY)}) IS NOT NULL"
