@@ -2,18 +2,17 @@
 
 The normal equations of such a model only need to know how often each two levels occur together. One pass over
 the rows counts that, and conjugate gradients then solve the equations without going back to the rows, where a
-gradient method would scan them on every step. As in MLlib, the coefficients live in the application's memory.
+gradient method would scan them on every step.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from itertools import combinations
+from math import comb
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.linear_systems import MAX_LOCAL_COUPLINGS, solve_symmetric
 from skytally.plans.joins import broadcast_if_small
 from skytally.plans.lineage import checkpoint
 from skytally.sources.tables import literal_table
@@ -22,41 +21,32 @@ from skytally.sources.tables import literal_table
 MODEL_COLUMNS = {"factor": "string", "level": "string", "n_rows": "bigint", "effect": "double"}
 MEAN = "(mean)"
 
-# Up to this many pairs of levels are fetched for the solver. More stay in Spark, at one join per solver step.
-MAX_LOCAL_PAIRS = 2_000_000
-
-_RELATIVE_RESIDUAL = 1e-13
-_MAX_SOLVER_STEPS = 10_000
-
-Product = Callable[[np.ndarray], np.ndarray]
-
 
 def fit_additive(
     rows: DataFrame,
     factors: Mapping[str, Column],
     target: Column,
     penalty: float,
-    max_local_pairs: int = MAX_LOCAL_PAIRS,
+    max_local_pairs: int = MAX_LOCAL_COUPLINGS,
 ) -> DataFrame:
     """The model of two or more factors that minimizes squared error plus `penalty` times the squared effects."""
     pairs = checkpoint(_count_pairs(rows, factors, target))
-    levels = (
-        pairs.select(F.explode(F.array("first", "second")).alias("term"), "n", "total")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("n_partners"))
-        .toArrow()
-        .sort_by("term")
+    n_counted, grand_total = pairs.agg(F.zeroifnull(F.sum("n")), F.sum("total")).first()
+    mean = grand_total / n_counted if n_counted else 0.0
+
+    # Every row has been counted once per pair of factors, and so under each of its levels once per other factor.
+    n_others, n_pairs = len(factors) - 1, comb(len(factors), 2)
+    equations = (
+        pairs.withColumn("unknown", F.explode(F.array("first", "second")))
+        .groupBy("unknown")
+        .agg((F.sum("n") / n_others).cast("bigint").alias("n_rows"), (F.sum("total") / n_others).alias("total"))
+        .withColumns({"diagonal": F.col("n_rows") + penalty, "right_side": F.col("total") - mean * F.col("n_rows")})
     )
-    # Every row has been counted under each of its levels once per other factor.
-    n, total = (levels[column].to_numpy() / (len(factors) - 1) for column in ("n", "total"))
-    mean = total.sum() / n.sum() if len(levels) else 0.0
-
-    is_small = levels["n_partners"].to_numpy().sum() <= 2 * max_local_pairs
-    off_diagonal = (_local_product if is_small else _distributed_product)(pairs, levels["term"])
-    effects = _conjugate_gradients(n + penalty, off_diagonal, total - mean * n)
+    solved = solve_symmetric(equations, pairs.withColumnRenamed("n", "coefficient"), max_local_pairs)
 
-    model = [(*_split(term), int(count), effect) for term, count, effect in zip(levels["term"].to_pylist(), n, effects)]
-    return literal_table(rows.sparkSession, [(MEAN, None, int(n.sum()) // len(factors), mean), *model], MODEL_COLUMNS)
+    factor_and_level = F.split("unknown", "=", 2)
+    effects = solved.select(F.get(factor_and_level, 0), F.get(factor_and_level, 1), "n_rows", "solution")
+    return literal_table(rows.sparkSession, [(MEAN, None, n_counted // n_pairs, mean)], MODEL_COLUMNS).union(effects)
 
 
 def predict_additive(rows: DataFrame, factors: Mapping[str, Column], model: DataFrame) -> DataFrame:
@@ -76,11 +66,6 @@ def _term(factor: Column, level: Column) -> Column:
     return F.concat_ws("=", factor, level.cast("string"))
 
 
-def _split(term: str) -> tuple[str, str | None]:
-    factor, has_level, level = term.partition("=")
-    return factor, level if has_level else None
-
-
 def _count_pairs(rows: DataFrame, factors: Mapping[str, Column], target: Column) -> DataFrame:
     observations = rows.select(*(level.alias(name) for name, level in factors.items()), target.alias("target"))
     grouped_terms = (F.when(F.grouping(name) == 0, _term(F.lit(name), F.col(name))) for name in factors)
@@ -90,40 +75,3 @@ def _count_pairs(rows: DataFrame, factors: Mapping[str, Column], target: Column)
         .agg(terms.alias("terms"), F.count("*").alias("n"), F.sum("target").alias("total"))
         .select(F.col("terms")[0].alias("first"), F.col("terms")[1].alias("second"), "n", "total")
     )
-
-
-def _local_product(pairs: DataFrame, terms: pa.ChunkedArray) -> Product:
-    counts = pairs.select("first", "second", "n").toArrow()
-    first, second = (pc.index_in(counts[end], terms).to_numpy() for end in ("first", "second"))
-    n, size = counts["n"].to_numpy(), len(terms)
-    return lambda vector: np.bincount(first, n * vector[second], size) + np.bincount(second, n * vector[first], size)
-
-
-def _distributed_product(pairs: DataFrame, terms: pa.ChunkedArray) -> Product:
-    both_ways = pairs.select("first", "second", "n").union(pairs.select("second", "first", "n"))
-
-    def product(vector: np.ndarray) -> np.ndarray:
-        values = pairs.sparkSession.createDataFrame(pa.table({"second": terms, "value": vector}))
-        joined = both_ways.join(broadcast_if_small(values), "second")
-        sums = joined.groupBy("first").agg(F.sum(F.col("n") * F.col("value")).alias("value")).toArrow()
-        return sums.sort_by("first")["value"].to_numpy()
-
-    return product
-
-
-def _conjugate_gradients(diagonal: np.ndarray, off_diagonal: Product, right_side: np.ndarray) -> np.ndarray:
-    """Solve a symmetric positive definite system, preconditioned by its diagonal."""
-    solution, residual = np.zeros_like(right_side), right_side.copy()
-    direction = residual / diagonal
-    energy = residual @ direction
-    small_enough = _RELATIVE_RESIDUAL**2 * energy
-    for _ in range(_MAX_SOLVER_STEPS):
-        if energy <= small_enough:
-            return solution
-        image = diagonal * direction + off_diagonal(direction)
-        step = energy / (direction @ image)
-        solution += step * direction
-        residual -= step * image
-        energy, previous_energy = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / previous_energy * direction
-    raise ArithmeticError(f"the effects did not converge in {_MAX_SOLVER_STEPS} steps")

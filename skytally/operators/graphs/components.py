@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import checkpoint
+from skytally.plans.lineage import LoopState
 
 
 def connected_components(edges: DataFrame, keys: Iterable[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -38,12 +38,14 @@ def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
     nodes = edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
     members = nodes.withColumn("component", F.col("node"))
     crossing = edges.where("src != dst")
+    hooks_state, members_state, crossing_state = (LoopState(edges.sparkSession) for _ in range(3))
     while not crossing.isEmpty():
         by_larger_end = crossing.groupBy(*keys, F.greatest("src", "dst").alias("child"))
-        hooks = checkpoint(by_larger_end.agg(F.min(F.least("src", "dst")).alias("parent"), F.lit(True).alias("moved")))
+        smallest_neighbours = by_larger_end.agg(F.min(F.least("src", "dst")).alias("parent"))
+        hooks = hooks_state.advance(smallest_neighbours.withColumn("moved", F.lit(True)))
         while not hooks.where("moved").isEmpty():
-            hooks = checkpoint(follow(hooks, "parent", hooks))
-        members = checkpoint(follow(members, "component", hooks))
+            hooks = hooks_state.advance(follow(hooks, "parent", hooks))
+        members = members_state.advance(follow(members, "component", hooks))
         contracted = follow(follow(crossing, "src", hooks), "dst", hooks)
-        crossing = checkpoint(contracted.where("src != dst").select(*keys, "src", "dst").distinct())
+        crossing = crossing_state.advance(contracted.where("src != dst").select(*keys, "src", "dst").distinct())
     return members.join(members.groupBy(*keys, "component").agg(F.count("*").alias("size")), [*keys, "component"])

@@ -2,7 +2,7 @@
 
 Route networks are many and small: their edges are bounded by pairs of airports, not by flights. Iterating on them
 with joins would spend nearly all its time starting jobs, so a graph within a checked number of edges is solved
-in the memory of a task. Any larger graph is solved by joins, with a checkpoint after every step.
+in the memory of a task. Any larger graph is solved by joins, with every step stored in the shared folder.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping

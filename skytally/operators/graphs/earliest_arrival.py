@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import checkpoint
+from skytally.plans.lineage import LoopState
 
 
 def earliest_arrival(
@@ -39,14 +39,14 @@ def _by_joins(edges: DataFrame, keys: list[str], start: int, change_time: int) -
     def best_offers(taken: DataFrame) -> DataFrame:
         return taken.groupBy(*keys, F.col("dst").alias("node")).agg(F.min("lands").alias("offer"))
 
-    direct = best_offers(edges.where(F.col("src") == start))
-    best = checkpoint(direct.select(*node_key, F.col("offer").alias("arrival"), F.lit(True).alias("improved")))
+    direct, state = best_offers(edges.where(F.col("src") == start)), LoopState(edges.sparkSession)
+    best = state.advance(direct.select(*node_key, F.col("offer").alias("arrival"), F.lit(True).alias("improved")))
     while not (frontier := best.where("improved")).isEmpty():
         onward = edges.withColumnRenamed("src", "node").join(frontier, node_key)
         offers = best_offers(onward.where(F.col("arrival") + change_time <= F.col("leaves")))
         arrival = F.least("arrival", "offer")
         improved = ~arrival.eqNullSafe(F.col("arrival"))
-        best = checkpoint(
+        best = state.advance(
             best.join(offers, node_key, "full").select(*node_key, arrival.alias("arrival"), improved.alias("improved"))
         )
     return best

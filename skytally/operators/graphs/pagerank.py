@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import checkpoint
+from skytally.plans.lineage import LoopState
 
 
 def pagerank(
@@ -53,7 +53,8 @@ def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: floa
     ends = outgoing.select(*node_key, "weight").union(edges.select(*keys, "dst", F.lit(0)))
     nodes = ends.groupBy(node_key).agg(F.sum("weight").alias("out_weight"))
     sized = nodes.join(nodes.groupBy(keys).agg(F.count("*").alias("n")), keys)
-    scores = checkpoint(sized.withColumn("score", 1 / F.col("n")))
+    state = LoopState(edges.sparkSession)
+    scores = state.advance(sized.withColumn("score", 1 / F.col("n")))
 
     least_score = (1 - damping) / F.col("n")
     for _ in range(_max_steps(damping)):
@@ -65,8 +66,8 @@ def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: floa
         stranded = scores.groupBy(keys).agg(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))).alias("stranded"))
         score = least_score + damping * (F.zeroifnull("passed") + F.zeroifnull("stranded") / F.col("n"))
         moved = F.abs(score - F.col("score")) / least_score
-        updated = scores.join(passed, node_key, "left").join(stranded, keys)
-        scores = checkpoint(updated.select(*node_key, "out_weight", "n", score.alias("score"), moved.alias("moved")))
+        inflows = scores.join(passed, node_key, "left").join(stranded, keys)
+        scores = state.advance(inflows.withColumns({"score": score, "moved": moved}).drop("passed", "stranded"))
         if scores.where(F.col("moved") > tolerance).isEmpty():
             break
     return scores

@@ -40,6 +40,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, staging: str | None = None) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts for the block, in `staging` or else in the shared folder."""
     spark = rows.sparkSession
-    with folders.temporary_folder(spark, staging or shared_folder(spark)) as folder:
-        rows.write.mode("append").parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+    with folders.TemporaryFolder(spark, staging or shared_folder(spark)) as folder:
+        yield _store(rows, folder)
+
+
+class LoopState:
+    """The rows that a loop carries from step to step, as a table in the shared folder. Only the newest is kept.
+
+    Checkpoints would pile up, and each inherits the size estimate of the plan behind it. A join multiplies
+    estimates, so in a loop that joins its rows to themselves they grow until planning stalls.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: folders.TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and return them as stored. Those that the previous call returned can no longer be read."""
+        superseded, self._folder = self._folder, folders.TemporaryFolder(self._spark, shared_folder(self._spark))
+        stored = _store(rows, self._folder.location)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,13 +59,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new, uniquely named folder inside `parent` that lasts for the block. Only that folder is removed."""
-    location = f"{parent}/run-{uuid.uuid4().hex}"
-    filesystem, path = _open(spark, location)
-    filesystem.mkdirs(path)
-    try:
-        yield location
-    finally:
-        filesystem.delete(path, True)
+class TemporaryFolder:
+    """A new, uniquely named folder inside `parent`. It is all that `remove`, or the end of a `with` block, removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/run-{uuid.uuid4().hex}"
+        self._filesystem, self._path = _open(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._filesystem.delete(self._path, True)
+
+    def __enter__(self) -> str:
+        return self.location
+
+    def __exit__(self, *_error) -> None:
+        self.remove()
