@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import file_month_start
+from skytally.functions.flights import file_month_start, month_start
 from skytally.functions.predicates import all_present
 
 
@@ -13,10 +13,9 @@ def arrivals_by_lag(flights: DataFrame) -> DataFrame:
     It shows how long a month's totals keep moving, and so how much grace to give before closing a day. A report
     in a file before its own month counts as prompt.
     """
-    month_start = F.trunc("FlightDate", "month")
-    months_late = F.greatest(F.months_between(file_month_start(), month_start).cast("int"), F.lit(0))
+    months_late = F.greatest(F.months_between(file_month_start(), month_start()).cast("int"), F.lit(0))
     by_file_and_day = flights.where(all_present("FlightDate")).groupBy("file_year", "file_month", "FlightDate").count()
-    by_lag = by_file_and_day.groupBy(month_start.alias("month_start"), months_late.alias("months_late")).agg(
+    by_lag = by_file_and_day.groupBy(month_start(), months_late.alias("months_late")).agg(
         F.sum("count").alias("n_flights")
     )
     of_month = Window.partitionBy("month_start")

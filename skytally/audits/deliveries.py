@@ -18,14 +18,14 @@ from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_CO
 def repeated_reports(flights: DataFrame) -> DataFrame:
     """Flights reported more than once: in how many files and versions, and the arrival minutes counted too often.
 
-    Few flights repeat, so a narrow count finds them first and only their rows enter the distinct counts. Their
-    keys are stored in between: few are then broadcast, and many get a join in which Spark can split a hot key.
+    Few flights repeat, so a count of the keys' hashes finds the suspects first and only their rows enter the
+    distinct counts. Few suspects are then broadcast, and many get a join in which Spark can split a hot key.
     """
-    keyed = flights.where(all_present(*FLIGHT_KEY))
-    repeated_keys = checkpoint(keyed.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count"))
+    keyed = flights.where(all_present(*FLIGHT_KEY)).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    suspects = checkpoint(keyed.groupBy("key_hash").count().where("count > 1").drop("count"))
     minutes = F.coalesce("ArrDelayMinutes", F.lit(0.0))
     return (
-        keyed.join(broadcast_if_few(repeated_keys), list(FLIGHT_KEY), "left_semi")
+        keyed.join(broadcast_if_few(suspects), "key_hash", "left_semi")
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -34,6 +34,7 @@ def repeated_reports(flights: DataFrame) -> DataFrame:
             F.max("record_id").alias("newest_record_id"),
             (F.sum(minutes) - F.max_by(minutes, "record_id")).alias("surplus_mins_delay_arr"),
         )
+        .where("n_rows > 1")
     )
 
 

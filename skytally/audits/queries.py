@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.audits.completeness import arrivals_by_lag, find_thin_days
 from skytally.audits.deliveries import check_calendar, compare_editions, find_gaps, profile_columns, repeated_reports
+from skytally.audits.gate import judge_files
 from skytally.audits.lookup_keys import audit_codes, compare_lookups, reconcile, suggest_airline_codes
 from skytally.audits.plausibility import count_faults
 from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
@@ -31,6 +32,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def monthly_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each monthly file whether it is fit to load or should be held, and which checks it fails."""
+    return judge_files(read_flights(spark, data_dir), read_lookups(spark, data_dir))
+
+
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which codes the lookups miss, repeat, leave nameless or merge with another code."""
     return audit_codes(read_flights(spark, data_dir), read_lookups(spark, data_dir))

@@ -1,11 +1,10 @@
 """Checks on raw flight files: their headers, the types of their columns, and their single lines."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_text import field_text, header_names, read_as, split_fields
+from skytally.functions.predicates import names_where
 from skytally.plans.joins import broadcast_if_small
 from skytally.plans.partitions import spread_if_small
 from skytally.schema import CORE_COLUMNS
@@ -35,8 +34,8 @@ def check_headers(raw: RawText) -> DataFrame:
     )
     compared = headers.withColumn("baseline", headers.agg(F.min_by("own", "path")).scalar())
     own, baseline = F.col("own"), F.col("baseline")
-    missing = _names_where({column: own[column] == 0 for column in CORE_COLUMNS})
-    moved = _names_where({c: (own[c] > 0) & (baseline[c] > 0) & (own[c] != baseline[c]) for c in CORE_COLUMNS})
+    missing = names_where({column: own[column] == 0 for column in CORE_COLUMNS})
+    moved = names_where({c: (own[c] > 0) & (baseline[c] > 0) & (own[c] != baseline[c]) for c in CORE_COLUMNS})
     return compared.join(raw.lines.groupBy("path").count(), "path", "left").select(
         "path",
         F.when(missing != "", "missing").when(moved != "", "moved").otherwise("ok").alias("status"),
@@ -51,12 +50,13 @@ def infer_column_types(raw: RawText) -> DataFrame:
     """The narrowest type that fits each named column, in its own file and over all files.
 
     Where the two differ, a job that infers its schema would see one type in a month and another in the history.
-    Each value becomes a bit mask of the types it fits, so tasks combine a column's values before any shuffle.
+    Most values repeat endlessly, so fields are counted first and each distinct one is tried against the types once.
     """
     fields = spread_if_small(raw.lines).select("path", F.posexplode(split_fields(F.col("line"))))
-    values = fields.withColumn("value", field_text(F.col("col")))
+    values = fields.groupBy("path", "pos", "col").count().withColumn("value", field_text(F.col("col")))
     observed = values.groupBy("path", "pos").agg(
-        F.count("value").alias("n_values"), F.bit_and(_fitting_types(F.col("value"))).alias("fits")
+        F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_values"),
+        F.bit_and(_fitting_types(F.col("value"))).alias("fits"),
     )
     columns = raw.files.select("path", F.posexplode(header_names(F.col("header_line")))).where("col IS NOT NULL")
     return columns.join(observed, ["path", "pos"], "left").select(
@@ -97,7 +97,7 @@ def check_lines(raw: RawText) -> DataFrame:
         .when(F.col("surplus") > 0, "too_many_fields")
         .when(F.col("bad_columns") != "", "bad_value")
     )
-    checked = typed.withColumn("bad_columns", _names_where(is_bad)).withColumn("reason", reason)
+    checked = typed.withColumn("bad_columns", names_where(is_bad)).withColumn("reason", reason)
     return checked.select(*_LINE, *CORE_COLUMNS, *_REJECTION)
 
 
@@ -113,11 +113,8 @@ def split_lines(raw: RawText, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
-
-
 def _fitting_types(value: Column) -> Column:
+    """A bit for each type that the value can be read as; null without a value."""
     mask = F.when(value.isNull(), None)
     for kind, wider in _WIDENS_TO.items():
         mask = mask.when(read_as(value, kind).isNotNull(), sum(_TYPE_BITS[fit] for fit in (kind, *wider)))

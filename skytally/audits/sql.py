@@ -203,3 +203,23 @@ SELECT file_year, file_month, fault, count(*) AS n_faulty, min(record_id) AS fir
     count(*) / min(n_rows) AS faulty_share
 FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (file_year, file_month, record_id, n_rows)) INTO NAME fault VALUE applies)
 WHERE applies GROUP BY ALL"""
+
+MONTHLY_FILE_GATE = """
+WITH checked AS (
+    SELECT *, coalesce(year(FlightDate) = file_year AND month(FlightDate) = file_month, false) AS is_in_month,
+        day(last_day(make_date(file_year, file_month, 1))) AS n_days,
+        EXISTS (FROM airlines WHERE Code = Reporting_Airline) AND EXISTS (FROM airports WHERE Code = OriginAirportID)
+            AND EXISTS (FROM airports WHERE Code = DestAirportID) AS is_listed
+    FROM flights),
+measured AS (
+    SELECT file_year, file_month, count(*) AS n_rows,
+        (min(n_days) - count(DISTINCT FlightDate) FILTER (is_in_month)) / min(n_days) AS empty_days_share,
+        count(*) FILTER (NOT is_in_month) / count(*) AS outside_month_share,
+        count(*) FILTER (DepDelayMinutes + ArrDelayMinutes IS NULL) / count(*) AS without_delay_share,
+        count(*) FILTER (NOT is_listed) / count(*) AS unlisted_code_share
+    FROM checked GROUP BY ALL)
+SELECT *, concat_ws(',',
+        if(empty_days_share > 0.1, 'empty_days', NULL), if(outside_month_share > 0.1, 'outside_month', NULL),
+        if(without_delay_share > 0.5, 'without_delay', NULL), if(unlisted_code_share > 0.5, 'unlisted_code', NULL)
+    ) AS failed_checks, if(failed_checks = '', 'load', 'hold') AS verdict
+FROM measured"""

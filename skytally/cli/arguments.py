@@ -24,6 +24,7 @@ _ARGUMENTS = {
     "--cutoff": {"type": datetime.date.fromisoformat, "default": FIRST_DAY_AFTER_HISTORY, "metavar": "YYYY-MM-DD"},
     "--mode": {"choices": MODES, "default": "all", "help": "'month' needs --year and --month"},
     "--reissued": {"action": "store_true", "help": "the month is a second edition and beats the first"},
+    "--all-columns": {"action": "store_true", "help": "also keep undeclared columns, with inferred types"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when done"},
     "--dataset": {"help": "a folder (with a slash), a catalog database, or a connector's dataset"},
     "--staging": {"help": "folder for intermediate results; spark.checkpoint.dir by default"},
@@ -59,12 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.backfill, ["--downloads", *places], loading)
     add(commands.monthly_run, [*month, "--downloads", *places], loading)
     add(commands.land, ["--downloads", "--raw-root"], ["--mode", *month])
+    add(commands.check_month, [*month, "--raw-root"])
     add(commands.refresh_history, places, loading)
     add(commands.load_month, [*month, *places], loading)
     add(commands.catch_up, places, [*writing, "--preview"])
     add(commands.withdraw_month, [*month, *places], ["--format", "--preview"])
     add(commands.restate, ["--downloads", *places], [*writing, "--layout"])
-    add(commands.convert, ["--raw-root", "--data-dir"])
+    add(commands.convert, ["--raw-root", "--data-dir"], ["--all-columns"])
     add(commands.upsert_flights, [*month, "--raw-root", "--output"], ["--reissued"])
     add(commands.audit_raw_zone, ["--raw-root", "--output"])
     add(commands.watch, ["--raw-root", "--output"], ["--every"])

@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.audits.gate import judge_files
 from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
 from skytally.landing import land as landing
 from skytally.loads import jobs, newest_flights
@@ -56,6 +57,17 @@ def land(spark: SparkSession, args: Namespace) -> None:
     print(f"months landed: {len(outcome.landed)}, kept: {len(outcome.kept)}, missing: {len(outcome.missing)}")
 
 
+def check_month(spark: SparkSession, args: Namespace) -> None:
+    """Check a landed month before loading it, and fail if it should be held."""
+    zone = RawZone(spark, args.raw_root)
+    judged = judge_files(zone.read_month(args.year, args.month), zone.read_lookups()).first()
+    if judged is None:
+        raise SystemExit("hold: the file has no flights")
+    print("\n".join(f"{name}: {value}" for name, value in judged.asDict().items()))
+    if judged.failed_checks:
+        raise SystemExit(f"hold: the file fails {judged.failed_checks}")
+
+
 def refresh_history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the three daily tables from the whole raw zone."""
     _preview(jobs.refresh_history(*_places(spark, args), LOADERS[args.layout]), args)
@@ -88,7 +100,7 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw zone into a data folder that queries run on."""
     zone = RawZone(spark, args.raw_root)
     convert_lookups(zone, args.data_dir)
-    convert_flights(zone, args.data_dir)
+    convert_flights(zone, args.data_dir, args.all_columns)
 
 
 def upsert_flights(spark: SparkSession, args: Namespace) -> None:

@@ -10,6 +10,9 @@ MINUTES_PER_DAY = 1440
 # The industry's line between on time and late.
 LATE_MINUTES = 15
 
+# What airlines report as the tail number when they do not know the aircraft.
+PLACEHOLDER_TAILS = ("", "0", "UNKNOWN")
+
 
 def has_valid_departure_time() -> Column:
     """True if CRSDepTime is a real hhmm. Reports also hold times such as 2400 and 975."""
@@ -47,6 +50,27 @@ def is_diverted() -> Column:
     return F.col("Diverted").eqNullSafe(1)
 
 
+def has_known_aircraft() -> Column:
+    """True if the tail number names one aircraft, and is neither missing nor a placeholder."""
+    return F.col("Tail_Number").isNotNull() & ~F.col("Tail_Number").isin(*PLACEHOLDER_TAILS)
+
+
+def month_start() -> Column:
+    """First day of the calendar month of FlightDate, whatever Year and Month the report claims."""
+    return F.trunc("FlightDate", "month").alias("month_start")
+
+
+def count_days_of_month(date: Column) -> Column:
+    """An aggregate over dates of one month: how many differ. A bit per day spares the shuffle of a distinct count."""
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.day(date))
+    return F.zeroifnull(F.bit_count(F.bit_or(day_bit)))
+
+
+def file_number() -> Column:
+    """The file that delivered the row, as yyyymm."""
+    return F.col("file_year") * 100 + F.col("file_month")
+
+
 def file_month_start() -> Column:
     """First day of the month of the file that delivered the row."""
     return F.make_date("file_year", "file_month", F.lit(1))

@@ -1,8 +1,8 @@
-"""Filters built from plain comparisons, so that they reach the scan and prune partitions."""
+"""Conditions on rows. Filters are built from plain comparisons, so that they reach the scan and prune partitions."""
 
 import operator
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -34,6 +34,11 @@ def is_one_of(columns: Iterable[str], combinations: Iterable[Sequence]) -> Colum
     return matches
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, joined with commas; the empty string if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+
+
 def _is_in(column: Column, values: set) -> Column:
     listed = column.isin(sorted(values - {None}))
     return column.isNull() | listed if None in values else column.isNotNull() & listed

@@ -1,11 +1,16 @@
 """Turn the raw zone into a data folder of typed Parquet tables, so that no later job has to parse CSV."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.audits.raw_files import inferred_columns
 from skytally.schema import AIRLINE_LOOKUP_COLUMNS, AIRPORT_LOOKUP_COLUMNS, FLIGHT_COLUMNS, REPORTED_COLUMNS
 from skytally.series.totals import flight_measures
 from skytally.sinks.datasets import FolderDataset, Table
+from skytally.sources.raw_text import raw_text_of
 from skytally.sources.raw_zone import AIRLINES_PATH, AIRPORTS_PATH, RawZone
 
 TYPED_FLIGHTS = Table("flights.parquet", FLIGHT_COLUMNS | {"path": "string"}, ("Year", "Month"))
@@ -15,15 +20,19 @@ _TYPED_LOOKUPS = {
     AIRPORTS_PATH: Table("airports.parquet", AIRPORT_LOOKUP_COLUMNS),
 }
 
+log = logging.getLogger(__name__)
+
 
-def convert_flights(zone: RawZone, data_dir: str) -> DataFrame:
+def convert_flights(zone: RawZone, data_dir: str, all_columns: bool = False) -> DataFrame:
     """Replace the folder's flights with every line of the raw zone, and return the written table.
 
     Rows are stored by their own Year and Month, whichever file brought them, and keep that file's `path`.
+    `all_columns` also keeps the columns that have no declared type. Inferring theirs costs a further pass.
     """
-    folder = FolderDataset(zone.spark, data_dir)
-    folder.replace(TYPED_FLIGHTS, zone.read_history(REPORTED_COLUMNS, numbered=True))
-    return folder.read(TYPED_FLIGHTS)
+    folder, undeclared = FolderDataset(zone.spark, data_dir), _undeclared_columns(zone) if all_columns else {}
+    table = replace(TYPED_FLIGHTS, columns=TYPED_FLIGHTS.columns | undeclared)
+    folder.replace(table, zone.read_history(REPORTED_COLUMNS | undeclared, numbered=True))
+    return folder.read(table)
 
 
 def convert_lookups(zone: RawZone, data_dir: str) -> None:
@@ -41,3 +50,15 @@ def summarize_periods(typed_flights: DataFrame) -> DataFrame:
         F.max("FlightDate").alias("last_date"),
         *flight_measures(),
     )
+
+
+def _undeclared_columns(zone: RawZone) -> dict[str, str]:
+    """The files' further columns with inferred types, as far as their names can stand in a table beside the others."""
+    columns, taken = {}, {name.lower() for name in TYPED_FLIGHTS.columns}
+    for name, kind in inferred_columns(raw_text_of(zone)).items():
+        if name.isidentifier() and name.lower() not in taken:
+            columns[name] = kind
+            taken.add(name.lower())
+        elif name not in REPORTED_COLUMNS:
+            log.warning("the column %r is left out: its name is taken or is not a plain word", name)
+    return columns

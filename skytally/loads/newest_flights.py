@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.predicates import all_present, is_one_of
+from skytally.functions.predicates import all_present
 from skytally.months import FileMonth
 from skytally.operators.changes import newest_per_key
 from skytally.plans.concurrency import run_together
 from skytally.plans.lineage import staged
-from skytally.plans.partitions import partitions_in
 from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS, flight_columns
 from skytally.sinks.datasets import FolderDataset, Table
 from skytally.sources.raw_zone import RawZone
@@ -40,7 +39,7 @@ def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, re
     def upsert() -> None:
         month = {"flight_year": F.year("FlightDate"), "flight_month": F.month("FlightDate")}
         keyed = reports.where(has_key).withColumns(month)
-        stored = dataset.read(NEWEST_FLIGHTS).where(is_one_of(month, partitions_in(keyed, month)))
+        stored = dataset.read_partitions_of(NEWEST_FLIGHTS, keyed)
         dataset.replace_partitions(NEWEST_FLIGHTS, newest_per_key(stored.unionByName(keyed), FLIGHT_KEY, _PRECEDENCE))
 
     run_together(dataset.spark, [upsert, quarantine])

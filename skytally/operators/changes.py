@@ -1,18 +1,18 @@
 """Keyed rows over time: the newest row of each key, and the difference between two editions."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_per_key(rows: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
+def newest_per_key(rows: DataFrame, keys: Collection[str], order: Iterable[str]) -> DataFrame:
     """The row of each key that is greatest in `order`.
 
     Spark plans this with a partial group limit before the shuffle, so a key with a billion copies sends one
-    row per input task.
+    row per input task. The key's hash leads the sort, which settles nearly every comparison on a single number.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(column) for column in order))
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*(F.desc(column) for column in order))
     return rows.withColumn("age_rank", F.row_number().over(newest_first)).where("age_rank = 1").drop("age_rank")
 
 

@@ -17,7 +17,8 @@ def with_previous(rows: DataFrame, keys: Collection[str], order: str, columns: I
     next_block = F.lead("block").over(Window.partitionBy(*keys).orderBy("block"))
     lent = blocked.groupBy(*keys, "block").agg(*last_values).withColumn("block", next_block).dropna(subset="block")
 
-    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "block").orderBy(order))
+    of_block = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block")
+    previous = F.lag(F.struct(*columns)).over(of_block.orderBy(order))
     both = blocked.withColumn("is_own", F.lit(True)).unionByName(lent.withColumn("is_own", F.lit(False)))
     return both.withColumn("previous", previous).where("is_own").drop("block", "is_own")
 

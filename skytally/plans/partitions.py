@@ -17,6 +17,11 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
 
 
+def gather_if_small(rows: DataFrame) -> DataFrame:
+    """Tell Spark that an input within one split is in one place, so that grouping it takes no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _SMALLEST_SPLIT_BYTES else rows
+
+
 def partitions_in(rows: DataFrame, columns: Iterable[str]) -> set[tuple]:
     """The distinct values of partition columns. Only for columns that the calendar bounds, such as months."""
     return {tuple(row) for row in rows.select(*columns).distinct().collect()}

@@ -133,3 +133,22 @@ def route_adjusted_delay(flights: DataFrame) -> DataFrame:
         (F.sum(F.col("benchmark") * F.col("n")) / compared("n")).alias("rival_mean_delay"),
     )
     return yearly.withColumn("delay_ratio", F.try_divide("own_mean_delay", "rival_mean_delay"))
+
+
+def recovery_en_route(flights: DataFrame, band_miles: int = 500) -> DataFrame:
+    """Per year, airline code and band of distance: how much of a late departure is made up before the arrival.
+
+    Minutes that are regularly made up were slack in the schedule, which flatters an airline's arrival delay.
+    """
+    late_out, late_in = F.col("DepDelayMinutes"), F.col("ArrDelayMinutes")
+    completed = flights.where(late_in.isNotNull() & (F.col("Distance") > 0) & ~(is_cancelled() | is_diverted()))
+    from_miles = F.floor(F.col("Distance") / band_miles) * band_miles
+    return (
+        completed.where(late_out >= LATE_MINUTES)
+        .groupBy("Year", "Reporting_Airline", from_miles.alias("from_miles"))
+        .agg(
+            F.count("*").alias("n_late_departures"),
+            F.avg(late_out - late_in).alias("mean_mins_recovered"),
+            F.avg((late_in < LATE_MINUTES).cast("double")).alias("on_time_share"),
+        )
+    )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import due_out, has_valid_departure_time, is_cancelled, is_diverted
+from skytally.functions.flights import due_out, has_valid_departure_time, is_cancelled, is_diverted, month_start
 from skytally.functions.predicates import all_present
 from skytally.operators.slice_sums import slice_sums, slice_sums_at_least
 from skytally.schema import ROUTE, ddl
@@ -67,7 +67,7 @@ def _events(flights: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame
     shifts = F.sequence(*(F.floor(F.col(minute) / _SHIFT_MINUTES) for minute in ("first_minute", "minute")))
     return (
         flights.where(is_scheduled & (F.col("CRSElapsedTime") > 0))
-        .select("Reporting_Airline", F.trunc("FlightDate", "month").alias("month_start"), F.inline(F.array(*ends)))
+        .select("Reporting_Airline", month_start(), F.inline(F.array(*ends)))
         .withColumn("shift", F.explode(shifts))
         .withColumns({time: F.col(time) - F.col("shift") * _SHIFT_MINUTES for time in ("minute", "actual")})
         .groupBy(*_STATION_SHIFT, "minute", "is_arrival", "other_airport_id", "actual", "month_start")

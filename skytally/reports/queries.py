@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.reports import airlines, airports, connections, rotations, routes
 from skytally.sources.lookups import read_lookups
-from skytally.sources.tables import read_flights
+from skytally.sources.tables import read_flights, read_table
 
 
 def airline_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,11 @@ def route_adjusted_airline_delay(spark: SparkSession, data_dir: str) -> DataFram
     return airlines.route_adjusted_delay(read_flights(spark, data_dir))
 
 
+def en_route_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a late departure each airline makes up on the way, by length of flight."""
+    return airlines.recovery_en_route(read_flights(spark, data_dir))
+
+
 def worst_origin_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten origins with the most departure delay in each quarter."""
     return airports.worst_origins(read_flights(spark, data_dir), read_lookups(spark, data_dir))
@@ -87,6 +92,26 @@ def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.chronically_late(read_flights(spark, data_dir))
 
 
+def route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each airline opened and closed each route, which explains steps in an airport's series."""
+    return routes.service_spells(read_flights(spark, data_dir))
+
+
+def region_delay_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly traffic and delay from region to region, for maps on which single airports are too fine."""
+    return routes.region_flows(read_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many aircraft each airline flew in each month, and how hard it worked them."""
+    return rotations.utilization(read_flights(spark, data_dir))
+
+
+def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an aircraft's legs overlap or fail to join up, and so how far tail numbers can be trusted."""
+    return rotations.rotation_breaks(read_flights(spark, data_dir))
+
+
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and actual ground time before each leg, and the delay it inherited."""
     return rotations.turnarounds(read_flights(spark, data_dir))

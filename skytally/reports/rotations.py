@@ -1,9 +1,18 @@
-"""Follow each aircraft from leg to leg, to see how delay is handed on."""
+"""Follow each aircraft from leg to leg, to see how it is used and how it hands on delay."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import LATE_MINUTES, MINUTES_PER_DAY, due_out, has_valid_departure_time, is_cancelled
+from skytally.functions.flights import (
+    LATE_MINUTES,
+    MINUTES_PER_DAY,
+    count_days_of_month,
+    due_out,
+    has_known_aircraft,
+    has_valid_departure_time,
+    is_cancelled,
+    month_start,
+)
 from skytally.functions.predicates import all_present
 from skytally.operators.sequences import with_previous
 from skytally.schema import ROUTE
@@ -21,15 +30,11 @@ def turnarounds(flights: DataFrame, max_ground_minutes: int = MINUTES_PER_DAY) -
 
     `inherited_mins` is as much of the departure delay as the late arrival before it can explain.
     """
-    legs = _legs(flights.where(F.col("CRSElapsedTime") > 0)).withColumn("due_out", due_out())
-    legs = legs.withColumn("due_in", F.col("due_out") + F.col("CRSElapsedTime"))
-    handed_on = ["record_id", "DestAirportID", "due_in", "ArrDelayMinutes"]
-    paired = with_previous(legs, AIRCRAFT, "due_out", handed_on, span=_BLOCK_MINUTES)
-
     planned = F.col("due_out") - F.col("previous.due_in")
     late_out, late_in = F.col("DepDelayMinutes"), F.col("previous.ArrDelayMinutes")
     landed_here = F.col("previous.DestAirportID") == F.col("OriginAirportID")
-    return paired.where(landed_here & planned.between(0, max_ground_minutes)).select(
+    turned = _legs_with_previous(flights).where(landed_here & planned.between(0, max_ground_minutes))
+    return turned.select(
         "record_id",
         F.col("previous.record_id").alias("previous_record_id"),
         "OriginAirportID",
@@ -44,7 +49,8 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 
     A leg inherits delay if it leaves late from the airport at which the leg before it arrived late.
     """
-    aircraft_day = [*AIRCRAFT, "FlightDate"]
+    # The hash leads the window's sort, which then settles nearly every comparison on a single number.
+    aircraft_day = ["day_hash", *AIRCRAFT, "FlightDate"]
     in_order = Window.partitionBy(aircraft_day).orderBy("CRSDepTime")
     inherits = (
         (F.lag("DestAirportID").over(in_order) == F.col("OriginAirportID"))
@@ -53,6 +59,7 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     )
     chained = (
         _legs(flights)
+        .withColumn("day_hash", F.xxhash64(*AIRCRAFT, "FlightDate"))
         .withColumn("inherits", F.coalesce(inherits, F.lit(False)))
         .withColumn("chain", F.count_if(~F.col("inherits")).over(in_order))
     )
@@ -66,6 +73,53 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     return chains.where(F.col("n_followers") > 0).drop(*aircraft_day, "chain")
 
 
+def rotation_breaks(flights: DataFrame) -> DataFrame:
+    """Per airline code and month, the legs that cannot follow on from their aircraft's previous leg.
+
+    An overlapping leg is due out before that one is due in, which points to a wrong tail number. A displaced leg
+    leaves from another airport than that one flew to, which points to a missing report or an empty ferry flight.
+    """
+    overlaps = F.col("due_out") < F.col("previous.due_in")
+    is_displaced = F.col("OriginAirportID") != F.col("previous.DestAirportID")
+    return (
+        _legs_with_previous(flights.where(has_known_aircraft()))
+        .groupBy("Reporting_Airline", month_start())
+        .agg(
+            F.count("*").alias("n_legs"),
+            F.count_if(overlaps).alias("n_overlapping"),
+            F.count_if(is_displaced).alias("n_displaced"),
+            (F.count_if(overlaps | is_displaced) / F.count("*")).alias("broken_share"),
+        )
+    )
+
+
+def utilization(flights: DataFrame) -> DataFrame:
+    """Per airline code and month: the aircraft that flew, and their legs and scheduled hours per day in service."""
+    by_aircraft = (
+        _legs(flights.where(has_known_aircraft() & (F.col("CRSElapsedTime") > 0)))
+        .groupBy(*AIRCRAFT, month_start())
+        .agg(
+            count_days_of_month(F.col("FlightDate")).alias("days"),
+            F.count("*").alias("legs"),
+            F.sum("CRSElapsedTime").alias("minutes"),
+        )
+    )
+    return by_aircraft.groupBy("Reporting_Airline", "month_start").agg(
+        F.count("*").alias("n_aircraft"),
+        F.sum("days").alias("n_aircraft_days"),
+        (F.sum("legs") / F.sum("days")).alias("legs_per_day"),
+        (F.sum("minutes") / 60 / F.sum("days")).alias("hours_per_day"),
+    )
+
+
+def _legs_with_previous(flights: DataFrame) -> DataFrame:
+    """Legs of known duration, with `due_out` in minutes since 1970 and the aircraft's `previous` such leg."""
+    legs = _legs(flights.where(F.col("CRSElapsedTime") > 0))
+    timed = legs.withColumns({"due_out": due_out(), "due_in": due_out() + F.col("CRSElapsedTime")})
+    handed_on = ["record_id", "DestAirportID", "due_in", "ArrDelayMinutes"]
+    return with_previous(timed, AIRCRAFT, "due_out", handed_on, span=_BLOCK_MINUTES)
+
+
 def _legs(flights: DataFrame) -> DataFrame:
     """Flown legs with a known aircraft and departure, and of several in one minute the newest: at most 1440 a day."""
     flown = flights.where(all_present(*AIRCRAFT, "FlightDate") & has_valid_departure_time() & ~is_cancelled())

@@ -1,15 +1,18 @@
 """Reports about routes, and about the scheduled services that fly them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import is_cancelled
+from skytally.functions.flights import is_cancelled, month_start
 from skytally.functions.predicates import all_present
 from skytally.operators.percentiles import exact_percentiles
 from skytally.operators.sequences import with_run_length
+from skytally.plans.joins import broadcast_if_few, broadcast_if_small
+from skytally.plans.lineage import checkpoint
 from skytally.schema import DEST, ORIGIN, ROUTE
 from skytally.series.enrich import with_names
-from skytally.sources.lookups import Lookups
+from skytally.series.totals import arr_delay_per_flight, flight_measures, summed_measures
+from skytally.sources.lookups import Lookups, airport_region
 
 SERVICE = ("Reporting_Airline", "Flight_Number_Reporting_Airline", *ROUTE)
 
@@ -33,17 +36,47 @@ def route_summary(flights: DataFrame, lookups: Lookups) -> DataFrame:
 def chronically_late(flights: DataFrame, badly_late_minutes: int = 30, min_flights: int = 10) -> DataFrame:
     """Months in which most flights of a service were cancelled or badly late, and for how many months running.
 
-    A service flies once a day, so of several reports for one day only the newest counts.
+    A service flies once a day, so of several reports for one day only the newest counts. Finding it shuffles every
+    report, which is why the months with too few bad reports to qualify, nearly all, are ruled out beforehand.
     """
-    is_bad = is_cancelled() | (F.col("ArrDelayMinutes") > badly_late_minutes)
+    is_bad, service_month = is_cancelled() | (F.col("ArrDelayMinutes") > badly_late_minutes), [*SERVICE, "month_start"]
+    reports = flights.where(all_present(*SERVICE, "FlightDate")).select("*", month_start())
+    suspects = reports.where(is_bad).groupBy(service_month).count().where(F.col("count") * 2 > min_flights)
     daily = (
-        flights.where(all_present(*SERVICE, "FlightDate"))
-        .groupBy(*SERVICE, "FlightDate")
+        reports.join(broadcast_if_few(checkpoint(suspects)), service_month, "left_semi")
+        .groupBy(*service_month, "FlightDate")
         .agg(F.max_by(is_bad, "record_id").alias("is_bad"))
     )
     bad_months = (
-        daily.groupBy(*SERVICE, F.trunc("FlightDate", "month").alias("month_start"))
+        daily.groupBy(service_month)
         .agg(F.count("*").alias("n_flights"), F.count_if("is_bad").alias("n_bad"))
         .where((F.col("n_flights") >= min_flights) & (F.col("n_bad") * 2 > F.col("n_flights")))
     )
-    return with_run_length(bad_months, SERVICE, F.year("month_start") * 12 + F.month("month_start"), "months_running")
+    return with_run_length(bad_months, SERVICE, _month_number(), "months_running")
+
+
+def service_spells(flights: DataFrame) -> DataFrame:
+    """Each unbroken run of calendar months in which an airline flew a route: its launches, seasons and closures."""
+    airline_route = ["Reporting_Airline", *ROUTE]
+    flown = flights.where(all_present(*airline_route, "FlightDate") & ~is_cancelled())
+    months = with_run_length(flown.groupBy(*airline_route, month_start()).count(), airline_route, _month_number(), "n")
+    return months.groupBy(*airline_route, F.add_months("month_start", 1 - F.col("n")).alias("first_month")).agg(
+        F.max("month_start").alias("last_month"), F.count("*").alias("n_months"), F.sum("count").alias("n_flights")
+    )
+
+
+def region_flows(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Quarterly flights and delay from region to region, by the published airport lookup. No flight is lost or doubled.
+
+    A code listed in several regions counts for the smallest, and one without a region for the null region.
+    """
+    quarter, ends = ["Year", "Quarter"], dict(zip(ROUTE, ("origin_region", "dest_region")))
+    regions = airports.groupBy("Code").agg(F.min(airport_region(F.col("Description"))))
+    routes = flights.groupBy(*quarter, *ROUTE).agg(*flight_measures())
+    for code, region in ends.items():
+        routes = routes.join(broadcast_if_small(regions.toDF(code, region)), code, "left")
+    return routes.groupBy(*quarter, *ends.values()).agg(*summed_measures()).select("*", arr_delay_per_flight())
+
+
+def _month_number() -> Column:
+    return F.year("month_start") * 12 + F.month("month_start")

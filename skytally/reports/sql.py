@@ -245,3 +245,64 @@ FROM (SELECT *, unnest([0, 1]) AS days_on FROM timed) i JOIN timed o
     AND floor(o.due_out / 1440) = floor(i.due_in / 1440) + days_on
     AND o.DestAirportID <> i.OriginAirportID AND o.due_out - i.due_in BETWEEN 30 AND 180
 GROUP BY ALL"""
+
+EN_ROUTE_DELAY_RECOVERY = """
+SELECT "Year", Reporting_Airline, (Distance - Distance % 500)::BIGINT AS from_miles, count(*) AS n_late_departures,
+    (sum(DepDelayMinutes) - sum(ArrDelayMinutes)) / count(*) AS mean_mins_recovered,
+    count(*) FILTER (ArrDelayMinutes < 15) / count(*) AS on_time_share
+FROM flights
+WHERE DepDelayMinutes >= 15 AND ArrDelayMinutes IS NOT NULL AND Distance > 0
+    AND Cancelled IS DISTINCT FROM 1 AND Diverted IS DISTINCT FROM 1
+GROUP BY ALL"""
+
+ROUTE_SERVICE_SPELLS = """
+WITH months AS (
+    SELECT Reporting_Airline, OriginAirportID, DestAirportID, date_trunc('month', FlightDate)::DATE AS month_start,
+        count(*) AS n
+    FROM flights WHERE Cancelled IS DISTINCT FROM 1 GROUP BY ALL),
+marked AS (
+    SELECT *, lag(month_start) OVER (PARTITION BY Reporting_Airline, OriginAirportID, DestAirportID
+        ORDER BY month_start) IS DISTINCT FROM month_start - INTERVAL 1 MONTH AS opens
+    FROM months WHERE COLUMNS(*) IS NOT NULL),
+spells AS (
+    SELECT *, max(month_start) FILTER (opens) OVER (PARTITION BY Reporting_Airline, OriginAirportID, DestAirportID
+        ORDER BY month_start) AS first_month
+    FROM marked)
+SELECT Reporting_Airline, OriginAirportID, DestAirportID, first_month, max(month_start) AS last_month,
+    count(*) AS n_months, sum(n)::BIGINT AS n_flights
+FROM spells GROUP BY ALL"""
+
+REGION_DELAY_FLOWS = f"""
+WITH places AS (
+    SELECT Code, string_split(string_split(Description, ':')[1], ',') AS parts
+    FROM airports WHERE contains(Description, ':')),
+regions AS (SELECT Code, nullif(trim(parts[-1], ' '), '') AS region FROM places WHERE len(parts) > 1),
+located AS (
+    SELECT *, (SELECT min(region) FROM regions WHERE Code = OriginAirportID) AS origin_region,
+        (SELECT min(region) FROM regions WHERE Code = DestAirportID) AS dest_region
+    FROM flights)
+SELECT "Year", "Quarter", origin_region, dest_region, {_ROLLUP_TOTALS} FROM located GROUP BY ALL"""
+
+_KNOWN_LEGS = f"""
+legs AS (
+    SELECT *, {_DUE_OUT} AS due_out, date_trunc('month', FlightDate)::DATE AS month_start FROM flights
+    WHERE {_IS_LEG} AND CRSElapsedTime > 0 AND Tail_Number NOT IN ('', '0', 'UNKNOWN') QUALIFY {_IS_NEWEST_LEG})"""
+
+FLEET_UTILIZATION = f"""
+WITH {_KNOWN_LEGS}
+SELECT Reporting_Airline, month_start, count(DISTINCT Tail_Number) AS n_aircraft,
+    count(DISTINCT (Tail_Number, FlightDate)) AS n_aircraft_days, count(*) / n_aircraft_days AS legs_per_day,
+    sum(CRSElapsedTime) / 60 / n_aircraft_days AS hours_per_day
+FROM legs GROUP BY Reporting_Airline, month_start"""
+
+AIRCRAFT_ROTATION_BREAKS = f"""
+WITH {_KNOWN_LEGS},
+checked AS (
+    SELECT l.Reporting_Airline, l.month_start, l.due_out < p.due_out + p.CRSElapsedTime AS is_overlapping,
+        l.OriginAirportID <> p.DestAirportID AS is_displaced
+    FROM legs l ASOF LEFT JOIN legs p
+        ON l.Reporting_Airline = p.Reporting_Airline AND l.Tail_Number = p.Tail_Number AND l.due_out > p.due_out)
+SELECT Reporting_Airline, month_start, count(*) AS n_legs, count(*) FILTER (is_overlapping) AS n_overlapping,
+    count(*) FILTER (is_displaced) AS n_displaced,
+    count(*) FILTER (is_overlapping OR is_displaced) / count(*) AS broken_share
+FROM checked GROUP BY ALL"""

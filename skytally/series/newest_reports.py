@@ -1,6 +1,7 @@
 """The flights as they stand after all corrections, for series in which none counts twice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytally.functions.predicates import all_present, is_one_of
 from skytally.operators.changes import newest_per_key
@@ -15,6 +16,7 @@ def newest_reports(flights: DataFrame, reissued: DataFrame) -> DataFrame:
     repeat another, so it stays.
     """
     is_superseded = is_one_of(FILE_COLUMNS, partitions_in(reissued, FILE_COLUMNS))
-    current, has_key = flights.where(~is_superseded).unionByName(reissued), all_present(*FLIGHT_KEY)
-    newest = newest_per_key(current.where(has_key), FLIGHT_KEY, [*FILE_COLUMNS, "record_id"])
-    return newest.unionByName(current.where(~has_key))
+    current, position = flights.where(~is_superseded).unionByName(reissued), [*FILE_COLUMNS, "record_id"]
+    stands_alone = F.when(~all_present(*FLIGHT_KEY), F.concat_ws("-", *position))
+    newest = newest_per_key(current.withColumn("stands_alone", stands_alone), [*FLIGHT_KEY, "stands_alone"], position)
+    return newest.drop("stands_alone")

@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.series.totals import stacked_totals
+from skytally.sources.lookups import Lookups
+
 PREVIEW_ROWS = 20
 
 
+def preview(flights: DataFrame, lookups: Lookups, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The newest rows of the three series of these flights, without computing the older ones.
+
+    A day with flights has at least one row in each series, so the first rows all fall on the `n_rows` newest
+    days. A scan of the dates alone finds those, and the scan of the flights then skips all older files.
+    """
+    days = flights.select("FlightDate").dropna().distinct().orderBy(F.desc("FlightDate")).take(n_rows)
+    if days and len(days) == n_rows:
+        flights = flights.where(F.col("FlightDate") >= days[-1].FlightDate)
+    return newest_rows(stacked_totals(flights, lookups), n_rows)
+
+
 def newest_rows(stacked: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of each stacked series, newest day first, numbered in `position`.
 

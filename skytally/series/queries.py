@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.schema import AIRLINE, DEST, ORIGIN
 from skytally.series.enrich import enrich
 from skytally.series.newest_reports import newest_reports
-from skytally.series.preview import newest_rows
+from skytally.series.preview import preview
+from skytally.series.revisions import revised_rows
 from skytally.series.totals import series_totals, stacked_totals
 from skytally.sources.lookup_files import parse_airlines, parse_airports
 from skytally.sources.lookups import read_lookups, to_airline_dimension, to_airport_dimension
@@ -53,6 +54,11 @@ def series_newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_totals(flights, read_lookups(spark, data_dir).unique())
 
 
+def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the three series that later files have changed, as first published and as they are now."""
+    return revised_rows(read_flights(spark, data_dir), read_lookups(spark, data_dir))
+
+
 def preview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of each series, for a look before publishing."""
-    return newest_rows(stacked_totals(read_flights(spark, data_dir), read_lookups(spark, data_dir)))
+    return preview(read_flights(spark, data_dir), read_lookups(spark, data_dir))

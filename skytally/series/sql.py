@@ -67,6 +67,16 @@ named AS (
             AND (later.file_year, later.file_month, later.record_id) > (f.file_year, f.file_month, f.record_id)))
 FROM {stacked("named")}"""
 
+SERIES_REVISIONS = f"""
+SELECT series, {DAY}, name, count(*) OVER same_row AS n_files, file AS first_file, max(file) OVER same_row AS last_file,
+    n_flights AS first_n_flights, total_mins_delay_arr AS first_total_mins_delay_arr,
+    total_mins_delay_dep AS first_total_mins_delay_dep, (sum(n_flights) OVER same_row)::BIGINT AS n_flights,
+    sum(total_mins_delay_arr) OVER same_row AS total_mins_delay_arr,
+    sum(total_mins_delay_dep) OVER same_row AS total_mins_delay_dep
+FROM {stacked(enriched("(SELECT *, 100 * file_year + file_month AS file FROM flights)"), "file,")}
+WINDOW same_row AS (PARTITION BY series, {DAY}, name)
+QUALIFY n_files > 1 AND file = min(file) OVER same_row"""
+
 PREVIEW_SERIES = f"""
 SELECT *, row_number() OVER (
     PARTITION BY series

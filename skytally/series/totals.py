@@ -40,43 +40,49 @@ def arr_delay_per_flight() -> Column:
 
 def series_totals(flights: DataFrame, lookups: Lookups, series: Series, by: Collection[str] = DAY_COLUMNS) -> DataFrame:
     """One series: the measures per name and per value of the flight columns in `by`, daily by default."""
-    numbered = _numbered(flights, lookups).withColumnRenamed(series.label, "name_id")
-    return _named_totals(numbered, lookups, by).withColumnRenamed("name", series.name_column)
+    numbered = _numbered(flights, lookups, [series]).withColumnRenamed(series.label, "name_id")
+    return _named_totals(numbered, lookups.of_series(series), by).withColumnRenamed("name", series.name_column)
 
 
 def stacked_totals(
     flights: DataFrame, lookups: Lookups, by: Collection[str] = DAY_COLUMNS, series: Collection[Series] = ALL_SERIES
 ) -> DataFrame:
     """Several series from a single scan of the flights, as rows of (series, *by, name, *measures)."""
-    shared = [*by, "ArrDelayMinutes", "DepDelayMinutes", "weight"]
-    numbered = _numbered(flights, lookups).unpivot(shared, [role.label for role in series], "series", "name_id")
-    return _named_totals(numbered, lookups, ["series", *by])
+    shared, labels = [*by, "ArrDelayMinutes", "DepDelayMinutes", "weight"], [role.label for role in series]
+    numbered = _numbered(flights, lookups, series).unpivot(shared, labels, "series", "name_id")
+    names = lookups.airlines.select("name").union(lookups.airports.select("name"))
+    return _named_totals(numbered, names, ["series", *by])
 
 
 def _name_id() -> Column:
-    """The number that stands for a name. A hash needs no coordination; `_names` makes sure that it is unique."""
+    """The number that stands for a name. A hash needs no coordination; `_by_number` makes sure that it is unique."""
     return F.when(F.col("name").isNotNull(), F.xxhash64("name")).alias("name_id")
 
 
-def _numbered(flights: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add each name's number under the label of its series, and `weight`, the enriched rows that a row stands for."""
+def _numbered(flights: DataFrame, lookups: Lookups, series: Collection[Series]) -> DataFrame:
+    """Add each series' name number under its label, and `weight`, the enriched rows that a row stands for.
+
+    Of the other roles only repeated codes matter. Where there are none, Spark drops those joins as it runs.
+    """
     weight, name_id = F.lit(1), _name_id()
     for role in ALL_SERIES:
-        copies = f"{role.label}_copies"
-        listed = lookups.of_series(role).groupBy("code", name_id).count().toDF(role.code_column, role.label, copies)
+        lookup, copies = lookups.of_series(role), f"{role.label}_copies"
+        if role in series:
+            listed = lookup.groupBy("code", name_id).count().toDF(role.code_column, role.label, copies)
+        else:
+            listed = lookup.groupBy("code").count().where("count > 1").toDF(role.code_column, copies)
         flights = flights.join(broadcast_if_small(listed), role.code_column, "left")
         weight *= F.coalesce(copies, F.lit(1))
     return flights.withColumn("weight", weight)
 
 
-def _named_totals(numbered: DataFrame, lookups: Lookups, by: Collection[str]) -> DataFrame:
+def _named_totals(numbered: DataFrame, names: DataFrame, by: Collection[str]) -> DataFrame:
     totals = numbered.groupBy(*by, "name_id").agg(*flight_measures(F.col("weight")))
-    return totals.join(broadcast_if_small(_names(lookups)), "name_id", "left").select(*by, "name", *MEASURES)
+    return totals.join(broadcast_if_small(_by_number(names)), "name_id", "left").select(*by, "name", *MEASURES)
 
 
-def _names(lookups: Lookups) -> DataFrame:
+def _by_number(names: DataFrame) -> DataFrame:
     """The name behind each number. Should two names ever share one, the job fails rather than merge them."""
     first, last = F.min("name"), F.max("name")
     clash = F.raise_error(F.format_string("the names '%s' and '%s' have the same hash", first, last))
-    names = lookups.airlines.select("name").union(lookups.airports.select("name"))
     return names.groupBy(_name_id()).agg(F.when(first != last, clash).otherwise(first).alias("name"))

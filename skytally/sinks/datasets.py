@@ -9,7 +9,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from skytally.functions.predicates import is_one_of
 from skytally.plans.lineage import work_folder
+from skytally.plans.partitions import partitions_in
 from skytally.schema import ddl
 from skytally.sources.tables import literal_table
 from skytally.storage import folders
@@ -28,7 +30,7 @@ class Table:
     """Name, typed columns and partitioning of a stored table.
 
     Rows are rebalanced before a partitioned write, which gives a small partition one file and splits a hot one
-    over many tasks. A table with very few partitions can do without that shuffle.
+    over many tasks. That shuffle can be left out where rows arrive by partition or fall in very few.
     """
 
     name: str
@@ -86,6 +88,12 @@ class FolderDataset(Dataset):
         reader = self.spark.read.format(self.output_format).schema(ddl(table.columns))
         return reader.load(self.location(table)).select(*table.columns)
 
+    def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What the table holds in the partitions that `rows` fall in. For a new table, `rows` are not computed."""
+        if not folders.exists(self.spark, self.location(table)):
+            return self.read(table)
+        return self.read(table).where(is_one_of(table.partition_by, partitions_in(rows, table.partition_by)))
+
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable[tuple] = ()) -> None:
         """Rewrite the partitions that `rows` fall in and leave the others unwritten.
 

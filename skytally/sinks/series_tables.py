@@ -11,20 +11,26 @@ from skytally.schema import ALL_SERIES, DAY_COLUMNS, MEASURES, Series
 from skytally.sinks.datasets import Dataset, Table
 
 
-def series_table(series: Series, extra_columns: Mapping[str, str] | None = None, partition_by: tuple = ()) -> Table:
-    """The table of one series: its eight published columns, then any that a way of loading adds."""
-    columns = {**DAY_COLUMNS, series.name_column: "string", **MEASURES, **(extra_columns or {})}
-    return Table(series.table_name, columns, partition_by)
+def series_columns(series: Series) -> dict[str, str]:
+    """The eight published columns of a series' table."""
+    return {**DAY_COLUMNS, series.name_column: "string", **MEASURES}
 
 
 class SeriesTables:
-    """Stacked rows carry `series` and `name`; each table holds one series under its own name column."""
+    """Stacked rows carry `series` and `name`; each table holds one series under its own name column.
+
+    A way of loading may add `extra_columns` after the published ones. Rows are written without a further shuffle.
+    """
 
     def __init__(
-        self, dataset: Dataset, extra_columns: Mapping[str, str] | None = None, partition_by: tuple = ()
+        self, dataset: Dataset, extra_columns: Mapping[str, str] | None = None, partition_by: tuple[str, ...] = ()
     ) -> None:
         self.dataset = dataset
-        self.tables = {series: series_table(series, extra_columns, partition_by) for series in ALL_SERIES}
+        extra = dict(extra_columns or {})
+        self.tables = {
+            series: Table(series.table_name, series_columns(series) | extra, partition_by, rebalance=False)
+            for series in ALL_SERIES
+        }
 
     def read(self) -> DataFrame:
         """All three tables, stacked."""

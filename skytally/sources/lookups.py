@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.plans.partitions import gather_if_small
 from skytally.schema import AIRLINE, Series
 from skytally.sources.tables import read_table
 
@@ -16,6 +17,11 @@ def airport_name(description: Column) -> Column:
     return F.trim(F.get(F.split(description, ":", 3), 1))
 
 
+def airport_region(description: Column) -> Column:
+    """The region in 'place, region: name', without outer spaces; null if the description gives none."""
+    return F.nullif(F.trim(F.regexp_extract(description, "^[^:]*,([^,:]*):", 1)), F.lit(""))
+
+
 def to_airline_dimension(airlines: DataFrame) -> DataFrame:
     """Rows of (Code, Description) as (airlane_id, airlane_name). Codes stay text: '07' and '7' differ."""
     return airlines.select(F.col("Code").alias("airlane_id"), F.col("Description").alias("airlane_name"))
@@ -38,8 +44,8 @@ class Lookups:
     def of(cls, airlines: DataFrame, airports: DataFrame) -> Lookups:
         """From the two published lookups, each with the columns Code and Description."""
         return cls(
-            to_airline_dimension(airlines).toDF("code", "name"),
-            to_airport_dimension(airports).drop("Description").toDF("code", "name"),
+            to_airline_dimension(gather_if_small(airlines)).toDF("code", "name"),
+            to_airport_dimension(gather_if_small(airports)).drop("Description").toDF("code", "name"),
         )
 
     def unique(self) -> Lookups:

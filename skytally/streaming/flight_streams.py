@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.flights import LATE_MINUTES, file_month_start, is_cancelled
-from skytally.functions.predicates import all_present, is_one_of
+from skytally.functions.predicates import all_present
 from skytally.plans.joins import join_null_safe
-from skytally.plans.partitions import partitions_in
 from skytally.schema import AIRLINE, CORE_COLUMNS, DAY_COLUMNS, FLIGHT_COLUMNS, MEASURES, ddl
 from skytally.series.enrich import ENRICHED_COLUMNS, enrich
 from skytally.series.totals import flight_measures
 from skytally.sinks.datasets import Table
-from skytally.sinks.series_tables import series_table
+from skytally.sinks.series_tables import series_columns
 from skytally.sources.lookups import Lookups
 from skytally.streaming.target import FILE_STREAM_OPTIONS, StreamTarget
 
 ENRICHED_FLIGHTS = Table("enriched_flights", {"record_id": "bigint"} | ENRICHED_COLUMNS)
-RUNNING_AIRLINE_SERIES = series_table(AIRLINE, partition_by=("Year",))
+RUNNING_AIRLINE_SERIES = Table(AIRLINE.table_name, series_columns(AIRLINE), ("Year",))
 DISTINCT_REPORTS = Table("distinct_reports", CORE_COLUMNS, ("Year", "Month"))
 SET_ASIDE_FLIGHTS = Table("set_aside_flights", FLIGHT_COLUMNS | {"reason": "string"})
 ORIGIN_TOTALS = Table(
@@ -104,10 +103,10 @@ def follow_distinct_reports(flights: DataFrame, target: StreamTarget) -> list[St
     The table itself is the memory, because a state store would have to hold a second copy of every report. A
     batch is compared only with the months that it reports on. If it is replayed, it finds its own rows there.
     """
-    dataset, period = target.dataset, DISTINCT_REPORTS.partition_by
+    dataset = target.dataset
 
     def append_unseen(reports: DataFrame, _batch_id: int) -> None:
-        seen = dataset.read(DISTINCT_REPORTS).where(is_one_of(period, partitions_in(reports, period)))
+        seen = dataset.read_partitions_of(DISTINCT_REPORTS, reports)
         dataset.append(DISTINCT_REPORTS, join_null_safe(reports.distinct(), seen, CORE_COLUMNS, "left_anti"))
 
     return [target.each_batch(DISTINCT_REPORTS.name, flights.select(*CORE_COLUMNS), append_unseen)]

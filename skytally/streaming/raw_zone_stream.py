@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.plans.lineage import staged
 from skytally.schema import DAY_COLUMNS
-from skytally.series.totals import stacked_totals
+from skytally.series.totals import STACKED_KEY, stacked_totals, summed_measures
 from skytally.sinks.datasets import FolderDataset
 from skytally.sinks.series_tables import SeriesTables
 from skytally.sources.csv_files import CsvFiles, file_uri
@@ -24,6 +24,11 @@ def watched_tables(dataset: FolderDataset) -> SeriesTables:
     return SeriesTables(dataset, {"path": "string", "batch_id": "bigint"}, partition_by=("batch_id",))
 
 
+def read_watched_series(dataset: FolderDataset) -> DataFrame:
+    """The watched tables with one row per flight file, day and name, even if its volumes came in several batches."""
+    return watched_tables(dataset).read().groupBy("path", *STACKED_KEY).agg(*summed_measures())
+
+
 def watch_raw_zone(
     zone: RawZone, target: StreamTarget, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> list[StreamingQuery]:

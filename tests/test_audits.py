@@ -3,9 +3,11 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.audits.completeness import arrivals_by_lag, find_thin_days
 from skytally.audits.deliveries import repeated_reports
+from skytally.audits.gate import judge_files
 from skytally.audits.lookup_keys import compare_lookups, suggest_airline_codes
 from skytally.audits.plausibility import count_faults
 from tests.building import day, flight, flights_of, lookups_of
@@ -18,6 +20,35 @@ def test_repeats_are_told_from_revisions(spark):
     assert [row[4:] for row in rows(repeated_reports(flights))] == [(3, 2, 2, 3, 14.0)]
 
 
+def test_flights_whose_keys_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_key: F.month("FlightDate"))
+    flights = flights_of(spark, flight("2024-01-10"), flight("2024-01-11"), flight("2024-01-11"))
+    assert rows(repeated_reports(flights), "FlightDate", "n_rows") == [(day("2024-01-11"), 2)]
+
+
+def test_the_gate_holds_files_that_are_cut_short_misnamed_or_lack_a_column(spark):
+    def daily(month: int, n_days: int, **columns) -> list[dict]:
+        return [flight(f"2023-{month:02d}-{number:02d}", **columns) for number in range(1, n_days + 1)]
+
+    files = [
+        daily(1, 31) + [flight(None, (2023, 1))],
+        daily(2, 14),
+        daily(1, 31, file=(2023, 3)),
+        daily(4, 27),
+        daily(5, 31, ArrDelayMinutes=None),
+        daily(6, 30, DestAirportID=None),
+    ]
+    judged = judge_files(flights_of(spark, *(report for file in files for report in file)), lookups_of(spark))
+    assert rows(judged, "file_month", "verdict", "failed_checks") == [
+        (1, "load", ""),
+        (2, "hold", "empty_days"),
+        (3, "hold", "empty_days,outside_month"),
+        (4, "load", ""),
+        (5, "hold", "without_delay"),
+        (6, "hold", "unlisted_code"),
+    ]
+
+
 def test_a_code_is_suggested_only_if_exactly_one_fits(spark):
     flights = flights_of(spark, *(flight(Reporting_Airline=code) for code in ("AA", "aa ", "Bb", "CC", None)))
     lookups = lookups_of(spark, airlines=[("AA", "Alpha"), ("AA", "Alpha"), ("BB", "Beta"), ("bb", "beta")])

@@ -50,6 +50,26 @@ def test_a_withdrawn_month_leaves_the_tables_and_the_raw_zone(run, dataset, tmp_
     assert list(tmp_path.glob("lake/landing/superseded/*/raw/flights/2024/01.csv/*.csv"))
 
 
+def test_checking_a_month_fails_unless_it_is_fit_to_load(run, tmp_path, capsys):
+    whole_month = csv_text(*(f"2024-01-{number:02d}" for number in range(1, 32)))
+    months = {"01": whole_month, "02": csv_text("2024-02-01"), "03": csv_text()}
+    write_files(tmp_path / "lake", LOOKUP_FILES | {f"raw/flights/2024/{mm}.csv": text for mm, text in months.items()})
+    run("check-month --year 2024 --month 1 --raw-root @lake")
+    assert "verdict: load" in capsys.readouterr().out
+    for month, reason in [(2, "fails empty_days"), (3, "has no flights")]:
+        with pytest.raises(SystemExit, match=reason):
+            run(f"check-month --year 2024 --month {month} --raw-root @lake")
+
+
+def test_converting_all_columns_infers_the_undeclared_ones(run, spark, tmp_path, caplog):
+    files = {"01": "Year,TaxiOut,Gate,year,a.b\n2024,12,7,1,1\n", "02": "Gate,TaxiOut\nB2,3.50\n"}
+    write_files(tmp_path / "lake", LOOKUP_FILES | {f"raw/flights/2024/{mm}.csv": text for mm, text in files.items()})
+    run("convert --raw-root @lake --data-dir @data --all-columns")
+    converted = spark.read.parquet(str(tmp_path / "data/flights.parquet"))
+    assert rows(converted, "Year", "TaxiOut", "Gate") == [(None, 3.5, "B2"), (2024, 12.0, "7")]
+    assert "'year' is left out" in caplog.text and "'a.b' is left out" in caplog.text
+
+
 def test_landed_months_are_upserted_by_flight(run, dataset):
     for month in ("--year 2024 --month 1", "--year 2023 --month 12"):
         run(f"land --downloads @downloads --raw-root @lake --mode month {month}")

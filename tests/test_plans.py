@@ -8,16 +8,18 @@ import pytest
 
 from skytally.functions.predicates import is_one_of
 from skytally.operators.changes import newest_per_key
-from skytally.plans.joins import broadcast_if_few, broadcast_if_small
-from skytally.plans.lineage import shared_folder, work_folder
+from skytally.plans.joins import broadcast_if_few, broadcast_if_small, estimated_bytes
+from skytally.plans.lineage import LoopState, shared_folder, work_folder
+from skytally.plans.partitions import gather_if_small
 from skytally.registry import named_queries
 from skytally.reports import queries as reports
-from skytally.schema import FLIGHT_KEY
-from skytally.series.queries import enriched_flights
-from skytally.series.totals import stacked_totals
+from skytally.schema import AIRLINE, FLIGHT_KEY
+from skytally.series.queries import enriched_flights, preview_series
+from skytally.series.totals import series_totals, stacked_totals
 from skytally.sinks.datasets import Table
 from skytally.sources.lookups import read_lookups
 from skytally.sources.tables import literal_table, read_flights, read_table
+from skytally.storage import folders
 from tests.comparing import plan_of, rows
 
 REPORTS = [query for query in named_queries().values() if query.__module__ == reports.__name__]
@@ -37,6 +39,32 @@ def test_three_series_take_one_pruned_scan(spark, sample_dir):
     assert "Tail_Number" not in plan and "SortMergeJoin" not in plan
 
 
+def test_one_series_takes_one_shuffle(spark, sample_dir):
+    plan = plan_of(series_totals(read_flights(spark, sample_dir), read_lookups(spark, sample_dir), AIRLINE))
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_a_preview_skips_old_days_in_the_scan(spark, sample_dir):
+    assert "GreaterThanOrEqual(FlightDate," in plan_of(preview_series(spark, sample_dir))
+
+
+def test_only_a_small_input_is_gathered(spark):
+    small, large = (gather_if_small(spark.range(size, numPartitions=4)) for size in (10**3, 10**7))
+    assert "Coalesce" in plan_of(small) and "Coalesce" not in plan_of(large)
+
+
+def test_a_loop_keeps_only_its_newest_step_and_a_true_size_estimate(spark):
+    state = LoopState(spark)
+    first = pointers = state.advance(spark.range(64, numPartitions=1).selectExpr("id", "greatest(id - 1, 0) AS parent"))
+    first_files, first_estimate = first.inputFiles(), estimated_bytes(first)
+    for _ in range(6):
+        jumped = pointers.join(pointers.toDF("parent", "grandparent"), "parent")
+        pointers = state.advance(jumped.selectExpr("id", "grandparent AS parent"))
+    assert rows(pointers) == [(number, 0) for number in range(64)]
+    assert estimated_bytes(pointers) < 10 * first_estimate
+    assert first_files and not any(folders.exists(spark, file) for file in first_files)
+
+
 def test_legs_are_scanned_and_merged_once_for_all_their_blocks(spark, sample_dir):
     turnarounds = reports.aircraft_turnarounds(spark, sample_dir)
     turnarounds.collect()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from skytally.schema import AIRLINE, ALL_SERIES, MEASURES
 from skytally.series.enrich import enrich
 from skytally.series.newest_reports import newest_reports
+from skytally.series.preview import newest_rows, preview
+from skytally.series.revisions import revised_rows
 from skytally.series.totals import series_totals, stacked_totals
 from skytally.sources.lookups import airport_name
 from skytally.sources.tables import literal_table
@@ -83,3 +85,16 @@ def test_only_the_newest_report_of_the_newest_editions_stands(spark):
     first = [flight("2023-12-30"), flight("2023-12-31"), flight("2024-01-10"), *[flight(None, (2024, 2))] * 2]
     reissued = flights_of(spark, flight("2023-12-31", (2024, 1), record_id=0))
     assert rows(newest_reports(flights_of(spark, *first), reissued), "record_id") == [(0,), (1,), (4,), (5,)]
+
+
+@pytest.mark.parametrize("n_rows", [2, 3, 5])
+def test_a_preview_from_the_newest_days_equals_one_from_all_flights(spark, n_rows):
+    reports = [*map(flight, ["2024-01-03", "2024-01-02", "2020-01-01", None]), flight("2024-01-03", DestAirportID=1)]
+    flights, lookups = flights_of(spark, *reports), lookups_of(spark)
+    assert rows(preview(flights, lookups, n_rows)) == rows(newest_rows(stacked_totals(flights, lookups), n_rows))
+
+
+def test_a_row_is_revised_if_a_later_file_adds_to_it(spark):
+    reports = [flight(file=(2024, 3)), flight(ArrDelayMinutes=None), flight("2024-01-11"), flight("2024-01-11")]
+    revised = revised_rows(flights_of(spark, *reports), lookups_of(spark))
+    assert [row[6:] for row in rows(revised)] == [(2, 202401, 202403, 1, None, 5.0, 2, 7.0, 10.0)] * 3

@@ -12,7 +12,7 @@ from skytally.sources.lookups import read_lookups
 from skytally.sources.raw_zone import RawZone
 from skytally.sources.tables import read_flights
 from skytally.streaming import flight_streams as streams
-from skytally.streaming.raw_zone_stream import watch_raw_zone, watched_tables
+from skytally.streaming.raw_zone_stream import read_watched_series, watch_raw_zone, watched_tables
 from skytally.streaming.target import StreamTarget, await_all
 from tests.building import (
     LOOKUP_FILES,
@@ -127,6 +127,14 @@ def test_arriving_csv_files_are_loaded_exactly_once(spark, dataset, tmp_path):
     assert snapshot(dataset.root) == loaded
 
 
+def test_volumes_that_arrive_in_different_batches_read_as_one_file(spark, dataset, tmp_path):
+    volumes = {f"raw/flights/2024/01.csv/volume-{name}.csv": csv_text("2024-01-10") for name in "ab"}
+    zone = RawZone(spark, write_files(tmp_path / "lake", LOOKUP_FILES | volumes))
+    await_all(watch_raw_zone(zone, StreamTarget(dataset), max_files_per_batch=1))
+    assert set(rows(watched_tables(dataset).read(), "batch_id")) == {(0,), (1,)}
+    assert rows(read_watched_series(dataset), "path", "n_flights") == [("raw/flights/2024/01.csv", 2)] * 3
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, dataset, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
