@@ -9,10 +9,7 @@ _FIELD = r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 # A line whose quotes enclose whole fields and protect nothing, so that they can simply be dropped.
 _NEEDS_NO_QUOTES = r'\A[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
 
-# Spark's casts also accept ' 5', '1e3', 'NaN' or '2024'; in a flight report those are damage, not values.
-_READABLE = {
-    "int": r"\A-?[0-9]+\z",
-    "bigint": r"\A-?[0-9]+\z",
+_SHAPES = {
     "double": r"\A-?[0-9]+(?:\.[0-9]+)?\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
@@ -42,7 +39,19 @@ def header_names(header_line: Column) -> Column:
 
 
 def read_as(text: Column, kind: str) -> Column:
-    """The text as a value of the given type, or null if it cannot be read as one."""
+    """The text as a value of the given type, or null if it cannot be read as one.
+
+    Spark's casts also accept ' 5', '+5', '1e3', 'NaN' or '2024'; in a flight report those are damage, not values.
+    """
     if kind == "string":
         return text
-    return F.when(text.rlike(_READABLE[kind]), text.try_cast(kind))
+    is_well_formed = text.rlike(_SHAPES[kind]) if kind in _SHAPES else _has_integer_ends(text)
+    return F.when(is_well_formed, text.try_cast(kind))
+
+
+def _has_integer_ends(text: Column) -> Column:
+    """An integer cast is only lenient at the two ends, and comparing those costs far less than a pattern.
+
+    Texts that start with a minus or a digit sort between '-' and ':', and those with padding or a plus do not.
+    """
+    return text.between("-", ":") & F.substring(text, -1, 1).between("0", "9")

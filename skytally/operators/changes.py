@@ -38,3 +38,12 @@ def unmatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct rows that do not occur equally often on both sides."""
     signed = left.withColumn("side", F.lit(1)).unionByName(right.withColumn("side", F.lit(-1)))
     return signed.groupBy(*left.columns).agg(F.sum("side").alias("side")).where("side != 0").drop("side")
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among `seen`, null equal to null.
+
+    `subtract` would sort both sides for a join and shuffle again. This is one shuffle, with copies merged before it.
+    """
+    both = rows.withColumn("is_seen", F.lit(False)).unionByName(seen.withColumn("is_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("is_seen").alias("is_seen")).where("NOT is_seen").drop("is_seen")

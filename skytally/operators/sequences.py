@@ -6,21 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], span: int) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's preceding row by the number `order`, null for its first.
+def with_previous(
+    rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], reach: float, span: float
+) -> DataFrame:
+    """Add `previous`: a struct of `columns` from the key's preceding row, null unless that lies within `reach`.
 
-    This is `lag` without giving one task a whole key. The key's rows are cut into blocks of `span` units of
-    `order`, and each block borrows the last row of the block before it. No key may have an `order` twice.
+    This is `lag` by the number `order`, without giving one task a whole key. The key's rows are cut into blocks of
+    at least `span`, and each block borrows the rows within reach of its start. No key may have an `order` twice.
     """
-    blocked = rows.withColumn("block", F.floor(F.col(order) / span))
-    last_values = (F.max_by(column, order).alias(column) for column in rows.columns if column not in keys)
-    next_block = F.lead("block").over(Window.partitionBy(*keys).orderBy("block"))
-    lent = blocked.groupBy(*keys, "block").agg(*last_values).withColumn("block", next_block).dropna(subset="block")
-
-    of_block = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block")
-    previous = F.lag(F.struct(*columns)).over(of_block.orderBy(order))
-    both = blocked.withColumn("is_own", F.lit(True)).unionByName(lent.withColumn("is_own", F.lit(False)))
-    return both.withColumn("previous", previous).where("is_own").drop("block", "is_own")
+    position, length = F.col(order), max(span, reach)
+    own_block, reached_block = F.floor(position / length), F.floor((position + reach) / length)
+    blocks = F.when(own_block == reached_block, F.array(own_block)).otherwise(F.array(own_block, reached_block))
+
+    # The hash leads the window's sort, which then settles most comparisons on a single number.
+    in_order = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(position)
+    previous = F.when(position - F.lag(position).over(in_order) <= reach, F.lag(F.struct(*columns)).over(in_order))
+    linked = rows.withColumn("block", F.explode(blocks)).withColumn("previous", previous)
+    return linked.where(F.col("block") == own_block).drop("block")
 
 
 def with_run_length(rows: DataFrame, keys: Collection[str], index: Column, name: str) -> DataFrame:

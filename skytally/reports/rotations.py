@@ -21,7 +21,7 @@ AIRCRAFT = ("Reporting_Airline", "Tail_Number")
 
 _LEG_COLUMNS = (*ROUTE, "CRSElapsedTime", "DepDelayMinutes", "ArrDelayMinutes")
 
-# A placeholder such as UNKNOWN can stand for a whole fleet, so no task gets more than this much of one "aircraft".
+# A placeholder such as UNKNOWN can stand for a whole fleet, so one "aircraft" is spread over tasks in such blocks.
 _BLOCK_MINUTES = 64 * MINUTES_PER_DAY
 
 
@@ -30,10 +30,12 @@ def turnarounds(flights: DataFrame, max_ground_minutes: int = MINUTES_PER_DAY) -
 
     `inherited_mins` is as much of the departure delay as the late arrival before it can explain.
     """
+    # A leg that left longer ago than this was due in too early to be turned around, however long it flew.
+    reach = flights.agg(F.zeroifnull(F.max("CRSElapsedTime"))).first()[0] + max_ground_minutes
     planned = F.col("due_out") - F.col("previous.due_in")
     late_out, late_in = F.col("DepDelayMinutes"), F.col("previous.ArrDelayMinutes")
     landed_here = F.col("previous.DestAirportID") == F.col("OriginAirportID")
-    turned = _legs_with_previous(flights).where(landed_here & planned.between(0, max_ground_minutes))
+    turned = _legs_with_previous(flights, reach).where(landed_here & planned.between(0, max_ground_minutes))
     return turned.select(
         "record_id",
         F.col("previous.record_id").alias("previous_record_id"),
@@ -73,16 +75,17 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     return chains.where(F.col("n_followers") > 0).drop(*aircraft_day, "chain")
 
 
-def rotation_breaks(flights: DataFrame) -> DataFrame:
+def rotation_breaks(flights: DataFrame, max_idle_days: int = 7) -> DataFrame:
     """Per airline code and month, the legs that cannot follow on from their aircraft's previous leg.
 
     An overlapping leg is due out before that one is due in, which points to a wrong tail number. A displaced leg
     leaves from another airport than that one flew to, which points to a missing report or an empty ferry flight.
+    After more than `max_idle_days` without a departure, as for maintenance, an aircraft may start again anywhere.
     """
     overlaps = F.col("due_out") < F.col("previous.due_in")
     is_displaced = F.col("OriginAirportID") != F.col("previous.DestAirportID")
     return (
-        _legs_with_previous(flights.where(has_known_aircraft()))
+        _legs_with_previous(flights.where(has_known_aircraft()), max_idle_days * MINUTES_PER_DAY)
         .groupBy("Reporting_Airline", month_start())
         .agg(
             F.count("*").alias("n_legs"),
@@ -112,12 +115,12 @@ def utilization(flights: DataFrame) -> DataFrame:
     )
 
 
-def _legs_with_previous(flights: DataFrame) -> DataFrame:
-    """Legs of known duration, with `due_out` in minutes since 1970 and the aircraft's `previous` such leg."""
+def _legs_with_previous(flights: DataFrame, reach: float) -> DataFrame:
+    """Legs of known duration, with the aircraft's `previous` one if it was due out at most `reach` minutes earlier."""
     legs = _legs(flights.where(F.col("CRSElapsedTime") > 0))
     timed = legs.withColumns({"due_out": due_out(), "due_in": due_out() + F.col("CRSElapsedTime")})
     handed_on = ["record_id", "DestAirportID", "due_in", "ArrDelayMinutes"]
-    return with_previous(timed, AIRCRAFT, "due_out", handed_on, span=_BLOCK_MINUTES)
+    return with_previous(timed, AIRCRAFT, "due_out", handed_on, reach, span=_BLOCK_MINUTES)
 
 
 def _legs(flights: DataFrame) -> DataFrame:

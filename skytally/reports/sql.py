@@ -298,8 +298,9 @@ FROM legs GROUP BY Reporting_Airline, month_start"""
 AIRCRAFT_ROTATION_BREAKS = f"""
 WITH {_KNOWN_LEGS},
 checked AS (
-    SELECT l.Reporting_Airline, l.month_start, l.due_out < p.due_out + p.CRSElapsedTime AS is_overlapping,
-        l.OriginAirportID <> p.DestAirportID AS is_displaced
+    SELECT l.Reporting_Airline, l.month_start, l.due_out - p.due_out <= 7 * 1440 AS follows,
+        follows AND l.due_out < p.due_out + p.CRSElapsedTime AS is_overlapping,
+        follows AND l.OriginAirportID <> p.DestAirportID AS is_displaced
     FROM legs l ASOF LEFT JOIN legs p
         ON l.Reporting_Airline = p.Reporting_Airline AND l.Tail_Number = p.Tail_Number AND l.due_out > p.due_out)
 SELECT Reporting_Airline, month_start, count(*) AS n_legs, count(*) FILTER (is_overlapping) AS n_overlapping,

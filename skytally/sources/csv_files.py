@@ -18,8 +18,9 @@ from skytally.plans.lineage import checkpoint
 from skytally.schema import ddl
 from skytally.storage.task_files import TaskFiles
 
-# A header line, and "" for a quote inside a quoted field.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+# A header line, and "" for a quote inside a quoted field. The parser gets one line at a time, so its buffer can be
+# far below the default of two megabytes, which it would allocate anew for every file. Longer lines are read whole.
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": 1 << 16}
 
 # A record id is the slot in which its split starts, followed by its row number within the task.
 # That leaves room for two petabytes, with splits of at least one slot and tasks of up to 268 million rows.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.flights import LATE_MINUTES, file_month_start, is_cancelled
 from skytally.functions.predicates import all_present
-from skytally.plans.joins import join_null_safe
+from skytally.operators.changes import unseen_rows
 from skytally.schema import AIRLINE, CORE_COLUMNS, DAY_COLUMNS, FLIGHT_COLUMNS, MEASURES, ddl
 from skytally.series.enrich import ENRICHED_COLUMNS, enrich
 from skytally.series.totals import flight_measures
@@ -107,7 +107,7 @@ def follow_distinct_reports(flights: DataFrame, target: StreamTarget) -> list[St
 
     def append_unseen(reports: DataFrame, _batch_id: int) -> None:
         seen = dataset.read_partitions_of(DISTINCT_REPORTS, reports)
-        dataset.append(DISTINCT_REPORTS, join_null_safe(reports.distinct(), seen, CORE_COLUMNS, "left_anti"))
+        dataset.append(DISTINCT_REPORTS, unseen_rows(reports, seen))
 
     return [target.each_batch(DISTINCT_REPORTS.name, flights.select(*CORE_COLUMNS), append_unseen)]
 

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import itertools
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +15,7 @@ from skytally.functions.csv_text import header_names, read_as
 from skytally.loads.conversion import convert_flights, convert_lookups, summarize_periods
 from skytally.months import FileMonth
 from skytally.series.queries import series_airline
+from skytally.sources.csv_files import CSV_OPTIONS
 from skytally.sources.raw_text import raw_text_of
 from skytally.sources.raw_zone import RawZone
 from skytally.sources.tables import literal_table
@@ -56,6 +59,24 @@ def test_only_plain_values_are_readable(spark, kind, readable, unreadable):
     assert dict(texts.select("text", read_as(F.col("text"), kind)).collect()) == readable | dict.fromkeys(unreadable)
 
 
+def test_exactly_the_digits_with_an_optional_minus_are_integers(spark):
+    alphabet = "09-+./: \t\x00\x7fe\u00a0"
+    texts = ["".join(letters) for length in range(5) for letters in itertools.product(alphabet, repeat=length)]
+    table = literal_table(spark, ([text] for text in texts), {"text": "string"})
+    read = table.select("text", read_as(F.col("text"), "bigint").alias("value")).dropna()
+    assert dict(read.collect()) == {text: int(text) for text in texts if re.fullmatch("-?[0-9]+", text)}
+
+
+def test_lines_longer_than_the_parsers_buffer_are_read_whole(spark, tmp_path):
+    size = CSV_OPTIONS["inputBufferSize"]
+    lengths = [*range(size - 24, size + 2), 5 * size]
+    records = [["x" * length + ending, " b ", 'c"', "7"] for length in lengths for ending in ("", ' ,"')]
+    text = "a,b,c,d\n" + as_csv(records, csv.QUOTE_MINIMAL)
+    zone = RawZone(spark, write_files(tmp_path, {"raw/flights/2024/01.csv": text}))
+    assert rows(zone.read_history(dict.fromkeys("abcd", "string")), *"abcd") == sorted(map(tuple, records))
+    assert rows(zone.read_history({"d": "int"}), "d") == [(7,)] * len(records)
+
+
 @pytest.fixture
 def drifting_zone(spark, tmp_path):
     files = {

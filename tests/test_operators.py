@@ -33,12 +33,13 @@ def test_slice_sums_agree_with_summing_each_slice(elements):
     assert slice_sums_at_least(weights, start, stop, values, thresholds).tolist() == expected
 
 
-@pytest.mark.parametrize("span", [1, 10, 1000])
-def test_the_previous_row_is_found_across_blocks(spark, span):
+@pytest.mark.parametrize(("reach", "span"), [(1, 1), (4, 1), (4, 10), (40, 10), (1000, 1), (1000, 1000)])
+def test_the_previous_row_is_found_across_blocks(spark, reach, span):
     times = {"a": [-3, 0, 1, 5, 9, 10, 47, 90, 91], "b": [5], "c": [2, 95]}
     events = literal_table(spark, [(key, t) for key in times for t in times[key]], {"key": "string", "t": "bigint"})
-    expected = [(key, t, before) for key in times for t, before in zip(times[key], [None, *times[key]])]
-    linked = with_previous(events, ["key"], "t", ["t"], span)
+    pairs = [(key, t, before) for key in times for t, before in zip(times[key], [-np.inf, *times[key]])]
+    expected = [(key, t, before if t - before <= reach else None) for key, t, before in pairs]
+    linked = with_previous(events, ["key"], "t", ["t"], reach, span)
     assert rows(linked.selectExpr("key", "t", "previous.t AS before")) == expected
 
 

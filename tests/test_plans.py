@@ -66,9 +66,8 @@ def test_a_loop_keeps_only_its_newest_step_and_a_true_size_estimate(spark):
 
 
 def test_legs_are_scanned_and_merged_once_for_all_their_blocks(spark, sample_dir):
-    turnarounds = reports.aircraft_turnarounds(spark, sample_dir)
-    turnarounds.collect()
-    assert "ReusedExchange" in plan_of(turnarounds)
+    plan = plan_of(reports.aircraft_turnarounds(spark, sample_dir))
+    assert (plan.count("flights.parquet"), plan.count("hashpartitioning")) == (1, 2)
 
 
 @pytest.mark.parametrize("hint", [broadcast_if_small, broadcast_if_few])

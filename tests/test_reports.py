@@ -1,7 +1,7 @@
 """Reports on rows small enough to check by hand. The flights are made up for the tests."""
 
 from skytally.reports.airlines import recovery_en_route
-from skytally.reports.rotations import rotation_breaks, utilization
+from skytally.reports.rotations import rotation_breaks, turnarounds, utilization
 from skytally.reports.routes import chronically_late, region_flows, service_spells
 from skytally.schema import AIRPORT_LOOKUP_COLUMNS
 from skytally.sources.tables import literal_table
@@ -58,6 +58,12 @@ def test_a_rotation_breaks_where_legs_overlap_or_do_not_join_up(spark):
     assert rows(rotation_breaks(flights_of(spark, *legs))) == [("AA", day("2024-01-01"), 5, 1, 1, 0.4)]
 
 
+def test_a_turnaround_follows_a_leg_of_any_length_unless_another_lies_between(spark):
+    year_long, back = flight("2023-01-10", CRSElapsedTime=364 * 1440), flight("2024-01-10", OriginAirportID=2)
+    assert rows(turnarounds(flights_of(spark, year_long, back))) == [(2, 1, 2, 1440.0, 1438.0, 5.0)]
+    assert rows(turnarounds(flights_of(spark, year_long, flight("2023-02-02"), back))) == []
+
+
 def test_recovery_is_measured_on_completed_flights_that_left_late(spark):
     delays = [(15, 0), (20, 25), (14, 0), (30, None)]
     reports = [flight(DepDelayMinutes=out, ArrDelayMinutes=back, Distance=500) for out, back in delays]
