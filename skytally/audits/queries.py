@@ -7,7 +7,7 @@ from skytally.audits.deliveries import check_calendar, compare_editions, find_ga
 from skytally.audits.gate import judge_files
 from skytally.audits.lookup_keys import audit_codes, compare_lookups, reconcile, suggest_airline_codes
 from skytally.audits.plausibility import count_faults
-from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
+from skytally.audits.raw_files import check_headers, count_unreadable, infer_column_types, split_lines
 from skytally.loads.loaders import AppendingLoader
 from skytally.sinks.datasets import scratch_dataset
 from skytally.sources.lookup_files import parse_lookups
@@ -32,6 +32,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def unreadable_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the texts in raw files that loads cannot read as their column's type, and so turn into nulls."""
+    return count_unreadable(read_raw_text(spark, data_dir))
+
+
 def monthly_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each monthly file whether it is fit to load or should be held, and which checks it fails."""
     return judge_files(read_flights(spark, data_dir), read_lookups(spark, data_dir))

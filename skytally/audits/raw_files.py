@@ -52,7 +52,7 @@ def infer_column_types(raw: RawText) -> DataFrame:
     Where the two differ, a job that infers its schema would see one type in a month and another in the history.
     Most values repeat endlessly, so fields are counted first and each distinct one is tried against the types once.
     """
-    fields = spread_if_small(raw.lines).select("path", F.posexplode(split_fields(F.col("line"))))
+    fields = spread_if_small(raw.lines, by="line").select("path", F.posexplode(split_fields(F.col("line"))))
     values = fields.groupBy("path", "pos", "col").count().withColumn("value", field_text(F.col("col")))
     observed = values.groupBy("path", "pos").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_values"),
@@ -77,30 +77,29 @@ def inferred_columns(raw: RawText) -> dict[str, str]:
 
 def check_lines(raw: RawText) -> DataFrame:
     """Every line with its typed core columns, the columns it has bad values in, and a `reason` if it is rejected."""
-    names = header_names(F.col("header_line"))
-    layouts = raw.files.select(
-        "path",
-        F.size(names).alias("n_fields"),
-        *((F.array_position(names, column).cast("int") - 1).alias(column) for column in CORE_COLUMNS),
-    )
-    lines = spread_if_small(raw.lines).join(broadcast_if_small(layouts), "path")
-    texts = lines.withColumn("fields", split_fields(F.col("line"))).select(
-        *_LINE,
-        "line",
-        (F.size("fields") - F.col("n_fields")).alias("surplus"),
-        *(field_text(F.get("fields", column)).alias(f"{column}_text") for column in CORE_COLUMNS),
-    )
-    typed = texts.withColumns({column: read_as(F.col(f"{column}_text"), kind) for column, kind in CORE_COLUMNS.items()})
-    is_bad = {column: F.col(f"{column}_text").isNotNull() & F.col(column).isNull() for column in CORE_COLUMNS}
+    bad_columns = names_where({column: _is_unreadable(column) for column in CORE_COLUMNS})
     reason = (
         F.when(F.col("surplus") < 0, "too_few_fields")
         .when(F.col("surplus") > 0, "too_many_fields")
         .when(F.col("bad_columns") != "", "bad_value")
     )
-    checked = typed.withColumn("bad_columns", names_where(is_bad)).withColumn("reason", reason)
+    checked = _typed_lines(raw).withColumn("bad_columns", bad_columns).withColumn("reason", reason)
     return checked.select(*_LINE, *CORE_COLUMNS, *_REJECTION)
 
 
+def count_unreadable(raw: RawText) -> DataFrame:
+    """Each text that loads turn into null in a core column: how often, in how many files, and the first of those.
+
+    A text that is frequent, such as a date in another format, is a change at the publisher rather than damage.
+    """
+    unreadable = (F.when(_is_unreadable(column), F.col(f"{column}_text")).alias(column) for column in CORE_COLUMNS)
+    texts = _typed_lines(raw).select("path", *unreadable).unpivot("path", list(CORE_COLUMNS), "column_name", "text")
+    by_file = texts.where("text IS NOT NULL").groupBy("column_name", "text", "path").count()
+    return by_file.groupBy("column_name", "text").agg(
+        F.sum("count").alias("n_values"), F.count("*").alias("n_files"), F.min("path").alias("first_path")
+    )
+
+
 def split_lines(raw: RawText, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """Write good lines as typed flights and the others to the quarantine, and return both as written."""
     is_good = F.col("reason").isNull()
@@ -113,6 +112,28 @@ def split_lines(raw: RawText, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _typed_lines(raw: RawText) -> DataFrame:
+    """Lines with their `surplus` of fields over the header, and each core column both typed and as `{column}_text`."""
+    names = header_names(F.col("header_line"))
+    layouts = raw.files.select(
+        "path",
+        F.size(names).alias("n_fields"),
+        *((F.array_position(names, column).cast("int") - 1).alias(column) for column in CORE_COLUMNS),
+    )
+    lines = spread_if_small(raw.lines, by="line").join(broadcast_if_small(layouts), "path")
+    texts = lines.withColumn("fields", split_fields(F.col("line"))).select(
+        *_LINE,
+        "line",
+        (F.size("fields") - F.col("n_fields")).alias("surplus"),
+        *(field_text(F.get("fields", column)).alias(f"{column}_text") for column in CORE_COLUMNS),
+    )
+    return texts.withColumns({column: read_as(F.col(f"{column}_text"), kind) for column, kind in CORE_COLUMNS.items()})
+
+
+def _is_unreadable(column: str) -> Column:
+    return F.col(f"{column}_text").isNotNull() & F.col(column).isNull()
+
+
 def _fitting_types(value: Column) -> Column:
     """A bit for each type that the value can be read as; null without a value."""
     mask = F.when(value.isNull(), None)

@@ -223,3 +223,14 @@ SELECT *, concat_ws(',',
         if(without_delay_share > 0.5, 'without_delay', NULL), if(unlisted_code_share > 0.5, 'unlisted_code', NULL)
     ) AS failed_checks, if(failed_checks = '', 'load', 'hold') AS verdict
 FROM measured"""
+
+_UNREADABLE = " UNION ALL ".join(
+    f"SELECT path, '{name}' AS column_name, {field_named(name)} AS text FROM split_lines "
+    f"WHERE text <> '' AND ({typed('text', kind)}) IS NULL"
+    for name, kind in CORE_COLUMNS.items()
+)
+
+UNREADABLE_RAW_VALUES = f"""
+WITH {SPLIT_LINES}
+SELECT column_name, text, count(*) AS n_values, count(DISTINCT path) AS n_files, min(path) AS first_path
+FROM ({_UNREADABLE}) GROUP BY ALL"""

@@ -1,28 +1,37 @@
-"""Rows in order within a key: their predecessors, and unbroken runs of days or months."""
+"""Rows in order within a key: their neighbours, and unbroken runs of days or months.
 
-from collections.abc import Collection, Iterable
+Looking for a neighbour does not give one task a whole key. The key's rows are cut into blocks of at least `span`
+units of their order, and each block borrows the rows within `reach` of its edge. No key may have an order twice.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def with_previous(
     rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], reach: float, span: float
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's preceding row, null unless that lies within `reach`.
+    """Add `previous`: a struct of `columns` from the key's preceding row, null unless that lies within `reach`."""
 
-    This is `lag` by the number `order`, without giving one task a whole key. The key's rows are cut into blocks of
-    at least `span`, and each block borrows the rows within reach of its start. No key may have an `order` twice.
-    """
-    position, length = F.col(order), max(span, reach)
-    own_block, reached_block = F.floor(position / length), F.floor((position + reach) / length)
-    blocks = F.when(own_block == reached_block, F.array(own_block)).otherwise(F.array(own_block, reached_block))
+    def previous(in_order: WindowSpec) -> Column:
+        return F.when(F.col(order) - F.lag(order).over(in_order) <= reach, F.lag(F.struct(*columns)).over(in_order))
 
-    # The hash leads the window's sort, which then settles most comparisons on a single number.
-    in_order = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(position)
-    previous = F.when(position - F.lag(position).over(in_order) <= reach, F.lag(F.struct(*columns)).over(in_order))
-    linked = rows.withColumn("block", F.explode(blocks)).withColumn("previous", previous)
-    return linked.where(F.col("block") == own_block).drop("block")
+    return _looking_back(rows, keys, F.col(order), reach, span, "previous", previous)
+
+
+def with_wait(
+    rows: DataFrame, keys: Collection[str], order: str, until: Column, reach: float, span: float
+) -> DataFrame:
+    """Add `wait`: how far it is to the key's next row that meets `until`, null if there is none within `reach`."""
+
+    def wait(last_first: WindowSpec) -> Column:
+        later_rows = last_first.rowsBetween(Window.unboundedPreceding, -1)
+        distance = F.min(F.when(until, F.col(order))).over(later_rows) - F.col(order)
+        return F.when(distance <= reach, distance)
+
+    return _looking_back(rows, keys, -F.col(order), reach, span, "wait", wait)
 
 
 def with_run_length(rows: DataFrame, keys: Collection[str], index: Column, name: str) -> DataFrame:
@@ -33,3 +42,23 @@ def with_run_length(rows: DataFrame, keys: Collection[str], index: Column, name:
     run = index - F.row_number().over(Window.partitionBy(*keys).orderBy(index))
     length = F.row_number().over(Window.partitionBy(*keys, "run").orderBy(index))
     return rows.withColumn("run", run).withColumn(name, length).drop("run")
+
+
+def _looking_back(
+    rows: DataFrame,
+    keys: Collection[str],
+    position: Column,
+    reach: float,
+    span: float,
+    name: str,
+    value: Callable[[WindowSpec], Column],
+) -> DataFrame:
+    """Add a window's `value` that depends only on rows at most `reach` before each row's own position."""
+    length = max(span, reach)
+    own_block, reached_block = F.floor(position / length), F.floor((position + reach) / length)
+    blocks = F.when(own_block == reached_block, F.array(own_block)).otherwise(F.array(own_block, reached_block))
+
+    # The hash leads the window's sort, which then settles most comparisons on a single number.
+    in_order = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(position)
+    valued = rows.withColumn("block", F.explode(blocks)).withColumn(name, value(in_order))
+    return valued.where(F.col("block") == own_block).drop("block")

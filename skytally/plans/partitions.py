@@ -11,10 +11,10 @@ from skytally.plans.joins import estimated_bytes
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Before costly per-row work, spread an input that is too small to occupy every core. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
 
 
 def gather_if_small(rows: DataFrame) -> DataFrame:

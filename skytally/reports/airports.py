@@ -190,5 +190,30 @@ def peak_hours(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_load(flights: DataFrame, n_bands: int = 5) -> DataFrame:
+    """Departure delay per origin, calendar year and how full the clock hour was: band `n_bands` is the fullest.
+
+    An hour's load is its departures as a share of those in the airport's busiest hour of the year. Delay that climbs
+    from band to band marks an airport that is short of capacity.
+    """
+    delay, airport_year = F.col("DepDelayMinutes"), ["OriginAirportID", "flight_year"]
+    hours = (
+        flights.where(all_present("OriginAirportID", "FlightDate") & has_valid_departure_time())
+        .groupBy("OriginAirportID", "FlightDate", departure_hour())
+        .agg(F.count("*").alias("n"), F.count(delay).alias("n_measured"), F.sum(delay).alias("delay"))
+        .withColumn("flight_year", F.year("FlightDate"))
+    )
+    band = F.ceil(F.col("n") * n_bands / F.max("n").over(Window.partitionBy(airport_year))).cast("int")
+    return (
+        hours.withColumn("load_band", band)
+        .groupBy(*airport_year, "load_band")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.sum("n").alias("n_flights"),
+            F.try_divide(F.sum("delay"), F.sum("n_measured")).alias("mean_dep_delay"),
+        )
+    )
+
+
 def _exact_product(minutes: str, count: Column) -> Column:
     return F.col(minutes).cast("decimal(21, 2)") * count.cast("decimal(16, 0)")

@@ -82,6 +82,11 @@ def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.peak_hours(read_flights(spark, data_dir))
 
 
+def airport_congestion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airport's departure delay rises as its hours fill up."""
+    return airports.delay_by_load(read_flights(spark, data_dir))
+
+
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route's yearly traffic, airlines, and exact median and 90th percentile of arrival delay."""
     return routes.route_summary(read_flights(spark, data_dir), read_lookups(spark, data_dir))
@@ -97,6 +102,11 @@ def route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.service_spells(read_flights(spark, data_dir))
 
 
+def cancellation_rebooking_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the passengers of each airline's cancelled flights had to wait for its next flight on their route."""
+    return routes.rebooking_waits(read_flights(spark, data_dir))
+
+
 def region_delay_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly traffic and delay from region to region, for maps on which single airports are too fine."""
     return routes.region_flows(read_flights(spark, data_dir), read_table(spark, data_dir, "airports"))

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import is_cancelled, month_start
+from skytally.functions.flights import (
+    MINUTES_PER_DAY,
+    due_out,
+    has_valid_departure_time,
+    is_cancelled,
+    is_diverted,
+    month_start,
+)
 from skytally.functions.predicates import all_present
 from skytally.operators.percentiles import exact_percentiles
-from skytally.operators.sequences import with_run_length
+from skytally.operators.sequences import with_run_length, with_wait
 from skytally.plans.joins import broadcast_if_few, broadcast_if_small
 from skytally.plans.lineage import checkpoint
 from skytally.schema import DEST, ORIGIN, ROUTE
@@ -14,8 +21,12 @@ from skytally.series.enrich import with_names
 from skytally.series.totals import arr_delay_per_flight, flight_measures, summed_measures
 from skytally.sources.lookups import Lookups, airport_region
 
+AIRLINE_ROUTE = ("Reporting_Airline", *ROUTE)
 SERVICE = ("Reporting_Airline", "Flight_Number_Reporting_Airline", *ROUTE)
 
+# A busy route's departures are spread over tasks in blocks of this length.
+_BLOCK_MINUTES = 32 * MINUTES_PER_DAY
+
 
 def route_summary(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Per year and directed route: airport names, traffic, and mean, median and 90th percentile of arrival delay."""
@@ -57,14 +68,37 @@ def chronically_late(flights: DataFrame, badly_late_minutes: int = 30, min_fligh
 
 def service_spells(flights: DataFrame) -> DataFrame:
     """Each unbroken run of calendar months in which an airline flew a route: its launches, seasons and closures."""
-    airline_route = ["Reporting_Airline", *ROUTE]
-    flown = flights.where(all_present(*airline_route, "FlightDate") & ~is_cancelled())
-    months = with_run_length(flown.groupBy(*airline_route, month_start()).count(), airline_route, _month_number(), "n")
-    return months.groupBy(*airline_route, F.add_months("month_start", 1 - F.col("n")).alias("first_month")).agg(
+    flown = flights.where(all_present(*AIRLINE_ROUTE, "FlightDate") & ~is_cancelled())
+    months = with_run_length(flown.groupBy(*AIRLINE_ROUTE, month_start()).count(), AIRLINE_ROUTE, _month_number(), "n")
+    return months.groupBy(*AIRLINE_ROUTE, F.add_months("month_start", 1 - F.col("n")).alias("first_month")).agg(
         F.max("month_start").alias("last_month"), F.count("*").alias("n_months"), F.sum("count").alias("n_flights")
     )
 
 
+def rebooking_waits(flights: DataFrame, max_wait_minutes: int = MINUTES_PER_DAY) -> DataFrame:
+    """Per airline code and month: its cancellations, those with a fallback in time, and the mean wait for that.
+
+    A fallback is the airline's next flight on the same route, by the schedule, that was neither cancelled nor
+    diverted. Cancellations add no minutes to the delay series, although they cost passengers the most.
+    """
+    minutes = (
+        flights.where(all_present(*AIRLINE_ROUTE, "FlightDate") & has_valid_departure_time())
+        .groupBy(*AIRLINE_ROUTE, month_start(), due_out().alias("due_out"))
+        .agg(F.count_if(is_cancelled()).alias("n"), F.bool_or(~(is_cancelled() | is_diverted())).alias("completed"))
+    )
+    waits = with_wait(minutes, AIRLINE_ROUTE, "due_out", F.col("completed"), max_wait_minutes, _BLOCK_MINUTES)
+    n_rebookable = F.sum(F.when(F.col("wait").isNotNull(), F.col("n")).otherwise(0))
+    return (
+        waits.where("n > 0")
+        .groupBy("Reporting_Airline", "month_start")
+        .agg(
+            F.sum("n").alias("n_cancelled"),
+            n_rebookable.alias("n_rebookable"),
+            F.try_divide(F.sum(F.col("wait") * F.col("n")), n_rebookable).alias("mean_wait_mins"),
+        )
+    )
+
+
 def region_flows(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Quarterly flights and delay from region to region, by the published airport lookup. No flight is lost or doubled.
 

@@ -307,3 +307,29 @@ SELECT Reporting_Airline, month_start, count(*) AS n_legs, count(*) FILTER (is_o
     count(*) FILTER (is_displaced) AS n_displaced,
     count(*) FILTER (is_overlapping OR is_displaced) / count(*) AS broken_share
 FROM checked GROUP BY ALL"""
+
+CANCELLATION_REBOOKING_WAITS = f"""
+WITH scheduled AS (
+    SELECT *, {_DUE_OUT} AS due_out FROM flights
+    WHERE COLUMNS(['Reporting_Airline', 'OriginAirportID', 'DestAirportID', 'FlightDate']) IS NOT NULL
+        AND {VALID_TIME}),
+completed AS (FROM scheduled WHERE Cancelled IS DISTINCT FROM 1 AND Diverted IS DISTINCT FROM 1),
+waits AS (
+    SELECT c.Reporting_Airline, date_trunc('month', c.FlightDate)::DATE AS month_start, f.due_out - c.due_out AS wait
+    FROM (FROM scheduled WHERE Cancelled = 1) c ASOF LEFT JOIN completed f
+        ON c.Reporting_Airline = f.Reporting_Airline AND c.OriginAirportID = f.OriginAirportID
+        AND c.DestAirportID = f.DestAirportID AND c.due_out < f.due_out)
+SELECT Reporting_Airline, month_start, count(*) AS n_cancelled, count(*) FILTER (wait <= 1440) AS n_rebookable,
+    avg(wait) FILTER (wait <= 1440) AS mean_wait_mins
+FROM waits GROUP BY ALL"""
+
+AIRPORT_CONGESTION_DELAY = f"""
+WITH loaded AS (
+    SELECT *, year(FlightDate)::INT AS flight_year,
+        count(*) OVER (PARTITION BY OriginAirportID, FlightDate, CRSDepTime // 100) AS n
+    FROM flights WHERE OriginAirportID IS NOT NULL AND FlightDate IS NOT NULL AND {VALID_TIME}),
+peaks AS (SELECT OriginAirportID, flight_year, max(n) AS peak FROM loaded GROUP BY ALL)
+SELECT OriginAirportID, flight_year, ((5 * n + peak - 1) // peak)::INT AS load_band,
+    count(DISTINCT (FlightDate, CRSDepTime // 100)) AS n_hours, count(*) AS n_flights,
+    avg(DepDelayMinutes) AS mean_dep_delay
+FROM loaded JOIN peaks USING (OriginAirportID, flight_year) GROUP BY ALL"""

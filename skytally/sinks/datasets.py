@@ -56,8 +56,12 @@ class Dataset(ABC):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
+        self.require_layout(table)
         self._save(self._writer(table, rows).mode("append"), table)
 
+    def require_layout(self, table: Table) -> None:
+        """Fail if the table exists with other partitions than declared. Catalogs and warehouses see to that."""
+
     @abstractmethod
     def _save(self, writer: DataFrameWriter, table: Table) -> None:
         """Run a prepared write against the table's target."""
@@ -94,6 +98,16 @@ class FolderDataset(Dataset):
             return self.read(table)
         return self.read(table).where(is_one_of(table.partition_by, partitions_in(rows, table.partition_by)))
 
+    def require_layout(self, table: Table) -> None:
+        """Spark would mix two partitionings in one folder, and readers would then miss rows or fail."""
+
+        def holds(entries: str) -> bool:
+            return folders.matches_anything(self.spark, f"{folders.as_glob(self.location(table))}/{entries}")
+
+        expected = f"{table.partition_by[0]}=*" if table.partition_by else "part-*"
+        if not holds(expected) and holds("[^_.]*"):
+            raise ValueError(f"{self.location(table)} is stored in another layout; use that one, or rebuild it")
+
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable[tuple] = ()) -> None:
         """Rewrite the partitions that `rows` fall in and leave the others unwritten.
 
@@ -101,6 +115,7 @@ class FolderDataset(Dataset):
         `emptied` names, by their integer values, partitions whose last rows the caller's change deletes.
         Spark only rewrites partitions that get rows, so these are written as empty ones.
         """
+        self.require_layout(table)
         self._save(self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"), table)
         for values in emptied:
             no_rows = literal_table(self.spark, [], table.columns).drop(*table.partition_by)

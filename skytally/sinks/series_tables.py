@@ -42,6 +42,11 @@ class SeriesTables:
         )
         return reduce(DataFrame.unionByName, parts)
 
+    def require_layout(self) -> None:
+        """Fail if any of the three tables is stored with other partitions."""
+        for table in self.tables.values():
+            self.dataset.require_layout(table)
+
     def replace(self, stacked: DataFrame) -> None:
         """Replace all three tables whole."""
         self._write_each(self.dataset.replace, stacked)

@@ -14,10 +14,10 @@ from tests.cramped import cramped_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # On so few rows, the optimizing compiler takes longer than the code that it would speed up.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -50,6 +50,11 @@ def test_a_withdrawn_month_leaves_the_tables_and_the_raw_zone(run, dataset, tmp_
     assert list(tmp_path.glob("lake/landing/superseded/*/raw/flights/2024/01.csv/*.csv"))
 
 
+def test_landing_fails_if_there_is_nothing_to_land(run):
+    with pytest.raises(SystemExit, match="no usable archive"):
+        run("land --downloads @downloads --raw-root @lake --mode month --year 2024 --month 3")
+
+
 def test_checking_a_month_fails_unless_it_is_fit_to_load(run, tmp_path, capsys):
     whole_month = csv_text(*(f"2024-01-{number:02d}" for number in range(1, 32)))
     months = {"01": whole_month, "02": csv_text("2024-02-01"), "03": csv_text()}

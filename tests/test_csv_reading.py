@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skytally.audits.raw_files import check_headers, inferred_columns, split_lines
+from skytally.audits.raw_files import check_headers, count_unreadable, inferred_columns, split_lines
 from skytally.functions.csv_text import header_names, read_as
 from skytally.loads.conversion import convert_flights, convert_lookups, summarize_periods
 from skytally.months import FileMonth
@@ -140,6 +140,12 @@ def test_types_can_be_inferred_instead_of_declared(drifting_zone):
     assert rows(drifting_zone.read_month(2024, 2, columns), "ArrDelayMinutes", "Remarks") == [(None, None), (5, "a, b")]
 
 
+def test_only_text_that_is_present_counts_as_unreadable(drifting_zone):
+    assert rows(count_unreadable(raw_text_of(drifting_zone))) == [
+        ("DepDelayMinutes", "abc", 1, 1, "raw/flights/2024/01.csv")
+    ]
+
+
 def test_the_audits_run_on_landed_files(drifting_zone, dataset):
     raw = raw_text_of(drifting_zone)
     assert rows(check_headers(raw), "moved_columns", "n_lines") == [

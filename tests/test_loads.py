@@ -1,9 +1,11 @@
 """Keeping stored tables right through reruns, crashes, late flights and reissues."""
 
+import itertools
+
 import pytest
 
 from skytally.loads import jobs
-from skytally.loads.loaders import AppendingLoader, MergingLoader, TrackedLoader
+from skytally.loads.loaders import LOADERS, AppendingLoader, MergingLoader, TrackedLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, UNKEYED_FLIGHTS, upsert_flights
 from skytally.months import FileMonth
 from skytally.schema import DEST, ORIGIN
@@ -138,6 +140,24 @@ def test_restating_applies_the_changes_that_it_lists(spark, dataset, lookups, la
     assert loader.restate(flights, renamed).isEmpty()
 
 
+@pytest.mark.parametrize(("layout", "other"), list(itertools.permutations(LOADERS.values(), 2)))
+def test_a_load_in_another_layout_is_refused_before_any_write(dataset, lookups, history, january, layout, other):
+    layout(dataset).rebuild(history, lookups)
+    before = snapshot(dataset.root)
+    for change in (other(dataset).add, other(dataset).restate):
+        with pytest.raises(ValueError, match="another layout"):
+            change(january, lookups)
+    assert snapshot(dataset.root) == before
+
+
+def test_a_month_stays_in_the_raw_zone_if_the_tables_cannot_give_it_up(dataset, tmp_path):
+    root = write_files(tmp_path / "lake", LOOKUP_FILES | {"raw/flights/2024/01.csv": csv_text("2024-01-10")})
+    jobs.refresh_history(root, None, dataset, AppendingLoader)
+    with pytest.raises(ValueError, match="another layout"):
+        jobs.withdraw_month(2024, 1, root, dataset)
+    assert "raw/flights/2024/01.csv" in snapshot(root)
+
+
 def test_a_month_that_cannot_be_had_fails_before_any_write(spark, dataset, tmp_path):
     root = write_files(tmp_path / "lake", LOOKUP_FILES | {"raw/flights/2024/01.csv": csv_text("2024-01-10")})
     with pytest.raises(FileNotFoundError, match="2024/02.csv"):

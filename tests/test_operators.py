@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytally.operators.correlation import pairwise_correlation
-from skytally.operators.sequences import with_previous
+from skytally.operators.sequences import with_previous, with_wait
 from skytally.operators.slice_sums import slice_sums_at_least
 from skytally.reports.connections import count_connections
 from skytally.reports.queries import missed_connections
@@ -43,6 +43,18 @@ def test_the_previous_row_is_found_across_blocks(spark, reach, span):
     assert rows(linked.selectExpr("key", "t", "previous.t AS before")) == expected
 
 
+@pytest.mark.parametrize(("reach", "span"), [(1, 1), (5, 1), (5, 10), (80, 10), (1000, 1000)])
+def test_the_wait_for_a_later_row_is_found_across_blocks(spark, reach, span):
+    times = {"a": [-3, 0, 1, 5, 9, 10, 47, 90, 91], "b": [5], "c": [2, 95]}
+    events = literal_table(spark, [(key, t) for key in times for t in times[key]], {"key": "string", "t": "bigint"})
+    expected = [
+        (key, t, min((later - t for later in times[key] if later % 5 == 0 and 0 < later - t <= reach), default=None))
+        for key in times
+        for t in times[key]
+    ]
+    assert rows(with_wait(events, ["key"], "t", events.t % 5 == 0, reach, span)) == expected
+
+
 @pytest.mark.parametrize("series_per_block", [2, 100])
 def test_correlation_is_exact_across_tiles_and_for_flat_series(spark, series_per_block):
     rng = np.random.default_rng(5)

@@ -1,8 +1,9 @@
 """Reports on rows small enough to check by hand. The flights are made up for the tests."""
 
 from skytally.reports.airlines import recovery_en_route
+from skytally.reports.airports import delay_by_load
 from skytally.reports.rotations import rotation_breaks, turnarounds, utilization
-from skytally.reports.routes import chronically_late, region_flows, service_spells
+from skytally.reports.routes import chronically_late, rebooking_waits, region_flows, service_spells
 from skytally.schema import AIRPORT_LOOKUP_COLUMNS
 from skytally.sources.tables import literal_table
 from tests.building import day, flight, flights_of
@@ -69,3 +70,17 @@ def test_recovery_is_measured_on_completed_flights_that_left_late(spark):
     reports = [flight(DepDelayMinutes=out, ArrDelayMinutes=back, Distance=500) for out, back in delays]
     flights = flights_of(spark, *reports, flight(DepDelayMinutes=90, Diverted=1))
     assert rows(recovery_en_route(flights)) == [(2024, "AA", 500, 2, 5.0, 0.5)]
+
+
+def test_a_fallback_is_the_next_completed_flight_of_the_same_airline_and_route(spark):
+    cancelled = [flight(Cancelled=1), flight(Cancelled=1), flight(Cancelled=1, CRSDepTime=859)]
+    unfit = [flight(CRSDepTime=1000, **other) for other in ({"Diverted": 1}, {"DestAirportID": 3})]
+    waits = rebooking_waits(flights_of(spark, *cancelled, *unfit, flight("2024-01-11")))
+    assert rows(waits) == [("AA", day("2024-01-01"), 3, 2, 1440.0)]
+
+
+def test_hours_are_banded_against_the_busiest_one(spark):
+    hours = {800: (10, 30), 900: (2, 4), 1000: (1, None), 1100: (3, None)}
+    reports = [flight(CRSDepTime=time, DepDelayMinutes=delay) for time, (n, delay) in hours.items() for _ in range(n)]
+    banded = delay_by_load(flights_of(spark, *reports))
+    assert [row[2:] for row in rows(banded)] == [(1, 2, 3, 4.0), (2, 1, 3, None), (5, 1, 10, 30.0)]
