@@ -52,7 +52,7 @@ def infer_column_types(raw: RawText) -> DataFrame:
     Where the two differ, a job that infers its schema would see one type in a month and another in the history.
     Most values repeat endlessly, so fields are counted first and each distinct one is tried against the types once.
     """
-    fields = spread_if_small(raw.lines, by="line").select("path", F.posexplode(split_fields(F.col("line"))))
+    fields = spread_if_small(raw.lines, by=["line"]).select("path", F.posexplode(split_fields(F.col("line"))))
     values = fields.groupBy("path", "pos", "col").count().withColumn("value", field_text(F.col("col")))
     observed = values.groupBy("path", "pos").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_values"),
@@ -120,7 +120,7 @@ def _typed_lines(raw: RawText) -> DataFrame:
         F.size(names).alias("n_fields"),
         *((F.array_position(names, column).cast("int") - 1).alias(column) for column in CORE_COLUMNS),
     )
-    lines = spread_if_small(raw.lines, by="line").join(broadcast_if_small(layouts), "path")
+    lines = spread_if_small(raw.lines, by=["line"]).join(broadcast_if_small(layouts), "path")
     texts = lines.withColumn("fields", split_fields(F.col("line"))).select(
         *_LINE,
         "line",

@@ -53,7 +53,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
     """Unpack downloads into the raw zone."""
     zone, archives = RawZone(spark, args.raw_root), read_archives(spark, args.downloads)
     lookup_files = None if args.mode == "month" else read_lookup_files(spark, args.downloads)
-    outcome = landing.land(zone, archives, lookup_files, args.mode, args.year, args.month)
+    outcome = landing.land(zone, archives, lookup_files, args.mode, args.year, args.month, args.pack_bytes)
     print(f"months landed: {len(outcome.landed)}, kept: {len(outcome.kept)}, missing: {len(outcome.missing)}")
     if not (outcome.landed or outcome.kept):
         raise SystemExit(f"there is no usable archive to land in {args.downloads}")

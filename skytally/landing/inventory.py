@@ -7,13 +7,13 @@ from skytally.functions.csv_text import is_blank
 from skytally.landing.land import Landing
 from skytally.months import FileMonth
 from skytally.schema import FILE_COLUMNS
-from skytally.sources.archives import archive_name_of
 from skytally.sources.raw_zone import FLIGHT_FILE_GLOB, LOOKUP_PATHS, RawZone, month_path
 from skytally.sources.tables import literal_table
+from skytally.sources.volumes import archive_name_of, count_archives
 
 
 def inventory(zone: RawZone) -> DataFrame:
-    """Per month or lookup: its source files, and their lines, non-blank lines and characters below the headers."""
+    """Per month or lookup: its sources, and their lines, non-blank lines and characters below the headers."""
     lines = zone.files(FLIGHT_FILE_GLOB, *LOOKUP_PATHS).lines()
 
     # The header is the first row of the split that starts the file.
@@ -24,12 +24,12 @@ def inventory(zone: RawZone) -> DataFrame:
     )
     path = F.coalesce(F.nullif(zone.flight_path(F.col("file")), F.lit("")), zone.relative_path(F.col("file")))
     return by_file.groupBy(path.alias("path")).agg(
-        F.count("*").alias("n_sources"), *(F.sum(name).alias(name) for name in sizes)
+        F.sum(count_archives(F.col("file"))).alias("n_sources"), *(F.sum(name).alias(name) for name in sizes)
     )
 
 
 def landed_lines(zone: RawZone, month: FileMonth) -> DataFrame:
-    """Every line of a landed month, numbered from 1 within the archive that it came from."""
+    """Every line of a month that was landed without packing, numbered from 1 within the archive that it came from."""
     lines = zone.files(month_path(month)).lines()
     line_no = F.row_number().over(Window.partitionBy("file").orderBy("place"))
     return lines.select(

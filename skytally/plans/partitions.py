@@ -9,12 +9,13 @@ from skytally.plans.joins import estimated_bytes
 
 # Spark does not cut files into smaller splits than this (the default of spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_FEW_SPLITS = 4
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Before costly per-row work, spread an input that is too small to occupy every core. Others are not shuffled."""
+def spread_if_small(rows: DataFrame, by: Iterable[str]) -> DataFrame:
+    """Before costly per-row work, spread an input of just a few splits over the cores. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < _FEW_SPLITS * _SMALLEST_SPLIT_BYTES else rows
 
 
 def gather_if_small(rows: DataFrame) -> DataFrame:

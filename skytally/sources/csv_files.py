@@ -16,6 +16,7 @@ from skytally.functions.csv_text import header_names, read_as
 from skytally.plans.joins import BROADCAST_LIMIT_ROWS
 from skytally.plans.lineage import checkpoint
 from skytally.schema import ddl
+from skytally.storage import folders
 from skytally.storage.task_files import TaskFiles
 
 # A header line, and "" for a quote inside a quoted field. The parser gets one line at a time, so its buffer can be
@@ -39,11 +40,11 @@ def percent_decoded(text: Column) -> Column:
 
 
 class CsvFiles:
-    """The files that some globs match, and those directly inside the folders that they match."""
+    """The files at some locations, and those directly inside the locations that are folders."""
 
-    def __init__(self, spark: SparkSession, globs: Iterable[str]) -> None:
+    def __init__(self, spark: SparkSession, locations: Iterable[str]) -> None:
         self.spark = spark
-        self.globs = list(globs)
+        self.locations = list(locations)
 
     def headers(self) -> DataFrame:
         """Rows of (file, length, header_line). Tasks read the first line of each file and no more."""
@@ -90,12 +91,13 @@ class CsvFiles:
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         split_start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         place = F.struct(split_start.alias("split_start"), row.alias("row"))
-        return reader.load(self.globs).withColumns({"file": file_uri(), "place": place})
+        rows = reader.load([folders.as_glob(location) for location in self.locations])
+        return rows.withColumns({"file": file_uri(), "place": place})
 
 
 def read_csv_file(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
     """A single file by the same rules as `CsvFiles.read`; with only one header, Spark's own handling will do."""
-    text = spark.read.options(**CSV_OPTIONS).csv(location)
+    text = spark.read.options(**CSV_OPTIONS).csv(folders.as_glob(location))
     absent = F.lit(None).cast("string")
     return text.select(
         *(read_as(text[name] if name in text.columns else absent, kind).alias(name) for name, kind in columns.items())

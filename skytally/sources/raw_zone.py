@@ -72,7 +72,7 @@ class RawZone:
     def files(self, *globs: str) -> CsvFiles:
         """The files that match paths or globs below the root, with all their volumes. There may be none."""
         in_full = (f"{folders.as_glob(self.root)}/{glob}" for glob in globs)
-        return CsvFiles(self.spark, (glob for glob in in_full if folders.matches_anything(self.spark, glob)))
+        return CsvFiles(self.spark, (match for glob in in_full for match in folders.expand(self.spark, glob)))
 
     def read_flights(
         self, files: CsvFiles, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False
@@ -84,13 +84,13 @@ class RawZone:
 
     def read_history(self, columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False) -> DataFrame:
         """The flights of every file that has been landed, whatever its year."""
-        return self.read_flights(CsvFiles(self.spark, [self._required(FLIGHT_FILE_GLOB)]), columns, numbered)
+        return self.read_flights(CsvFiles(self.spark, self._required(FLIGHT_FILE_GLOB)), columns, numbered)
 
     def read_months(
         self, months: Iterable[FileMonth], columns: Mapping[str, str] = CORE_COLUMNS, numbered: bool = False
     ) -> DataFrame:
         """The flights in the files of these months, whatever their own dates. No other file is listed or opened."""
-        files = CsvFiles(self.spark, (self._required(month_path(month)) for month in months))
+        files = CsvFiles(self.spark, (found for month in months for found in self._required(month_path(month))))
         return self.read_flights(files, columns, numbered)
 
     def read_month(self, year: int | str, month: int | str, columns: Mapping[str, str] = CORE_COLUMNS) -> DataFrame:
@@ -99,7 +99,8 @@ class RawZone:
 
     def read_lookup_file(self, path: str, columns: Mapping[str, str]) -> DataFrame:
         """One of the landed lookup files, typed."""
-        return read_csv_file(self.spark, self._required(path), columns)
+        (location,) = self._required(path)
+        return read_csv_file(self.spark, location, columns)
 
     def read_lookups(self) -> Lookups:
         """The lookups as they were last landed."""
@@ -108,7 +109,7 @@ class RawZone:
             self.read_lookup_file(AIRPORTS_PATH, AIRPORT_LOOKUP_COLUMNS),
         )
 
-    def _required(self, glob: str) -> str:
-        if not (found := self.files(glob).globs):
+    def _required(self, glob: str) -> list[str]:
+        if not (found := self.files(glob).locations):
             raise FileNotFoundError(f"{self.location(glob)} has not been landed")
-        return found[0]
+        return found

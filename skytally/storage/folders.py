@@ -29,11 +29,17 @@ def as_glob(location: str) -> str:
 
 
 def matches_anything(spark: SparkSession, glob: str) -> bool:
-    """Whether any file or folder matches a glob. Spark's readers refuse one that does not."""
+    """Whether any file or folder matches a glob."""
     filesystem, path = _open(spark, glob)
     return bool(filesystem.globStatus(path))
 
 
+def expand(spark: SparkSession, glob: str) -> list[str]:
+    """The locations that match a glob. Spark's readers refuse one without matches, and log an error for any other."""
+    filesystem, path = _open(spark, glob)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries directly inside a folder; none if the folder does not exist."""
     filesystem, path = _open(spark, folder)

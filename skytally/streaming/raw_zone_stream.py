@@ -11,7 +11,6 @@ from skytally.sinks.datasets import FolderDataset
 from skytally.sinks.series_tables import SeriesTables
 from skytally.sources.csv_files import CsvFiles, file_uri
 from skytally.sources.raw_zone import FLIGHTS_PATH, RawZone
-from skytally.storage import folders
 from skytally.streaming.target import FILE_STREAM_OPTIONS, StreamTarget
 
 MAX_FILES_PER_BATCH = 10_000
@@ -42,8 +41,8 @@ def watch_raw_zone(
 
     def load(new_files: DataFrame, batch_id: int) -> None:
         # Only names are fetched, and no more than `max_files_per_batch` of them.
-        if globs := [folders.as_glob(file.path) for file in new_files.collect()]:
-            flights = zone.read_flights(CsvFiles(zone.spark, globs))
+        if locations := [file.path for file in new_files.collect()]:
+            flights = zone.read_flights(CsvFiles(zone.spark, locations))
             with staged(stacked_totals(flights, zone.read_lookups(), by=["path", *DAY_COLUMNS])) as totals:
                 tables.replace_partitions(totals.withColumn("batch_id", F.lit(batch_id)))
 

@@ -86,6 +86,7 @@ def drifting_zone(spark, tmp_path):
         "raw/flights/2024/03.csv": "Year,DepDelayMinutes\n",
         "raw/flights/2024/04.csv": "",
         "raw/flights/2024/01.csv.tmp": "Year\n1999\n",
+        "raw/flights/2024/._01.csv": "Year\n1999\n",
         "raw/flights/2024/old/01.csv": "Year\n1999\n",
         "raw/flights/2024/02.csv/old/first.csv": "Year\n1999\n",
     }

@@ -10,7 +10,7 @@ from skytally.functions.predicates import is_one_of
 from skytally.operators.changes import newest_per_key
 from skytally.plans.joins import broadcast_if_few, broadcast_if_small, estimated_bytes
 from skytally.plans.lineage import LoopState, shared_folder, work_folder
-from skytally.plans.partitions import gather_if_small
+from skytally.plans.partitions import gather_if_small, spread_if_small
 from skytally.registry import named_queries
 from skytally.reports import queries as reports
 from skytally.schema import AIRLINE, FLIGHT_KEY
@@ -53,6 +53,11 @@ def test_only_a_small_input_is_gathered(spark):
     assert "Coalesce" in plan_of(small) and "Coalesce" not in plan_of(large)
 
 
+def test_only_a_small_input_is_spread(spark):
+    small, large = (spread_if_small(spark.range(size, numPartitions=2), by=["id"]) for size in (10**3, 10**7))
+    assert "Exchange" in plan_of(small) and "Exchange" not in plan_of(large)
+
+
 def test_a_loop_keeps_only_its_newest_step_and_a_true_size_estimate(spark):
     state = LoopState(spark)
     first = pointers = state.advance(spark.range(64, numPartitions=1).selectExpr("id", "greatest(id - 1, 0) AS parent"))

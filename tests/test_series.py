@@ -44,6 +44,12 @@ def test_codes_are_text_and_codes_with_one_name_share_a_row(spark):
     assert [total[:2] for total in totals] == [(None, 1), ("Same", 2), ("same", 1)]
 
 
+def test_an_airline_and_an_airport_may_share_a_name(spark):
+    lookups = lookups_of(spark, airlines=[("AA", "Same")], airports=[(1, "a: Same"), (2, "b: Same")])
+    stacked = stacked_totals(flights_of(spark, flight()), lookups)
+    assert rows(stacked, "name", "n_flights") == [("Same", 1)] * 3
+
+
 def test_the_period_is_the_reported_one_even_against_the_date(spark):
     totals = series_totals(flights_of(spark, flight("2024-01-10", Year=2019, Month=None)), lookups_of(spark), AIRLINE)
     assert rows(totals, "FlightDate", "Year", "Month", "Quarter") == [(day("2024-01-10"), 2019, None, 1)]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on realistic, cramped and empty tables."""
 
+import re
+
 import pytest
 
 from skytally.audits import sql as audits_sql
@@ -8,7 +10,7 @@ from skytally.network import sql as network_sql
 from skytally.registry import named_queries
 from skytally.reports import sql as reports_sql
 from skytally.series import sql as series_sql
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 STATED_IN_SQL = [
     pytest.param(query, getattr(module, name.upper()), id=name)
@@ -21,3 +23,25 @@ STATED_IN_SQL = [
 @pytest.mark.parametrize(("query", "statement"), STATED_IN_SQL)
 def test_query_agrees_with_sql(spark, data_dir, query, statement):
     assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+
+
+# Queries whose plans depend on the estimated size of their input.
+CHOOSING_BY_SIZE = {
+    "series_origin",
+    "series_unique_lookups",
+    "enriched_flights",
+    "monthly_file_gate",
+    "quarantine_bad_lines",
+    "infer_file_schemas",
+    "region_delay_flows",
+}
+
+
+@pytest.mark.parametrize(("query", "statement"), [case for case in STATED_IN_SQL if case.id in CHOOSING_BY_SIZE])
+def test_query_agrees_with_sql_when_every_table_looks_huge(spark, cramped_dir, configure, query, statement):
+    configure("spark.sql.sources.fileCompressionFactor", 10**9)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    result = query(spark, cramped_dir)
+    assert not re.search("Broadcast|Coalesce", plan_of(result))
+    assert_same_rows(result, run_sql(statement, cramped_dir))
