@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs more than the default of 100 generated classes, and each one evicted is compiled and warmed up anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session; isolated, each would compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -17,7 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # As on a cluster, a task that fails gets another attempt.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Xmn1g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
