@@ -36,6 +36,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and return them as a Parquet table in the shared folder, whose size Spark then knows."""
+    return _store(rows, work_folder(rows.sparkSession))
+
+
 @contextmanager
 def staged(rows: DataFrame, staging: str | None = None) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts for the block, in `staging` or else in the shared folder."""

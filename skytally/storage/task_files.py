@@ -1,7 +1,7 @@
 """Single-file access from inside Python tasks, through Arrow's file systems.
 
-Spark's own readers and writers do all table I/O. Tasks open a file themselves only for the two things those
-cannot do: copying bytes unchanged under a chosen name, and reading nothing but the first line.
+Spark's own readers and writers do all table I/O. Tasks open a file themselves only for what those
+cannot do: writing bytes unchanged under a chosen name, and reading a file as a stream or only its start.
 Locations are qualified and not percent-encoded, as `folders.qualify` returns them.
 """
 
@@ -25,6 +25,11 @@ class TaskFiles:
     def __init__(self) -> None:
         self._connect = cache(fs.FileSystem.from_uri)
 
+    def open(self, location: str) -> io.BufferedReader:
+        """The bytes of a file as they are stored."""
+        filesystem, path = self._resolve(location)
+        return io.BufferedReader(filesystem.open_input_stream(path, compression=None), CHUNK_BYTES)
+
     def first_line(self, location: str) -> str:
         """The first line that is not blank, which is the one Spark's CSV reader takes for the header."""
         filesystem, path = self._resolve(location)
