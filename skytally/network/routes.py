@@ -14,10 +14,11 @@ from skytally.schema import ROUTE
 _AS_EDGE = {"OriginAirportID": "src", "DestAirportID": "dst"}
 
 
-def airport_centrality(flights: DataFrame) -> DataFrame:
+def airport_centrality(flights: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Each airport's PageRank in each year's network, in which a route weighs as much as it has flights."""
     routes = _flown_links(flights, "Year").groupBy("Year", "src", "dst").agg(F.count("*").alias("weight"))
-    return pagerank(routes, ["Year"]).withColumnsRenamed({"node": "airport_id", "out_weight": "n_departures"})
+    scores = pagerank(routes, ["Year"], tolerance=tolerance)
+    return scores.withColumnsRenamed({"node": "airport_id", "out_weight": "n_departures"})
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.linear_systems import MAX_LOCAL_COUPLINGS, solve_symmetric
+from skytally.operators.linear_systems import solve_symmetric
 from skytally.plans.joins import broadcast_if_small
 from skytally.plans.lineage import checkpoint
 from skytally.sources.tables import literal_table
@@ -22,13 +22,7 @@ MODEL_COLUMNS = {"factor": "string", "level": "string", "n_rows": "bigint", "eff
 MEAN = "(mean)"
 
 
-def fit_additive(
-    rows: DataFrame,
-    factors: Mapping[str, Column],
-    target: Column,
-    penalty: float,
-    max_local_pairs: int = MAX_LOCAL_COUPLINGS,
-) -> DataFrame:
+def fit_additive(rows: DataFrame, factors: Mapping[str, Column], target: Column, penalty: float) -> DataFrame:
     """The model of two or more factors that minimizes squared error plus `penalty` times the squared effects."""
     pairs = checkpoint(_count_pairs(rows, factors, target))
     n_counted, grand_total = pairs.agg(F.zeroifnull(F.sum("n")), F.sum("total")).first()
@@ -42,7 +36,7 @@ def fit_additive(
         .agg((F.sum("n") / n_others).cast("bigint").alias("n_rows"), (F.sum("total") / n_others).alias("total"))
         .withColumns({"diagonal": F.col("n_rows") + penalty, "right_side": F.col("total") - mean * F.col("n_rows")})
     )
-    solved = solve_symmetric(equations, pairs.withColumnRenamed("n", "coefficient"), max_local_pairs)
+    solved = solve_symmetric(equations, pairs.withColumnRenamed("n", "coefficient"))
 
     factor_and_level = F.split("unknown", "=", 2)
     effects = solved.select(F.get(factor_and_level, 0), F.get(factor_and_level, 1), "n_rows", "solution")

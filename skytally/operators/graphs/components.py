@@ -4,48 +4,23 @@ Every component found so far hooks onto the smallest one it touches. Pointers th
 repeats until no edge joins two components.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import LoopState
+from skytally.operators.graphs.grouped import Arrays, Graph, solve_graphs
 
 
-def connected_components(edges: DataFrame, keys: Iterable[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From undirected edges (*keys, src, dst) to (*keys, node, component, size); a component is its smallest node."""
-    columns = {"node": "bigint", "component": "bigint", "size": "bigint"}
-    return solve_graphs(edges, keys, Algorithm(columns, _in_memory, _by_joins), max_task_edges)
+    return solve_graphs(edges, keys, _label, {"node": "bigint", "component": "bigint", "size": "bigint"})
 
 
-def _in_memory(graph: Graph) -> Iterator[Arrays]:
+def _label(graph: Graph) -> Iterator[Arrays]:
     root = np.arange(len(graph.nodes))
     while not np.array_equal(left := root[graph.src], right := root[graph.dst]):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
     yield {"node": graph.nodes, "component": graph.nodes[root], "size": np.bincount(root)[root]}
-
-
-def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
-    def follow(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
-        targets = hooks.select(*keys, F.col("child").alias(column), F.col("parent").alias("target"))
-        moved = {column: F.coalesce("target", column), "moved": F.col("target").isNotNull()}
-        return rows.join(targets, [*keys, column], "left").withColumns(moved).drop("target")
-
-    nodes = edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    members = nodes.withColumn("component", F.col("node"))
-    crossing = edges.where("src != dst")
-    hooks_state, members_state, crossing_state = (LoopState(edges.sparkSession) for _ in range(3))
-    while not crossing.isEmpty():
-        by_larger_end = crossing.groupBy(*keys, F.greatest("src", "dst").alias("child"))
-        smallest_neighbours = by_larger_end.agg(F.min(F.least("src", "dst")).alias("parent"))
-        hooks = hooks_state.advance(smallest_neighbours.withColumn("moved", F.lit(True)))
-        while not hooks.where("moved").isEmpty():
-            hooks = hooks_state.advance(follow(hooks, "parent", hooks))
-        members = members_state.advance(follow(members, "component", hooks))
-        contracted = follow(follow(crossing, "src", hooks), "dst", hooks)
-        crossing = crossing_state.advance(contracted.where("src != dst").select(*keys, "src", "dst").distinct())
-    return members.join(members.groupBy(*keys, "component").agg(F.count("*").alias("size")), [*keys, "component"])

@@ -1,39 +1,20 @@
 """Earliest arrival in a timetable, where an edge can only be taken by someone who is there before it leaves."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import LoopState
+from skytally.plans.lineage import LoopState, store
 
 
-def earliest_arrival(
-    edges: DataFrame, keys: Iterable[str], start: int | None, change_time: int, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def earliest_arrival(edges: DataFrame, keys: Sequence[str], start: int | None, change_time: int) -> DataFrame:
     """From edges (*keys, src, dst, leaves, lands) to (*keys, node, arrival) for the nodes reachable from `start`.
 
     A trip may begin at any time. Each further edge must leave at least `change_time` after the last one landed.
+    A timetable grows with the traffic, so it stays spread out and is joined with the nodes that each step improved.
     """
-    settings = {"start": start, "change_time": change_time}
-    columns = {"node": "bigint", "arrival": "bigint"}
-    algorithm = Algorithm(columns, partial(_in_memory, **settings), partial(_by_joins, **settings))
-    return solve_graphs(edges.where(F.col("dst") != start), keys, algorithm, max_task_edges)
-
-
-def _in_memory(graph: Graph, start: int, change_time: int) -> Iterator[Arrays]:
-    leaves, lands = graph.edge_values["leaves"], graph.edge_values["lands"].astype(float)
-    arrival = np.where(graph.nodes == start, -np.inf, np.inf)
-    while (improves := (arrival[graph.src] + change_time <= leaves) & (lands < arrival[graph.dst])).any():
-        np.minimum.at(arrival, graph.dst[improves], lands[improves])
-    reached = np.isfinite(arrival)
-    yield {"node": graph.nodes[reached], "arrival": arrival[reached].astype(np.int64)}
-
-
-def _by_joins(edges: DataFrame, keys: list[str], start: int, change_time: int) -> DataFrame:
+    edges = store(edges.where(F.col("dst") != start))
     node_key = [*keys, "node"]
 
     def best_offers(taken: DataFrame) -> DataFrame:
@@ -49,4 +30,4 @@ def _by_joins(edges: DataFrame, keys: list[str], start: int, change_time: int) -
         best = state.advance(
             best.join(offers, node_key, "full").select(*node_key, arrival.alias("arrival"), improved.alias("improved"))
         )
-    return best
+    return best.drop("improved")

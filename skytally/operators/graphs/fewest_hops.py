@@ -1,30 +1,31 @@
 """Breadth-first search from every node."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.dispatch import Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import checkpoint
+from skytally.operators.graphs.grouped import Arrays, Graph, solve_graphs
 
-# Lower than for other algorithms, because a task searches its graph once per node.
-MAX_TASK_EDGES = 100_000
+SOURCE_BLOCKS = 16
 
 
-def fewest_hops(edges: DataFrame, keys: Iterable[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def fewest_hops(edges: DataFrame, keys: Sequence[str], n_blocks: int = SOURCE_BLOCKS) -> DataFrame:
     """From directed edges (*keys, src, dst, length) to (*keys, source, node, hops, distance) for all reachable pairs.
 
     `distance` is the least total length among the paths with the fewest hops. Edges must be distinct and no loops.
+    A graph's sources are searched in `n_blocks` independent blocks, each with a copy of its edges.
     """
     columns = {"source": "bigint", "node": "bigint", "hops": "int", "distance": "double"}
-    return solve_graphs(edges, keys, Algorithm(columns, _in_memory, _by_joins), max_task_edges)
+    copies = edges.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return solve_graphs(copies, [*keys, "block"], partial(_search_block, n_blocks), columns).drop("block")
 
 
-def _in_memory(graph: Graph) -> Iterator[Arrays]:
-    n, length = len(graph.nodes), graph.edge_values["length"]
-    for source in np.unique(graph.src):
+def _search_block(n_blocks: int, graph: Graph) -> Iterator[Arrays]:
+    n, length = len(graph.nodes), graph.edges["length"].to_numpy()
+    for source in np.unique(graph.src)[graph.edges["block"][0].as_py() :: n_blocks]:
         hops, distance = np.full(n, -1, dtype=np.int32), np.full(n, np.inf)
         hops[source], distance[source], level = 0, 0, 0
         unused = np.flatnonzero(graph.dst != source)
@@ -40,19 +41,3 @@ def _in_memory(graph: Graph) -> Iterator[Arrays]:
             "hops": hops[reached],
             "distance": distance[reached],
         }
-
-
-def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
-    outgoing = edges.withColumnRenamed("src", "node")
-    frontier = edges.withColumnsRenamed({"src": "source", "dst": "node", "length": "distance"})
-    frontier = reached = frontier.withColumn("hops", F.lit(1))
-    while not frontier.isEmpty():
-        extended = (
-            frontier.join(outgoing, [*keys, "node"])
-            .where("dst != source")
-            .groupBy(*keys, "source", F.col("dst").alias("node"))
-            .agg(F.min(F.col("distance") + F.col("length")).alias("distance"), (F.min("hops") + 1).alias("hops"))
-        )
-        frontier = checkpoint(extended.join(reached, [*keys, "source", "node"], "left_anti"))
-        reached = reached.unionByName(frontier)
-    return reached

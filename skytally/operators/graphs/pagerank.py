@@ -1,73 +1,73 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration, each step one join and one aggregation.
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+Random jumps go through a relay, an extra node (null) that every node feeds and that feeds every node. A step then
+needs no sum over the whole graph, so several steps make one plain chain in a single job.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.dispatch import MAX_TASK_EDGES, Algorithm, Arrays, Graph, solve_graphs
-from skytally.plans.lineage import LoopState
+from skytally.plans.joins import broadcast_if_small, join_null_safe
+from skytally.plans.lineage import LoopState, staged, store
+
+_STEPS_PER_JOB = 8
+_MAX_JOBS = 250
+# The relay passes on only this share, or scores would swing between it and nodes without outgoing edges.
+_RELAYED = 0.5
 
 
-def pagerank(
-    edges: DataFrame,
-    keys: Iterable[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_task_edges: int = MAX_TASK_EDGES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """From edges (*keys, src, dst, weight bigint) to (*keys, node, out_weight, score); a graph's scores sum to 1.
 
     A node without outgoing edges spreads its score over the whole graph. Iteration ends when no score moves by
-    more than `tolerance` times the least possible score, which bounds every relative error by `tolerance`.
+    more than a third of `tolerance` times what a node gets by jumps, which bounds relative errors by `tolerance`.
     """
-    settings = {"damping": damping, "tolerance": tolerance}
-    columns = {"node": "bigint", "out_weight": "bigint", "score": "double"}
-    algorithm = Algorithm(columns, partial(_in_memory, **settings), partial(_by_joins, **settings))
-    return solve_graphs(edges, keys, algorithm, max_task_edges)
-
+    with staged(edges) as edges:
+        ends = edges.select(*keys, F.col("src").alias("node"), "weight").union(edges.select(*keys, "dst", F.lit(0)))
+        nodes = ends.groupBy(*keys, "node").agg(F.sum("weight").alias("out_weight"))
+        nodes = store(nodes.join(nodes.groupBy(*keys).agg(F.count("*").alias("n")), list(keys)))
+        moves = broadcast_if_small(store(_moves(edges, nodes, keys, damping)))
 
-def _max_steps(damping: float) -> int:
-    """After this many steps, any movement that is left is floating-point noise."""
-    return int(np.log(np.finfo(float).eps) / np.log(damping)) + 1
+    is_relay, state = F.col("node").isNull(), LoopState(edges.sparkSession)
+    passed_on = F.sum(F.col("score") * F.col("share")).alias("score")
+    previous = F.sum(F.when(F.col("is_memory"), F.col("score")).otherwise(0)).alias("previous")
+    by_jumps = _RELAYED * F.sum(F.when(is_relay, F.col("previous"))) / F.count("node")
+    is_moving = F.max(F.when(~is_relay, F.abs(F.col("score") - F.col("previous")))) > tolerance / 3 * by_jumps
 
+    scores = nodes.withColumn("score", 1 / F.col("n"))
+    for _ in range(_MAX_JOBS):
+        for _ in range(_STEPS_PER_JOB):
+            flows = join_null_safe(scores.select(*keys, "node", "score"), moves, [*keys, "node"])
+            scores = flows.groupBy(*keys, F.col("dst").alias("node")).agg(passed_on, previous)
+        scores = state.advance(scores)
+        if scores.groupBy(*keys).agg(is_moving.alias("is_moving")).where("is_moving").isEmpty():
+            totals = scores.where(~is_relay).groupBy(*keys).agg(F.sum("score").alias("total"))
+            scored = nodes.join(scores, [*keys, "node"]).join(totals, list(keys))
+            return scored.select(*keys, "node", "out_weight", (F.col("score") / F.col("total")).alias("score"))
+    raise ArithmeticError(f"the scores did not converge in {_MAX_JOBS * _STEPS_PER_JOB} steps")
 
-def _in_memory(graph: Graph, damping: float, tolerance: float) -> Iterator[Arrays]:
-    n, weight = len(graph.nodes), graph.edge_values["weight"]
-    out_weight = np.bincount(graph.src, weight, n)
-    share, least_score = weight / out_weight[graph.src], (1 - damping) / n
-    score = np.full(n, 1 / n)
-    for _ in range(_max_steps(damping)):
-        inflow = np.bincount(graph.dst, score[graph.src] * share, n) + score[out_weight == 0].sum() / n
-        score, previous = least_score + damping * inflow, score
-        if np.abs(score - previous).max() <= tolerance * least_score:
-            break
-    yield {"node": graph.nodes, "out_weight": out_weight.astype(np.int64), "score": score}
 
+def _moves(edges: DataFrame, nodes: DataFrame, keys: Sequence[str], damping: float) -> DataFrame:
+    """The share of its score that each `node` gives to each `dst`. One move to itself remembers the score it had."""
 
-def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
-    node_key = [*keys, "node"]
-    outgoing = edges.withColumnRenamed("src", "node")
-    ends = outgoing.select(*node_key, "weight").union(edges.select(*keys, "dst", F.lit(0)))
-    nodes = ends.groupBy(node_key).agg(F.sum("weight").alias("out_weight"))
-    sized = nodes.join(nodes.groupBy(keys).agg(F.count("*").alias("n")), keys)
-    state = LoopState(edges.sparkSession)
-    scores = state.advance(sized.withColumn("score", 1 / F.col("n")))
+    def move(node, dst, share, is_memory: bool = False):
+        values = {"node": node, "dst": dst, "share": share, "is_memory": is_memory}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
-    least_score = (1 - damping) / F.col("n")
-    for _ in range(_max_steps(damping)):
-        passed = (
-            outgoing.join(scores, node_key)
-            .groupBy(*keys, F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("out_weight")).alias("passed"))
-        )
-        stranded = scores.groupBy(keys).agg(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))).alias("stranded"))
-        score = least_score + damping * (F.zeroifnull("passed") + F.zeroifnull("stranded") / F.col("n"))
-        moved = F.abs(score - F.col("score")) / least_score
-        inflows = scores.join(passed, node_key, "left").join(stranded, keys)
-        scores = state.advance(inflows.withColumns({"score": score, "moved": moved}).drop("passed", "stranded"))
-        if scores.where(F.col("moved") > tolerance).isEmpty():
-            break
-    return scores
+    node, relay, out_weight = F.col("node"), F.lit(None).cast("bigint"), F.col("out_weight")
+    along_edge = move(node, F.col("dst"), damping * F.col("weight") / out_weight)
+    jumps = F.array(
+        move(node, relay, F.when(out_weight > 0, 1 - damping).otherwise(1.0)),
+        move(relay, node, _RELAYED / F.col("n")),
+        move(node, node, 0.0, is_memory=True),
+    )
+    relay_keeps = move(relay, relay, 1 - _RELAYED, is_memory=True)
+    return (
+        edges.withColumnRenamed("src", "node")
+        .join(nodes, [*keys, "node"])
+        .select(*keys, F.inline(F.array(along_edge)))
+        .union(nodes.select(*keys, F.inline(jumps)))
+        .union(nodes.select(*keys).distinct().select(*keys, F.inline(F.array(relay_keeps))))
+    )

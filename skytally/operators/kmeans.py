@@ -1,45 +1,37 @@
 """k-means on standardized features, with many restarts for the price of one.
 
-A single run often ends in a poor local optimum, and every restart in MLlib costs dozens of jobs. So tasks run the
-restarts side by side on a weighted sample of bounded size (a lightweight coreset; Bachem, Lucic and Krause, 2018).
-The best of them is then refined by Lloyd's steps over all points, each step one aggregation.
+A single run often ends in a poor local optimum, and every restart in MLlib costs dozens of jobs. Here each pass over
+the points serves all restarts at once, both while they are seeded by k-means++ and during Lloyd's steps.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.plans.lineage import checkpoint
 
-CORESET_SIZE = 5_000
 RESTARTS = 30
-MAX_STEPS = 100
-
-
-def with_clusters(
-    rows: DataFrame,
-    row_id: str,
-    features: Mapping[str, Column],
-    k: int,
-    seed: int = 0,
-    coreset_size: int = CORESET_SIZE,
-) -> DataFrame:
-    """Add `cluster_id`, from 0 to k - 1. No cluster is empty; there are fewer only with fewer distinct points."""
+
+_MAX_STEPS = 1000
+# The fit ends when the best restart's centres rest and no other restart still gains this share of its cost.
+_RESTING_DISTANCE = 1e-4
+_NEGLIGIBLE_GAIN = 1e-3
+
+
+def with_clusters(rows: DataFrame, row_id: str, features: Mapping[str, Column], k: int, seed: int = 0) -> DataFrame:
+    """Add `cluster_id`, from 0 to k - 1. No cluster is empty; there are fewer only with fewer distinct points.
+
+    Every restart sees every point. A fit that does not converge raises an `ArithmeticError`.
+    """
     axes = list(features)
     points, n_points = _standardized(checkpoint(rows.withColumns(dict(features))), axes)
     if not n_points:
         return rows.withColumn("cluster_id", F.lit(0))
-
-    # Far-out points are likelier to be drawn and weigh less. Below half the size, every point is drawn.
-    remoteness = sum(F.col(axis) ** 2 for axis in axes) / len(axes)
-    chance = F.least(F.lit(1.0), coreset_size * (1 + remoteness) / (2 * n_points))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / 2.0**53
-    sample = points.where(lot < chance).select(*axes, (1 / chance).alias("weight"))
-
-    centres = _refine(points, axes, _best_restart(sample, axes, k, seed))
+    centres = _best_fit(points.select(axes), _seeds(points.select(row_id, F.array(*axes)), k, seed))
     return points.select(*rows.columns, _nearest(axes, centres).alias("cluster_id"))
 
 
@@ -54,52 +46,53 @@ def _standardized(points: DataFrame, axes: list[str]) -> tuple[DataFrame, int]:
     return points.withColumns(scaled), n_points
 
 
-def _best_restart(sample: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
-    """The centres of the restart that fits the sample best."""
-
-    def fit(restart: tuple, copy: pd.DataFrame) -> pd.DataFrame:
-        copy, generator = copy.sort_values(axes), np.random.default_rng([seed, *restart])
-        cost, centres = _fit_sample(copy[axes].to_numpy(), copy["weight"].to_numpy(), k, generator)
-        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    copies = sample.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
-    attempts = copies.groupBy("restart").applyInPandas(fit, "cost double, centres array<array<double>>")
-    return np.array(attempts.orderBy("cost", "centres").first().centres)
-
-
-def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> tuple:
-    """The cost and the centres of one weighted run, seeded by k-means++."""
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and pull.any():
-        centres = np.vstack([centres, generator.choice(points, p=pull / pull.sum())])
-        pull = weights * _squared_distances(points, centres).min(axis=1)
-
-    labels = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(MAX_STEPS):
-        members = weights * (labels == np.arange(len(centres))[:, None])
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        labels = _squared_distances(points, moved).argmin(axis=1)
-        if np.array_equal(moved, centres) or len(np.unique(labels)) < len(centres):
-            break
-        centres = moved
-    return weights @ _squared_distances(points, centres).min(axis=1), centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _refine(points: DataFrame, axes: list[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all points, until the centres rest or a step would leave a cluster empty."""
-    proposed = centres
-    for _ in range(MAX_STEPS):
-        means = sorted(points.groupBy(_nearest(axes, proposed)).avg(*axes).collect())
-        if len(means) < len(centres):
-            break
-        centres, proposed = proposed, np.array(means)[:, 1:]
-        if np.allclose(proposed, centres, rtol=0, atol=1e-4):
-            break
-    return centres
+def _seeds(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Each restart's first centres. The next one is drawn in proportion to the squared distance from those before.
+
+    A draw is a race of exponential waiting times, which takes one aggregation and no running total.
+    """
+
+    def squared_distance(centre: Column) -> Column:
+        return F.aggregate(F.zip_with("point", centre, lambda x, at: (x - at) ** 2), F.lit(0.0), lambda a, b: a + b)
+
+    seeds: list[list[list[float]]] = [[] for _ in range(RESTARTS)]
+    for number in range(k):
+        chosen = F.from_json(F.lit(str(seeds)), "array<array<array<double>>>")
+        entrants = points.toDF("id", "point").select("*", F.posexplode(chosen).alias("restart", "centres"))
+        pull = F.coalesce(F.array_min(F.transform("centres", squared_distance)), F.lit(1.0))
+        lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), "restart", "id"), 12) + 1) / 2.0**52
+        winners = entrants.where(pull > 0).groupBy("restart").agg(F.min_by("point", -F.ln(lot) / pull))
+        for restart, point in winners.collect():
+            seeds[restart].append(point)
+    return np.array(seeds)
+
+
+def _best_fit(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's steps for all restarts, then the centres of the cheapest one without an empty cluster."""
+    earlier_costs = np.full(len(centres), np.inf)
+    for _ in range(_MAX_STEPS):
+        partial_sums = points.mapInArrow(partial(_sum_clusters, centres), "place bigint, total double")
+        totals = np.array(sorted(partial_sums.groupBy("place").sum("total").collect()))[:, 1]
+        sizes, squares, sums = np.split(totals.reshape(*centres.shape[:2], -1), [1, 2], axis=2)
+        means, costs = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), squares.sum(axis=(1, 2))
+        best = np.where(sizes.all(axis=(1, 2)), costs, np.inf).argmin()
+        rests = sizes[best].all() and np.abs(means[best] - centres[best]).max() <= _RESTING_DISTANCE
+        if rests and (earlier_costs - costs <= _NEGLIGIBLE_GAIN * costs).all():
+            return centres[best]
+        centres, earlier_costs = means, costs
+    raise ArithmeticError(f"the clusters did not converge in {_MAX_STEPS} steps")
+
+
+def _sum_clusters(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per restart and cluster, flattened: a task's number of points, their squared distances and their sum."""
+    totals = np.zeros((*centres.shape[:2], 2 + centres.shape[2]))
+    for batch in batches:
+        points = np.column_stack(batch.columns)
+        for own_centres, own_totals in zip(centres, totals):
+            distances = ((points[:, None] - own_centres) ** 2).sum(axis=2)
+            terms = np.column_stack([np.ones(len(points)), distances.min(axis=1), points])
+            np.add.at(own_totals, distances.argmin(axis=1), terms)
+    yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
 
 
 def _nearest(axes: list[str], centres: np.ndarray) -> Column:

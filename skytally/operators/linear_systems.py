@@ -1,82 +1,88 @@
-"""Sparse, symmetric, positive definite systems, solved by conjugate gradients with the diagonal as preconditioner."""
+"""Sparse, symmetric, positive definite systems, solved by enlarged conjugate gradients (Grigori et al., 2016).
 
-from collections.abc import Iterator
+The matrix stays spread over the cluster. Only vectors, with one number per unknown, are held in one place, as a
+model's coefficients are in Spark ML. Each job multiplies the matrix with a whole block of search directions, so a
+handful of jobs do what would take plain conjugate gradients many dozens.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from skytally.plans.lineage import LoopState
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
-# A system with up to this many couplings is fetched and solved in memory. A larger one takes a join per step.
-MAX_LOCAL_COUPLINGS = 2_000_000
+from skytally.plans.lineage import checkpoint
 
+_BLOCK_DIRECTIONS = 64
+_BLOCKS_REMEMBERED = 8
 _RELATIVE_RESIDUAL = 1e-13
-_MAX_STEPS = 10_000
+_MAX_STEPS = 500
 
 
-def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, max_local_couplings: int = MAX_LOCAL_COUPLINGS
-) -> DataFrame:
+def solve_symmetric(equations: DataFrame, couplings: DataFrame) -> DataFrame:
     """Add `solution` to the equations, which are rows of (unknown, diagonal, right_side) and any further columns.
 
-    `couplings` are stored rows of (first, second, coefficient): the entries off the diagonal, each pair of
-    unknowns once. Every unknown must occur in one, so that their number also bounds the equations.
+    `couplings` are rows of (first, second, coefficient): the entries off the diagonal, each pair of unknowns once.
     """
-    solve = _in_memory if couplings.count() <= max_local_couplings else _by_joins
-    return solve(equations, couplings.select("first", "second", "coefficient"))
-
-
-def _steps() -> Iterator[int]:
-    yield from range(_MAX_STEPS)
+    spark, system = equations.sparkSession, equations.toArrow().sort_by("unknown").combine_chunks()
+    upper, lower = (couplings.select(*ends, "coefficient") for ends in (("first", "second"), ("second", "first")))
+    entries = checkpoint(upper.union(lower).repartition("first"))
+    # Scaled like this, the matrix has ones on its diagonal.
+    scale = system["diagonal"].to_numpy()[:, None] ** -0.5
+
+    def multiply(directions: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast((system["unknown"], scale * directions))
+        products = entries.mapInArrow(partial(_multiply_rows, shared), "row bigint, product array<double>").toArrow()
+        shared.destroy()
+        images = np.zeros_like(directions)
+        values = pc.list_flatten(products["product"]).to_numpy()
+        images[products["row"].to_numpy()] = values.reshape(-1, images.shape[1])
+        return directions + scale * images
+
+    solution = scale * _conjugate_gradients(multiply, scale * system["right_side"].to_numpy()[:, None])
+    return spark.createDataFrame(system.append_column("solution", pa.array(solution.ravel())))
+
+
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray) -> np.ndarray:
+    solution, residual = np.zeros_like(right_side), right_side.copy()
+    proposed = right_side * (np.arange(len(right_side))[:, None] % _BLOCK_DIRECTIONS == np.arange(_BLOCK_DIRECTIONS))
+    searched: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_BLOCKS_REMEMBERED)
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residual) <= _RELATIVE_RESIDUAL * np.linalg.norm(right_side):
+            return solution
+        directions = _new_directions(np.hstack([residual, proposed]), searched)
+        images = multiply(directions)
+        to_conjugate = np.linalg.inv(np.linalg.cholesky(directions.T @ images)).T
+        searched.append((directions @ to_conjugate, proposed := images @ to_conjugate))
+        # Only the newest block should move the solution; going over the others again removes rounding errors.
+        for directions, images in searched:
+            steps = directions.T @ residual
+            solution += directions @ steps
+            residual -= images @ steps
     raise ArithmeticError(f"the solution did not converge in {_MAX_STEPS} steps")
 
 
-def _in_memory(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    system, entries = equations.toArrow().sort_by("unknown"), couplings.toArrow()
-    first, second = (pc.index_in(entries[end], system["unknown"]).to_numpy() for end in ("first", "second"))
-    rows, columns = np.concatenate([first, second]), np.concatenate([second, first])
-    coefficients, diagonal = np.tile(entries["coefficient"].to_numpy(), 2), system["diagonal"].to_numpy()
-
-    solution, residual = np.zeros(len(system)), system["right_side"].to_numpy()
-    direction = residual / diagonal
-    energy = initial_energy = residual @ direction
-    for _ in _steps():
-        if energy <= _RELATIVE_RESIDUAL**2 * initial_energy:
-            break
-        image = diagonal * direction + np.bincount(rows, coefficients * direction[columns], len(system))
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        energy, previous_energy = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / previous_energy * direction
-    return equations.sparkSession.createDataFrame(system.append_column("solution", pa.array(solution)))
-
-
-def _by_joins(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    def total(vectors: DataFrame, term: Column) -> float:
-        return vectors.agg(F.sum(term)).first()[0]
-
-    entries = couplings.union(couplings.select("second", "first", "coefficient"))
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
-    state = LoopState(equations.sparkSession)
-
-    vectors = equations.withColumns({"solution": F.lit(0.0), "residual": F.col("right_side")})
-    vectors = state.advance(vectors.withColumn("direction", residual / diagonal))
-    energy = initial_energy = total(vectors, residual * direction)
-    for _ in _steps():
-        if energy <= _RELATIVE_RESIDUAL**2 * initial_energy:
-            break
-        off_diagonal = (
-            entries.join(vectors.select(F.col("unknown").alias("second"), direction), "second")
-            .groupBy(F.col("first").alias("unknown"))
-            .agg(F.sum(F.col("coefficient") * direction).alias("image"))
-        )
-        vectors = state.advance(vectors.join(off_diagonal, "unknown").withColumn("image", image + diagonal * direction))
-        step = energy / total(vectors, direction * image)
-        stepped = {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
-        vectors = vectors.withColumns(stepped).drop("image")
-        energy, previous_energy = total(vectors, residual * residual / diagonal), energy
-        vectors = vectors.withColumn("direction", residual / diagonal + energy / previous_energy * direction)
-    return vectors.select(*equations.columns, "solution")
+def _new_directions(proposed: np.ndarray, searched: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """An orthonormal basis of what the proposed directions add to those searched, conjugate to all of them."""
+    basis = proposed / np.maximum(np.linalg.norm(proposed, axis=0), np.finfo(float).tiny)
+    for _ in range(2):
+        for directions, images in searched:
+            basis = basis - directions @ (images.T @ basis)
+        basis, strengths, _ = np.linalg.svd(basis, full_matrices=False)
+        basis = basis[:, strengths > 1e-8]
+    return basis
+
+
+def _multiply_rows(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unknowns, directions = shared.value
+    products = np.zeros_like(directions)
+    for batch in batches:
+        rows, columns = (pc.index_in(batch[end], unknowns).to_numpy() for end in ("first", "second"))
+        for product, direction in zip(products.T, directions.T):
+            product += np.bincount(rows, batch["coefficient"].to_numpy() * direction[columns], len(product))
+    rows = np.flatnonzero(products.any(axis=1))
+    yield pa.record_batch({"row": rows, "product": pa.array(list(products[rows]), pa.list_(pa.float64()))})

@@ -1,4 +1,4 @@
-"""Graph algorithms against brute force, with all graphs solved in tasks, all by joins, and some of each."""
+"""Graph algorithms against brute force."""
 
 import random
 
@@ -15,8 +15,6 @@ from tests.comparing import rows, run_sql
 
 EDGE = {"graph": "string", "src": "bigint", "dst": "bigint"}
 
-BOTH_WAYS = pytest.mark.parametrize("max_task_edges", [1000, 3], ids=["in tasks", "larger graphs by joins"])
-
 
 def links() -> list[tuple[str, int, int]]:
     """A tangle, a chain in shuffled order with an island beside it, and a single edge."""
@@ -44,11 +42,10 @@ def exact_pagerank(edges: list[tuple], damping: float) -> dict[tuple, float]:
     return scores
 
 
-@BOTH_WAYS
-def test_pagerank_is_within_its_tolerance(spark, max_task_edges):
+def test_pagerank_is_within_its_tolerance(spark):
     edges = [(*link, 1 + position % 5) for position, link in enumerate(links())]
     table = literal_table(spark, edges, EDGE | {"weight": "bigint"})
-    result = rows(pagerank(table, ["graph"], damping=0.5, tolerance=1e-3, max_task_edges=max_task_edges))
+    result = rows(pagerank(table, ["graph"], damping=0.5, tolerance=1e-3))
     assert {row[:2]: row[3] for row in result} == pytest.approx(exact_pagerank(edges, 0.5), rel=1e-3)
     assert all(row[2] == sum(edge[3] for edge in edges if edge[:2] == row[:2]) for row in result)
 
@@ -58,33 +55,37 @@ def test_airport_pagerank_solves_the_linear_system(spark, data_dir):
         WHERE "Year" IS NOT NULL AND OriginAirportID <> DestAirportID AND Cancelled IS DISTINCT FROM 1 GROUP BY ALL"""
     edges = [tuple(route.values()) for route in run_sql(routes, data_dir).to_pylist()]
     scores = {row[:2]: row[3] for row in rows(airport_pagerank(spark, data_dir))}
-    assert scores == pytest.approx(exact_pagerank(edges, 0.85), rel=1e-6)
+    assert scores == pytest.approx(exact_pagerank(edges, 0.85), rel=1e-4)
+
+
+def test_pagerank_can_be_made_as_exact_as_wanted_also_with_many_dead_ends(spark):
+    edges = [("star", 0, leaf, leaf) for leaf in range(1, 200)]
+    result = rows(pagerank(literal_table(spark, edges, EDGE | {"weight": "bigint"}), ["graph"], tolerance=1e-7))
+    assert {row[:2]: row[3] for row in result} == pytest.approx(exact_pagerank(edges, 0.85), rel=1e-7)
 
 
-@BOTH_WAYS
-def test_components(spark, max_task_edges):
+def test_components(spark):
     groups = {(graph, node): {node} for graph, *ends in links() for node in ends}
     for graph, src, dst in links():
         joined = groups[graph, src] | groups[graph, dst]
         groups |= {(graph, node): joined for node in joined}
-    result = connected_components(literal_table(spark, links(), EDGE), ["graph"], max_task_edges)
+    result = connected_components(literal_table(spark, links(), EDGE), ["graph"])
     assert rows(result) == sorted((*node, min(group), len(group)) for node, group in groups.items())
 
 
-@BOTH_WAYS
-def test_fewest_hops_come_before_least_distance(spark, max_task_edges):
+@pytest.mark.parametrize("n_blocks", [1, 3, 50])
+def test_fewest_hops_come_before_least_distance(spark, n_blocks):
     edges = [(*link, float(position * 37 % 50 + 1)) for position, link in enumerate(links())]
     best = {(graph, src, src): (0, 0.0) for graph, src, _, _ in edges}
     for _ in range(12):
         for (graph, source, node), (hops, distance) in list(best.items()):
             for _, _, dst, length in (edge for edge in edges if edge[:2] == (graph, node)):
                 best[graph, source, dst] = min(best.get((graph, source, dst), (99, 0)), (hops + 1, distance + length))
-    result = fewest_hops(literal_table(spark, edges, EDGE | {"length": "double"}), ["graph"], max_task_edges)
+    result = fewest_hops(literal_table(spark, edges, EDGE | {"length": "double"}), ["graph"], n_blocks)
     assert rows(result) == sorted((*pair, *path) for pair, path in best.items() if path[0])
 
 
-@BOTH_WAYS
-def test_earliest_arrival_may_take_more_legs(spark, max_task_edges):
+def test_earliest_arrival_may_take_more_legs(spark):
     timetable = [
         ("busy", 1, 2, 0, 500),
         ("busy", 1, 3, 0, 50),
@@ -97,5 +98,5 @@ def test_earliest_arrival_may_take_more_legs(spark, max_task_edges):
         ("cut off", 2, 3, 10, 20),
     ]
     edges = literal_table(spark, timetable, EDGE | {"leaves": "bigint", "lands": "bigint"})
-    result = earliest_arrival(edges, ["graph"], start=1, change_time=30, max_task_edges=max_task_edges)
+    result = earliest_arrival(edges, ["graph"], start=1, change_time=30)
     assert rows(result) == [("busy", 2, 100), ("busy", 3, 50), ("busy", 4, 1500), ("quiet", 2, 20)]
