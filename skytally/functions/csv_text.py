@@ -20,9 +20,9 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """One array element per field of the line. Pass the elements that are needed to `field_text`."""
-    at_commas = F.split(F.replace(line, F.lit('"')), ",")
+def split_fields(line: Column, n_needed: int | None = None) -> Column:
+    """One array element per field of the line, at least for the first `n_needed`. Pass elements to `field_text`."""
+    at_commas = F.split(F.replace(line, F.lit('"')), ",", -1 if n_needed is None else n_needed + 1)
     field_by_field = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.rlike(_NEEDS_NO_QUOTES), at_commas).otherwise(field_by_field)
 

@@ -2,27 +2,25 @@
 
 Spark applies one header to all files of a read, so a file that orders its columns differently comes back
 shifted, without an error. Here the first line of every file is read on its own, and each row picks its fields
-by the positions in its own file. The data is still scanned once, by Spark's parser, with unused fields pruned.
+by the positions in its own file. The data is still scanned once.
+
+It is scanned as text and cut into fields by `functions.csv_text`, as in the audits. Spark's CSV reader would drop a
+line of tabs and end a line at a lone CR.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.csv_text import header_names, read_as
+from skytally.functions.csv_text import field_text, header_names, is_blank, read_as, split_fields
 from skytally.plans.joins import BROADCAST_LIMIT_ROWS
 from skytally.plans.lineage import checkpoint
-from skytally.schema import ddl
 from skytally.storage import folders
 from skytally.storage.task_files import TaskFiles
 
-# A header line, and "" for a quote inside a quoted field. The parser gets one line at a time, so its buffer can be
-# far below the default of two megabytes, which it would allocate anew for every file. Longer lines are read whole.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": 1 << 16}
-
 # A record id is the slot in which its split starts, followed by its row number within the task.
 # That leaves room for two petabytes, with splits of at least one slot and tasks of up to 268 million rows.
 _SLOT_BYTES = 64 << 10
@@ -58,13 +56,13 @@ class CsvFiles:
         `place` sorts the lines of a file in their order, also when several tasks share the file.
         """
         text = self._scan(self.spark.read.format("text").option("lineSep", "\n"))
-        return text.select("file", "place", F.regexp_replace("value", r"\r\z", "").alias("line"))
+        value = F.col("value")
+        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        return text.select("file", "place", line.alias("line"))
 
     def records(self) -> DataFrame:
         """The lines that `read` parses, unparsed, as (file, line)."""
-        # No line holds a line end, so with one as the separator the parser only skips headers and blank lines.
-        reader = self.spark.read.format("csv").options(header=True, sep="\r", quote="").schema("line string")
-        return self._scan(reader).select("file", "line")
+        return self._below_headers("file").select("file", "line")
 
     def read(self, columns: Mapping[str, str], file_columns: Mapping[str, Column], numbered: bool = False) -> DataFrame:
         """One row per line that is not blank. A field that is absent, empty or unreadable is null.
@@ -73,21 +71,26 @@ class CsvFiles:
         adds a `record_id` that is unique and grows with the file's name and the line's place in it.
         """
         names = header_names(F.col("header_line"))
-        positions = {f"position_{index}": F.array_position("names", name) for index, name in enumerate(columns)}
-        per_file = {**positions, **file_columns, **({"slot": _first_slot()} if numbered else {})}
-        layouts = checkpoint(self.headers().withColumn("names", names).withColumns(per_file).select("file", *per_file))
-        n_files, *candidates = layouts.agg(F.count("*"), *map(F.collect_set, positions)).first()
+        positions = {f"position_{index}": _position_of(name) for index, name in enumerate(columns)}
+        per_file = {"file_id": _file_id(), **positions, **file_columns, **({"slot": _first_slot()} if numbered else {})}
+        layouts = checkpoint(self.headers().withColumn("names", names).withColumns(per_file).select(*per_file))
+        n_files, last_position = layouts.agg(F.count("*"), F.max(F.array_max(F.array(*positions)))).first()
 
-        width = max([1, *chain.from_iterable(candidates)])
-        schema = ddl({f"field_{position}": "string" for position in range(1, width + 1)})
-        fields = self._scan(self.spark.read.format("csv").options(**CSV_OPTIONS).schema(schema))
-        rows = fields.join(F.broadcast(layouts) if n_files <= BROADCAST_LIMIT_ROWS else layouts, "file")
+        lines = self._below_headers(*(["place"] if numbered else []))
+        rows = lines.join(F.broadcast(layouts) if n_files <= BROADCAST_LIMIT_ROWS else layouts, "file_id")
+        rows = rows.withColumn("fields", split_fields(F.col("line"), (last_position or 0) + 1))
 
         # Picking and typing are two steps: as one, the generated method is too long for the JVM to compile.
-        picked = (_field_at(*field).alias(name) for name, *field in zip(columns, positions, candidates))
+        picked = (field_text(F.get("fields", position)).alias(name) for name, position in zip(columns, positions))
         texts = rows.select(*file_columns, *picked, *([_record_id()] if numbered else []))
         return texts.withColumns({name: read_as(F.col(f"`{name}`"), kind) for name, kind in columns.items()})
 
+    def _below_headers(self, *columns: str) -> DataFrame:
+        """`file_id`, `line` and further columns of `lines`, for the lines that are neither blank nor a header."""
+        in_first_split = (F.col("place.split_start") == 0).alias("in_first_split")
+        filled = self.lines().where(~is_blank(F.col("line"))).select(_file_id(), in_first_split, "line", *columns)
+        return filled.mapInArrow(_drop_headers, filled.drop("in_first_split").schema)
+
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         split_start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         place = F.struct(split_start.alias("split_start"), row.alias("row"))
@@ -96,21 +99,27 @@ class CsvFiles:
 
 
 def read_csv_file(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
-    """A single file by the same rules as `CsvFiles.read`; with only one header, Spark's own handling will do."""
-    text = spark.read.options(**CSV_OPTIONS).csv(folders.as_glob(location))
-    absent = F.lit(None).cast("string")
-    return text.select(
-        *(read_as(text[name] if name in text.columns else absent, kind).alias(name) for name, kind in columns.items())
-    )
+    """A single small file, such as a lookup, by the same rules as `CsvFiles.read`."""
+    return parse_csv_texts(spark.read.text(folders.as_glob(location), wholetext=True), columns)
+
+
+def parse_csv_texts(texts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of small files that are given whole, in the only column of `texts`."""
+    all_lines = F.split(F.regexp_replace(texts[0], r"\A\x{FEFF}", ""), r"\r?\n")
+    files = texts.select(F.filter(all_lines, lambda line: ~is_blank(line)).alias("lines"))
+    lines = files.withColumn("names", header_names(F.get("lines", 0))).select("names", F.posexplode_outer("lines"))
+    rows = lines.where(F.col("pos") > 0).withColumn("fields", split_fields(F.col("col")))
+    texts = {name: field_text(F.get("fields", _position_of(name))) for name in columns}
+    return rows.select(*(read_as(texts[name], kind).alias(name) for name, kind in columns.items()))
 
 
-def _field_at(position: str, candidates: list[int]) -> Column:
-    """The field at a row's own position, null at position 0. Naming only the candidates lets Spark prune the rest."""
-    fields = {at: F.col(f"field_{at}") if at else F.lit(None).cast("string") for at in sorted(candidates) or [0]}
-    _, picked = fields.popitem()
-    for at, field in fields.items():
-        picked = F.when(F.col(position) == at, field).otherwise(picked)
-    return picked
+def _position_of(name: str) -> Column:
+    """Where a column stands among the header's `names`, counted from 0; -1 if it is absent."""
+    return F.array_position("names", name).cast("int") - 1
+
+
+def _file_id() -> Column:
+    return F.xxhash64("file").alias("file_id")
 
 
 def _first_slot() -> Column:
@@ -129,3 +138,13 @@ def _read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         lines = [files.first_line(location) for location in batch["path"].to_pylist()]
         yield batch.drop_columns("path").append_column("header_line", pa.array(lines, pa.string()))
+
+
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the row with which each file begins. SQL can only look at the row before through a shuffle."""
+    before = np.zeros((2, 1), np.int64)
+    for batch in filter(len, batches):
+        splits = np.stack([batch["file_id"], batch["in_first_split"].cast(pa.int64())])
+        is_header = np.diff(splits, prepend=before).any(axis=0) & (splits[1] == 1)
+        before = splits[:, -1:]
+        yield batch.drop_columns("in_first_split").filter(~is_header)

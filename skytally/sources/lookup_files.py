@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.csv_text import field_text, header_names, is_blank, read_as, split_fields
 from skytally.schema import AIRLINE_LOOKUP_COLUMNS, AIRPORT_LOOKUP_COLUMNS
+from skytally.sources.csv_files import parse_csv_texts
 from skytally.sources.lookups import Lookups
 from skytally.sources.raw_zone import AIRLINES_PATH, AIRPORTS_PATH, LOOKUP_PATHS
 
@@ -35,9 +35,4 @@ def parse_lookups(lookup_files: DataFrame) -> Lookups:
 
 
 def _parse(lookup_files: DataFrame, path: str, columns: Mapping[str, str]) -> DataFrame:
-    text = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    file = lookup_files.where(F.col("path") == path).select(F.split(text, r"\r?\n").alias("lines"))
-    lines = file.withColumn("names", header_names(F.get("lines", 0))).select("names", F.posexplode("lines"))
-    rows = lines.where((F.col("pos") > 0) & ~is_blank(F.col("col"))).withColumn("fields", split_fields(F.col("col")))
-    fields = {name: F.get("fields", F.array_position("names", name).cast("int") - 1) for name in columns}
-    return rows.select(*(read_as(field_text(fields[name]), kind).alias(name) for name, kind in columns.items()))
+    return parse_csv_texts(lookup_files.where(F.col("path") == path).select("content"), columns)

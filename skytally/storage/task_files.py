@@ -31,10 +31,11 @@ class TaskFiles:
         return io.BufferedReader(filesystem.open_input_stream(path, compression=None), CHUNK_BYTES)
 
     def first_line(self, location: str) -> str:
-        """The first line that is not blank, which is the one Spark's CSV reader takes for the header."""
+        """The first line that holds more than spaces, without its LF or CRLF."""
         filesystem, path = self._resolve(location)
-        with io.TextIOWrapper(filesystem.open_input_stream(path), encoding="utf-8-sig", errors="replace") as text:
-            return next((line.rstrip("\n") for line in text if line.strip()), "")
+        with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace", newline="\n") as text:
+            lines = (line.removesuffix("\n").removesuffix("\r") for line in text)
+            return next((line for line in lines if line.strip(" ")), "")
 
     def write(self, location: str, chunks: Iterable[bytes], drafts: str) -> None:
         """Write a file whole or not at all, so that a retried or speculative task does no harm.

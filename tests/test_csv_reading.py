@@ -15,7 +15,6 @@ from skytally.functions.csv_text import header_names, read_as
 from skytally.loads.conversion import convert_flights, convert_lookups, summarize_periods
 from skytally.months import FileMonth
 from skytally.series.queries import series_airline
-from skytally.sources.csv_files import CSV_OPTIONS
 from skytally.sources.raw_text import raw_text_of
 from skytally.sources.raw_zone import RawZone
 from skytally.sources.tables import literal_table
@@ -67,8 +66,8 @@ def test_exactly_the_digits_with_an_optional_minus_are_integers(spark):
     assert dict(read.collect()) == {text: int(text) for text in texts if re.fullmatch("-?[0-9]+", text)}
 
 
-def test_lines_longer_than_the_parsers_buffer_are_read_whole(spark, tmp_path):
-    size = CSV_OPTIONS["inputBufferSize"]
+def test_lines_longer_than_the_readers_buffer_are_read_whole(spark, tmp_path):
+    size = 1 << 16
     lengths = [*range(size - 24, size + 2), 5 * size]
     records = [["x" * length + ending, " b ", 'c"', "7"] for length in lengths for ending in ("", ' ,"')]
     text = "a,b,c,d\n" + as_csv(records, csv.QUOTE_MINIMAL)
@@ -127,12 +126,36 @@ def test_a_missing_month_is_rejected(drifting_zone):
         drifting_zone.read_month(2024, 5)
 
 
-def test_only_the_fields_in_use_are_parsed(drifting_zone):
-    assert "ReadSchema: struct<field_1:string>" in plan_of(drifting_zone.read_history().select("Year"))
+def test_only_the_fields_in_use_are_typed_and_lines_are_scanned_once(drifting_zone):
+    plan = plan_of(drifting_zone.read_history().select("Year"))
+    assert (plan.count("try_cast"), plan.count(") Scan text"), plan.count("hashpartitioning")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_loads_and_audits_see_the_same_lines(spark, tmp_path, dataset, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    header = "Tail_Number,ArrDelayMinutes"
+    lines = [" ", header, "\t", '"lone\rreturn",5.00', '"cut inside, quo', "  ", "Z-1,7", header]
+    zone = RawZone(spark, write_files(tmp_path / "lake", {"raw/flights/2024/01.csv": "\r\n".join(lines)}))
+    assert rows(zone.read_history(), "Tail_Number", "ArrDelayMinutes") == [
+        ("\t", None),
+        ("Tail_Number", None),
+        ("Z-1", 7.0),
+        ("cut inside, quo", None),
+        ("lone\rreturn", 5.0),
+    ]
+    assert rows(check_headers(raw_text_of(zone)), "n_lines") == [(5,)]
+    assert [part.count() for part in split_lines(raw_text_of(zone), dataset)] == [2, 3]
+
+
+def test_lookups_are_read_by_the_same_rules(spark, tmp_path):
+    text = '\ufeff\nDescription,Code\r\n"Alpha\rAir",AA\r\n\t\r\n \r\n'
+    zone = RawZone(spark, write_files(tmp_path, LOOKUP_FILES | {"raw/airlines.csv": text}))
+    assert rows(zone.read_lookups().airlines) == [(None, "\t"), ("AA", "Alpha\rAir")]
 
 
 def test_paths_are_worked_out_per_file_and_not_per_line(drifting_zone):
-    assert "regexp_extract" not in plan_of(drifting_zone.read_history())
+    assert not re.search(r"regexp_extract\(|decode", plan_of(drifting_zone.read_history()))
 
 
 def test_types_can_be_inferred_instead_of_declared(drifting_zone):
