@@ -6,18 +6,29 @@ column would be published without any error. Each of those shows in one of the s
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import count_days_of_month, file_month_start, month_start
 from skytally.functions.predicates import all_present, names_where
 from skytally.plans.joins import broadcast_if_small
-from skytally.schema import ALL_SERIES, FILE_COLUMNS
+from skytally.schema import ALL_SERIES, CORE_COLUMNS, FILE_COLUMNS
 from skytally.sources.lookups import Lookups
 
-# The largest share that passes each check: of the month's days for the first, of the file's rows for the others.
-# The last two are lenient: mass cancellations or a new airline are no damage, and a lost column fails every row.
-LIMITS = {"empty_days": 0.1, "outside_month": 0.1, "without_delay": 0.5, "unlisted_code": 0.5}
+# The largest share that passes each check. Those of a half are lenient: mass cancellations or a new airline are no
+# damage, and a lost column fails every row.
+LIMITS = {
+    # Of the month's days.
+    "empty_days": 0.1,
+    # Of the file's rows; `lost_column` counts the nulls of the core column that has the most.
+    "outside_month": 0.1,
+    "without_delay": 0.5,
+    "unlisted_code": 0.5,
+    "lost_column": 0.5,
+    # Of the rows per day in the files before.
+    "lost_rows": 0.3,
+}
+FILES_COMPARED = 3
 
 
 def judge_files(flights: DataFrame, lookups: Lookups, limits: Mapping[str, float] = LIMITS) -> DataFrame:
@@ -32,10 +43,15 @@ def judge_files(flights: DataFrame, lookups: Lookups, limits: Mapping[str, float
         "outside_month": _share(~is_in_month),
         "without_delay": _share(~all_present("DepDelayMinutes", "ArrDelayMinutes")),
         "unlisted_code": _share(~all_present(*(role.label for role in ALL_SERIES))),
+        "lost_column": F.greatest(*(_share(F.col(column).isNull()) for column in CORE_COLUMNS)),
     }
     measured = flights.groupBy(*FILE_COLUMNS).agg(
         F.count("*").alias("n_rows"), *(share.alias(f"{check}_share") for check, share in shares.items())
     )
+    # The window has one row per monthly file.
+    files_before, per_day = Window.orderBy(*FILE_COLUMNS).rowsBetween(-FILES_COMPARED, -1), F.col("n_rows") / n_days
+    shortfall = 1 - per_day / F.avg(per_day).over(files_before)
+    measured = measured.withColumn("lost_rows_share", F.greatest(shortfall, F.lit(0.0)))
     failed = names_where({check: F.col(f"{check}_share") > limit for check, limit in limits.items()})
     return measured.withColumns({"failed_checks": failed, "verdict": F.when(failed == "", "load").otherwise("hold")})
 

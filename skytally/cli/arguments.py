@@ -9,7 +9,6 @@ from skytally.landing.land import MODES
 from skytally.loads.loaders import LOADERS
 from skytally.months import FIRST_DAY_AFTER_HISTORY
 from skytally.registry import named_queries
-from skytally.sources.volumes import PACK_BYTES
 
 _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries below"},
@@ -24,7 +23,7 @@ _ARGUMENTS = {
     "--month": {"type": int, "choices": range(1, 13), "metavar": "MONTH"},
     "--cutoff": {"type": datetime.date.fromisoformat, "default": FIRST_DAY_AFTER_HISTORY, "metavar": "YYYY-MM-DD"},
     "--mode": {"choices": MODES, "default": "all", "help": "'month' needs --year and --month"},
-    "--pack-bytes": {"type": int, "default": PACK_BYTES, "help": "smaller CSVs with equal headers share a file"},
+    "--strict": {"action": "store_true", "help": "change nothing if a download failed or a month is missing"},
     "--reissued": {"action": "store_true", "help": "the month is a second edition and beats the first"},
     "--all-columns": {"action": "store_true", "help": "also keep undeclared columns, with inferred types"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when done"},
@@ -59,9 +58,10 @@ def build_parser() -> argparse.ArgumentParser:
     loading = [*writing, "--layout", "--preview"]
     listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in named_queries().items())
 
-    add(commands.backfill, ["--downloads", *places], loading)
-    add(commands.monthly_run, [*month, "--downloads", *places], loading)
-    add(commands.land, ["--downloads", "--raw-root"], ["--mode", *month, "--pack-bytes"])
+    add(commands.backfill, ["--downloads", *places], [*loading, "--strict"])
+    add(commands.monthly_run, [*month, "--downloads", *places], [*loading, "--strict"])
+    add(commands.sync, ["--downloads", *places], writing)
+    add(commands.land, ["--downloads", "--raw-root"], ["--mode", *month, "--strict"])
     add(commands.check_month, [*month, "--raw-root"])
     add(commands.refresh_history, places, loading)
     add(commands.load_month, [*month, *places], loading)

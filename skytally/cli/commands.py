@@ -5,15 +5,17 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.audits.gate import judge_files
+from skytally.audits.gate import FILES_COMPARED, judge_files
 from skytally.audits.raw_files import check_headers, infer_column_types, split_lines
+from skytally.functions.predicates import is_one_of
 from skytally.landing import land as landing
 from skytally.loads import jobs, newest_flights
 from skytally.loads.conversion import convert_flights, convert_lookups
 from skytally.loads.loaders import LOADERS
 from skytally.models import late_arrival
+from skytally.months import FileMonth
 from skytally.registry import named_queries
-from skytally.schema import ALL_SERIES
+from skytally.schema import ALL_SERIES, FILE_COLUMNS
 from skytally.series.preview import PREVIEW_ROWS, newest_rows
 from skytally.sinks.datasets import Dataset, FolderDataset, Table, open_dataset
 from skytally.sources.archives import read_archives
@@ -40,20 +42,26 @@ STREAMS = _STREAMS_WITH_NAMES | {
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Land the history and the lookups, then rebuild the daily tables."""
     downloads = read_archives(spark, args.downloads), read_lookup_files(spark, args.downloads)
-    _preview(jobs.backfill(*downloads, *_places(spark, args), LOADERS[args.layout]), args)
+    _preview(jobs.backfill(*downloads, *_places(spark, args), LOADERS[args.layout], args.strict), args)
 
 
 def monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Land one month, then add it to the daily tables."""
-    archives = read_archives(spark, args.downloads)
-    _preview(jobs.monthly_run(archives, args.year, args.month, *_places(spark, args), LOADERS[args.layout]), args)
+    archives, layout = read_archives(spark, args.downloads), LOADERS[args.layout]
+    _preview(jobs.monthly_run(archives, args.year, args.month, *_places(spark, args), layout, args.strict), args)
+
+
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Land and reload the months with a new or repaired volume, in tables of the layout 'tracked'."""
+    actions = jobs.sync_downloads(read_archives(spark, args.downloads), *_places(spark, args))
+    print("\n".join(f"{month}: {action}" for month, action in sorted(actions.items())))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Unpack downloads into the raw zone."""
     zone, archives = RawZone(spark, args.raw_root), read_archives(spark, args.downloads)
     lookup_files = None if args.mode == "month" else read_lookup_files(spark, args.downloads)
-    outcome = landing.land(zone, archives, lookup_files, args.mode, args.year, args.month, args.pack_bytes)
+    outcome = landing.land(zone, archives, lookup_files, args.mode, args.year, args.month, args.strict)
     print(f"months landed: {len(outcome.landed)}, kept: {len(outcome.kept)}, missing: {len(outcome.missing)}")
     if not (outcome.landed or outcome.kept):
         raise SystemExit(f"there is no usable archive to land in {args.downloads}")
@@ -61,8 +69,10 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def check_month(spark: SparkSession, args: Namespace) -> None:
     """Check a landed month before loading it, and fail if it should be held."""
-    zone = RawZone(spark, args.raw_root)
-    judged = judge_files(zone.read_month(args.year, args.month), zone.read_lookups()).first()
+    zone, month = RawZone(spark, args.raw_root), FileMonth.of(args.year, args.month)
+    earlier = [landed for landed in zone.months() if landed < month][-FILES_COMPARED:]
+    verdicts = judge_files(zone.read_months([*earlier, month]), zone.read_lookups())
+    judged = verdicts.where(is_one_of(FILE_COLUMNS, [month])).first()
     if judged is None:
         raise SystemExit("hold: the file has no flights")
     print("\n".join(f"{name}: {value}" for name, value in judged.asDict().items()))

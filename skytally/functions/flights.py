@@ -13,6 +13,9 @@ LATE_MINUTES = 15
 # What airlines report as the tail number when they do not know the aircraft.
 PLACEHOLDER_TAILS = ("", "0", "UNKNOWN")
 
+# Flights dated outside these years are stored with the undated ones, so that damage cannot multiply partitions.
+PLAUSIBLE_YEARS = (1987, 2060)
+
 
 def has_valid_departure_time() -> Column:
     """True if CRSDepTime is a real hhmm. Reports also hold times such as 2400 and 975."""
@@ -50,9 +53,17 @@ def is_diverted() -> Column:
     return F.col("Diverted").eqNullSafe(1)
 
 
-def has_known_aircraft() -> Column:
-    """True if the tail number names one aircraft, and is neither missing nor a placeholder."""
-    return F.col("Tail_Number").isNotNull() & ~F.col("Tail_Number").isin(*PLACEHOLDER_TAILS)
+def registration() -> Column:
+    """The aircraft that the tail number names, in upper case; null for a placeholder or a note."""
+    tail = F.upper(F.trim("Tail_Number"))
+    return F.when(tail.rlike(r"\A[A-Z0-9-]{1,10}\z") & ~tail.isin(*PLACEHOLDER_TAILS), tail)
+
+
+def storage_period(unit: str, date: str = "FlightDate") -> Column:
+    """The partition for a date: the first day of its 'year', 'quarter', 'month' or 'week', as yyyymmdd."""
+    first_day = F.trunc(date, unit)
+    number = F.year(first_day) * 10_000 + F.month(first_day) * 100 + F.day(first_day)
+    return F.when(F.year(date).between(*PLAUSIBLE_YEARS), number)
 
 
 def month_start() -> Column:

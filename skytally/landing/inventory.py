@@ -1,42 +1,42 @@
 """What the raw zone holds, measured on the landed files themselves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_text import is_blank
 from skytally.landing.land import Landing
 from skytally.months import FileMonth
+from skytally.operators.numbering import number_runs
 from skytally.schema import FILE_COLUMNS
 from skytally.sources.raw_zone import FLIGHT_FILE_GLOB, LOOKUP_PATHS, RawZone, month_path
 from skytally.sources.tables import literal_table
-from skytally.sources.volumes import archive_name_of, count_archives
+from skytally.sources.volumes import archive_name_of
+from skytally.storage import folders
 
 
 def inventory(zone: RawZone) -> DataFrame:
     """Per month or lookup: its sources, and their lines, non-blank lines and characters below the headers."""
-    lines = zone.files(FLIGHT_FILE_GLOB, *LOOKUP_PATHS).lines()
+    files = zone.files(FLIGHT_FILE_GLOB, *LOOKUP_PATHS)
+    listed = [(each.removeprefix(f"{zone.root}/"), folders.count_files(zone.spark, each)) for each in files.locations]
 
     # The header is the first row of the split that starts the file.
     order_in_first_split = F.when(F.col("place.split_start") == 0, F.col("place.row"))
     sizes = {"n_lines": F.lit(1), "n_filled_lines": (~is_blank(F.col("line"))).cast("int"), "n_chars": F.length("line")}
-    by_file = lines.groupBy("file").agg(
+    by_file = files.lines().groupBy("file").agg(
         *((F.sum(size) - F.min_by(size, order_in_first_split)).alias(name) for name, size in sizes.items())
     )
     path = F.coalesce(F.nullif(zone.flight_path(F.col("file")), F.lit("")), zone.relative_path(F.col("file")))
-    return by_file.groupBy(path.alias("path")).agg(
-        F.sum(count_archives(F.col("file"))).alias("n_sources"), *(F.sum(name).alias(name) for name in sizes)
+    by_path = by_file.withColumn("path", path).unionByName(
+        literal_table(zone.spark, listed, {"path": "string", "n_sources": "bigint"}), allowMissingColumns=True
     )
+    return by_path.groupBy("path").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_sources", *sizes)))
 
 
 def landed_lines(zone: RawZone, month: FileMonth) -> DataFrame:
-    """Every line of a month that was landed without packing, numbered from 1 within the archive that it came from."""
-    lines = zone.files(month_path(month)).lines()
-    line_no = F.row_number().over(Window.partitionBy("file").orderBy("place"))
-    return lines.select(
-        archive_name_of(F.col("file")).alias("archive_name"),
-        line_no.cast("bigint").alias("line_no"),
-        F.lit(month_path(month)).alias("path"),
-        "line",
+    """Every line of a landed month, numbered from 1 within the archive that it came from. No line is shuffled."""
+    lines = zone.files(month_path(month)).lines().select("file", "place.*", "line")
+    return number_runs(lines, ["file"], "split_start", "row", "line_no").select(
+        archive_name_of(F.col("file")).alias("archive_name"), "line_no", F.lit(month_path(month)).alias("path"), "line"
     )
 
 

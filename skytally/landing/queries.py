@@ -24,7 +24,7 @@ def land_history_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_month_archives(spark: SparkSession, data_dir: str, month: FileMonth = FIRST_MONTHLY_LOAD) -> DataFrame:
-    """Land one month, each archive in a file of its own, and list its lines as they now lie in the raw zone."""
+    """Land one month and list its lines as they now lie in the raw zone."""
     zone, archives = RawZone(spark, work_folder(spark)), read_table(spark, data_dir, "flight_archives")
-    land(zone, archives, mode="month", year=month.year, month=month.month, pack_bytes=0)
+    land(zone, archives, mode="month", year=month.year, month=month.month)
     return landed_lines(zone, month)

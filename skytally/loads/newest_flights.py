@@ -1,23 +1,26 @@
 """A table with the newest report of every flight, kept by upserting deliveries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.predicates import all_present
+from skytally.functions.flights import storage_period
+from skytally.functions.predicates import all_present, is_one_of
 from skytally.months import FileMonth
 from skytally.operators.changes import newest_per_key
 from skytally.plans.concurrency import run_together
+from skytally.plans.joins import broadcast_if_small
 from skytally.plans.lineage import staged
+from skytally.plans.partitions import partitions_in
 from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS, flight_columns
 from skytally.sinks.datasets import FolderDataset, Table
 from skytally.sources.raw_zone import RawZone
 
 _REPORT = flight_columns([*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "record_id"]) | {"reissued": "boolean"}
 
-# Partitioned by the month of FlightDate, which is part of the key: all reports of a flight meet in one partition.
-NEWEST_FLIGHTS = Table(
-    "newest_flights", _REPORT | {"flight_year": "int", "flight_month": "int"}, ("flight_year", "flight_month")
-)
+# Partitioned by the week of FlightDate, which is part of the key: all reports of a flight meet in one partition.
+NEWEST_FLIGHTS = Table("newest_flights", _REPORT | {"period": "int"}, ("period",))
 UNKEYED_FLIGHTS = Table("unkeyed_flights", _REPORT | {"delivery": "string"}, ("delivery",))
 
 # A later file wins; within a file, its reissue; within an edition, the later line.
@@ -25,7 +28,7 @@ _PRECEDENCE = (*FILE_COLUMNS, "reissued", "record_id")
 
 
 def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, reissued: bool = False) -> None:
-    """Bring `newest_flights` up to date with a delivery, rewriting only the months that it reports on.
+    """Update `newest_flights` with a delivery. New flights are appended; a revised one has its week rewritten.
 
     Which report wins is decided from the reports alone, so order and repetition of deliveries do not matter.
     Reports with a null in the flight key are set aside in `unkeyed_flights`, under the name of the delivery.
@@ -37,10 +40,7 @@ def upsert_flights(dataset: FolderDataset, flights: DataFrame, delivery: str, re
         dataset.replace_partitions(UNKEYED_FLIGHTS, reports.where(~has_key).withColumn("delivery", F.lit(delivery)))
 
     def upsert() -> None:
-        month = {"flight_year": F.year("FlightDate"), "flight_month": F.month("FlightDate")}
-        keyed = reports.where(has_key).withColumns(month)
-        stored = dataset.read_partitions_of(NEWEST_FLIGHTS, keyed)
-        dataset.replace_partitions(NEWEST_FLIGHTS, newest_per_key(stored.unionByName(keyed), FLIGHT_KEY, _PRECEDENCE))
+        _upsert_keyed(dataset, reports.where(has_key).withColumn("period", storage_period("week")))
 
     run_together(dataset.spark, [upsert, quarantine])
 
@@ -50,3 +50,26 @@ def upsert_month(dataset: FolderDataset, zone: RawZone, year: int, month: int, r
     file = FileMonth.of(year, month)
     with staged(zone.read_months([file], numbered=True)) as flights:
         upsert_flights(dataset, flights, f"{file}-reissue" if reissued else str(file), reissued)
+
+
+def _upsert_keyed(dataset: FolderDataset, reports: DataFrame) -> None:
+    dataset.finish_rewrites(NEWEST_FLIGHTS)
+    if not dataset.partitions(NEWEST_FLIGHTS):
+        dataset.append(NEWEST_FLIGHTS, newest_per_key(reports, FLIGHT_KEY, _PRECEDENCE))
+        return
+    with staged(dataset.read_matching(NEWEST_FLIGHTS, reports, FLIGHT_KEY)) as rivals:
+        both = rivals.withColumn("is_stored", F.lit(True)).unionByName(reports.withColumn("is_stored", F.lit(False)))
+        newest = newest_per_key(both, FLIGHT_KEY, [*_PRECEDENCE, "is_stored"])
+        with staged(newest.where("NOT is_stored").drop("is_stored")) as winners:
+            revised_weeks = partitions_in(rivals.join(winners, list(FLIGHT_KEY), "left_semi"), ["period"])
+            is_revised = is_one_of(["period"], revised_weeks)
+            if revised_weeks:
+                _rewrite_weeks(dataset, dataset.read(NEWEST_FLIGHTS).where(is_revised), winners.where(is_revised))
+            dataset.append(NEWEST_FLIGHTS, winners.where(~is_revised))
+
+
+def _rewrite_weeks(dataset: FolderDataset, stored: DataFrame, winners: DataFrame) -> None:
+    """Only the winners are dealt out by week. The stored rows come by week, and are copied where they are read."""
+    with staged(winners.hint("rebalance", "period")) as winners:
+        kept = stored.join(broadcast_if_small(winners.select(*FLIGHT_KEY)), list(FLIGHT_KEY), "left_anti")
+        dataset.rewrite_partitions(replace(NEWEST_FLIGHTS, rebalance=False), kept.unionByName(winners))

@@ -1,23 +1,28 @@
 """Loads run on the tables of a data folder. Each writes to a fresh place in the shared folder and reads it back."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.flights import is_history
-from skytally.landing.land import land_lookups
+from skytally.functions.predicates import is_one_of
+from skytally.landing.land import IncompleteDownload, land_lookups
+from skytally.loads import star_schema
 from skytally.loads.jobs import backfill, monthly_run
 from skytally.loads.loaders import AppendingLoader, MergingLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.loads.publish import publish
-from skytally.months import FIRST_MONTHLY_LOAD, FileMonth
+from skytally.months import FIRST_DAY_AFTER_HISTORY, FIRST_MONTHLY_LOAD, MONTHLY_LOADS, FileMonth
 from skytally.plans.lineage import work_folder
-from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS
+from skytally.plans.partitions import partitions_in
+from skytally.schema import ALL_SERIES, FILE_COLUMNS, FLIGHT_KEY, MEASURES, REVISABLE_COLUMNS
+from skytally.series.totals import summed_measures
 from skytally.sinks.datasets import CatalogDataset, open_dataset, scratch_dataset
 from skytally.sources.lookup_files import parse_lookups
 from skytally.sources.lookups import read_lookups
 from skytally.sources.raw_zone import RawZone
-from skytally.sources.tables import read_flights, read_table
+from skytally.sources.tables import literal_table, read_flights, read_table
 
 
 def backfill_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,29 @@ def monthly_run_from_archives(spark: SparkSession, data_dir: str, month: FileMon
     return monthly_run(archives, month.year, month.month, raw_root, staging=None, dataset=scratch_dataset(spark))
 
 
+def stop_on_failed_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly jobs and then the backfill strictly, and give each run's outcome and the tables' totals."""
+    archives, lookup_files = (read_table(spark, data_dir, name) for name in ("flight_archives", "lookup_files"))
+    raw_root, dataset = work_folder(spark), scratch_dataset(spark)
+    land_lookups(RawZone(spark, raw_root), lookup_files)
+    runs = {str(month): partial(monthly_run, archives, *month) for month in MONTHLY_LOADS}
+    runs["backfill"] = partial(backfill, archives, lookup_files)
+
+    log = []
+    for label, run in runs.items():
+        try:
+            run(raw_root, staging=None, dataset=dataset, strict=True)
+            outcome = ("loaded", 0, 0)
+        except IncompleteDownload as stop:
+            outcome = ("stopped", stop.n_failed, len(stop.missing))
+        totals = {series.label: (0, None, None) for series in ALL_SERIES}
+        stored = AppendingLoader(dataset).read().groupBy("series").agg(*summed_measures())
+        totals |= {series: measures for series, *measures in stored.collect()}
+        log += [(label, series, *outcome, *measures) for series, measures in totals.items()]
+    texts = dict.fromkeys(("run_label", "series", "status"), "string")
+    return literal_table(spark, log, texts | {"n_failed": "bigint", "n_missing": "bigint"} | MEASURES)
+
+
 def publish_series_tables(
     spark: SparkSession,
     data_dir: str,
@@ -50,11 +78,12 @@ def publish_series_tables(
 
 
 def merge_months_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history, then merge every later file into it, so that late flights update their own day."""
+    """Load the history, then merge the later files into it one by one, so that late flights update their own day."""
     flights, lookups = read_flights(spark, data_dir), read_lookups(spark, data_dir)
     loader = MergingLoader(scratch_dataset(spark))
     loader.rebuild(flights.where(is_history()), lookups)
-    loader.add(flights.where(~is_history()), lookups)
+    for file in sorted(partitions_in(flights.where(~is_history()), FILE_COLUMNS)):
+        loader.add(flights.where(is_one_of(FILE_COLUMNS, [file])), lookups)
     return loader.read()
 
 
@@ -90,3 +119,12 @@ def upsert_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_flights(dataset, flights.where(~is_history()), "monthly")
     upsert_flights(dataset, read_table(spark, data_dir, "reissued_flights"), "reissues", reissued=True)
     return dataset.read(NEWEST_FLIGHTS).select(*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "reissued")
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the names of airlines and airports by both editions of the lookups, and count the flights' links to each."""
+    dataset, later_lookups = scratch_dataset(spark), parse_lookups(read_table(spark, data_dir, "lookup_files"))
+    star_schema.apply_lookups(dataset, read_lookups(spark, data_dir), effective=None)
+    star_schema.apply_lookups(dataset, later_lookups, FIRST_DAY_AFTER_HISTORY)
+    star_schema.load_facts(dataset, read_flights(spark, data_dir))
+    return star_schema.count_links(dataset)

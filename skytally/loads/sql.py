@@ -1,6 +1,6 @@
 """What the stored tables must hold after each load, in DuckDB's dialect, computed from scratch instead of in steps."""
 
-from skytally.series.sql import DAY, TOTALS, enriched, stacked
+from skytally.series.sql import AIRPORT_NAME, DAY, TOTALS, enriched, stacked
 from skytally.sources.sql import PARSED_LOOKUPS
 
 PUBLISH_SERIES_TABLES = f"""
@@ -50,3 +50,29 @@ WHERE COLUMNS(['FlightDate', 'Reporting_Airline', 'Flight_Number_Reporting_Airli
 QUALIFY 1 = row_number() OVER (
     PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, OriginAirportID
     ORDER BY file_year DESC, file_month DESC, reissued DESC, record_id DESC)"""
+
+# The versions' ids are the loader's own choice, so they are not part of this.
+DIMENSION_VERSIONS_WITH_LINKS = f"""
+WITH {PARSED_LOOKUPS},
+editions AS (
+    SELECT dimension, code, is_later, min(name) AS name FROM (
+        SELECT 'airline' AS dimension, Code AS code, Description AS name, false AS is_later FROM airlines
+        UNION ALL SELECT 'airline', Code, Description, true FROM parsed_airlines
+        UNION ALL SELECT 'airport', Code::VARCHAR, {AIRPORT_NAME}, false FROM airports
+        UNION ALL SELECT 'airport', Code::VARCHAR, {AIRPORT_NAME}, true FROM parsed_airports)
+    WHERE code IS NOT NULL GROUP BY ALL),
+versions AS (
+    SELECT dimension, code, CASE WHEN bool_and(is_later) THEN DATE '2024-01-01' END AS valid_from,
+        CASE WHEN NOT bool_or(is_later) THEN DATE '2024-01-01' END AS valid_to, name
+    FROM editions GROUP BY dimension, code, name),
+links AS (
+    SELECT 'airline' AS dimension, Reporting_Airline AS code, FlightDate FROM flights
+    UNION ALL SELECT 'airport', unnest([OriginAirportID, DestAirportID])::VARCHAR, FlightDate FROM flights),
+known AS (
+    SELECT v.*, count(FlightDate) FILTER (FlightDate >= coalesce(valid_from, '-infinity')
+        AND FlightDate < coalesce(valid_to, 'infinity')) AS n_links
+    FROM versions v LEFT JOIN links USING (dimension, code) GROUP BY ALL)
+FROM known UNION ALL BY NAME
+SELECT d AS dimension, (SELECT count(*) FROM links WHERE dimension = d)
+    - (SELECT coalesce(sum(n_links), 0)::BIGINT FROM known WHERE dimension = d) AS n_links
+FROM (VALUES ('airline'), ('airport')) dimensions(d)"""

@@ -32,5 +32,6 @@ def months_of_years(first_year: int, last_year: int) -> tuple[FileMonth, ...]:
 
 # The history is loaded in one go; from the month after it, files are loaded one at a time.
 HISTORY = months_of_years(2020, 2023)
-FIRST_MONTHLY_LOAD = FileMonth(2024, 1)
+MONTHLY_LOADS = months_of_years(2024, 2024)[:6]
+FIRST_MONTHLY_LOAD = MONTHLY_LOADS[0]
 FIRST_DAY_AFTER_HISTORY = datetime.date(*FIRST_MONTHLY_LOAD, 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.plans.joins import join_null_safe
+from skytally.plans.joins import broadcast_if_small, join_null_safe
 from skytally.plans.lineage import store
 
 
@@ -17,9 +17,18 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
     """
     keys = [*within, *order_by]
     ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranges = store(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
-    runs = ranges.groupBy(*within, "_range").agg(F.count("*").alias("_length"), F.max("_serial").alias("_last"))
-    rows_so_far = F.sum("_length").over(Window.partitionBy(*within).orderBy("_range"))
-    shifts = runs.select(*within, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
-    shifted = join_null_safe(ranges, shifts, [*within, "_range"])
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    return number_runs(ranges, within, "_range", "_serial", name)
+
+
+def number_runs(rows: DataFrame, within: Sequence[str], run: str, serial: str, name: str) -> DataFrame:
+    """The same for rows that are in order already: by `run`, and within a run by the consecutive numbers `serial`.
+
+    These two columns are dropped. The rows are stored first, so that both readings of them see the same numbers.
+    """
+    rows = store(rows)
+    runs = rows.groupBy(*within, run).agg(F.count("*").alias("_length"), F.max(serial).alias("_last"))
+    rows_so_far = F.sum("_length").over(Window.partitionBy(*within).orderBy(run))
+    shifts = runs.select(*within, run, (rows_so_far - F.col("_last")).alias("_shift"))
+    shifted = join_null_safe(rows, broadcast_if_small(store(shifts)), [*within, run])
+    return shifted.withColumn(name, F.col(serial) + F.col("_shift")).drop(run, serial, "_shift")

@@ -21,6 +21,21 @@ def with_previous(
     return _looking_back(rows, keys, F.col(order), reach, span, "previous", previous)
 
 
+def with_any_previous(
+    rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], span: float
+) -> DataFrame:
+    """Add `previous` however far back it lies. A block's first row finds it among the blocks' first and last rows."""
+    previous = F.lag(F.struct(*columns))
+    in_block = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(order)
+    linked = rows.withColumn("block", F.floor(F.col(order) / span))
+    linked = linked.withColumns({"previous": previous.over(in_block), "next": F.lead(order).over(in_block)})
+
+    is_first = F.col("previous").isNull()
+    ends = linked.where(is_first | F.col("next").isNull())
+    firsts = ends.withColumn("carried", previous.over(Window.partitionBy(*keys).orderBy(order))).where(is_first)
+    return linked.where(~is_first).select(*rows.columns, "previous").union(firsts.select(*rows.columns, "carried"))
+
+
 def with_wait(
     rows: DataFrame, keys: Collection[str], order: str, until: Column, reach: float, span: float
 ) -> DataFrame:

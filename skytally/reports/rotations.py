@@ -8,18 +8,19 @@ from skytally.functions.flights import (
     MINUTES_PER_DAY,
     count_days_of_month,
     due_out,
-    has_known_aircraft,
     has_valid_departure_time,
     is_cancelled,
     month_start,
+    registration,
 )
 from skytally.functions.predicates import all_present
-from skytally.operators.sequences import with_previous
+from skytally.operators.sequences import with_any_previous, with_previous
 from skytally.schema import ROUTE
 
 AIRCRAFT = ("Reporting_Airline", "Tail_Number")
 
 _LEG_COLUMNS = (*ROUTE, "CRSElapsedTime", "DepDelayMinutes", "ArrDelayMinutes")
+_HANDED_ON = ("record_id", "DestAirportID", "due_in", "ArrDelayMinutes")
 
 # A placeholder such as UNKNOWN can stand for a whole fleet, so one "aircraft" is spread over tasks in such blocks.
 _BLOCK_MINUTES = 64 * MINUTES_PER_DAY
@@ -30,12 +31,11 @@ def turnarounds(flights: DataFrame, max_ground_minutes: int = MINUTES_PER_DAY) -
 
     `inherited_mins` is as much of the departure delay as the late arrival before it can explain.
     """
-    # A leg that left longer ago than this was due in too early to be turned around, however long it flew.
-    reach = flights.agg(F.zeroifnull(F.max("CRSElapsedTime"))).first()[0] + max_ground_minutes
+    legs = with_any_previous(_timed_legs(flights), AIRCRAFT, "due_out", _HANDED_ON, _BLOCK_MINUTES)
     planned = F.col("due_out") - F.col("previous.due_in")
     late_out, late_in = F.col("DepDelayMinutes"), F.col("previous.ArrDelayMinutes")
     landed_here = F.col("previous.DestAirportID") == F.col("OriginAirportID")
-    turned = _legs_with_previous(flights, reach).where(landed_here & planned.between(0, max_ground_minutes))
+    turned = legs.where(landed_here & planned.between(0, max_ground_minutes))
     return turned.select(
         "record_id",
         F.col("previous.record_id").alias("previous_record_id"),
@@ -84,8 +84,9 @@ def rotation_breaks(flights: DataFrame, max_idle_days: int = 7) -> DataFrame:
     """
     overlaps = F.col("due_out") < F.col("previous.due_in")
     is_displaced = F.col("OriginAirportID") != F.col("previous.DestAirportID")
+    legs = _timed_legs(flights.withColumn("Tail_Number", registration()))
     return (
-        _legs_with_previous(flights.where(has_known_aircraft()), max_idle_days * MINUTES_PER_DAY)
+        with_previous(legs, AIRCRAFT, "due_out", _HANDED_ON, max_idle_days * MINUTES_PER_DAY, _BLOCK_MINUTES)
         .groupBy("Reporting_Airline", month_start())
         .agg(
             F.count("*").alias("n_legs"),
@@ -97,9 +98,12 @@ def rotation_breaks(flights: DataFrame, max_idle_days: int = 7) -> DataFrame:
 
 
 def utilization(flights: DataFrame) -> DataFrame:
-    """Per airline code and month: the aircraft that flew, and their legs and scheduled hours per day in service."""
+    """Per airline code and month: the aircraft that flew, and their legs and scheduled hours per day in service.
+
+    Tail numbers that differ only in case are one aircraft, and placeholders and notes are none.
+    """
     by_aircraft = (
-        _legs(flights.where(has_known_aircraft() & (F.col("CRSElapsedTime") > 0)))
+        _timed_legs(flights.withColumn("Tail_Number", registration()))
         .groupBy(*AIRCRAFT, month_start())
         .agg(
             count_days_of_month(F.col("FlightDate")).alias("days"),
@@ -115,12 +119,10 @@ def utilization(flights: DataFrame) -> DataFrame:
     )
 
 
-def _legs_with_previous(flights: DataFrame, reach: float) -> DataFrame:
-    """Legs of known duration, with the aircraft's `previous` one if it was due out at most `reach` minutes earlier."""
+def _timed_legs(flights: DataFrame) -> DataFrame:
+    """Legs of known duration, with the minutes at which they are due out and due in."""
     legs = _legs(flights.where(F.col("CRSElapsedTime") > 0))
-    timed = legs.withColumns({"due_out": due_out(), "due_in": due_out() + F.col("CRSElapsedTime")})
-    handed_on = ["record_id", "DestAirportID", "due_in", "ArrDelayMinutes"]
-    return with_previous(timed, AIRCRAFT, "due_out", handed_on, reach, span=_BLOCK_MINUTES)
+    return legs.withColumns({"due_out": due_out(), "due_in": due_out() + F.col("CRSElapsedTime")})
 
 
 def _legs(flights: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.functions.predicates import is_one_of
-from skytally.plans.lineage import work_folder
+from skytally.plans.joins import broadcast_if_few
+from skytally.plans.lineage import checkpoint, work_folder
 from skytally.plans.partitions import partitions_in
 from skytally.schema import ddl
 from skytally.sources.tables import literal_table
@@ -24,6 +26,12 @@ STAGING_BUCKET_OPTIONS = {"bigquery": "temporaryGcsBucket"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The marker in a rewrite's copy of the new rows: while the table may lack them, and once it has them.
+_PENDING, _PUBLISHED = "_PENDING", "_PUBLISHED"
+
+# Key hashes are single numbers, so this many take some tens of megabytes.
+_BROADCAST_LIMIT_HASHES = 4_000_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -92,11 +100,26 @@ class FolderDataset(Dataset):
         reader = self.spark.read.format(self.output_format).schema(ddl(table.columns))
         return reader.load(self.location(table)).select(*table.columns)
 
-    def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What the table holds in the partitions that `rows` fall in. For a new table, `rows` are not computed."""
-        if not folders.exists(self.spark, self.location(table)):
-            return self.read(table)
-        return self.read(table).where(is_one_of(table.partition_by, partitions_in(rows, table.partition_by)))
+    def partitions(self, table: Table) -> set[tuple]:
+        """The values of the table's integer partitions, from the names of their folders. No file is opened."""
+        depth = len(table.partition_by)
+        glob = "/".join([folders.as_glob(self.location(table)), *(f"{column}=*" for column in table.partition_by)])
+        texts = ([name.split("=")[1] for name in path.split("/")[-depth:]] for path in folders.expand(self.spark, glob))
+        return {tuple(None if text == _NULL_PARTITION else int(text) for text in values) for values in texts}
+
+    def read_matching(self, table: Table, rows: DataFrame, keys: Collection[str]) -> DataFrame:
+        """The stored rows whose keys hash like those of any of `rows`. The keys must determine the partition.
+
+        Only the partitions of `rows` are opened. Just the rows that fall in a stored partition are looked for, and
+        up to a checked number of them, the table is filtered as it is scanned and nothing of it is shuffled.
+        """
+        if not (stored := self.partitions(table)):
+            return literal_table(self.spark, [], table.columns)
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        wanted = checkpoint(rows.where(is_one_of(table.partition_by, stored)).select(*table.partition_by, key_hash))
+        opened = self.read(table).where(is_one_of(table.partition_by, partitions_in(wanted, table.partition_by)))
+        hashes = broadcast_if_few(wanted.select("key_hash"), _BROADCAST_LIMIT_HASHES)
+        return opened.select("*", key_hash).join(hashes, "key_hash", "left_semi").drop("key_hash")
 
     def require_layout(self, table: Table) -> None:
         """Spark would mix two partitionings in one folder, and readers would then miss rows or fail."""
@@ -111,8 +134,8 @@ class FolderDataset(Dataset):
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable[tuple] = ()) -> None:
         """Rewrite the partitions that `rows` fall in and leave the others unwritten.
 
-        The rows may be derived from the table itself, because old files stay until the write commits.
-        `emptied` names, by their integer values, partitions whose last rows the caller's change deletes.
+        Spark deletes a partition before its new files are in place, so the caller must be able to write it again.
+        `emptied` names, by their values, partitions whose last rows the caller's change deletes.
         Spark only rewrites partitions that get rows, so these are written as empty ones.
         """
         self.require_layout(table)
@@ -121,9 +144,37 @@ class FolderDataset(Dataset):
             no_rows = literal_table(self.spark, [], table.columns).drop(*table.partition_by)
             no_rows.write.format(self.output_format).mode("overwrite").save(self._partition_location(table, values))
 
+    def rewrite_partitions(self, table: Table, rows: DataFrame, emptied: Iterable[tuple] = ()) -> None:
+        """`replace_partitions` for rows that derive from the table itself, whose only copy a crash must not take.
+
+        The rows are first written beside the table and marked as pending. Call `finish_rewrites` before reading
+        the rows to change. A table without partitions is rewritten whole.
+        """
+        self.require_layout(table)
+        copy = folders.TemporaryFolder(self.spark, self._rewrites_location(table))
+        rows = rows.select(*table.columns)
+        balanced = rows.hint("rebalance", *table.partition_by) if table.rebalance else rows
+        balanced.write.mode("append").parquet(copy.location)
+        folders.touch(self.spark, f"{copy.location}/{_PENDING}")
+        self._publish(table, copy.location, emptied)
+        copy.remove()
+
+    def finish_rewrites(self, table: Table) -> None:
+        """Publish the rows of a rewrite that stopped midway. Its copy of them is left where it is."""
+        for marker in folders.expand(self.spark, f"{folders.as_glob(self._rewrites_location(table))}/*/{_PENDING}"):
+            self._publish(table, marker.removesuffix(f"/{_PENDING}"))
+
+    def _publish(self, table: Table, copy: str, emptied: Iterable[tuple] = ()) -> None:
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(folders.as_glob(copy))
+        self.replace_partitions(replace(table, rebalance=False), rows, emptied)
+        folders.move(self.spark, f"{copy}/{_PENDING}", f"{copy}/{_PUBLISHED}")
+
+    def _rewrites_location(self, table: Table) -> str:
+        return f"{self.root}/_rewrites/{table.name}"
+
     def _partition_location(self, table: Table, values: tuple) -> str:
         levels = (
-            f"{column}={_NULL_PARTITION if value is None else int(value)}"
+            f"{column}={_NULL_PARTITION if value is None else quote(str(value), safe='')}"
             for column, value in zip(table.partition_by, values, strict=True)
         )
         return "/".join([self.location(table), *levels])

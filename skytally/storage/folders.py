@@ -48,6 +48,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def count_files(spark: SparkSession, location: str) -> int:
+    """1 for a file, and for a folder the entries that are not hidden. Unlike a scan, this sees empty files."""
+    filesystem, path = _open(spark, location)
+    _, entries = _open(spark, f"{as_glob(location)}/[^_.]*")
+    return 1 if filesystem.isFile(path) else len(filesystem.globStatus(entries))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file unless there is one."""
     filesystem, path = _open(spark, location)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.flights import LATE_MINUTES, file_month_start, is_cancelled
+from skytally.functions.flights import LATE_MINUTES, file_month_start, is_cancelled, storage_period
 from skytally.functions.predicates import all_present
 from skytally.operators.changes import unseen_rows
 from skytally.schema import AIRLINE, CORE_COLUMNS, DAY_COLUMNS, FLIGHT_COLUMNS, MEASURES, ddl
@@ -20,13 +20,13 @@ from skytally.sources.lookups import Lookups
 from skytally.streaming.target import FILE_STREAM_OPTIONS, StreamTarget
 
 ENRICHED_FLIGHTS = Table("enriched_flights", {"record_id": "bigint"} | ENRICHED_COLUMNS)
-RUNNING_AIRLINE_SERIES = Table(AIRLINE.table_name, series_columns(AIRLINE), ("Year",))
-DISTINCT_REPORTS = Table("distinct_reports", CORE_COLUMNS, ("Year", "Month"))
+RUNNING_AIRLINE_SERIES = Table(AIRLINE.table_name, series_columns(AIRLINE) | {"period": "int"}, ("period",))
+DISTINCT_REPORTS = Table("distinct_reports", CORE_COLUMNS | {"period": "int"}, ("period",))
 SET_ASIDE_FLIGHTS = Table("set_aside_flights", FLIGHT_COLUMNS | {"reason": "string"})
 ORIGIN_TOTALS = Table(
     "origin_totals",
-    {"FlightDate": "date", "OriginAirportID": "bigint", **MEASURES, "n_too_late": "bigint", "flight_year": "int"},
-    ("flight_year",),
+    {"FlightDate": "date", "OriginAirportID": "bigint", **MEASURES, "n_too_late": "bigint", "period": "int"},
+    ("period",),
 )
 DELAY_ALERTS = Table(
     "delay_alerts",
@@ -36,9 +36,9 @@ DELAY_ALERTS = Table(
         "last_day": "date",
         "n_flights": "bigint",
         "n_troubled": "bigint",
-        "flight_year": "int",
+        "period": "int",
     },
-    ("flight_year",),
+    ("period",),
 )
 AIRCRAFT_STATE = Table(
     "aircraft_state",
@@ -73,7 +73,8 @@ def follow_enriched(flights: DataFrame, target: StreamTarget, lookups: Lookups)
 def follow_airline_series(flights: DataFrame, target: StreamTarget, lookups: Lookups) -> list[StreamingQuery]:
     """Keep the daily airline table current. A late report revises the row of its own day, however old."""
     keys = [*DAY_COLUMNS, AIRLINE.name_column]
-    return [target.upsert(RUNNING_AIRLINE_SERIES, enrich(flights, lookups).groupBy(keys).agg(*flight_measures()), keys)]
+    totals = enrich(flights, lookups).groupBy(keys).agg(*flight_measures())
+    return [target.upsert(RUNNING_AIRLINE_SERIES, totals.withColumn("period", storage_period("month")), keys)]
 
 
 def follow_origin_totals(flights: DataFrame, target: StreamTarget, grace_days: int = 31) -> list[StreamingQuery]:
@@ -89,7 +90,7 @@ def follow_origin_totals(flights: DataFrame, target: StreamTarget, grace_days: i
         flights.where(all_present("FlightDate"))
         .groupBy(keys)
         .agg(*flight_measures(weight=F.when(~is_too_late, 1)), F.count_if(is_too_late).alias("n_too_late"))
-        .withColumns({"n_flights": F.zeroifnull("n_flights"), "flight_year": F.year("FlightDate")})
+        .withColumns({"n_flights": F.zeroifnull("n_flights"), "period": storage_period("month")})
     )
     return [
         target.upsert(ORIGIN_TOTALS, totals, keys),
@@ -101,15 +102,16 @@ def follow_distinct_reports(flights: DataFrame, target: StreamTarget) -> list[St
     """Append each distinct report to `distinct_reports` once, however much later it is repeated.
 
     The table itself is the memory, because a state store would have to hold a second copy of every report. A
-    batch is compared only with the months that it reports on. If it is replayed, it finds its own rows there.
+    batch is compared only with the stored reports that hash like one of its own, as those of a replayed batch do.
     """
     dataset = target.dataset
 
     def append_unseen(reports: DataFrame, _batch_id: int) -> None:
-        seen = dataset.read_partitions_of(DISTINCT_REPORTS, reports)
+        seen = dataset.read_matching(DISTINCT_REPORTS, reports, CORE_COLUMNS)
         dataset.append(DISTINCT_REPORTS, unseen_rows(reports, seen))
 
-    return [target.each_batch(DISTINCT_REPORTS.name, flights.select(*CORE_COLUMNS), append_unseen)]
+    stream = flights.select(*CORE_COLUMNS, storage_period("month").alias("period"))
+    return [target.each_batch(DISTINCT_REPORTS.name, stream, append_unseen)]
 
 
 def follow_delay_alerts(
@@ -127,7 +129,8 @@ def follow_delay_alerts(
         .withColumn("first_day", F.explode(first_days))
         .groupBy(keys)
         .agg(F.count("*").alias("n_flights"), F.count_if(is_troubled).alias("n_troubled"))
-        .withColumns({"last_day": F.date_add("first_day", window_days - 1), "flight_year": F.year("first_day")})
+        .withColumn("last_day", F.date_add("first_day", window_days - 1))
+        .withColumn("period", storage_period("month", "first_day"))
     )
     is_alert = (F.col("n_flights") >= min_flights) & (F.col("n_troubled") * 2 >= F.col("n_flights"))
     return [target.upsert(DELAY_ALERTS, windows, keys, keep=is_alert)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.functions.predicates import is_one_of
-from skytally.plans.joins import join_null_safe
+from skytally.plans.joins import broadcast_if_small, join_null_safe
 from skytally.plans.lineage import staged
 from skytally.plans.partitions import partitions_in, partitions_without_rows
 from skytally.sinks.datasets import FolderDataset, Table
@@ -69,9 +69,10 @@ def _upsert(dataset: FolderDataset, table: Table, changes: DataFrame, keys: list
     touched = {outcome[:-1] for outcome in outcomes}
     if not touched:
         return
+    dataset.finish_rewrites(table)
     stored = dataset.read(table).where(is_one_of(table.partition_by, touched))
-    unchanged = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+    unchanged = join_null_safe(stored, broadcast_if_small(changes.select(*keys)), keys, "left_anti")
 
     refilled = {outcome[:-1] for outcome in outcomes if outcome[-1]}
     emptied = partitions_without_rows(unchanged, table.partition_by, touched - refilled)
-    dataset.replace_partitions(table, unchanged.unionByName(changes.where(keep).select(*table.columns)), emptied)
+    dataset.rewrite_partitions(table, unchanged.unionByName(changes.where(keep).select(*table.columns)), emptied)

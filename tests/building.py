@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.plans.partitions import partitions_in
 from skytally.schema import CORE_COLUMNS
 from skytally.sinks.datasets import FolderDataset
 from skytally.sources.lookups import Lookups
@@ -146,3 +147,11 @@ class FailingDataset(FolderDataset):
             super()._save(writer, table)
         if table.name in self.failing:
             raise Outage(table.name)
+
+
+class DiesWhileCommitting(FolderDataset):
+    """A view of a dataset in which a rewrite dies when the old partitions are gone and the new ones not yet there."""
+
+    def replace_partitions(self, table, rows, emptied=()) -> None:
+        super().replace_partitions(table, rows.limit(0), emptied=partitions_in(rows, table.partition_by))
+        raise Outage(table.name)

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.tables import TABLE_COLUMNS
 
@@ -63,6 +63,16 @@ def flights_by_day(stacked: DataFrame) -> dict[str, int]:
     return dict(counts["airline"])
 
 
+def shuffled_rows(spark: SparkSession) -> dict[int, int]:
+    """The rows that each recent stage has written to a shuffle, by the stage's id."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup())[-60:])
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return {stage: context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -49,6 +49,8 @@ def dataset(spark, tmp_path) -> FolderDataset:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Four and a half years of realistic reports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

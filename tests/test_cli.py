@@ -3,6 +3,7 @@
 import pytest
 
 from skytally.__main__ import main
+from skytally.landing.land import IncompleteDownload
 from skytally.loads.loaders import MergingLoader, TrackedLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS
 from skytally.streaming.flight_streams import ENRICHED_FLIGHTS
@@ -50,6 +51,15 @@ def test_a_withdrawn_month_leaves_the_tables_and_the_raw_zone(run, dataset, tmp_
     assert list(tmp_path.glob("lake/landing/superseded/*/raw/flights/2024/01.csv/*.csv"))
 
 
+def test_a_strict_backfill_stops_at_missing_months_and_a_sync_loads_what_there_is(run, dataset, capsys):
+    with pytest.raises(IncompleteDownload, match="2020-01"):
+        run("backfill --downloads @downloads --raw-root @lake --dataset @dataset --strict")
+    run("land --downloads @downloads --raw-root @lake")
+    run("sync --downloads @downloads --raw-root @lake --dataset @dataset")
+    assert "2024-02: loaded" in capsys.readouterr().out
+    assert flights_by_day(TrackedLoader(dataset).read()) == ALL_DAYS
+
+
 def test_landing_fails_if_there_is_nothing_to_land(run):
     with pytest.raises(SystemExit, match="no usable archive"):
         run("land --downloads @downloads --raw-root @lake --mode month --year 2024 --month 3")
@@ -79,7 +89,7 @@ def test_landed_months_are_upserted_by_flight(run, dataset):
     for month in ("--year 2024 --month 1", "--year 2023 --month 12"):
         run(f"land --downloads @downloads --raw-root @lake --mode month {month}")
         run(f"upsert-flights {month} --raw-root @lake --output @dataset")
-    assert rows(dataset.read(NEWEST_FLIGHTS), "flight_month", "file_month") == [(1, 1), (12, 1)]
+    assert rows(dataset.read(NEWEST_FLIGHTS), "period", "file_month") == [(20231225, 1), (20240108, 1)]
 
 
 def test_convert_then_query_score_and_audit(run, spark, tmp_path):

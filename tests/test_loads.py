@@ -4,13 +4,15 @@ import itertools
 
 import pytest
 
-from skytally.loads import jobs
-from skytally.loads.loaders import LOADERS, AppendingLoader, MergingLoader, TrackedLoader
+from skytally.landing.land import IncompleteDownload
+from skytally.loads import jobs, queries
+from skytally.loads.loaders import FILE_TOTALS, LOADERS, AppendingLoader, MergingLoader, TrackedLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, UNKEYED_FLIGHTS, upsert_flights
 from skytally.months import FileMonth
 from skytally.schema import DEST, ORIGIN
 from tests.building import (
     LOOKUP_FILES,
+    DiesWhileCommitting,
     FailingDataset,
     Outage,
     archives_of,
@@ -18,11 +20,12 @@ from tests.building import (
     download,
     flight,
     flights_of,
+    lookup_files_of,
     lookups_of,
     snapshot,
     write_files,
 )
-from tests.comparing import flights_by_day, rows
+from tests.comparing import flights_by_day, rows, shuffled_rows
 
 EVERY_LAYOUT = pytest.mark.parametrize("layout", [AppendingLoader, TrackedLoader, MergingLoader])
 
@@ -103,10 +106,10 @@ def test_merging_keeps_keys_unique_in_any_order_of_files(spark, dataset, lookups
 
 def test_a_reissue_deletes_emptied_periods_and_leaves_others_unwritten(spark, dataset, lookups, history):
     unchanged = flight("2022-05-06", (2024, 1))
-    first_edition = [unchanged, flight("2024-01-10"), flight("2021-02-02", (2024, 1)), flight(Year=None)]
+    first_edition = [unchanged, flight("2024-01-10"), flight("2021-02-02", (2024, 1)), flight(None)]
     loader = MergingLoader(dataset)
     loader.rebuild(history.union(flights_of(spark, *first_edition)), lookups)
-    untouched = {name: written for name, written in snapshot(dataset.root).items() if "/Year=2022/" in name}
+    untouched = {name: written for name, written in snapshot(dataset.root).items() if "/period=20220401/" in name}
 
     loader.add(flights_of(spark, unchanged, flight("2024-01-11"), flight("2023-12-31", (2024, 1))), lookups)
     assert flights_by_day(loader.read()) == {"2022-05-05": 1, "2022-05-06": 1, "2023-12-31": 2, "2024-01-11": 1}
@@ -188,3 +191,97 @@ def test_upserts_give_the_same_table_in_any_order(spark, dataset, order):
     newest = rows(dataset.read(NEWEST_FLIGHTS), "FlightDate", "Tail_Number", "reissued")
     assert [report[1:] for report in newest] == [("Z-1", False), (None, True), ("later file", False)]
     assert rows(dataset.read(UNKEYED_FLIGHTS), "delivery", "record_id") == [("a", 4)]
+
+
+def test_an_upsert_that_dies_while_committing_loses_no_earlier_flight(spark, dataset):
+    upsert_flights(dataset, flights_of(spark, flight(), flight("2024-01-11")), "first")
+    revision = flights_of(spark, flight(file=(2024, 2), Tail_Number="revised"))
+    with pytest.raises(Outage):
+        upsert_flights(DiesWhileCommitting(spark, dataset.root), revision, "second")
+    assert dataset.read(NEWEST_FLIGHTS).isEmpty()
+    upsert_flights(dataset, revision, "second")
+    assert rows(dataset.read(NEWEST_FLIGHTS), "Tail_Number") == [("Z-1",), ("revised",)]
+
+
+@pytest.mark.parametrize(("number", "rewritten"), [(999, set()), (1, {"period=20240108"})], ids=["new", "revised"])
+def test_one_late_report_neither_shuffles_nor_rewrites_its_month(spark, dataset, number, rewritten):
+    month = [flight(f"2024-01-{1 + n % 31:02d}", Flight_Number_Reporting_Airline=n // 31) for n in range(3100)]
+    upsert_flights(dataset, flights_of(spark, *month), "january")
+    files, stages = snapshot(dataset.location(NEWEST_FLIGHTS)), shuffled_rows(spark)
+
+    upsert_flights(dataset, flights_of(spark, flight(file=(2024, 3), Flight_Number_Reporting_Airline=number)), "march")
+    assert max(stages.values()) >= 3100
+    assert sum(count for stage, count in shuffled_rows(spark).items() if stage > max(stages)) < 50
+    gone = files.items() - snapshot(dataset.location(NEWEST_FLIGHTS)).items()
+    assert {name.split("/")[0] for name, _ in gone} == rewritten
+    assert dataset.read(NEWEST_FLIGHTS).count() == 3101 - len(rewritten)
+
+
+def test_damaged_periods_and_dates_do_not_multiply_partitions(spark, dataset, lookups):
+    shifted = [flight(Year=number, Quarter=number, Month=number) for number in range(200)]
+    flights = flights_of(spark, *shifted, *(flight(f"{3000 + number}-01-01", (2024, 1)) for number in range(200)))
+    MergingLoader(dataset).add(flights, lookups)
+    upsert_flights(dataset, flights, "damaged")
+    assert dataset.partitions(FILE_TOTALS) == {(20240101, 2024, 1), (None, 2024, 1)}
+    assert dataset.partitions(NEWEST_FLIGHTS) == {(20240108,), (None,)}
+    assert sum(flights_by_day(MergingLoader(dataset).read()).values()) == 400
+
+
+def test_a_merge_opens_no_unrelated_totals(dataset, lookups, history, january, tmp_path):
+    loader = MergingLoader(dataset)
+    loader.rebuild(history, lookups)
+    # A made-up damaged file, which fails any scan that opens it.
+    (tmp_path / "dataset/file_totals/period=20220401/file_year=2022/file_month=5/damaged.parquet").write_text("no")
+    loader.add(january, lookups)
+    loader.add(january, lookups)
+    assert flights_by_day(loader.read()) == BOTH_LOADS
+
+
+def test_later_files_are_merged_one_by_one_and_oldest_first(spark, sample_dir, monkeypatch):
+    merged = []
+    monkeypatch.setattr(MergingLoader, "rebuild", lambda *_: None)
+    monkeypatch.setattr(MergingLoader, "add", lambda _, flights, __: merged.append(set(rows(flights, "file_month"))))
+    queries.merge_months_into_series(spark, sample_dir)
+    assert merged == [{(month,)} for month in range(1, 7)]
+
+
+def test_a_strict_run_names_what_is_wrong_and_changes_nothing(spark, dataset, tmp_path):
+    root = write_files(tmp_path / "lake", LOOKUP_FILES | {"raw/flights/2020/01.csv": csv_text("2020-01-10")})
+    jobs.refresh_history(root, None, dataset)
+    before = snapshot(dataset.root), snapshot(f"{root}/raw")
+    archives = archives_of(spark, download("a_2020_1.zip", csv_text("2020-01-11")), download("b_2020_1.zip", b"cut"))
+    with pytest.raises(IncompleteDownload, match="1 failed archives: b_2020_1.zip; missing months: none"):
+        jobs.monthly_run(archives, 2020, 1, root, None, dataset, strict=True)
+    with pytest.raises(IncompleteDownload, match="missing months: 2020-02, .*, 2023-12"):
+        jobs.backfill(archives, lookup_files_of(spark), root, None, dataset, strict=True)
+    assert (snapshot(dataset.root), snapshot(f"{root}/raw")) == before
+
+
+@pytest.mark.parametrize("year", [2023, 2024], ids=["of the history", "of a monthly load"])
+def test_a_repaired_volume_gets_loaded(spark, dataset, tmp_path, year):
+    sound, root = download(f"a_{year}_1.zip", csv_text("2023-01-01")), str(tmp_path / "lake")
+    other_month = download("a_2020_1.zip", csv_text("2020-01-01"))
+    broken = archives_of(spark, other_month, sound, download(f"b_{year}_1.zip", b""))
+    jobs.backfill(broken, lookup_files_of(spark), root, None, dataset, TrackedLoader)
+    jobs.monthly_run(broken, year, 1, root, None, dataset, TrackedLoader)
+    repaired = archives_of(spark, sound, download(f"b_{year}_1.zip", csv_text("2023-01-02")))
+    tables = jobs.monthly_run(repaired, year, 1, root, None, dataset, TrackedLoader)
+    assert flights_by_day(tables) == {"2020-01-01": 1, "2023-01-01": 1, "2023-01-02": 1}
+
+
+def test_syncing_touches_only_the_months_whose_volumes_changed(spark, dataset, tmp_path):
+    root = write_files(tmp_path / "lake", LOOKUP_FILES)
+    first = [download(f"a_2024_{month}.zip", csv_text(f"2024-0{month}-01")) for month in (1, 2, 3)]
+    jobs.sync_downloads(archives_of(spark, *first), root, None, dataset)
+    january = {name: written for name, written in snapshot(tmp_path).items() if "2024-01" in name or "/01.csv" in name}
+
+    added = [download(f"b_2024_{month}.zip", csv_text(f"2024-0{month}-01")) for month in (2, 4)]
+    emptied, broken = download("a_2024_3.zip", csv_text()), download("c_2024_1.zip", b"")
+    archives = archives_of(spark, *first[:2], emptied, broken, *added)
+    actions = jobs.sync_downloads(archives, root, None, dataset)
+    assert actions == {(2024, 1): "kept", (2024, 2): "reloaded", (2024, 3): "reloaded", (2024, 4): "loaded"}
+    assert flights_by_day(TrackedLoader(dataset).read()) == {"2024-01-01": 1, "2024-02-01": 2, "2024-04-01": 1}
+    assert january and january.items() <= (synced := snapshot(tmp_path)).items()
+
+    assert set(jobs.sync_downloads(archives, root, None, dataset).values()) == {"kept"}
+    assert snapshot(tmp_path) == synced

@@ -47,9 +47,10 @@ def test_regions_neither_lose_nor_double_a_flight(spark):
     assert rows(flows, "origin_region", "dest_region", "n_flights") == [("QB", None, 4), ("QB", "QB", 1)]
 
 
-def test_utilization_counts_a_repeated_leg_once_and_no_placeholder(spark):
+def test_utilization_counts_a_repeated_leg_once_and_no_placeholder_or_note(spark):
     one_aircraft = [flight(), flight(), flight(CRSDepTime=1500), flight("2024-01-31", CRSElapsedTime=180)]
-    others = [flight(Tail_Number=tail) for tail in ("Z-2", "UNKNOWN", None)]
+    tails = ("Z-2", "z-2", "UNKNOWN", "unknown", "SEE LOG SWAPPED AT GATE", None)
+    others = [flight(Tail_Number=tail) for tail in tails]
     assert rows(utilization(flights_of(spark, *one_aircraft, *others))) == [("AA", day("2024-01-01"), 2, 3, 4 / 3, 2.0)]
 
 

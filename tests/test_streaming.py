@@ -1,4 +1,4 @@
-"""Streams across restarts. In every test, the last batch crashes after its write and is replayed."""
+"""Streams across restarts. The last batch crashes, while committing and again after its write, and is replayed."""
 
 import os
 from functools import partial
@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skytally.schema import DEST
+from skytally.landing.land import land
+from skytally.schema import CORE_COLUMNS, DEST
 from skytally.series.sql import SERIES_AIRLINE
 from skytally.sources.lookups import read_lookups
 from skytally.sources.raw_zone import RawZone
@@ -16,16 +17,19 @@ from skytally.streaming.raw_zone_stream import read_watched_series, watch_raw_zo
 from skytally.streaming.target import StreamTarget, await_all
 from tests.building import (
     LOOKUP_FILES,
+    DiesWhileCommitting,
     FailingDataset,
+    archives_of,
     csv_text,
     day,
+    download,
     flight,
     flights_of,
     lookups_of,
     snapshot,
     write_files,
 )
-from tests.comparing import assert_same_rows, flights_by_day, rows, run_sql
+from tests.comparing import assert_same_rows, flights_by_day, plan_of, rows, run_sql
 
 
 @pytest.fixture
@@ -33,12 +37,13 @@ def deliver(spark, dataset, tmp_path):
     """Put reports in the inbox and run a job until it has caught up, after a crash if a table is named for one."""
     inbox = str(tmp_path / "inbox")
 
-    def run(job, *reports, crash_after_writing=None):
+    def run(job, *reports, crash_in=None):
         flights_of(spark, *reports).write.mode("append").parquet(inbox)
-        if crash_after_writing:
-            failing = FailingDataset(dataset, crash_after_writing.name, after_writing=True)
-            with pytest.raises(StreamingQueryException, match="Outage"):
-                await_all(job(streams.read_flight_stream(spark, inbox), StreamTarget(failing)))
+        if crash_in:
+            rewrites = [] if crash_in == streams.DISTINCT_REPORTS else [DiesWhileCommitting(spark, dataset.root)]
+            for failing in [*rewrites, FailingDataset(dataset, crash_in.name, after_writing=True)]:
+                with pytest.raises(StreamingQueryException, match="Outage"):
+                    await_all(job(streams.read_flight_stream(spark, inbox), StreamTarget(failing)))
         await_all(job(streams.read_flight_stream(spark, inbox), StreamTarget(dataset)))
 
     return run
@@ -55,23 +60,23 @@ def test_enriched_flights_are_appended_once(spark, dataset, deliver):
 def test_a_late_flight_revises_its_own_day(spark, dataset, deliver):
     job, table = partial(streams.follow_airline_series, lookups=lookups_of(spark)), streams.RUNNING_AIRLINE_SERIES
     deliver(job, flight("2020-01-01"), flight("2024-01-10"), flight(None, Year=None))
-    recent = snapshot(f"{dataset.location(table)}/Year=2024")
-    deliver(job, flight("2020-01-01", (2024, 2)), flight(None, Year=None), crash_after_writing=table)
+    recent = snapshot(f"{dataset.location(table)}/period=20240101")
+    deliver(job, flight("2020-01-01", (2024, 2)), flight(None, Year=None), crash_in=table)
     assert rows(dataset.read(table), "Year", "n_flights") == [(None, 2), (2020, 2), (2024, 1)]
-    assert recent and snapshot(f"{dataset.location(table)}/Year=2024") == recent
+    assert recent and snapshot(f"{dataset.location(table)}/period=20240101") == recent
 
 
 def test_batch_boundaries_do_not_matter_to_the_running_series(spark, dataset, cramped_dir, tmp_path):
     read_flights(spark, cramped_dir).repartition(3).write.parquet(str(tmp_path / "inbox"))
     flights = streams.read_flight_stream(spark, str(tmp_path / "inbox"), max_files_per_batch=1)
     await_all(streams.follow_airline_series(flights, StreamTarget(dataset), read_lookups(spark, cramped_dir)))
-    assert_same_rows(dataset.read(streams.RUNNING_AIRLINE_SERIES), run_sql(SERIES_AIRLINE, cramped_dir))
+    assert_same_rows(dataset.read(streams.RUNNING_AIRLINE_SERIES).drop("period"), run_sql(SERIES_AIRLINE, cramped_dir))
 
 
 def test_flights_beyond_the_grace_period_are_set_aside(dataset, deliver):
     job, table = streams.follow_origin_totals, streams.ORIGIN_TOTALS
     deliver(job, flight("2024-01-01", (2024, 2)), flight("2023-12-31", (2024, 2)), flight(None))
-    deliver(job, flight("2024-01-01"), flight("2024-01-01", (2024, 3)), crash_after_writing=table)
+    deliver(job, flight("2024-01-01"), flight("2024-01-01", (2024, 3)), crash_in=table)
     assert rows(dataset.read(table), "FlightDate", "n_flights", "total_mins_delay_arr", "n_too_late") == [
         (day("2023-12-31"), 0, None, 1),
         (day("2024-01-01"), 2, 14.0, 1),
@@ -83,7 +88,7 @@ def test_repeats_are_dropped_across_restarts_and_revisions_are_not(dataset, deli
     job, table = streams.follow_distinct_reports, streams.DISTINCT_REPORTS
     blank = flight(None, Year=None, Month=None, ArrDelayMinutes=None)
     deliver(job, flight(), flight(), blank)
-    deliver(job, flight(file=(2030, 1), Distance=1), flight(ArrDelayMinutes=8), blank, crash_after_writing=table)
+    deliver(job, flight(file=(2030, 1), Distance=1), flight(ArrDelayMinutes=8), blank, crash_in=table)
     assert rows(dataset.read(table), "ArrDelayMinutes") == [(None,), (7.0,), (8.0,)]
 
 
@@ -92,7 +97,7 @@ def test_late_flights_raise_and_withdraw_alerts(dataset, deliver):
     deliver(job, *[flight("2022-06-10", Cancelled=1)] * 5, *[flight("2024-01-10", DepDelayMinutes=15)] * 3)
     assert rows(dataset.read(table), "first_day") == [(day(f"2022-06-{first:02d}"),) for first in (8, 9, 10)]
 
-    deliver(job, *[flight("2022-06-10")] * 6, *[flight("2024-01-12")] * 3, crash_after_writing=table)
+    deliver(job, *[flight("2022-06-10")] * 6, *[flight("2024-01-12")] * 3, crash_in=table)
     assert rows(dataset.read(table), "first_day", "last_day", "n_flights", "n_troubled") == [
         (day("2024-01-10"), day("2024-01-12"), 6, 3)
     ]
@@ -101,7 +106,7 @@ def test_late_flights_raise_and_withdraw_alerts(dataset, deliver):
 def test_a_late_report_adds_to_an_aircrafts_totals_only(dataset, deliver):
     job, table = streams.follow_aircraft, streams.AIRCRAFT_STATE
     deliver(job, flight(record_id=1, DestAirportID=None), flight(record_id=2, CRSDepTime=None))
-    deliver(job, flight("2023-01-01", record_id=3), flight("2024-05-05", Cancelled=1), crash_after_writing=table)
+    deliver(job, flight("2023-01-01", record_id=3), flight("2024-05-05", Cancelled=1), crash_in=table)
     state = rows(dataset.read(table), "n_flights", "total_miles", "last_record_id", "last_airport_id")
     assert state == [(3, 300.0, 1, None)]
 
@@ -135,6 +140,25 @@ def test_volumes_that_arrive_in_different_batches_read_as_one_file(spark, datase
     assert rows(read_watched_series(dataset), "path", "n_flights") == [("raw/flights/2024/01.csv", 2)] * 3
 
 
+def test_landing_a_month_again_with_a_further_volume_counts_each_flight_once(spark, dataset, tmp_path):
+    zone = RawZone(spark, write_files(tmp_path / "lake", LOOKUP_FILES))
+    for names in ("bc", "abc"):
+        archives = archives_of(spark, *(download(f"{name}_2024_1.zip", csv_text("2024-01-10")) for name in names))
+        land(zone, archives, mode="month", year=2024, month=1)
+        await_all(watch_raw_zone(zone, StreamTarget(dataset)))
+    assert flights_by_day(watched_tables(dataset).read()) == {"2024-01-10": 3}
+
+
+def test_a_late_report_is_compared_only_with_stored_reports_like_it(spark, dataset, deliver):
+    reports = [flight(Flight_Number_Reporting_Airline=number, Year=number) for number in range(500)]
+    deliver(streams.follow_distinct_reports, *reports)
+    late = flights_of(spark, reports[7]).selectExpr("*", "20240101 AS period")
+    matching = dataset.read_matching(streams.DISTINCT_REPORTS, late, CORE_COLUMNS)
+    assert "hashpartitioning" not in plan_of(matching)
+    assert rows(matching, "Year") == [(7,)]
+    assert dataset.partitions(streams.DISTINCT_REPORTS) == {(20240101,)}
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, dataset, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
