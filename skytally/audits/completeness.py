@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import file_month_start, month_start
 from skytally.functions.predicates import all_present
+from skytally.plans.lineage import checkpoint
 
 
 def arrivals_by_lag(flights: DataFrame) -> DataFrame:
@@ -27,17 +28,14 @@ def find_thin_days(flights: DataFrame, weeks: int = 4, max_share: float = 0.75,
     """Days with far fewer reports than the same weekday in the `weeks` before and after, as in a file cut short.
 
     A thin day has less than `max_share` of the usual number, and falls short by more than chance explains in a
-    count of that size. Days without any report are found too, between two of their weekday that have some.
+    count of that size. Days without any report are found too, up to the end of the newest file's month.
     """
-    daily = flights.where(all_present("FlightDate")).groupBy(F.unix_date("FlightDate").alias("reported_day")).count()
-    same_weekday = Window.partitionBy("weekday")
-    week_before_next = F.coalesce(F.lead("reported_day").over(same_weekday.orderBy("reported_day")) - 7, "reported_day")
-    calendar = (
-        daily.withColumn("weekday", F.pmod("reported_day", F.lit(7)))
-        .withColumn("last_day", week_before_next)
-        .withColumn("day", F.explode(F.sequence("reported_day", "last_day", F.lit(7))))
-        .withColumn("n_flights", F.when(F.col("day") == F.col("reported_day"), F.col("count")).otherwise(0))
-    )
+    file_end = F.unix_date(F.last_day(F.max(file_month_start()))).alias("file_end")
+    by_day = flights.groupBy(F.unix_date("FlightDate").alias("day"))
+    daily = checkpoint(by_day.agg(F.count("*").alias("n_flights"), file_end))
+    days = daily.select(F.sequence(F.min("day"), F.max(F.greatest("day", "file_end"))).alias("days"))
+    calendar = days.select(F.explode("days").alias("day")).join(daily, "day", "left").fillna({"n_flights": 0})
+    same_weekday = Window.partitionBy(F.pmod("day", F.lit(7)))
     around = same_weekday.orderBy("day").rowsBetween(-weeks, weeks)
     n, usual = F.col("n_flights"), F.col("usual_flights")
     return (

@@ -6,11 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.flights import file_month_start
+from skytally.functions.flights import file_month_start, file_number
 from skytally.functions.predicates import all_present, is_one_of
 from skytally.operators.changes import newest_per_key
-from skytally.plans.joins import broadcast_if_few
-from skytally.plans.lineage import checkpoint
 from skytally.plans.partitions import partitions_in
 from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS
 
@@ -18,23 +16,22 @@ from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_CO
 def repeated_reports(flights: DataFrame) -> DataFrame:
     """Flights reported more than once: in how many files and versions, and the arrival minutes counted too often.
 
-    Few flights repeat, so a count of the keys' hashes finds the suspects first and only their rows enter the
-    distinct counts. Few suspects are then broadcast, and many get a join in which Spark can split a hot key.
+    This takes one scan and one shuffle, before which each task merges its copies of a flight. The key's hash leads
+    the sort behind the aggregation, which then settles nearly every comparison on a single number.
     """
-    keyed = flights.where(all_present(*FLIGHT_KEY)).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    suspects = checkpoint(keyed.groupBy("key_hash").count().where("count > 1").drop("count"))
     minutes = F.coalesce("ArrDelayMinutes", F.lit(0.0))
     return (
-        keyed.join(broadcast_if_few(suspects), "key_hash", "left_semi")
-        .groupBy(*FLIGHT_KEY)
+        flights.where(all_present(*FLIGHT_KEY))
+        .groupBy(F.xxhash64(*FLIGHT_KEY).alias("key_hash"), *FLIGHT_KEY)
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct(*FILE_COLUMNS).alias("n_files"),
-            F.count_distinct(F.struct(*REVISABLE_COLUMNS)).alias("n_versions"),
+            F.size(F.collect_set(file_number())).cast("bigint").alias("n_files"),
+            F.size(F.collect_set(F.struct(*REVISABLE_COLUMNS))).cast("bigint").alias("n_versions"),
             F.max("record_id").alias("newest_record_id"),
             (F.sum(minutes) - F.max_by(minutes, "record_id")).alias("surplus_mins_delay_arr"),
         )
         .where("n_rows > 1")
+        .drop("key_hash")
     )
 
 

@@ -179,8 +179,9 @@ FROM counted own JOIN counted other USING (month_start) GROUP BY ALL"""
 
 THIN_REPORTING_DAYS = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(FlightDate), max(FlightDate), INTERVAL 7 DAY))::DATE AS FlightDate
-    FROM flights GROUP BY isodow(FlightDate)),
+    SELECT unnest(generate_series(min(FlightDate),
+        max(greatest(FlightDate, last_day(make_date(file_year, file_month, 1)))), INTERVAL 1 DAY))::DATE AS FlightDate
+    FROM flights),
 daily AS (
     SELECT FlightDate, count(record_id) AS n_flights FROM calendar LEFT JOIN flights USING (FlightDate) GROUP BY ALL)
 SELECT own.*, avg(other.n_flights) AS usual_flights
@@ -204,7 +205,7 @@ SELECT file_year, file_month, fault, count(*) AS n_faulty, min(record_id) AS fir
 FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (file_year, file_month, record_id, n_rows)) INTO NAME fault VALUE applies)
 WHERE applies GROUP BY ALL"""
 
-MONTHLY_FILE_GATE = """
+MONTHLY_FILE_GATE = f"""
 WITH checked AS (
     SELECT *, coalesce(year(FlightDate) = file_year AND month(FlightDate) = file_month, false) AS is_in_month,
         day(last_day(make_date(file_year, file_month, 1))) AS n_days,
@@ -216,11 +217,15 @@ measured AS (
         (min(n_days) - count(DISTINCT FlightDate) FILTER (is_in_month)) / min(n_days) AS empty_days_share,
         count(*) FILTER (NOT is_in_month) / count(*) AS outside_month_share,
         count(*) FILTER (DepDelayMinutes + ArrDelayMinutes IS NULL) / count(*) AS without_delay_share,
-        count(*) FILTER (NOT is_listed) / count(*) AS unlisted_code_share
-    FROM checked GROUP BY ALL)
+        count(*) FILTER (NOT is_listed) / count(*) AS unlisted_code_share,
+        (count(*) - least({", ".join(f'count("{name}")' for name in CORE_COLUMNS)})) / count(*) AS lost_column_share,
+        greatest(0, 1 - count(*) / min(n_days) / avg(count(*) / min(n_days)) OVER (
+            ORDER BY file_year, file_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)) AS lost_rows_share
+    FROM checked GROUP BY file_year, file_month)
 SELECT *, concat_ws(',',
         if(empty_days_share > 0.1, 'empty_days', NULL), if(outside_month_share > 0.1, 'outside_month', NULL),
-        if(without_delay_share > 0.5, 'without_delay', NULL), if(unlisted_code_share > 0.5, 'unlisted_code', NULL)
+        if(without_delay_share > 0.5, 'without_delay', NULL), if(unlisted_code_share > 0.5, 'unlisted_code', NULL),
+        if(lost_column_share > 0.5, 'lost_column', NULL), if(lost_rows_share > 0.3, 'lost_rows', NULL)
     ) AS failed_checks, if(failed_checks = '', 'load', 'hold') AS verdict
 FROM measured"""
 

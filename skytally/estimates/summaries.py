@@ -1,6 +1,6 @@
 """Compact stand-ins for the flight table: quantile and cardinality sketches, heavy routes and a weighted sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.predicates import all_present
@@ -57,8 +57,8 @@ def busiest_routes(flights: DataFrame, min_share: float = 0.002) -> DataFrame:
     A task's count per route is already as small as a frequency sketch would be, so `est_flights` is exact.
     """
     routes = flights.where(all_present(*ROUTE)).groupBy("file_year", *ROUTE).agg(F.count("*").alias("est_flights"))
-    years = routes.groupBy("file_year").agg(F.sum("est_flights").alias("year_flights"))
-    shared = routes.join(years, "file_year").where(F.col("est_flights") / F.col("year_flights") >= min_share)
+    routes = routes.withColumn("year_flights", F.sum("est_flights").over(Window.partitionBy("file_year")))
+    shared = routes.where(F.col("est_flights") / F.col("year_flights") >= min_share)
     return shared.select("file_year", *ROUTE, "year_flights", "est_flights")
 
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(rows: DataFrame, keys: Iterable[str], value: str, percents: Iterable[int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Iterable[str], value: str, percents: Iterable[int], category: str
+) -> DataFrame:
     """Per key: `n_rows`, and over the non-null values their `mean` and nearest-rank percentiles `p50`, `p90`, ...
 
-    Rows are first counted by value, so the window runs over a key's histogram and never over its rows.
+    `n_categories` counts the key's distinct values of `category`, another column with few. Rows are first counted
+    by value and category, so the window runs over a key's histogram and never over its rows.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"))
+    histogram = rows.groupBy(*keys, category, value).agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"))
     of_key = Window.partitionBy(*keys).orderBy(value)
     ranked = histogram.withColumns(
         {
@@ -21,6 +24,7 @@ def exact_percentiles(rows: DataFrame, keys: Iterable[str], value: str, percents
     )
     return ranked.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
+        F.count_distinct(category).alias("n_categories"),
         F.try_divide(F.sum(F.col(value) * F.col("n_values")), F.sum("n_values")).alias("mean"),
         *(
             F.min(F.when(F.col("up_to_here") * 100 >= F.col("in_all") * percent, F.col(value))).alias(f"p{percent}")

@@ -24,6 +24,14 @@ def broadcast_if_few(side: DataFrame, limit_rows: int = BROADCAST_LIMIT_ROWS) ->
     return F.broadcast(side) if side.count() <= limit_rows else side
 
 
+def for_skew_join(totals: DataFrame) -> DataFrame:
+    """Hide how an aggregate is partitioned, so that a join on its keys shuffles it anew.
+
+    Spark only splits a hot key of a join, or sees that a side has become small, if both sides come from a shuffle.
+    """
+    return totals.coalesce(1 << 30)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)` for inner and left joins, except that a null key matches a null key."""
     aliases = {key: f"right_{key}" for key in keys}

@@ -1,7 +1,7 @@
 """Connections offered and missed, counted without ever pairing flights.
 
 At a hub, pairs of arrivals and departures grow with the square of the traffic. So each flight becomes two
-events, equal events are merged, and Spark spreads them by airline, airport and shift of the day and sorts them
+events, each task merges its equal ones, and one shuffle deals them by airline, airport and shift and sorts them
 by time. The departures that an arrival connects to are then a slice of its station's events, and a task counts
 within slices as the events stream past. It holds one batch, plus the departures of the last few hours.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import due_out, has_valid_departure_time, is_cancelled, is_diverted, month_start
 from skytally.functions.predicates import all_present
+from skytally.operators.combining import combine_in_tasks
 from skytally.operators.slice_sums import slice_sums, slice_sums_at_least
 from skytally.schema import ROUTE, ddl
 
@@ -43,7 +44,7 @@ def count_connections(flights: DataFrame, min_minutes: int = 30, max_minutes: in
 
 
 def _events(flights: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
-    """Distinct events with their number of flights `n`. Times are minutes after the start of `shift`.
+    """Events with their number of flights `n`. Times are minutes after the start of `shift`.
 
     For a departure, `minute` is when it is due out and `actual` when it really leaves. For an arrival, `minute`
     is the last departure it connects to and `actual` is when its passengers are really ready. An arrival whose
@@ -65,14 +66,14 @@ def _events(flights: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame
     ends = (F.struct(*(pair[end].alias(name) for name, pair in departure_and_arrival.items())) for end in (0, 1))
     is_scheduled = all_present("Reporting_Airline", "FlightDate", *ROUTE) & has_valid_departure_time()
     shifts = F.sequence(*(F.floor(F.col(minute) / _SHIFT_MINUTES) for minute in ("first_minute", "minute")))
-    return (
+    events = (
         flights.where(is_scheduled & (F.col("CRSElapsedTime") > 0))
         .select("Reporting_Airline", month_start(), F.inline(F.array(*ends)))
         .withColumn("shift", F.explode(shifts))
         .withColumns({time: F.col(time) - F.col("shift") * _SHIFT_MINUTES for time in ("minute", "actual")})
-        .groupBy(*_STATION_SHIFT, "minute", "is_arrival", "other_airport_id", "actual", "month_start")
-        .agg(F.count("*").alias("n"))
+        .select(*_STATION_SHIFT, "minute", "is_arrival", "other_airport_id", "actual", "month_start")
     )
+    return combine_in_tasks(events, "n")
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

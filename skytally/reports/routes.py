@@ -32,14 +32,13 @@ def route_summary(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Per year and directed route: airport names, traffic, and mean, median and 90th percentile of arrival delay."""
     keys = ["Year", *ROUTE]
     routed = flights.where(all_present(*keys))
-    delays = exact_percentiles(routed, keys, "ArrDelayMinutes", percents=[50, 90])
-    airlines = routed.groupBy(keys).agg(F.count_distinct("Reporting_Airline").alias("n_airlines"))
-    return with_names(delays.join(airlines, keys), lookups.unique(), [ORIGIN, DEST]).select(
+    delays = exact_percentiles(routed, keys, "ArrDelayMinutes", percents=[50, 90], category="Reporting_Airline")
+    return with_names(delays, lookups.unique(), [ORIGIN, DEST]).select(
         *keys,
         ORIGIN.name_column,
         DEST.name_column,
         F.col("n_rows").alias("n_flights"),
-        "n_airlines",
+        F.col("n_categories").alias("n_airlines"),
         *(F.col(statistic).alias(f"{statistic}_arr_delay") for statistic in ("mean", "p50", "p90")),
     )
 

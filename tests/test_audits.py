@@ -37,18 +37,27 @@ def test_the_gate_holds_files_that_are_cut_short_misnamed_or_lack_a_column(spark
         daily(4, 27),
         daily(5, 31, ArrDelayMinutes=None),
         daily(6, 30, DestAirportID=None),
+        daily(7, 31, Year=None),
     ]
     judged = judge_files(flights_of(spark, *(report for file in files for report in file)), lookups_of(spark))
     assert rows(judged, "file_month", "verdict", "failed_checks") == [
         (1, "load", ""),
-        (2, "hold", "empty_days"),
+        (2, "hold", "empty_days,lost_rows"),
         (3, "hold", "empty_days,outside_month"),
         (4, "load", ""),
-        (5, "hold", "without_delay"),
-        (6, "hold", "unlisted_code"),
+        (5, "hold", "without_delay,lost_column"),
+        (6, "hold", "unlisted_code,lost_column"),
+        (7, "hold", "lost_column"),
     ]
 
 
+def test_the_gate_holds_a_file_that_has_every_day_but_half_the_rows(spark):
+    per_day = {"2023-11": 10, "2023-12": 8, "2024-01": 5}
+    reports = [flight(f"{month}-{number:02d}") for month, n in per_day.items() for number in [*range(1, 31)] * n]
+    judged = judge_files(flights_of(spark, *reports), lookups_of(spark))
+    assert rows(judged, "file_month", "failed_checks") == [(1, "lost_rows"), (11, ""), (12, "")]
+
+
 def test_a_code_is_suggested_only_if_exactly_one_fits(spark):
     flights = flights_of(spark, *(flight(Reporting_Airline=code) for code in ("AA", "aa ", "Bb", "CC", None)))
     lookups = lookups_of(spark, airlines=[("AA", "Alpha"), ("AA", "Alpha"), ("BB", "Beta"), ("bb", "beta")])
@@ -78,13 +87,19 @@ def test_lag_is_counted_in_files_across_new_year(spark):
 
 
 def test_missing_and_halved_days_are_thin_and_quiet_weekdays_are_not(spark):
-    dates = [day("2024-01-01") + datetime.timedelta(days=offset) for offset in range(35)]
+    dates = [day("2024-01-01") + datetime.timedelta(days=offset) for offset in range(60)]
     counts = {date: 10 if date.weekday() == 5 else 100 for date in dates}
     counts |= {day("2024-01-15"): 0, day("2024-01-16"): 50, day("2024-01-17"): 80, day("2024-01-20"): 5}
     flights = flights_of(spark, *(flight(str(date)) for date, count in counts.items() for _ in range(count)))
     assert rows(find_thin_days(flights)) == [(day("2024-01-15"), 0, 100.0), (day("2024-01-16"), 50, 100.0)]
 
 
+def test_empty_days_at_the_end_of_the_newest_file_are_thin(spark):
+    dates = [day("2024-05-01") + datetime.timedelta(days=offset) for offset in range(61)]
+    flights = flights_of(spark, *(flight(str(date)) for date in dates[:46] * 60))
+    assert rows(find_thin_days(flights), "FlightDate", "n_flights") == [(date, 0) for date in dates[46:]]
+
+
 def test_each_fault_is_found_and_missing_values_are_none(spark):
     faulty = {
         "cancelled_but_arrived": flight(Cancelled=1),

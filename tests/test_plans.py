@@ -71,8 +71,19 @@ def test_a_loop_keeps_only_its_newest_step_and_a_true_size_estimate(spark):
 
 
 def test_legs_are_scanned_and_merged_once_for_all_their_blocks(spark, sample_dir):
-    plan = plan_of(reports.aircraft_turnarounds(spark, sample_dir))
-    assert (plan.count("flights.parquet"), plan.count("hashpartitioning")) == (1, 2)
+    result = reports.aircraft_turnarounds(spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert (executed.count("Scan parquet"), executed.count("ReusedExchange")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_shuffles"),
+    [("duplicate_flights", 1), ("missed_connections", 2), ("route_delay_summary", 2), ("approx_busiest_routes", 2)],
+)
+def test_flights_are_scanned_once_and_only_totals_are_shuffled_again(spark, sample_dir, name, n_shuffles):
+    plan = plan_of(named_queries()[name](spark, sample_dir))
+    assert (plan.count("flights.parquet"), plan.count("hashpartitioning")) == (1, n_shuffles)
 
 
 @pytest.mark.parametrize("hint", [broadcast_if_small, broadcast_if_few])
