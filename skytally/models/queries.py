@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.models import late_arrival
+from skytally.models import change_points, late_arrival
 from skytally.models.explanatory import airport_peer_groups, arrival_delay_fits, delay_effects
 from skytally.models.forecast import forecast_airlines
 from skytally.months import FIRST_DAY_AFTER_HISTORY
@@ -36,3 +36,8 @@ def forecast_airline_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of airports by size and delay, so that reports compare like with like."""
     return airport_peer_groups(read_flights(spark, data_dir))
+
+
+def airport_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's history in periods of steady punctuality."""
+    return change_points.steady_periods(read_flights(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.reports import airlines, airports, connections, rotations, routes
+from skytally.reports import airlines, airports, change_drivers, connections, rotations, routes
 from skytally.sources.lookups import read_lookups
 from skytally.sources.tables import read_flights, read_table
 
@@ -135,3 +135,8 @@ def delay_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections that each airline offers at each airport per month, and how many of them broke."""
     return connections.count_connections(read_flights(spark, data_dir))
+
+
+def delay_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's yearly change in mean arrival delay, split into performance, mix, and new and dropped routes."""
+    return change_drivers.change_drivers(read_flights(spark, data_dir))

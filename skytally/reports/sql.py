@@ -285,8 +285,11 @@ SELECT "Year", "Quarter", origin_region, dest_region, {_ROLLUP_TOTALS} FROM loca
 
 _KNOWN_LEGS = f"""
 legs AS (
-    SELECT *, {_DUE_OUT} AS due_out, date_trunc('month', FlightDate)::DATE AS month_start FROM flights
-    WHERE {_IS_LEG} AND CRSElapsedTime > 0 AND Tail_Number NOT IN ('', '0', 'UNKNOWN') QUALIFY {_IS_NEWEST_LEG})"""
+    SELECT *, {_DUE_OUT} AS due_out, date_trunc('month', FlightDate)::DATE AS month_start
+    FROM (SELECT * REPLACE (upper(trim(Tail_Number, ' ')) AS Tail_Number) FROM flights)
+    WHERE {_IS_LEG} AND CRSElapsedTime > 0 AND Tail_Number NOT IN ('0', 'UNKNOWN')
+        AND Tail_Number SIMILAR TO '[A-Z0-9-]+' AND length(Tail_Number) <= 10
+    QUALIFY {_IS_NEWEST_LEG})"""
 
 FLEET_UTILIZATION = f"""
 WITH {_KNOWN_LEGS}
@@ -333,3 +336,21 @@ SELECT OriginAirportID, flight_year, ((5 * n + peak - 1) // peak)::INT AS load_b
     count(DISTINCT (FlightDate, CRSDepTime // 100)) AS n_hours, count(*) AS n_flights,
     avg(DepDelayMinutes) AS mean_dep_delay
 FROM loaded JOIN peaks USING (OriginAirportID, flight_year) GROUP BY ALL"""
+
+DELAY_CHANGE_DRIVERS = """
+WITH measured AS (
+    SELECT Reporting_Airline AS airline, "Year" AS y, [OriginAirportID, DestAirportID] AS route,
+        ArrDelayMinutes AS delay
+    FROM flights
+    WHERE COLUMNS(['Year', 'Reporting_Airline', 'OriginAirportID', 'DestAirportID', 'ArrDelayMinutes']) IS NOT NULL),
+years AS (SELECT airline, y, count(*) AS n, avg(delay) AS mean FROM measured GROUP BY ALL),
+routes AS (
+    SELECT airline, y, route, count(*) / min(n) AS s, avg(delay) AS m
+    FROM measured JOIN years USING (airline, y) GROUP BY ALL)
+SELECT airline AS Reporting_Airline, y AS "Year", mean AS mean_delay, p AS prior_mean_delay,
+    coalesce(sum(s * (m - m0)), 0) AS performance_effect, coalesce(sum((s - s0) * (m0 - p)), 0) AS mix_effect,
+    coalesce(sum(s * (m - p)) FILTER (s0 IS NULL), 0) AS new_routes_effect,
+    coalesce(sum(s0 * (p - m0)) FILTER (s IS NULL), 0) AS dropped_routes_effect
+FROM routes FULL JOIN (SELECT airline, y + 1 AS y, route, s AS s0, m AS m0 FROM routes) USING (airline, y, route)
+JOIN years USING (airline, y) JOIN (SELECT airline, y + 1 AS y, mean AS p FROM years) USING (airline, y)
+GROUP BY ALL"""

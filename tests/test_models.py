@@ -1,19 +1,25 @@
 """Models against dense solutions and held-out flights."""
 
+import datetime
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.models import late_arrival, queries
+from skytally.models.change_points import best_split, steady_periods
 from skytally.models.explanatory import arrival_delay_fits
 from skytally.models.forecast import forecast_airlines
 from skytally.months import FIRST_DAY_AFTER_HISTORY as CUTOFF
+from skytally.operators import kmeans
 from skytally.operators.additive_model import fit_additive
 from skytally.operators.kmeans import with_clusters
+from skytally.operators.linear_systems import solve_symmetric
 from skytally.reports.sql import VALID_TIME
 from skytally.sources.tables import literal_table, read_flights
-from tests.building import flight, flights_of
+from tests.building import day, flight, flights_of
 from tests.comparing import rows, run_sql, sql_rows
 
 
@@ -54,15 +60,24 @@ def test_delay_effects_agree_with_dense_ridge_regression(spark, data_dir):
     assert result == pytest.approx(dict(zip(dummies.sum().items(), effects)), abs=1e-8)
 
 
-def test_the_solver_gives_the_same_effects_with_the_counts_left_in_spark(spark):
-    observations = spark.range(300).selectExpr("id % 2 AS a", "nullif(id % 7 % 3, 0) AS b", "id % 11 * 1D AS y")
-    factors = {"a": F.col("a"), "b": F.col("b")}
-    local, distributed = (
-        {row[:3]: row[3] for row in rows(fit_additive(observations, factors, F.col("y"), 2.0, max_local_pairs=limit))}
-        for limit in (100, 0)
-    )
-    assert len(local) == 6
-    assert distributed == pytest.approx(local, abs=1e-10)
+@pytest.mark.parametrize("size", [2, 700])
+def test_the_solver_agrees_with_a_dense_solution_across_tasks(spark, configure, size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = np.random.default_rng(1)
+    upper = np.triu(rng.random((size, size)) * (rng.random((size, size)) < 8 / size), 1)
+    matrix, right_side = upper + upper.T + np.diag((upper + upper.T).sum(axis=1) + 1), rng.normal(size=size)
+    columns = {"unknown": "bigint", "diagonal": "double", "right_side": "double"}
+    equations = literal_table(spark, zip(range(size), matrix.diagonal(), right_side), columns)
+    entries = zip(*upper.nonzero(), upper[upper.nonzero()])
+    couplings = literal_table(spark, entries, {"first": "bigint", "second": "bigint", "coefficient": "double"})
+    solution = [row[-1] for row in rows(solve_symmetric(equations, couplings))]
+    assert solution == pytest.approx(np.linalg.solve(matrix, right_side), abs=1e-10)
+
+
+def test_null_is_a_level_like_any_other(spark):
+    observations = spark.range(300).selectExpr("id % 2 AS a", "nullif(id % 3, 0) AS b", "if(b IS NULL, 3D, 0D) AS y")
+    model = fit_additive(observations, {"a": F.col("a"), "b": F.col("b")}, F.col("y"), 100.0)
+    assert [row[3] for row in rows(model)] == pytest.approx([1, 0, 0, 1, -0.5, -0.5], abs=1e-10)
 
 
 def test_late_arrivals_are_ranked_and_calibrated_on_newer_flights(spark, sample_dir):
@@ -167,9 +182,49 @@ def test_few_distinct_points_give_few_clusters(spark, values, n_clusters):
     assert sorted(cluster for _, cluster in set(clustered)) == list(range(n_clusters))
 
 
-def test_a_small_far_group_is_found_from_a_sample(spark):
+def test_a_small_far_group_is_found(spark):
     points = spark.range(20_000).selectExpr("id", "CASE WHEN id < 3 THEN 500 ELSE id % 2 * 10 END AS centre")
     features = {"x": F.col("centre") + F.sin("id"), "y": F.col("centre") + F.cos("id")}
-    clustered = with_clusters(points, "id", features, k=3, coreset_size=200)
+    clustered = with_clusters(points, "id", features, k=3)
     assert sorted(count for *_, count in clustered.groupBy("centre", "cluster_id").count().collect()) == [3, 9998, 9999]
     assert clustered.select("cluster_id").distinct().count() == 3
+
+
+def test_clusters_that_do_not_converge_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        with_clusters(spark.range(100), "id", {"x": F.sin("id")}, k=2)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_split_into_periods_is_the_cheapest_of_all(seed):
+    rng = np.random.default_rng(seed)
+    n_flights = rng.integers(1, 90, 13)
+    n_troubled = rng.binomial(n_flights, rng.choice([0.1, 0.9], 4).repeat(4)[:13])
+
+    def cost(starts) -> float:
+        n, bad = np.add.reduceat(n_flights, starts), np.add.reduceat(n_troubled, starts)
+        is_allowed = np.diff([*starts, 13]).min() >= 3
+        return (bad - bad * bad / n + np.log(n_flights.sum())).sum() if is_allowed else np.inf
+
+    splits = ((0, *cuts) for count in range(4) for cuts in itertools.combinations(range(1, 13), count))
+    assert cost(best_split(n_flights, n_troubled, min_days=3)) == pytest.approx(min(map(cost, splits)))
+
+
+def test_a_lasting_change_is_dated_and_a_short_history_is_one_period(spark):
+    dates = [day("2024-01-01") + datetime.timedelta(2 * number) for number in range(70)]
+    reports = [flight(str(date), DepDelayMinutes=15 if date >= dates[40] else None) for date in dates]
+    unused = [flight(None), flight(OriginAirportID=None)]
+    others = [flight(OriginAirportID=2, Cancelled=1), flight(OriginAirportID=2), *unused]
+    assert rows(steady_periods(flights_of(spark, *reports, *others))) == [
+        (1, dates[0], dates[39], 40, 0.0),
+        (1, dates[40], dates[69], 30, 1.0),
+        (2, day("2024-01-10"), day("2024-01-10"), 2, 0.5),
+    ]
+
+
+def test_every_dated_flight_lies_in_one_period(spark, data_dir):
+    statement = """SELECT OriginAirportID, count(*) AS n FROM flights
+        WHERE OriginAirportID IS NOT NULL AND FlightDate IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    periods = queries.airport_change_points(spark, data_dir)
+    assert rows(periods.groupBy("OriginAirportID").sum("n_flights")) == sql_rows(statement, data_dir)
