@@ -75,3 +75,16 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as Arrow lists."""
     return list_array(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of rows that are sorted by `key`, cut anew so that no key is split between two."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = int(np.flatnonzero(starts_run(batch[key].to_numpy()))[-1])
+        if last_start or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)

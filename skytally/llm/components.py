@@ -17,12 +17,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Two steps alternate until the graph is a set of stars (Kiveris et al., "Connected Components in MapReduce and
     Beyond"). Each task contracts its share of the links to stars, and then every link moves on to its root's root.
-    Links are dealt by their larger end, so the members of a huge component never meet in one task.
+    Links are dealt evenly at first and then by their larger end, so a huge component never meets in one task.
     """
     state = LoopState(links.sparkSession)
     ends = links.columns
     links = state.advance(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
-    dealt_by = ["node", "root"]
+    dealt_by = []
     n_tasks = links.count() // links_per_task + 1
     while True:
         stars = state.advance(links.repartition(n_tasks, *dealt_by).mapInArrow(_contract, "node long, root long"))

@@ -1,65 +1,56 @@
 """Classes of near-duplicate documents: similarity sketches, banding and exact verification.
 
-A bucket is never expanded into all its pairs. Its members are compared with one leader, which connects a group of
-copies with one comparison each. What is still apart then shares a bucket mostly through boilerplate, and an exact
-bound on the overlap rules out nearly all of it. Only the pairs that this bound leaves open are compared as well.
+A bucket is never expanded into pairs. Buckets with the same smallest id form a group, whose texts go to one task
+once and are verified there. A group that is too large for a task is dealt into blocks, twice over, which connects
+any mass of copies in linear time. Of what is still apart then, an exact bound rules out the documents that only
+share boilerplate, and the others meet every block of their group. So no link within a bucket is lost.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import list_array, small_batches, starts_run
+from skytally.llm.arrays import list_array, small_batches, starts_run, whole_groups
 from skytally.llm.components import connected_components
+from skytally.llm.similarity import Similarity, linked_rows
 from skytally.llm.sketches import band_buckets, shingle_sets, similarity_sketches
 from skytally.llm.tables import identified_texts, later_copies, text_digest
-from skytally.plans.joins import broadcast_if_few, broadcast_if_small
+from skytally.llm.tokens import Hashes
+from skytally.plans.joins import broadcast_if_few, broadcast_if_small, for_skew_join
 from skytally.plans.lineage import staged, store
 
+BLOCK_SHINGLES = 1_000_000
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how candidates are found.
-
-    Documents are linked if their sets of shingles have a Jaccard similarity of at least `min_percent`. With the
-    default bands, a pair of exactly 80% shares no bucket about once in 20 million times.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 80
-    n_bands: int = 32
-    band_size: int = 4
-
-    def is_reached(self, intersection, union):
-        """Whether these sizes, numbers or columns, make a link."""
-        return 100 * intersection >= self.min_percent * union
+# What a document weighs in a block besides its shingles, which bounds the number of very short ones.
+_DOCUMENT_WEIGHT = 100
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     Words lie between ASCII white space, with A to Z in lower case. `component_id` is the smallest id that links
     lead to, and the document with that id is `kept`. A text with fewer words than a shingle is one shingle; a null
     text or one without words has none and is linked to nothing. Rows without an id are left out, rows with the same
-    id share their class, and other columns are ignored.
+    id share their class, and other columns are ignored. `block_shingles` bounds a task and never changes the result.
     """
     texts = identified_texts(docs)
     schema = "doc_id long, digest binary, n_shingles long, buckets array<long>"
     sketches = store(texts.withColumn("digest", text_digest()).mapInArrow(partial(_sketch, similarity), schema))
     copies = broadcast_if_small(store(later_copies(sketches.where("n_shingles > 0"))))
 
-    with staged(_shared_buckets(sketches.join(copies, "doc_id", "left_anti"))) as members:
-        candidate_ids = broadcast_if_few(store(members.select("doc_id").distinct()))
-        with staged(texts.join(candidate_ids, "doc_id", "left_semi").distinct()) as candidates:
-            roots = connected_components(_confirmed(_pairs_with_leaders(members), candidates, similarity))
-            missed = store(_confirmed(_open_pairs(members, roots, candidates, similarity), candidates, similarity))
-    if not missed.isEmpty():
-        roots = connected_components(roots.union(missed))
+    with staged(_groups(sketches.join(copies, "doc_id", "left_anti"))) as members:
+        crowded = store(members.groupBy("group").agg(_n_blocks(block_shingles).alias("n_blocks")).where("n_blocks > 1"))
+        roots = connected_components(_links(_first_blocks(members, crowded), texts, similarity))
+        if not crowded.isEmpty():
+            rivals = _rivals(members.join(crowded, "group", "left_semi"), roots, texts, similarity)
+            roots = connected_components(roots.union(_links(_cross_blocks(rivals, block_shingles), texts, similarity)))
 
     firsts = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
     component = F.coalesce("root", "node")
@@ -76,7 +67,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = docs.join(broadcast_if_few(surplus), "doc_id", "left_anti")
     if not (repeated := surplus.where("kept")).isEmpty():
         rows = docs.join(repeated, "doc_id", "left_semi")
-        kept = kept.unionByName(rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text").alias("row")).select("row.*"))
+        single_rows = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
+        kept = kept.unionByName(single_rows.select("row.*"))
     return kept.select(docs.columns)
 
 
@@ -91,53 +83,58 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _groups(sketches: DataFrame) -> DataFrame:
     members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    return members.join(members.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("group"), F.count("*").alias("size"))
+    sharing = members.join(for_skew_join(buckets.where("size > 1")), "bucket")
+    return sharing.select("group", "doc_id", "n_shingles").distinct()
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """Pair each member with its bucket's smallest set, which adds the least to what the members have in common."""
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("other_id"))
-    return members.join(leaders, "bucket").where("doc_id != other_id").select("doc_id", "other_id").distinct()
+def _n_blocks(block_shingles: int, counts: Column | bool = True) -> Column:
+    return F.ceil(F.sum(F.when(F.lit(counts), F.col("n_shingles") + _DOCUMENT_WEIGHT)) / block_shingles)
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and could still be linked.
+def _first_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One block for a group that fits. Another is dealt twice, so that each block overlaps with many others."""
+    deals = F.when(F.col("n_blocks").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
+    dealt = members.join(broadcast_if_small(crowded), "group", "left").withColumn("deal", F.explode(deals))
+    share = F.pmod(F.xxhash64("group", "deal", "doc_id"), "n_blocks")
+    return dealt.select(F.xxhash64("group", "deal", share).alias("block"), "doc_id")
 
-    A shingle that only one component holds is in no intersection across components, but in the union.
+
+def _rivals(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still link to another component, and whether each `seeks` such a link.
+
+    A shingle that only one component holds is in no intersection across components, but in the union. Every link
+    across components has an end outside the group's largest one, so only those ends seek.
     """
     placed = members.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
-    placed = store(_in_mixed_buckets(placed.withColumn("component", F.coalesce("root", "doc_id")).drop("root")))
-    suspects = placed.groupBy("doc_id").agg(F.min("component").alias("component"))
-    private = _count_private_shingles(texts.join(suspects, "doc_id"), similarity.shingle_words)
-
-    rivals = placed.join(private, "doc_id", "left").fillna({"n_private": 0})
-    rivals = rivals.withColumn("n_shared", F.col("n_shingles") - F.col("n_private"))
-    rivals = store(rivals.where(similarity.is_reached(F.col("n_shared"), F.col("n_shingles"))))
-
-    # Every pair across components has an end outside the bucket's largest one, so only those ends seek partners.
-    parts = rivals.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n_private").alias("least"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("least").alias("least")
-    )
-    hopeful = similarity.is_reached(F.col("n_shared"), F.col("n_shingles") + F.col("least"))
-    seekers = rivals.join(buckets, "bucket").where(hopeful & (F.col("component") != F.col("largest")))
-    overlap = F.least("seeker.n_shared", "other.n_shared")
-    return (
-        seekers.alias("seeker")
-        .join(rivals.alias("other"), "bucket")
-        .where("seeker.component != other.component")
-        .where(similarity.is_reached(overlap, F.col("seeker.n_shingles") + F.col("other.n_shingles") - overlap))
-        .select(F.greatest("seeker.doc_id", "other.doc_id"), F.least("seeker.doc_id", "other.doc_id"))
-        .toDF("doc_id", "other_id")
-        .distinct()
-    )
+    placed = placed.withColumn("component", F.coalesce("root", "doc_id"))
+    suspects = store(placed.select("doc_id", "component").distinct())
+    suspects = texts.join(broadcast_if_small(suspects), "doc_id").distinct()
+    placed = placed.join(_count_private_shingles(suspects, similarity.shingle_words), "doc_id", "left")
+    n_shared = F.col("n_shingles") - F.col("n_private")
+    placed = store(placed.fillna({"n_private": 0}).where(similarity.is_reached(n_shared, F.col("n_shingles"))))
+
+    parts = placed.groupBy("group", "component").agg(F.count("*").alias("size"), F.min("n_private").alias("least"))
+    largest = F.max(F.struct("size", "component"))["component"]
+    groups = parts.groupBy("group").agg(largest.alias("largest"), F.min("least").alias("least"))
+    is_hopeful = similarity.is_reached(n_shared, F.col("n_shingles") + F.col("least"))
+    hopeful = placed.join(for_skew_join(groups), "group").where(is_hopeful)
+    return store(hopeful.selectExpr("group", "doc_id", "n_shingles", "component != largest AS seeks"))
+
+
+def _cross_blocks(rivals: DataFrame, block_shingles: int) -> DataFrame:
+    """Within each group, every share of the seekers together with every share of all rivals."""
+    shares = _n_blocks(block_shingles, F.col("seeks")).alias("n_rows"), _n_blocks(block_shingles).alias("n_columns")
+    laid_out = rivals.join(for_skew_join(rivals.groupBy("group").agg(*shares).where("n_rows > 0")), "group")
 
+    def along(members: DataFrame, own: str, every: str) -> DataFrame:
+        members = members.withColumn(own, F.pmod(F.xxhash64("doc_id"), f"n_{own}s"))
+        members = members.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
+        return members.select(F.xxhash64("group", "row", "column").alias("block"), "doc_id")
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return members.join(buckets.where("is_mixed"), "bucket", "left_semi")
+    return along(laid_out.where("seeks"), "row", "column").union(along(laid_out, "column", "row")).distinct()
 
 
 def _count_private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -166,22 +163,19 @@ def _post_shingles(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"shingle": shingles[starts], "lowest": lowest, "highest": highest, "doc_ids": doc_ids})
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are links, judged on their full sets of words rather than on hashes."""
-    with_texts = pairs.join(texts.toDF("other_id", "other_text"), "other_id").join(texts, "doc_id")
-    return with_texts.mapInArrow(partial(_compare, similarity), "doc_id long, other_id long")
+def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each block, links from the members of its classes to their smallest id."""
+    with_texts = texts.join(broadcast_if_small(store(blocks)), "doc_id")
+    with_texts = with_texts.repartition("block").sortWithinPartitions("block")
+    return with_texts.mapInArrow(partial(_verify_blocks, similarity), "node long, root long")
 
 
-def _compare(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @lru_cache(maxsize=4)
-    def shingles(text: bytes | None) -> set[tuple[bytes, ...]]:
-        words = (text or b"").lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(similarity.shingle_words, len(words))))))
-
-    def is_link(one: set, other: set) -> bool:
-        shared = len(one & other)
-        return shared > 0 and similarity.is_reached(shared, len(one) + len(other) - shared)
-
-    for batch in small_batches(batches):
-        sides = (map(shingles, batch[name].cast(pa.large_binary()).to_pylist()) for name in ("text", "other_text"))
-        yield batch.select(["doc_id", "other_id"]).filter(pa.array(map(is_link, *sides)))
+def _verify_blocks(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(small_batches(batches), "block"):
+        doc_ids, (values, offsets) = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], similarity.shingle_words)
+        roots = doc_ids.copy()
+        for start, end in pairwise([*np.flatnonzero(starts_run(batch["block"].to_numpy())).tolist(), len(batch)]):
+            sets = Hashes(values[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
+            for rows in linked_rows(sets, batch["text"][start:end], similarity):
+                roots[start:end][rows] = doc_ids[start:end][rows].min()
+        yield pa.record_batch({"node": doc_ids, "root": roots}).filter(roots < doc_ids)

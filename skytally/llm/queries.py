@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import decontamination, licenses, mixing, near_duplicates, neighbours, quality, repeats, secrets
 from skytally.llm.secret_examples import example_findings
+from skytally.llm.similarity import Similarity
 from skytally.llm.tables import read_corpus_table
 
 
@@ -42,7 +43,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of documents that are linked by sharing 80% of their 4-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicates.near_duplicate_classes(docs, near_duplicates.Similarity(shingle_words=4))
+    return near_duplicates.near_duplicate_classes(docs, Similarity(shingle_words=4))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

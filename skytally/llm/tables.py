@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.plans.joins import for_skew_join
 from skytally.plans.partitions import spread_if_small
 from skytally.schema import ddl
 
@@ -36,5 +37,5 @@ def text_digest() -> Column:
 def later_copies(digests: DataFrame) -> DataFrame:
     """For each `doc_id` whose `digest` also comes with a smaller id, the smallest such id as `first_id`."""
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copies = digests.join(firsts.where("first_id < last_id"), "digest").where("first_id < doc_id")
+    copies = digests.join(for_skew_join(firsts.where("first_id < last_id")), "digest").where("first_id < doc_id")
     return copies.groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
