@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.llm import secret_words as words
 from skytally.sources.tables import literal_table
 
-FINDING_COLUMNS = {"candidate": "string", "before": "string", "after": "string", "path": "string", "is_secret": "boolean"}
+FINDING_COLUMNS = dict.fromkeys(("candidate", "before", "after", "path"), "string") | {"is_secret": "boolean"}
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _KEY_LENGTHS = (16, 20, 24, 32, 36, 40, 48, 64)
@@ -42,9 +42,10 @@ def example_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
     )
     rows = []
     for candidate, before, path, is_secret in islice(cycle(kinds), count):
-        place = path()
+        lead, place = before(), path()
+        closing_quote = lead[-1] if lead[-1] in "'\"" else ""
         remark = place if place in words.SAMPLE_WORDS and draw.random() < 0.5 else draw.foreign_word()
-        rows.append((candidate(), before(), f" # {remark}", place, is_secret))
+        rows.append((candidate(), lead, f"{closing_quote} # {remark}", place, is_secret))
     return literal_table(spark, rows, FINDING_COLUMNS)
 
 
@@ -86,14 +87,17 @@ class _Shapes(Random):
     def identifier(self) -> str:
         one, two, three = self.sample(words.DICTIONARY, 3)
         credential, number = self.choice(words.CREDENTIAL_WORDS), self.randrange(100)
-        placeholders = f"your_{one}_{credential}_here", f"${{{one}_{credential}}}".upper(), self.noise(self.choice("xX*0"))
+        blanked = self.noise(self.choice("xX*0"))
+        placeholders = f"your_{one}_{credential}_here", f"${{{one}_{credential}}}".upper(), blanked
         names = f"{one}{two.title()}{three.title()}{number}", f"{one}.{two}.{three}", f"/{one}/{two}/{three}/{number}"
         return self.choice([*placeholders, *names])
 
     def ordinary_value(self) -> str:
-        word, date = self.foreign_word(), f"{self.randint(1990, 2030)}-{self.randint(1, 12):02}-{self.randint(1, 28):02}"
+        word = self.foreign_word()
+        date = f"{self.randint(1990, 2030)}-{self.randint(1, 12):02}-{self.randint(1, 28):02}"
         address = f"//{word}.example.org/{self.choice(words.DICTIONARY)}/{self.randrange(9999)}"
-        return self.choice([word, f"{word.title()}.", word.upper(), date, address, self.guid(), self.noise(string.digits)])
+        numbers = self.guid(), self.noise(string.digits)
+        return self.choice([word, f"{word.title()}.", word.upper(), date, address, *numbers])
 
     def credential_name(self) -> str:
         name, sign = self.choice(words.CREDENTIAL_WORDS), self.choice(_ASSIGNMENTS)

@@ -5,7 +5,9 @@ CREDENTIAL_WORDS = (
     "api_key", "apikey", "access_key", "private_key", "secret_key", "secret", "token", "password", "passwd", "pwd",
     "credential", "bearer", "auth",
 )
-CHECKSUM_WORDS = ("commit", "revision", "checksum", "digest", "hash", "md5", "sha1", "sha256", "integrity", "etag", "id")
+CHECKSUM_WORDS = (
+    "commit", "revision", "checksum", "digest", "hash", "md5", "sha1", "sha256", "integrity", "etag", "id",
+)
 
 # How the keys of well-known services and signed web tokens begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-", "eyJ")

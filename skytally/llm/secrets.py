@@ -32,7 +32,7 @@ _VALUE_CHAR = r"""[^\s"'`,;:=&?@()<>\[\]]"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _QUOTED_VALUE = r"""(?<=[=:][ \t]{0,3}["'])(?![a-z]{2,12}://)[^\s"']{8,}+(?=["'])"""
 _BARE_VALUE = rf"(?<=[=:][ \t]{{0,3}}){_VALUE_CHAR}{{8,}}+={{0,2}}"
-_LONG_TOKEN = rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{20}})(?=[A-Z]?[a-z_+/-]*+[A-Z0-9])(?:\.?{_KEY_CHAR}++)++={{0,2}}"
+_LONG_TOKEN = rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?=[A-Z]?[a-z_+/-]*+[A-Z0-9])(?:\.?{_KEY_CHAR}++)++={{0,2}}"
 # The two tests in front are cheap, and rule out nearly every place in ordinary prose.
 CANDIDATE = rf"(?<![A-Za-z0-9])(?=[^ ]{{8}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
 
@@ -58,7 +58,8 @@ def train_secret_model(
     labelled = findings.select(columns).where("candidate != '' AND is_secret IS NOT NULL")
     sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_training_rows)
     features = _features(*(F.coalesce(name, F.lit("")) for name in columns[:4]), dictionary)
-    with staged(sample.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))) as examples:
+    label = F.col("is_secret").cast("double").alias("label")
+    with staged(sample.select(features.alias("features"), label)) as examples:
         return SecretModel("1D" if examples.isEmpty() else train_forest(examples, "features"), dictionary)
 
 
