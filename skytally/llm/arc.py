@@ -1,4 +1,4 @@
-"""The legacy ARC format of web crawls, versions 1 and 2: a header line per record, then as many bytes as it declares."""
+"""The legacy ARC format of web crawls, versions 1 and 2: per record a header line and the bytes that it declares."""
 
 import re
 from collections.abc import Iterator

@@ -55,7 +55,7 @@ def convert_archives(
     precedence: Column | None = None,
     compression_level: int = 1,
 ) -> DataFrame:
-    """Write `{name}.warc.gz` for each ARC file, and report `arc_path`, `warc_path`, `n_records`, `n_revisits`, `damage`.
+    """Write `{name}.warc.gz` per ARC file, and report `arc_path`, `warc_path`, `n_records`, `n_revisits`, `damage`.
 
     The file description becomes a `warcinfo` record, an HTTP exchange a `response` and anything else a `resource`.
     Of responses with the same payload of at least `min_revisit_bytes`, the first keeps it and the others become a

@@ -157,7 +157,8 @@ def _least_useful_distances(group: pa.Table, cells: _Cells, k: int) -> pa.Table:
     slack = _SLACK * (1 + np.linalg.norm(cells.pivots, axis=1).max() + max(cells.radii.max(), 0))
     least = np.maximum((promised - along).min(axis=0) - slack, 0)
     needed = np.flatnonzero(least <= cells.radii).astype(np.int32)
-    return pa.table({"group": pa.repeat(group["group"][0], len(needed)), "cell": needed, "least_distance": least[needed]})
+    groups = pa.repeat(group["group"][0], len(needed))
+    return pa.table({"group": groups, "cell": needed, "least_distance": least[needed]})
 
 
 def _best_in_shard(group: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Table:

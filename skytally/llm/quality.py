@@ -52,7 +52,8 @@ def train_quality_model(
     texts = spread_if_small(docs.select("doc_id", "text"), ["doc_id"])
     vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(texts))
 
-    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    label = F.min("quality").cast("int").alias("label")
+    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = usable.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw").limit(max_training_rows)
     pooled = texts.join(F.broadcast(sample), "doc_id").mapInArrow(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.numbering import number_rows
-from skytally.plans.joins import join_null_safe
+from skytally.plans.joins import for_skew_join, join_null_safe
 from skytally.plans.lineage import LoopState, store
 
 TURNS_PER_ROW = 256
@@ -40,7 +40,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     originals = _units(_passages(messages).where("level = 0"))
     originals = originals.groupBy("conv_id", "unit").agg(F.min("turn").alias("source_turn"))
     quoted = _units(_passages(messages.where(F.col("text").contains(">"))).where("level > 0"))
-    matched = quoted.join(originals, ["conv_id", "unit"]).where("source_turn < turn").distinct()
+    matched = quoted.join(for_skew_join(originals), ["conv_id", "unit"]).where("source_turn < turn").distinct()
     votes = matched.groupBy(*_MESSAGE, "passage", "level", "source_turn").agg(F.sum("length").alias("weight"))
     best = votes.groupBy(*_MESSAGE, "passage", "level").agg(F.max(F.struct("weight", "source_turn")).alias("best"))
     return best.select(*_MESSAGE, "passage", "level", "best.source_turn", "best.weight")
@@ -62,7 +62,8 @@ def order_replies(messages: DataFrame) -> DataFrame:
     turns = messages.select(_MESSAGE).distinct().join(_with_threads(replies), _MESSAGE, "left")
     turns = turns.withColumn("thread", F.coalesce("thread", "turn"))
     turns = number_rows(turns, ["conv_id"], [F.col("thread").asc_nulls_last(), "turn"], "position")
-    placed = join_null_safe(messages.select(*_MESSAGE, "role", without_quotes("text").alias("content")), turns, _MESSAGE)
+    contents = messages.select(*_MESSAGE, "role", without_quotes("text").alias("content"))
+    placed = join_null_safe(contents, turns, _MESSAGE)
     return placed.select("conv_id", "position", "turn", "role", "content", "reply_to", "thread", "quotes").distinct()
 
 
