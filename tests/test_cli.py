@@ -66,12 +66,13 @@ def test_landing_fails_if_there_is_nothing_to_land(run):
 
 
 def test_checking_a_month_fails_unless_it_is_fit_to_load(run, tmp_path, capsys):
-    whole_month = csv_text(*(f"2024-01-{number:02d}" for number in range(1, 32)))
-    months = {"01": whole_month, "02": csv_text("2024-02-01"), "03": csv_text()}
+    january, april = (csv_text(*(f"2024-0{month}-{number:02d}" for number in range(1, 31))) for month in (1, 4))
+    with_tails = january.replace("\n", ",Z-1\n").replace("Z-1", "Tail_Number", 1)
+    months = {"01": with_tails, "02": csv_text("2024-02-01"), "03": csv_text(), "04": april}
     write_files(tmp_path / "lake", LOOKUP_FILES | {f"raw/flights/2024/{mm}.csv": text for mm, text in months.items()})
     run("check-month --year 2024 --month 1 --raw-root @lake")
     assert "verdict: load" in capsys.readouterr().out
-    for month, reason in [(2, "fails empty_days"), (3, "has no flights")]:
+    for month, reason in [(2, "fails empty_days"), (3, "has no flights"), (4, "fails lost_column")]:
         with pytest.raises(SystemExit, match=reason):
             run(f"check-month --year 2024 --month {month} --raw-root @lake")
 

@@ -1,14 +1,16 @@
 """Keeping stored tables right through reruns, crashes, late flights and reissues."""
 
 import itertools
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
 from skytally.landing.land import IncompleteDownload
-from skytally.loads import jobs, queries
+from skytally.loads import jobs, newest_flights, queries
 from skytally.loads.loaders import FILE_TOTALS, LOADERS, AppendingLoader, MergingLoader, TrackedLoader
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, UNKEYED_FLIGHTS, upsert_flights
 from skytally.months import FileMonth
+from skytally.operators.changes import newest_per_key
 from skytally.schema import DEST, ORIGIN
 from tests.building import (
     LOOKUP_FILES,
@@ -25,7 +27,7 @@ from tests.building import (
     snapshot,
     write_files,
 )
-from tests.comparing import flights_by_day, rows, shuffled_rows
+from tests.comparing import flights_by_day, plan_of, rows
 
 EVERY_LAYOUT = pytest.mark.parametrize("layout", [AppendingLoader, TrackedLoader, MergingLoader])
 
@@ -204,14 +206,23 @@ def test_an_upsert_that_dies_while_committing_loses_no_earlier_flight(spark, dat
 
 
 @pytest.mark.parametrize(("number", "rewritten"), [(999, set()), (1, {"period=20240108"})], ids=["new", "revised"])
-def test_one_late_report_neither_shuffles_nor_rewrites_its_month(spark, dataset, number, rewritten):
+def test_one_late_report_neither_shuffles_nor_rewrites_its_month(spark, dataset, monkeypatch, number, rewritten):
     month = [flight(f"2024-01-{1 + n % 31:02d}", Flight_Number_Reporting_Airline=n // 31) for n in range(3100)]
     upsert_flights(dataset, flights_of(spark, *month), "january")
-    files, stages = snapshot(dataset.location(NEWEST_FLIGHTS)), shuffled_rows(spark)
+    files, rewrite, ranked_rows = snapshot(dataset.location(NEWEST_FLIGHTS)), dataset.rewrite_partitions, []
 
+    def count_ranked(reports, *_order):
+        ranked_rows.append(reports.count())
+        return DEFAULT
+
+    def rewrite_without_shuffle(table, reports):
+        assert not table.rebalance and "hashpartitioning" not in plan_of(reports)
+        rewrite(table, reports)
+
+    monkeypatch.setattr(newest_flights, "newest_per_key", Mock(wraps=newest_per_key, side_effect=count_ranked))
+    monkeypatch.setattr(dataset, "rewrite_partitions", rewrite_without_shuffle)
     upsert_flights(dataset, flights_of(spark, flight(file=(2024, 3), Flight_Number_Reporting_Airline=number)), "march")
-    assert max(stages.values()) >= 3100
-    assert sum(count for stage, count in shuffled_rows(spark).items() if stage > max(stages)) < 50
+    assert ranked_rows == [1 + len(rewritten)]
     gone = files.items() - snapshot(dataset.location(NEWEST_FLIGHTS)).items()
     assert {name.split("/")[0] for name, _ in gone} == rewritten
     assert dataset.read(NEWEST_FLIGHTS).count() == 3101 - len(rewritten)
