@@ -31,7 +31,8 @@ _KEY_CHAR = r"[A-Za-z0-9_+/-]"
 _VALUE_CHAR = r"""[^\s"'`,;:=&?@()<>\[\]]"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _QUOTED_VALUE = r"""(?<=[=:][ \t]{0,3}["'])(?![a-z]{2,12}://)[^\s"']{8,}+(?=["'])"""
-_BARE_VALUE = rf"(?<=[=:][ \t]{{0,3}}){_VALUE_CHAR}{{8,}}+={{0,2}}"
+_NAMED_IN_PROSE = f"(?<= is )(?<=(?i:{'|'.join(CREDENTIAL_WORDS)}) is )"
+_BARE_VALUE = rf"(?:(?<=[=:][ \t]{{0,3}})|{_NAMED_IN_PROSE}){_VALUE_CHAR}{{8,}}+={{0,2}}"
 _LONG_TOKEN = rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?=[A-Z]?[a-z_+/-]*+[A-Z0-9])(?:\.?{_KEY_CHAR}++)++={{0,2}}"
 # The two tests in front are cheap, and rule out nearly every place in ordinary prose.
 CANDIDATE = rf"(?<![A-Za-z0-9])(?=[^ ]{{8}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
@@ -93,7 +94,9 @@ def _with_scores(rows: DataFrame, model: SecretModel) -> DataFrame:
     """Add the arrays `found`, of candidates in their context, their `scores`, and the `gaps` of text around them."""
 
     def in_context(each: Column) -> Column:
-        before, after = F.right(each["gap"], F.lit(CONTEXT_CHARS)), F.left(each["next_gap"], F.lit(CONTEXT_CHARS))
+        # A long variable name is a candidate itself, and still has to name the value after it.
+        before = F.right(F.concat(each["previous"], each["gap"]), F.lit(CONTEXT_CHARS))
+        after = F.left(each["next_gap"], F.lit(CONTEXT_CHARS))
         return F.struct(each["candidates"].alias("candidate"), before.alias("before"), after.alias("after"))
 
     def describe(each: Column) -> Column:
@@ -101,7 +104,8 @@ def _with_scores(rows: DataFrame, model: SecretModel) -> DataFrame:
         return _features(each["candidate"], each["before"], each["after"], path, model.dictionary)
 
     text, count = F.coalesce("text", F.lit("")), F.size("candidates")
-    neighbours = F.slice("gaps", 1, count).alias("gap"), F.slice("gaps", 2, count).alias("next_gap")
+    previous = F.slice(F.array_prepend("candidates", ""), 1, count).alias("previous")
+    neighbours = previous, F.slice("gaps", 1, count).alias("gap"), F.slice("gaps", 2, count).alias("next_gap")
     return (
         rows.withColumn("candidates", F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
         .withColumn("gaps", F.when(count > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
