@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import concatenated, expand, mix, octets, small_batches, starts_run
 from skytally.llm.suffixes import MAX_WINDOW, MIN_WINDOW, longest_previous_factors, minimizer_runs, substrings
 from skytally.llm.tables import identified_texts, later_copies, text_digest
-from skytally.plans.joins import broadcast_if_small
+from skytally.plans.joins import broadcast_if_small, for_skew_join
 from skytally.plans.lineage import store
 
 MIN_BYTES = 100
@@ -54,8 +54,9 @@ def remove_repeats(
     copies = store(later_copies(long_enough.select("doc_id", text_digest().alias("digest"))).select("doc_id"))
 
     firsts = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    minimizers = firsts.mapInArrow(partial(_list_minimizers, min_bytes), "doc_id long, minimizer long")
-    repeated = minimizers.join(minimizers.groupBy("minimizer").count().where("count > 1"), "minimizer")
+    minimizers = firsts.mapInArrow(partial(_list_minimizers, min_bytes), "doc_id long, minimizer long, n_runs long")
+    counts = minimizers.groupBy("minimizer").agg(F.sum("n_runs").alias("count"))
+    repeated = minimizers.join(for_skew_join(counts.where("count > 1")), "minimizer")
     wanted = repeated.groupBy("doc_id").agg(
         F.collect_list("minimizer").alias("repeated"),
         F.collect_list(F.when(F.col("count") > max_bucket_pieces, F.col("minimizer"))).alias("frequent"),
@@ -73,7 +74,10 @@ def remove_repeats(
 def _list_minimizers(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         runs = minimizer_runs(*concatenated(batch["text"]), window)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(runs.rows), "minimizer": runs.minimizers})
+        # In periodic text, every few windows are a run of their own with the same minimizer.
+        firsts = np.flatnonzero(starts_run(runs.rows, runs.minimizers))
+        doc_ids, n_runs = batch["doc_id"].take(runs.rows[firsts]), np.diff(firsts, append=len(runs.rows))
+        yield pa.record_batch({"doc_id": doc_ids, "minimizer": runs.minimizers[firsts], "n_runs": n_runs})
 
 
 def _deal_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
