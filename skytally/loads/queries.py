@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.flights import is_history
-from skytally.functions.predicates import is_one_of
 from skytally.landing.land import IncompleteDownload, land_lookups
 from skytally.loads import star_schema
 from skytally.loads.jobs import backfill, monthly_run
@@ -15,7 +14,6 @@ from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.loads.publish import publish
 from skytally.months import FIRST_DAY_AFTER_HISTORY, FIRST_MONTHLY_LOAD, MONTHLY_LOADS, FileMonth
 from skytally.plans.lineage import work_folder
-from skytally.plans.partitions import partitions_in
 from skytally.schema import ALL_SERIES, FILE_COLUMNS, FLIGHT_KEY, MEASURES, REVISABLE_COLUMNS
 from skytally.series.totals import summed_measures
 from skytally.sinks.datasets import CatalogDataset, open_dataset, scratch_dataset
@@ -82,8 +80,7 @@ def merge_months_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
     flights, lookups = read_flights(spark, data_dir), read_lookups(spark, data_dir)
     loader = MergingLoader(scratch_dataset(spark))
     loader.rebuild(flights.where(is_history()), lookups)
-    for file in sorted(partitions_in(flights.where(~is_history()), FILE_COLUMNS)):
-        loader.add(flights.where(is_one_of(FILE_COLUMNS, [file])), lookups)
+    loader.add_one_by_one(flights.where(~is_history()), lookups)
     return loader.read()
 
 

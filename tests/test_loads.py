@@ -251,7 +251,7 @@ def test_a_merge_opens_no_unrelated_totals(dataset, lookups, history, january, t
 def test_later_files_are_merged_one_by_one_and_oldest_first(spark, sample_dir, monkeypatch):
     merged = []
     monkeypatch.setattr(MergingLoader, "rebuild", lambda *_: None)
-    monkeypatch.setattr(MergingLoader, "add", lambda _, flights, __: merged.append(set(rows(flights, "file_month"))))
+    monkeypatch.setattr(MergingLoader, "_merge", lambda _, totals, **__: merged.append(set(rows(totals, "file_month"))))
     queries.merge_months_into_series(spark, sample_dir)
     assert merged == [{(month,)} for month in range(1, 7)]
 
