@@ -1,31 +1,85 @@
-"""Random forests that Spark ML trains and plain SQL applies, so that they can score the elements of an array."""
+"""Random forests as a table of nodes that a small SQL expression walks, so they can score the elements of an array."""
 
-import re
-from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 N_TREES = 25
 MAX_DEPTH = 10
 
-# A split or a leaf in a tree's description, which lists its nodes depth first.
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<label>\S+)")
+_MIN_LEAF_ROWS = 3
+_FEATURES_TRIED = 0.4
 
 
-def train_forest(examples: DataFrame, variable: str, seed: int = 0) -> str:
-    """Fit a `label` of 0 or 1 to an array of `features`. Gives SQL for the share of trees that vote 1 on `variable`."""
-    trainer = RandomForestClassifier(numTrees=N_TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=3, seed=seed)
-    trainer.setFeatureSubsetStrategy("0.4")
-    forest = trainer.fit(examples.select(array_to_vector("features").alias("features"), "label"))
-    nodes = _NODE.finditer(forest.toDebugString)
-    return f"({' + '.join(_tree_sql(nodes, variable) for _ in range(N_TREES))}) / {N_TREES}"
+class Node(NamedTuple):
+    """A row goes on to the next node if its feature is at most the threshold, and else to the node `above`.
 
+    A leaf leads to itself. `share` is that of the label 1 among the rows that reached the node.
+    """
 
-def _tree_sql(nodes: Iterator[re.Match], variable: str) -> str:
-    node = next(nodes)
-    if node["label"]:
-        return str(int(float(node["label"])))
-    below, above = _tree_sql(nodes, variable), _tree_sql(nodes, variable)
-    return f"CASE WHEN {variable}[{node['feature']}] <= {node['threshold']}D THEN {below} ELSE {above} END"
+    feature: int
+    threshold: float
+    above: int
+    share: float
+
+
+class Forest(NamedTuple):
+    """The nodes of all trees, each tree depth first, and where the trees begin."""
+
+    nodes: list[Node]
+    roots: list[int]
+
+    def score(self, features: Column) -> Column:
+        """The mean over the trees of the share in the leaf that an array of features reaches."""
+        feature, threshold, above, share = map(_constants, zip(*self.nodes), (np.int32, float, np.int32, float))
+
+        def descend(at: Column, _level: Column) -> Column:
+            return F.when(features[feature[at]] <= threshold[at], at + 1).otherwise(above[at])
+
+        def add_tree(total: Column, root: Column) -> Column:
+            return total + share[F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), root, descend)]
+
+        return F.aggregate(_constants(self.roots, np.int32), F.lit(0.0), add_tree) / len(self.roots)
+
+
+def train_forest(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Forest:
+    """Grow each tree on a bootstrap sample of the rows. Without any rows, every score is 1."""
+    if not len(labels):
+        return Forest([Node(0, -np.inf, 0, 1.0)], [0])
+    random, forest = np.random.default_rng(seed), Forest([], [])
+
+    def grow(rows: np.ndarray, depth: int) -> None:
+        at, share = len(forest.nodes), round(labels[rows].mean(), 3)
+        forest.nodes.append(Node(0, -np.inf, at, share))
+        if depth < MAX_DEPTH and np.ptp(labels[rows]) and (split := _best_split(features[rows], labels[rows], random)):
+            is_below = features[rows, split[0]] <= split[1]
+            grow(rows[is_below], depth + 1)
+            forest.nodes[at] = Node(*split, len(forest.nodes), share)
+            grow(rows[~is_below], depth + 1)
+
+    for _ in range(N_TREES):
+        forest.roots.append(len(forest.nodes))
+        grow(random.integers(len(labels), size=len(labels)), 0)
+    return forest
+
+
+def _best_split(features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple[int, float] | None:
+    """Among some of the features that vary, the feature and threshold that leave the least Gini impurity."""
+    n_below = np.arange(1, len(labels))
+    n_above, splits = len(labels) - n_below, []
+    varying = random.permutation(np.flatnonzero(np.ptp(features, axis=0)))
+    for feature in varying[: int(np.ceil(_FEATURES_TRIED * features.shape[1]))]:
+        order = np.argsort(features[:, feature])
+        values, ones_below = features[order, feature], np.cumsum(labels[order])[:-1]
+        purity = ones_below**2 / n_below + (labels.sum() - ones_below) ** 2 / n_above
+        purity[(values[:-1] == values[1:]) | (np.minimum(n_below, n_above) < _MIN_LEAF_ROWS)] = 0
+        if purity[best := purity.argmax()]:
+            splits.append((purity[best], feature, values[best : best + 2].mean()))
+    return max(splits)[1:] if splits else None
+
+
+def _constants(values, kind: type) -> Column:
+    """An array that is a single literal. From a list, Spark would make one expression per value."""
+    return F.lit(np.array(values, kind))

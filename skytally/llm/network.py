@@ -46,8 +46,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     logits = np.zeros(len(labels))
     for fold in np.unique(folds):
         unseen = folds == fold
-        logits[unseen] = _train(features[~unseen], labels[~unseen], seed).logits(features[unseen])
-    return replace(_train(features, labels, seed), temperature=best_temperature(logits, labels))
+        logits[unseen] = _train(features, labels, np.flatnonzero(~unseen), seed).logits(features[unseen])
+    return replace(_train(features, labels, np.arange(len(labels)), seed), temperature=best_temperature(logits, labels))
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -58,19 +58,19 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
-def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
-    """Minimise the penalised log loss by Adam, with a learning rate that falls to zero."""
+def _train(features: np.ndarray, labels: np.ndarray, seen: np.ndarray, seed: int) -> Network:
+    """Minimise the penalised log loss on the rows `seen` by Adam, with a learning rate that falls to zero."""
     random = np.random.default_rng(seed)
-    centre, scale = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 1e-4)
-    inputs, width = (features - centre) / scale, features.shape[1]
+    centre, width = features.mean(axis=0, dtype=float), features.shape[1]
+    scale = np.maximum([column.std(dtype=float) for column in features.T], 1e-4)
     first, second = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), random.normal(0, 0.1, HIDDEN_UNITS)
     weights = [first, np.zeros(HIDDEN_UNITS), second, np.zeros(1)]
     means, squares = [np.zeros_like(each) for each in weights], [np.zeros_like(each) for each in weights]
-    penalty = min(_PRIOR_PRECISION / len(labels), 0.1)
+    penalty = min(_PRIOR_PRECISION / len(seen), 0.1)
 
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        batch = inputs[rows]
+        rows = seen[random.integers(len(seen), size=_BATCH_ROWS)]
+        batch = (features[rows] - centre) / scale
         hidden, logits = _forward(weights, batch)
         errors = (_sigmoid(logits) - labels[rows]) / _BATCH_ROWS
         passed_back = np.outer(errors, second) * (hidden > 0)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -59,9 +60,19 @@ def train_quality_model(
     pooled = texts.join(F.broadcast(sample), "doc_id").mapInArrow(
         partial(_pool_examples, vectors), "draw long, label int, features array<float>"
     )
-    examples = pooled.groupBy("draw", "label").agg(F.min("features").alias("features")).toArrow().sort_by("draw")
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), seed))
+    features, known = _fetch(pooled.groupBy("draw", "label").agg(F.min("features").alias("features")))
+    pa.default_memory_pool().release_unused()
+    return QualityModel(vectors, fit_network(features, known, seed))
+
+
+def _fetch(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels in the order of the draws, with no copy besides the one that puts them in order."""
+    table = examples.toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    features = np.empty((len(table), N_FEATURES), np.float32)
+    for place, row in zip(np.argsort(order), table["features"]):
+        features[place] = row.values
+    return features, table["label"].to_numpy()[order]
 
 
 def _pool_examples(vectors: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,17 @@
 """Find and redact credentials. A broad pattern proposes candidates, and a random forest removes false positives.
 
-Everything is a Spark SQL expression over one row, so a scan runs no Python and shuffles nothing.
+A scan is one Spark SQL expression over each row, so it runs no Python and shuffles nothing.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.forest import train_forest
+from skytally.llm.forest import Forest, train_forest
 from skytally.llm.secret_words import (
     CHECKSUM_WORDS,
     CONFIG_PATHS,
@@ -20,7 +21,6 @@ from skytally.llm.secret_words import (
     KEY_PREFIXES,
     SAMPLE_WORDS,
 )
-from skytally.plans.lineage import staged
 
 MAX_TRAINING_ROWS = 100_000
 MIN_SCORE = 0.5
@@ -40,9 +40,9 @@ CANDIDATE = rf"(?<![A-Za-z0-9])(?=[^ ]{{8}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A trained forest, as SQL over an array named `features`, and the dictionary that its features were made with."""
+    """A trained forest, and the dictionary that its features were made with."""
 
-    forest: str
+    forest: Forest
     dictionary: Sequence[str]
 
 
@@ -59,9 +59,9 @@ def train_secret_model(
     labelled = findings.select(columns).where("candidate != '' AND is_secret IS NOT NULL")
     sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_training_rows)
     features = _features(*(F.coalesce(name, F.lit("")) for name in columns[:4]), dictionary)
-    label = F.col("is_secret").cast("double").alias("label")
-    with staged(sample.select(features.alias("features"), label)) as examples:
-        return SecretModel("1D" if examples.isEmpty() else train_forest(examples, "features"), dictionary)
+    examples = sample.select(features, F.col("is_secret").cast("int")).collect()
+    forest = train_forest(np.array([row[0] for row in examples]), np.array([row[1] for row in examples]))
+    return SecretModel(forest, dictionary)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str, min_score: float = MIN_SCORE) -> DataFrame:
@@ -111,7 +111,7 @@ def _with_scores(rows: DataFrame, model: SecretModel) -> DataFrame:
         .withColumn("gaps", F.when(count > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
         .withColumn("found", F.transform(F.arrays_zip("candidates", *neighbours), in_context))
         .withColumn("described", F.transform("found", describe))
-        .withColumn("scores", F.expr(f"transform(described, features -> {model.forest})"))
+        .withColumn("scores", F.transform("described", model.forest.score))
     )
 
 
