@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import text_slices
 from skytally.llm.tokens import BETWEEN_SPACES, count_tokens
 from skytally.operators.numbering import number_rows
-from skytally.plans.joins import broadcast_if_few, broadcast_if_small, join_null_safe
+from skytally.plans.joins import broadcast_if_small, join_null_safe
 from skytally.plans.lineage import store
 
 MAX_REPEATS = 3
@@ -26,8 +26,6 @@ FAN_IN = 1024
 # The root has to round its last fraction alone. It draws again while that misses the target by more than this share.
 _ROOT_TOLERANCE = 0.001
 _ROOT_DRAWS = 32
-# With its null-safe keys, a planned document takes about 100 bytes of a broadcast.
-_BROADCAST_PLAN_ROWS = 100_000
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -102,7 +100,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs` as often as planned. The column `copy` counts from 1 and replaces one of that name."""
     chosen = store(plan.where("copies > 0").select("doc_id", "source", F.col("copies").alias("copy")))
-    planned = join_null_safe(docs.drop("copy"), broadcast_if_few(chosen, _BROADCAST_PLAN_ROWS), ["doc_id", "source"])
+    # A plan grows with the corpus, so it is never broadcast.
+    planned = join_null_safe(docs.drop("copy"), chosen.hint("merge"), ["doc_id", "source"])
     return planned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
 
 
