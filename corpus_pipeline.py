@@ -16,6 +16,7 @@ from skytally.plans.lineage import LoopState
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged like an empty one."""
+    _use_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~quality.is_held_out())
     model = quality.train_quality_model(docs, labels)
     return docs.select(*DOCUMENT_COLUMNS).where(model.score("text") >= quality.MIN_SCORE)
@@ -23,11 +24,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of documents that share 80% of their 5-word shingles. Those without words or id all stay."""
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item. Those without text or id stay."""
+    _use_small_batches(spark)
     overlaps = decontamination.benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), overlaps)
 
@@ -42,11 +45,17 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources weigh 5, 2, 1 in turn, and number each `copy`. Empty ones go."""
+    _use_small_batches(spark)
     sizes = mixing.document_sizes(docs)
     plan = mixing.plan_mix(sizes, mixing.source_targets(sizes, mixing.cyclic_weights(sizes)))
     return mixing.apply_mix(docs.select(*DOCUMENT_COLUMNS), plan)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Python workers outlive a stage and keep the memory of their largest batch, 64 MB of text by default."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 STAGES = [
     ("quality_classifier", keep_good_quality),
     ("minhash_near_dedup", keep_one_of_each_group),
