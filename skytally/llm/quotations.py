@@ -50,18 +50,19 @@ def order_replies(messages: DataFrame) -> DataFrame:
     """Per distinct message: `conv_id`, `position`, `turn`, `role`, `content`, `reply_to`, `thread` and `quotes`.
 
     A message replies to the source of its least nested quote, and among those to the weightiest. One that replies
-    to none opens a thread, named by its turn. Positions count from 1 and go thread by thread, each in the order of
-    turns, so a conversation without quotes keeps its order. `content` is the text without quotes; null stays null.
-    Equal rows count once, other rows with the same turn share its position, and null turns come last. Rows without
-    `conv_id` form one conversation without links. Other columns are ignored.
+    to none opens a thread, named by its turn. Positions count from 1 and go thread by thread, depth first: a message
+    is followed by its replies in the order of turns, each with its own. So a conversation without quotes keeps its
+    order. `content` is the text without quotes; null stays null. Equal rows count once, other rows with the same
+    turn share its position, and null turns come last. Rows without `conv_id` form one conversation without links.
+    Other columns are ignored.
     """
     answered = F.max(F.struct(-F.col("level"), "weight", "source_turn"))["source_turn"]
     quotes = F.sort_array(F.collect_set(F.struct("level", "source_turn")))
     replies = store(link_quotes(messages).groupBy(_MESSAGE).agg(answered.alias("reply_to"), quotes.alias("quotes")))
 
-    turns = messages.select(_MESSAGE).distinct().join(_with_threads(replies), _MESSAGE, "left")
-    turns = turns.withColumn("thread", F.coalesce("thread", "turn"))
-    turns = number_rows(turns, ["conv_id"], [F.col("thread").asc_nulls_last(), "turn"], "position")
+    turns = messages.select(_MESSAGE).distinct().join(replies, _MESSAGE, "left")
+    turns = turns.join(_places_in_threads(replies), _MESSAGE, "left").withColumn("thread", F.coalesce("thread", "turn"))
+    turns = number_rows(turns, ["conv_id"], [F.asc_nulls_last("thread"), F.asc_nulls_first("place")], "position")
     contents = messages.select(*_MESSAGE, "role", without_quotes("text").alias("content"))
     placed = join_null_safe(contents, turns, _MESSAGE)
     return placed.select("conv_id", "position", "turn", "role", "content", "reply_to", "thread", "quotes").distinct()
@@ -96,14 +97,37 @@ def _units(passages: DataFrame) -> DataFrame:
     return units.withColumns({"unit": F.xxhash64("words"), "length": F.length("words")}).drop("words")
 
 
-def _with_threads(replies: DataFrame) -> DataFrame:
-    """Follow each reply back to the turn that opened its `thread`, doubling the distance with every step."""
-    state = LoopState(replies.sparkSession)
-    replies = replies.withColumn("thread", F.col("reply_to"))
+def _places_in_threads(replies: DataFrame) -> DataFrame:
+    """Per reply, the turn that opened its `thread` and its depth-first `place` there, counted from 1.
+
+    Each step of the walk points back twice as far with every pass, and counts the replies that it passes, until it
+    rests on the opening turn. A thread of n messages takes about log n passes, however deep or wide it is.
+    """
+    state, steps = LoopState(replies.sparkSession), _walk(replies)
+    steps = state.advance(steps.withColumn("place", F.col("step.enters").cast("long")))
     while True:
-        above = replies.select(*_MESSAGE, "thread").toDF("conv_id", "thread", "further")
-        jumped = replies.join(above, ["conv_id", "thread"], "left")
-        jumped = state.advance(jumped.withColumn("thread", F.coalesce("further", "thread")))
-        replies = jumped.drop("further")
-        if jumped.where("further IS NOT NULL").isEmpty():
-            return replies
+        jumped = steps.join(steps.toDF("conv_id", "back", "further", "passed"), ["conv_id", "back"], "left")
+        moved = {"back": F.coalesce("further", "back"), "place": F.col("place") + F.zeroifnull("passed")}
+        jumped = state.advance(jumped.withColumns(moved).drop("further"))
+        steps = jumped.select(steps.columns)
+        if jumped.where("passed IS NOT NULL").isEmpty():
+            return steps.where("step.enters").selectExpr("conv_id", "step.turn", "back.turn AS thread", "place")
+
+
+def _walk(replies: DataFrame) -> DataFrame:
+    """The Euler tour of each thread: a `step` into and one out of every reply, each pointing `back` to the last."""
+
+    def step(turn: str, enters: bool) -> Column:
+        return F.struct(F.col(turn).alias("turn"), F.lit(enters).alias("enters"))
+
+    def link(enters: bool, out_of: str, or_into: str) -> Column:
+        back = F.when(F.col(out_of).isNotNull(), step(out_of, False)).otherwise(step(or_into, True))
+        return F.struct(step("turn", enters).alias("step"), back.alias("back"))
+
+    answered = ["conv_id", "reply_to"]
+    siblings = number_rows(replies.select(*answered, "turn"), answered, ["turn"], "nth")
+    elders = siblings.selectExpr(*answered, "nth + 1 AS nth", "turn AS elder")
+    last_replies = replies.groupBy(answered).agg(F.max("turn")).toDF(*_MESSAGE, "last_reply")
+    relatives = siblings.join(elders, [*answered, "nth"], "left").join(last_replies, _MESSAGE, "left")
+    links = link(True, out_of="elder", or_into="reply_to"), link(False, out_of="last_reply", or_into="turn")
+    return relatives.select("conv_id", F.inline(F.array(*links)))

@@ -1,5 +1,6 @@
 """Linking and removing quotes. The chat turns are made up for the tests."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -64,6 +65,28 @@ def test_long_threads_are_numbered_across_tasks_and_cut_into_parts(spark, config
     assert parts == [(0, list(range(0, 24, 2))), (1, list(range(1, 24, 2)))]
 
 
+def test_branching_threads_are_laid_out_depth_first(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng, later = random.Random(4), range(1, 60)
+    star, comb = [0 for _ in later], [(turn - 1) // 2 * 2 for turn in later]
+    forest = [rng.choice([None, *range(max(0, turn - 9), turn)]) for turn in later]
+    conversations = [[None, *parents] for parents in (star, comb, forest)]
+
+    def depth_first(parents, answered=None):
+        for turn, parent in enumerate(parents):
+            if parent == answered:
+                yield turn
+                yield from depth_first(parents, turn)
+
+    messages = [
+        (conv_id, turn, "user", f"> Message {parent}.\nMessage {turn}.")
+        for conv_id, parents in enumerate(conversations)
+        for turn, parent in enumerate(parents)
+    ]
+    found = rows(build_conversations(messages_of(spark, messages)), "conv_id", "messages.turn")
+    assert found == [(conv_id, list(depth_first(parents))) for conv_id, parents in enumerate(conversations)]
+
+
 def test_no_messages(spark):
     assert rows(build_conversations(messages_of(spark, []))) == []
 
