@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skytally.llm import warc
 from skytally.llm.arc import ArcRecord, DamagedArchive, read_arc_records
+from skytally.plans.joins import for_skew_join
 from skytally.plans.lineage import staged, store
 from skytally.storage import folders
 from skytally.storage.task_files import TaskFiles
@@ -75,7 +76,7 @@ def convert_archives(
 
     with staged(responses) as responses, folders.TemporaryFolder(spark, warc_folder) as drafts:
         firsts = responses.groupBy("payload_digest").agg(F.min("record").alias("first"), F.count("*").alias("count"))
-        later = responses.join(firsts.where("count > 1"), "payload_digest").where("record != first")
+        later = responses.join(for_skew_join(firsts.where("count > 1")), "payload_digest").where("record != first")
         revisit = F.struct("record.offset", F.col("first").dropFields("precedence").alias("first"))
         revisits = later.groupBy("record.name").agg(F.collect_list(revisit).alias("revisits"))
         # The rows are tiny but each is a file's work, so Spark must not merge them into a few tasks.

@@ -18,7 +18,7 @@ from skytally.llm.arrays import expand, small_batches
 from skytally.llm.tables import identified_texts
 from skytally.llm.tiling import Tile, greedy_tiles
 from skytally.llm.tokens import ALPHANUMERIC, Hashes, hash_tokens, hash_windows
-from skytally.plans.joins import broadcast_if_few, broadcast_if_small
+from skytally.plans.joins import broadcast_if_few, broadcast_if_small, for_skew_join
 from skytally.plans.lineage import staged, store
 
 MIN_MATCH = 4
@@ -90,7 +90,7 @@ def _promising_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, min_cove
         return n_covered / F.col("n_tokens") >= min_coverage
 
     is_common = F.col("count") > _COMMON_SEED_COUNT
-    counted = seeds.join(seeds.groupBy("seed").count(), "seed")
+    counted = seeds.join(for_skew_join(seeds.groupBy("seed").count()), "seed")
     boilerplate = counted.groupBy("item").agg(covered(F.when(is_common, F.col("position"))).alias("n_common"))
     suffices = is_enough(F.col("n_common"))
     needed = counted.join(boilerplate, "item").where(suffices | ~is_common)
