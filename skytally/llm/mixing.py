@@ -6,7 +6,7 @@ both expectations and the source's total. A group of documents leaves one fracti
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +67,18 @@ def source_targets(
         words_per_weight = raised
 
 
-def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int = FAN_IN) -> DataFrame:
+def plan_mix(
+    sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int = FAN_IN, unbiased: bool = False
+) -> DataFrame:
     """Per document: `doc_id`, `size`, `source_size`, `target`, the words `taken`, `source` and `copies`.
 
     `copies` is target / source_size, rounded down or up; a document without words gets none. A source's taken words
     miss its target by at most half the size of one document. The result depends on the rows and the seed alone, not
     on their order or partitioning. A node of the tree holds about `fan_in` documents, however large the source.
+
+    To come that close, a source's root keeps the best of several draws, which can favour or slight a document that
+    is a large part of its source. With `unbiased` it draws once and rounds its last fraction by lot: every expected
+    number of copies is then exact, and a source may miss its target by up to a whole document.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -90,7 +96,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
         settled.append(level.where("copies = floor(copies)"))
         rising = level.where("copies != floor(copies)").withColumn("node", F.floor(F.col("node") / fan_in))
         width = -(-width // fan_in)
-    settled.append(rising.unionByName(reserve).groupBy("source").applyInArrow(_round_root, rows.schema))
+    round_root = _round_root_by_lot if unbiased else _round_root
+    settled.append(rising.unionByName(reserve).groupBy("source").applyInArrow(round_root, rows.schema))
 
     plan = reduce(DataFrame.unionByName, settled).withColumn("copies", F.col("copies").cast("long"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -126,26 +133,35 @@ def pivotal_rounding(values: np.ndarray, sizes: np.ndarray, random: np.random.Ge
 
 
 def _round_node(node: pa.Table) -> pa.Table:
-    node, draw_copies = _prepare(node)
-    return _with_copies(node, draw_copies())
+    node, random = _prepare(node)
+    return _with_copies(node, _draw_copies(node, random))
+
+
+def _round_root_by_lot(node: pa.Table) -> pa.Table:
+    node, random = _prepare(node)
+    wholes, fractions = np.divmod(_draw_copies(node, random), 1)
+    return _with_copies(node, wholes + (random.random() < fractions))
 
 
 def _round_root(node: pa.Table) -> pa.Table:
-    node, draw_copies = _prepare(node)
+    node, random = _prepare(node)
     attempts = []
     for _ in range(_ROOT_DRAWS):
-        copies = draw_copies()
+        copies = _draw_copies(node, random)
         attempts.append((abs((copies.round() - copies) @ node["size"].to_numpy()), copies.round()))
         if attempts[-1][0] <= _ROOT_TOLERANCE * node["target"][0].as_py():
             break
     return _with_copies(node, min(attempts, key=lambda attempt: attempt[0])[1])
 
 
-def _prepare(node: pa.Table) -> tuple[pa.Table, partial]:
-    """The node with its longest documents first, and a function that rounds it with draws that its members fix."""
+def _prepare(node: pa.Table) -> tuple[pa.Table, np.random.Generator]:
+    """The node with its longest documents first, and a generator whose draws its members fix."""
     node = node.sort_by([("size", "descending"), ("draw", "ascending")])
-    random = np.random.default_rng(node["draw"].to_numpy().view(np.uint64).sum())
-    return node, partial(pivotal_rounding, node["copies"].to_numpy(), node["size"].to_numpy(), random)
+    return node, np.random.default_rng(node["draw"].to_numpy().view(np.uint64).sum())
+
+
+def _draw_copies(node: pa.Table, random: np.random.Generator) -> np.ndarray:
+    return pivotal_rounding(node["copies"].to_numpy(), node["size"].to_numpy(), random)
 
 
 def _with_copies(node: pa.Table, copies: np.ndarray) -> pa.Table:

@@ -67,6 +67,15 @@ def test_a_deep_tree_is_as_exact_and_does_not_depend_on_partitions(spark):
     assert_near_targets(first)
 
 
+def test_an_unbiased_plan_gives_a_dominant_document_its_exact_chance(spark):
+    sizes = spark.range(3000).selectExpr("id AS doc_id", "string(id div 3) AS source", "if(id % 3 = 0, 900, 5) AS size")
+    targets = source_targets(sizes, cyclic_weights(sizes, [1.0]), share=0.3)
+    plan = plan_mix(sizes, targets, unbiased=True).collect()
+    assert {row.copies for row in plan} == {0, 1}
+    for size in (900, 5):
+        assert np.mean([row.copies for row in plan if row.size == size]) == pytest.approx(0.3, abs=0.05)
+
+
 def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
     docs = stored_rows(sample_dir, "documents", "doc_id", "source", "text")
     sizes, totals = {doc_id: len(text.encode().split()) for doc_id, _, text in docs}, Counter()
