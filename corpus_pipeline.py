@@ -13,6 +13,8 @@ from skytally.llm.secret_examples import example_findings
 from skytally.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from skytally.plans.lineage import LoopState
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged like an empty one."""
@@ -53,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Python workers outlive a stage and keep the memory of their largest batch, 64 MB of text by default."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    spark.conf.set(_BATCH_BYTES, 8 << 20)
 
 
 STAGES = [
@@ -67,8 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    state = LoopState(spark)
+    state, batch_bytes = LoopState(spark), spark.conf.get(_BATCH_BYTES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = state.advance(stage(spark, docs, sf_dir))
+    try:
+        for _, stage in STAGES:
+            docs = state.advance(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(_BATCH_BYTES, batch_bytes)
     return docs
