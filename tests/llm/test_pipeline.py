@@ -71,8 +71,10 @@ def test_the_mix_keeps_the_size_of_the_corpus(results):
     assert {(row.doc_id, row.text) for row in results[4]} < {(row.doc_id, row.text) for row in results[3]}
 
 
-def test_empty_tables_give_an_empty_mix(spark, tmp_path):
+def test_empty_tables_give_an_empty_mix_and_the_session_keeps_its_batch_size(spark, tmp_path, configure):
+    configure(batch_bytes := "spark.sql.execution.arrow.maxBytesPerBatch", "12345678")
     for name in ("documents", "labels", "benchmark"):
         literal_table(spark, [], CORPUS_COLUMNS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     mixed = run(spark, str(tmp_path))
     assert mixed.columns == [*DOCUMENT_COLUMNS, "copy"] and rows(mixed) == []
+    assert spark.conf.get(batch_bytes) == "12345678"
