@@ -16,11 +16,13 @@ TURNS_PER_ROW = 256
 
 _MESSAGE = ["conv_id", "turn"]
 _FENCED_CODE = r"^```(?s:.*?)^```"
-_ATTRIBUTION = r"^.{0,200}\b(?:wrote|writes|said):[ \t]*\R++(?=[ \t]*>)"
+# Looking ahead for the quote first spares other lines the search for the verb.
+_ATTRIBUTION = r"^(?=.*+\R++[ \t]*>).{0,200}\b(?:wrote|writes|said):[ \t]*\R++"
 _QUOTED_LINE = r"^[ \t]*>.*\R?"
 # Consecutive lines that begin with the same number of quote marks.
 _PASSAGE = r"(?m)^(>*+).*(?:\R\1(?!>).*)*+"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+# White space after the end of a sentence, or a blank line.
+_SENTENCE_END = r"\s(?:(?<=[.!?]\s)\s*|(?<=\n)\s*\n)"
 
 
 def without_quotes(text: Column | str) -> Column:
@@ -56,16 +58,7 @@ def order_replies(messages: DataFrame) -> DataFrame:
     turn share its position, and null turns come last. Rows without `conv_id` form one conversation without links.
     Other columns are ignored.
     """
-    answered = F.max(F.struct(-F.col("level"), "weight", "source_turn"))["source_turn"]
-    quotes = F.sort_array(F.collect_set(F.struct("level", "source_turn")))
-    replies = store(link_quotes(messages).groupBy(_MESSAGE).agg(answered.alias("reply_to"), quotes.alias("quotes")))
-
-    turns = messages.select(_MESSAGE).distinct().join(replies, _MESSAGE, "left")
-    turns = turns.join(_places_in_threads(replies), _MESSAGE, "left").withColumn("thread", F.coalesce("thread", "turn"))
-    turns = number_rows(turns, ["conv_id"], [F.asc_nulls_last("thread"), F.asc_nulls_first("place")], "position")
-    contents = messages.select(*_MESSAGE, "role", without_quotes("text").alias("content"))
-    placed = join_null_safe(contents, turns, _MESSAGE)
-    return placed.select("conv_id", "position", "turn", "role", "content", "reply_to", "thread", "quotes").distinct()
+    return _placed_messages(messages).distinct()
 
 
 def build_conversations(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
@@ -73,10 +66,24 @@ def build_conversations(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW)
 
     A conversation of more than `turns_per_row` turns goes on in further parts, which are numbered from 0.
     """
-    ordered = order_replies(messages)
+    ordered = _placed_messages(messages)
     part = F.floor((F.col("position") - 1) / turns_per_row).alias("part")
     message = F.struct(*ordered.drop("conv_id").columns)
-    return ordered.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    return ordered.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+
+
+def _placed_messages(messages: DataFrame) -> DataFrame:
+    """The rows of `order_replies`, with repeats. Texts are shuffled only once, when their positions are known."""
+    answered = F.max(F.struct(-F.col("level"), "weight", "source_turn"))["source_turn"]
+    quotes = F.sort_array(F.collect_set(F.struct("level", "source_turn")))
+    replies = store(link_quotes(messages).groupBy(_MESSAGE).agg(answered.alias("reply_to"), quotes.alias("quotes")))
+
+    turns = messages.select(_MESSAGE).distinct().join(replies, _MESSAGE, "left")
+    turns = turns.join(_places_in_threads(replies), _MESSAGE, "left").withColumn("thread", F.coalesce("thread", "turn"))
+    turns = number_rows(turns, ["conv_id"], [F.asc_nulls_last("thread"), F.asc_nulls_first("place")], "position")
+    contents = messages.select(*_MESSAGE, "role", without_quotes("text").alias("content"))
+    placed = join_null_safe(contents, turns, _MESSAGE)
+    return placed.select("conv_id", "position", "turn", "role", "content", "reply_to", "thread", "quotes")
 
 
 def _passages(messages: DataFrame) -> DataFrame:

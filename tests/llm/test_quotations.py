@@ -87,6 +87,12 @@ def test_branching_threads_are_laid_out_depth_first(spark, configure):
     assert found == [(conv_id, list(depth_first(parents))) for conv_id, parents in enumerate(conversations)]
 
 
+def test_a_repeated_row_stands_once_in_its_conversation(spark):
+    messages = [(1, 0, "user", "Hello."), (1, 1, None, "> Hello.\nHi."), (1, 2, "user", None)] * 3
+    built = build_conversations(messages_of(spark, messages))
+    assert rows(built, "messages.content", "messages.reply_to") == [(["Hello.", "Hi.", None], [None, 0, None])]
+
+
 def test_no_messages(spark):
     assert rows(build_conversations(messages_of(spark, []))) == []
 
