@@ -58,8 +58,8 @@ def remove_repeats(
     counts = minimizers.groupBy("minimizer").agg(F.sum("n_runs").alias("count"))
     repeated = minimizers.join(for_skew_join(counts.where("count > 1")), "minimizer")
     wanted = repeated.groupBy("doc_id").agg(
-        F.collect_list("minimizer").alias("repeated"),
-        F.collect_list(F.when(F.col("count") > max_bucket_pieces, F.col("minimizer"))).alias("frequent"),
+        F.collect_set("minimizer").alias("repeated"),
+        F.collect_set(F.when(F.col("count") > max_bucket_pieces, F.col("minimizer"))).alias("frequent"),
     )
     pieces = texts.join(wanted, "doc_id").mapInArrow(partial(_deal_pieces, min_bytes), _PIECES)
     buckets = pieces.repartition("bucket").sortWithinPartitions("bucket")
@@ -149,6 +149,16 @@ def _corpus_order(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _distinct_pieces(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Each piece once, and its rank in the corpus. Those of a repeated row precede no other, so they would pile up."""
+    positions = _corpus_order(pieces["doc_id"].to_numpy(), pieces["start"].to_numpy())
+    if positions.max() == len(pieces):
+        return pieces, positions
+    numbered = pa.table(pieces).append_column("row", pa.array(np.arange(len(pieces))))
+    firsts = np.sort(numbered.group_by(pieces.schema.names, use_threads=False).aggregate([("row", "min")])["row_min"])
+    return pieces.take(firsts), positions[firsts]
+
+
 def _settle_whole_pieces(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """Drop the bytes of pieces whose first suffix has a previous factor up to their end, and put these in front.
 
@@ -159,14 +169,14 @@ def _settle_whole_pieces(pieces: pa.RecordBatch) -> pa.RecordBatch:
     settled, pieces = pieces.filter(was_settled), pieces.filter(pc.invert(was_settled))
     if not len(pieces):
         return settled
+    pieces, positions = _distinct_pieces(pieces)
     data, offsets = concatenated(pieces["bytes"])
     lengths = np.diff(offsets)
     suffixes = substrings(data, lengths.max())[offsets[:-1]]
     suffixes *= np.arange(lengths.max()) < lengths[:, None]
-    doc_ids, starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
-    is_matched = longest_previous_factors(suffixes, lengths, _corpus_order(doc_ids, starts)) == lengths
+    is_matched = longest_previous_factors(suffixes, lengths, positions) == lengths
 
-    matched = pieces.set_column(0, "bucket", pa.array(doc_ids + starts))
+    matched = pieces.set_column(0, "bucket", pa.array(pieces["doc_id"].to_numpy() + pieces["start"].to_numpy()))
     matched = matched.set_column(pieces.schema.get_field_index("bytes"), "bytes", pa.nulls(len(pieces), pa.binary()))
     return pa.concat_batches([settled, matched.filter(is_matched).cast(pieces.schema), pieces.filter(~is_matched)])
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skytally.llm import repeats
 from skytally.llm.queries import repeated_text_removal
 from skytally.llm.repeats import remove_repeats
 from skytally.llm.suffixes import longest_previous_factors, minimizer_runs, nearest_smaller_before, substrings
@@ -80,6 +81,14 @@ def test_a_repeated_row_is_one_document_and_a_row_without_id_is_none(spark):
     assert rows(result, "doc_id", "kept") == [(1, text.encode())] * 2 + [(2, b"")] * 2
 
 
+def test_the_pieces_of_a_much_repeated_row_do_not_pile_up_in_their_bucket():
+    count = repeats._PIECES_AT_ONCE
+    ones = np.ones(count, np.int64)
+    pieces = repeats._pieces(ones, ones, ones, ones, ones, [b"same bytes"] * (count - 1) + [b"other ones"])
+    (held,) = repeats._regroup([pieces] * 4)
+    assert held["bytes"].to_pylist() == [b"same bytes", b"other ones"]
+
+
 def test_no_documents(spark):
     assert rows(remove_repeats(documents_of(spark, []))) == []
 
