@@ -72,7 +72,9 @@ def top_inner_products(
     context = data.sparkSession.sparkContext
     assign = partial(_assign_cells, context.broadcast(pivots))
     schema = "vec_id long, vector array<long>, cell int, distance double"
-    data, queries = (store(side.mapInArrow(assign, schema)) for side in (data, _usable(queries).distinct()))
+    sides = (side.mapInArrow(assign, schema) for side in (data, _usable(queries).distinct()))
+    # Equal rows draw differently, so a cell splits however its rows repeat. Once stored, the draws cannot change.
+    data, queries = (store(side.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))) for side in sides)
 
     # As a plain tuple, it can be unpickled where this package is not installed.
     cells = context.broadcast(tuple(_summarize(data, pivots, k)))
@@ -139,7 +141,7 @@ def _in_blocks(rows: DataFrame, n_cells: int, block_rows: int, name: str) -> Dat
     for cell, count in rows.groupBy("cell").count().collect():
         counts[cell] = count
     layout = pa.table({"cell": np.arange(n_cells, dtype=np.int32), "first": offsets_of(counts)[:-1], "size": counts})
-    place = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.greatest("size", F.lit(1)))
+    place = F.col("first") + F.pmod("draw", F.greatest("size", F.lit(1)))
     placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell")
     return placed.select(*rows.columns, F.floor(place / block_rows).alias(name))
 

@@ -42,6 +42,22 @@ def test_fewer_rows_than_wanted_are_all_returned_with_exact_scores(spark, vector
     assert rows(top_inner_products(vectors_of(spark, data), vectors_of(spark, data), 5)) == brute_force(data, data, 5)
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark, monkeypatch):
+    largest, in_blocks = {}, neighbours._in_blocks
+
+    def measuring(side, n_cells, block_rows, name):
+        placed = in_blocks(side, n_cells, block_rows, name)
+        largest[name] = max(count for _, count in placed.groupBy(name).count().collect())
+        return placed
+
+    monkeypatch.setattr(neighbours, "_in_blocks", measuring)
+    queries = [(number, [number, 1]) for number in range(-5, 5)]
+    data = queries + [(77, [3, 3])] * 1000
+    found = top_inner_products(vectors_of(spark, queries), vectors_of(spark, data), 3, rows_per_shard=50)
+    assert rows(found) == brute_force(queries, data, 3)
+    assert largest["shard"] < 100
+
+
 def test_a_group_needs_only_the_rows_that_could_reach_its_promised_score():
     pivots, radii = np.array([[100.0, 0], [90, 40], [-100, 0]]), np.array([5.0, 20, 50])
     cells = neighbours._Cells(pivots, radii, near_cells=np.array([0, 0, 1, 2]), near_distances=np.array([0.0, 2, 0, 0]))
