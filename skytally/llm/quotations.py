@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.numbering import number_rows
-from skytally.plans.joins import for_skew_join, join_null_safe
+from skytally.plans.joins import broadcast_if_small, for_skew_join, join_null_safe
 from skytally.plans.lineage import LoopState, store
 
 TURNS_PER_ROW = 256
@@ -55,35 +55,70 @@ def order_replies(messages: DataFrame) -> DataFrame:
     to none opens a thread, named by its turn. Positions count from 1 and go thread by thread, depth first: a message
     is followed by its replies in the order of turns, each with its own. So a conversation without quotes keeps its
     order. `content` is the text without quotes; null stays null. Equal rows count once, other rows with the same
-    turn share its position, and null turns come last. Rows without `conv_id` form one conversation without links.
-    Other columns are ignored.
+    turn share its links and follow each other in the order of their hashes, and null turns come last. Rows without
+    `conv_id` form one conversation without links. Other columns are ignored.
     """
-    return _placed_messages(messages).distinct()
+    return _placed_blocks(messages, TURNS_PER_ROW).select("conv_id", F.inline("messages"))
 
 
 def build_conversations(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """`conv_id`, `part` and `messages`, an array of the rows of `order_replies` in order.
 
-    A conversation of more than `turns_per_row` turns goes on in further parts, which are numbered from 0.
+    A conversation of more than `turns_per_row` messages goes on in further parts, which are numbered from 0.
     """
-    ordered = _placed_messages(messages)
-    part = F.floor((F.col("position") - 1) / turns_per_row).alias("part")
-    message = F.struct(*ordered.drop("conv_id").columns)
-    return ordered.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    blocks = _placed_blocks(messages, turns_per_row)
+    whole = blocks.where("is_whole").select("conv_id", F.lit(0).cast("long").alias("part"), "messages")
+    scattered = blocks.where("NOT is_whole").select("conv_id", F.explode("messages").alias("message"))
+    part = F.floor((F.col("message.position") - 1) / turns_per_row)
+    regrouped = scattered.groupBy("conv_id", part).agg(F.collect_list("message"))
+    return whole.union(regrouped).withColumn("messages", F.sort_array("messages"))
 
 
-def _placed_messages(messages: DataFrame) -> DataFrame:
-    """The rows of `order_replies`, with repeats. Texts are shuffled only once, when their positions are known."""
+def _placed_blocks(messages: DataFrame, size: int) -> DataFrame:
+    """The rows of `order_replies` as arrays of about `size` `messages` at most, by conversation and range of turns.
+
+    Texts meet their places in a single shuffle, and need no other where a block `is_whole`: all of its conversation.
+    A range that is crowded with rows of the same turns is dealt into several blocks.
+    """
+    version = F.xxhash64("role", F.isnull("role"), "text").alias("version")
+    turn_range = F.expr(f"turn div {size}").alias("range")
+    messages = messages.select(*_MESSAGE, version, turn_range, "role", "text")
+    places, key = _places(messages), F.struct("turn", "version")
+    crowded = places.groupBy("conv_id", "range").agg(F.ceil(F.count("*") / size).alias("n_blocks"))
+    crowded = broadcast_if_small(store(crowded.where("n_blocks > 1")))
+
+    said = F.struct(key.alias("key"), "role", without_quotes("text").alias("content")).alias("said")
+    place = F.struct(key, F.struct("position", "reply_to", "thread", "quotes")).alias("place")
+    places = places.select("conv_id", "range", "version", "n_messages", place)
+    rows = messages.select("conv_id", "range", "version", said).unionByName(places, allowMissingColumns=True)
+    rows = join_null_safe(rows, crowded, ["conv_id", "range"], "left")
+    blocks = rows.groupBy("conv_id", "range", F.pmod("version", "n_blocks")).agg(
+        F.collect_set("said").alias("said"),
+        F.map_from_entries(F.collect_list("place")).alias("places"),
+        (F.max("n_messages") <= F.least(F.count("place"), F.lit(size))).alias("is_whole"),
+    )
+
+    def message(said: Column, place: Column) -> Column:
+        holders = {"position": place, "turn": said["key"], "role": said, "content": said}
+        holders |= dict.fromkeys(["reply_to", "thread", "quotes"], place)
+        return F.struct(*(holder[name].alias(name) for name, holder in holders.items()))
+
+    own_places = F.transform("said", lambda said: F.col("places")[said["key"]])
+    return blocks.select("conv_id", "is_whole", F.zip_with("said", own_places, message).alias("messages"))
+
+
+def _places(messages: DataFrame) -> DataFrame:
+    """Each distinct message without its text, with its links, `position` and the `n_messages` of its conversation."""
     answered = F.max(F.struct(-F.col("level"), "weight", "source_turn"))["source_turn"]
     quotes = F.sort_array(F.collect_set(F.struct("level", "source_turn")))
     replies = store(link_quotes(messages).groupBy(_MESSAGE).agg(answered.alias("reply_to"), quotes.alias("quotes")))
 
-    turns = messages.select(_MESSAGE).distinct().join(replies, _MESSAGE, "left")
-    turns = turns.join(_places_in_threads(replies), _MESSAGE, "left").withColumn("thread", F.coalesce("thread", "turn"))
-    turns = number_rows(turns, ["conv_id"], [F.asc_nulls_last("thread"), F.asc_nulls_first("place")], "position")
-    contents = messages.select(*_MESSAGE, "role", without_quotes("text").alias("content"))
-    placed = join_null_safe(contents, turns, _MESSAGE)
-    return placed.select("conv_id", "position", "turn", "role", "content", "reply_to", "thread", "quotes")
+    threaded = for_skew_join(replies.join(_places_in_threads(replies), _MESSAGE))
+    turns = messages.drop("role", "text").distinct().join(threaded, _MESSAGE, "left")
+    turns = turns.withColumn("thread", F.coalesce("thread", "turn"))
+    order = [F.asc_nulls_last("thread"), F.asc_nulls_first("place"), "version"]
+    turns = number_rows(turns, ["conv_id"], order, "position")
+    return join_null_safe(turns, turns.groupBy("conv_id").agg(F.count("*").alias("n_messages")), ["conv_id"])
 
 
 def _passages(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from skytally.llm import quotations
 from skytally.llm.quotations import build_conversations, order_replies
 from skytally.llm.tables import CORPUS_COLUMNS, read_corpus_table
 from skytally.sources.tables import literal_table
@@ -52,9 +53,14 @@ def test_nulls_repeats_and_very_long_messages(spark):
         *((1, 2, "user", None), (1, 2, "user", ""), (1, None, "user", "> quote\nlast")),
         *((None, 0, "user", "Hello."), (None, 1, "user", "> Hello.\nHi.")),
     ]
-    assert rows(order_replies(messages_of(spark, messages)), "conv_id", "position", "reply_to", "content") == [
-        *((None, 1, None, "Hello."), (None, 2, None, "Hi.")),
-        *((1, 1, None, "\n".join(lines)), (1, 2, 0, ""), (1, 3, None, None), (1, 3, None, ""), (1, 4, None, "last")),
+    ordered = order_replies(messages_of(spark, messages))
+    assert rows(ordered, "conv_id", "turn", "reply_to", "content") == [
+        *((None, 0, None, "Hello."), (None, 1, None, "Hi."), (1, None, None, "last")),
+        *((1, 0, None, "\n".join(lines)), (1, 1, 0, ""), (1, 2, None, None), (1, 2, None, "")),
+    ]
+    assert rows(ordered, "conv_id", "position", "turn") == [
+        *((None, 1, 0), (None, 2, 1)),
+        *((1, 1, 0), (1, 2, 1), (1, 3, 2), (1, 4, 2), (1, 5, None)),
     ]
 
 
@@ -93,6 +99,25 @@ def test_a_repeated_row_stands_once_in_its_conversation(spark):
     assert rows(built, "messages.content", "messages.reply_to") == [(["Hello.", "Hi.", None], [None, 0, None])]
 
 
+def test_parts_follow_positions_however_turns_are_numbered(spark):
+    turns = {1: [-2, -1, 0, 1, 2], 2: [5, 2**63 - 1, None], 3: [3, 4], None: [None]}
+    messages = [(conv_id, turn, "user", "Hello.") for conv_id, numbers in turns.items() for turn in numbers]
+    built = build_conversations(messages_of(spark, messages), turns_per_row=3)
+    assert rows(built, "conv_id", "part", "messages.turn") == [
+        *((None, 0, [None]), (1, 0, [-2, -1, 0]), (1, 1, [1, 2])),
+        *((2, 0, turns[2]), (3, 0, [3, 4])),
+    ]
+
+
+def test_many_messages_with_one_key_never_meet_in_one_row(spark):
+    texts = [f"Message {number}." for number in range(1000)]
+    messages = messages_of(spark, [(None, 0, "user", text) for text in texts])
+    parts = rows(build_conversations(messages, turns_per_row=50), "part", "messages.content")
+    assert [(part, len(contents)) for part, contents in parts] == [(part, 50) for part in range(20)]
+    assert sorted(text for _, contents in parts for text in contents) == sorted(texts)
+    assert quotations._placed_blocks(messages, 50).select(F.max(F.size("messages"))).first()[0] < 100
+
+
 def test_no_messages(spark):
     assert rows(build_conversations(messages_of(spark, []))) == []
 
