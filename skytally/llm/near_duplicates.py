@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents: similarity sketches, banding and exact verification.
 
 A bucket is never expanded into pairs. Buckets with the same smallest id form a group, whose texts go to one task
-once and are verified there. A group that is too large for a task is dealt into blocks, twice over, which connects
-any mass of copies in linear time. Of what is still apart then, an exact bound rules out the documents that only
-share boilerplate, and the others meet every block of their group. So no link within a bucket is lost.
+once and are verified there. The members of groups that are too large for a task are dealt into blocks, twice over,
+which connects any mass of copies in linear time. Of what is still apart then, an exact bound rules out the documents
+that only share boilerplate, and the others meet every block of their groups. So no link within a bucket is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -47,7 +47,7 @@ def near_duplicate_classes(
 
     with staged(_groups(sketches.join(copies, "doc_id", "left_anti"))) as members:
         crowded = store(members.groupBy("group").agg(_n_blocks(block_shingles).alias("n_blocks")).where("n_blocks > 1"))
-        roots = connected_components(_links(_first_blocks(members, crowded), texts, similarity))
+        roots = connected_components(_links(_first_blocks(members, crowded, block_shingles), texts, similarity))
         if not crowded.isEmpty():
             rivals = _rivals(members.join(crowded, "group", "left_semi"), roots, texts, similarity)
             roots = connected_components(roots.union(_links(_cross_blocks(rivals, block_shingles), texts, similarity)))
@@ -94,12 +94,20 @@ def _n_blocks(block_shingles: int, counts: Column | bool = True) -> Column:
     return F.ceil(F.sum(F.when(F.lit(counts), F.col("n_shingles") + _DOCUMENT_WEIGHT)) / block_shingles)
 
 
-def _first_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """One block for a group that fits. Another is dealt twice, so that each block overlaps with many others."""
-    deals = F.when(F.col("n_blocks").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
-    dealt = members.join(broadcast_if_small(crowded), "group", "left").withColumn("deal", F.explode(deals))
+def _first_blocks(members: DataFrame, crowded: DataFrame, block_shingles: int) -> DataFrame:
+    """One block for a group that fits. Members of the others are dealt twice, so that each block overlaps with many.
+
+    A mass of copies crowds a group for nearly every band. Each deal takes a text to just one of them, drawn by hash.
+    """
+    members = members.join(broadcast_if_small(crowded), "group", "left")
+    fitting = members.where("n_blocks IS NULL").select(F.xxhash64("group").alias("block"), "doc_id")
+    dealt = members.where("n_blocks IS NOT NULL").withColumn("deal", F.explode(F.lit([0, 1])))
+    drawn = F.min_by("group", F.xxhash64("doc_id", "deal", "group")).alias("group")
+    dealt = dealt.groupBy("doc_id", "n_shingles", "deal").agg(drawn)
+    sizes = dealt.groupBy("group", "deal").agg(_n_blocks(block_shingles).alias("n_blocks"))
+    dealt = dealt.join(for_skew_join(sizes), ["group", "deal"])
     share = F.pmod(F.xxhash64("group", "deal", "doc_id"), "n_blocks")
-    return dealt.select(F.xxhash64("group", "deal", share).alias("block"), "doc_id")
+    return fitting.union(dealt.select(F.xxhash64("group", "deal", share), "doc_id"))
 
 
 def _rivals(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,9 +172,13 @@ def _post_shingles(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each block, links from the members of its classes to their smallest id."""
+    """For each block, links from the members of its classes to their smallest id.
+
+    A block's size counts each id once, so repeated rows are folded, and that before the shuffle.
+    """
     with_texts = texts.join(broadcast_if_small(store(blocks)), "doc_id")
-    with_texts = with_texts.repartition("block").sortWithinPartitions("block")
+    with_texts = with_texts.groupBy("block").agg(F.collect_set(F.struct("doc_id", "text")).alias("members"))
+    with_texts = with_texts.select("block", F.inline("members"))
     return with_texts.mapInArrow(partial(_verify_blocks, similarity), "node long, root long")
 
 

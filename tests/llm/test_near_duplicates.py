@@ -85,7 +85,17 @@ def test_large_groups_and_common_passages_are_not_compared_block_with_block(spar
     strangers = [f"{prose(2, 100)} {prose(10 + number, 20)}" for number in range(1000)]
     classes = near_duplicate_classes(documents_of(spark, enumerate(copies + strangers)), block_shingles=10_000)
     assert rows(classes, "component_id") == [(0,)] * 1000 + [(doc_id,) for doc_id in range(1000, 2000)]
-    assert dealt[0] < 20_000 and dealt[1] == 0
+    assert dealt[0] < 10_000 and dealt[1] == 0
+
+
+def test_a_much_repeated_row_enters_its_block_once(spark, monkeypatch):
+    def list_members(_similarity, batches):
+        yield from (pa.record_batch({"node": batch["block"], "root": batch["doc_id"]}) for batch in batches)
+
+    monkeypatch.setattr(near_duplicates, "_verify_blocks", list_members)
+    texts = documents_of(spark, [(1, "a b c")] * 500 + [(1, "other"), (2, "a b c")]).select("doc_id", "text")
+    blocks = literal_table(spark, [(7, 1), (7, 2)], {"block": "bigint", "doc_id": "bigint"})
+    assert rows(near_duplicates._links(blocks, texts, None)) == [(7, 1), (7, 1), (7, 2)]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
