@@ -2,10 +2,12 @@
 
 A block of text that holds a template's wording shrinks much more with that template as a zstandard dictionary than
 without. This ranks the templates cheaply, however a notice is wrapped or commented. Compression hardly notices a
-changed version or an added "not", so the winners are then compared with the block word by word.
+changed version or an added "not", so the templates are then compared with the block word by word, best first. A
+saving of a few bytes is noisy, so a low one rules no template out; only a lack of its words does.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,9 +23,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skytally.llm.license_templates import CUES, TEMPLATES, Template
 from skytally.plans.partitions import spread_if_small
 
-# A template wins if it saves at least this share of what it saves on its own wording, and is near the best one.
-MIN_REDUCTION = 0.45
-_WINNING_MARGIN = 0.25
 # The shares of a template's words that may differ in a notice that is reported, and in one that is confirmed.
 MAX_REPORTED_CHANGE = 0.3
 MAX_CONFIRMED_CHANGE = 0.1
@@ -117,6 +116,7 @@ class _Scanner:
         self._cues = re.compile(cues, re.IGNORECASE)
         self._licenses = [template.license for template in templates]
         self._wordings = [_WORD.findall(template.wording.lower()) for template in templates]
+        self._word_counts = [Counter(words) for words in self._wordings]
         # Comment marks and indentation make a notice longer than its template.
         self._reach = 3 * max(len(template.wording) for template in templates) // 2
         encoded = [_encode(words) for words in self._wordings]
@@ -151,20 +151,25 @@ class _Scanner:
             return
         tokens = list(_WORD.finditer(text, start, end))
         words = [token[0].lower() for token in tokens]
-        compared = (self._compare(index, reduction, tokens, words) for index, reduction in self._winners(words))
+        counts = Counter(words)
+        possible = (each for each in self._ranking(words) if self._could_match(each[0], counts))
+        compared = (self._compare(index, reduction, tokens, words) for index, reduction in possible)
         if best := min(filter(None, compared), key=_preference, default=None):
             yield best
             yield from self._notices_in(text, start, best.start)
             yield from self._notices_in(text, best.end, end)
 
-    def _winners(self, words: list[str]) -> list[tuple[int, float]]:
-        """The templates that shrink a block the most, best first, each with its share of the possible saving."""
+    def _ranking(self, words: list[str]) -> list[tuple[int, float]]:
+        """The templates by how much they shrink a block, best first, each with its share of the possible saving."""
         block = _encode(words)
         sizes = np.array([len(compressor.compress(block)) for compressor in self._primed])
         reductions = np.minimum((len(self._plain.compress(block)) - sizes) / self._own_savings, 1)
-        needed = max(MIN_REDUCTION, reductions.max() - _WINNING_MARGIN)
-        ranking = np.argsort(-reductions, kind="stable")
-        return [(index, reductions[index]) for index in ranking if reductions[index] >= needed]
+        return [(index, reductions[index]) for index in np.argsort(-reductions, kind="stable")]
+
+    def _could_match(self, index: int, counts: Counter) -> bool:
+        """Whether a block has enough of a template's words. Each one that it lacks is bound to be a difference."""
+        n_lacking = len(self._wordings[index]) - (self._word_counts[index] & counts).total()
+        return n_lacking <= MAX_REPORTED_CHANGE * len(self._wordings[index])
 
     def _compare(self, index: int, reduction: float, tokens: list[re.Match], words: list[str]) -> _Notice | None:
         expected = self._wordings[index]

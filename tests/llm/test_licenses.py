@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from skytally.llm.license_templates import TEMPLATES, Template
+from skytally.llm.license_templates import CUES, TEMPLATES, Template
 from skytally.llm.licenses import scan_licenses, word_differences
 from skytally.llm.queries import license_notices
 from tests.comparing import rows
@@ -28,6 +28,25 @@ def test_every_template_is_told_from_all_others_however_it_is_laid_out(spark):
     assert rows(scan_licenses(documents_of(spark, texts)), "doc_id", "license", "confirmed", "differences") == expected
 
 
+def test_verbatim_notices_are_found_in_short_texts(spark, sample_dir):
+    notices = {
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+        "MIT": "Released under the MIT License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    }
+    lines = [text[: 40 + doc_id % 81] for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")]
+    cases = [
+        (name, text)
+        for name, notice in notices.items()
+        for line in lines
+        if not re.search(CUES, line, re.IGNORECASE)
+        for text in (f"{notice}\n{line}", f"{line}\n{notice}")
+    ]
+    found = scan_licenses(documents_of(spark, enumerate(text for _, text in cases)))
+    expected = [(number, name, True, []) for number, (name, _) in enumerate(cases)]
+    assert rows(found, "doc_id", "license", "confirmed", "differences") == expected
+
+
 def test_changed_terms_are_reported_but_not_confirmed(spark):
     header = next(template.wording for template in TEMPLATES if template.license == "GPL-3.0-or-later")
     texts = [
