@@ -4,10 +4,14 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A customary wording, and the SPDX identifier of the license that it stands for."""
+    """A customary wording, and the SPDX identifier of the license that it stands for.
+
+    A whole license text also names its `opening`, by which it is recognised however much the rest was changed or cut.
+    """
 
     license: str
     wording: str
+    opening: str = ""
 
 
 _VERBS = ("Licensed", "Released", "Distributed")
@@ -38,6 +42,61 @@ _GNU_HEADER = (
     "option) any later version."
 )
 
+_MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+)
+_MIT = (
+    f"{_MIT_OPENING}, and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice shall be included in all copies or substantial "
+    'portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
+_ISC_OPENING = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+_ISC = (
+    f'{_ISC_OPENING} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+    "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE "
+    "FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
+    "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR "
+    "IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _bsd(n_clauses: int, mark: str) -> Template:
+    clauses = (f"{mark.format(number)} {clause}" for number, clause in enumerate(_BSD_CLAUSES[:n_clauses], 1))
+    return Template(f"BSD-{n_clauses}-Clause", " ".join([_BSD_OPENING, *clauses, _BSD_DISCLAIMER]), _BSD_OPENING)
+
+
 # The granting sentences that the licenses themselves give for the head of a file.
 _HEADERS = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
@@ -45,25 +104,20 @@ _HEADERS = (
     ("GPL-2.0-or-later", _GNU_HEADER.format(2)),
     ("GPL-3.0-or-later", _GNU_HEADER.format(3)),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
+    ("ISC", _ISC_OPENING),
 )
 
 TEMPLATES = (
     *(Template(license, f"{verb} under {name}.") for license, name in _NAMES for verb in _VERBS),
     *(Template(license, f"SPDX-License-Identifier: {license}") for license, _ in _NAMES),
     *(Template(*header) for header in _HEADERS),
+    Template("MIT", _MIT, _MIT_OPENING),
+    Template("ISC", _ISC, _ISC_OPENING),
+    *(_bsd(n_clauses, mark) for n_clauses in (2, 3) for mark in ("{}.", "*")),
 )
 
 # Text around these words is a candidate block. Every template has to hold one.
-CUES = r"licen[sc]|copyright|rights reserved|public domain|(?:released|distributed) under|permission (?:is|to)"
+CUES = (
+    r"licen[sc]|copyright|rights reserved|public domain|(?:released|distributed) under|permission (?:is|to)"
+    r"|redistribution"
+)

@@ -31,6 +31,8 @@ _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 # Words that alter the terms when they come or go: versions, negations and the names of variants.
 _DECISIVE = re.compile(r".*\d.*|no|not|non|never|only|except|without|later|lesser|affero|commercial|nc|nd|sa")
 _NEGATIONS = ("not", "never", "longer")
+# The words of a whole license text that give way to the name of its holder.
+_HOLDER_WORDS = ("the", "copyright", "holder", "holders", "author", "authors")
 
 _DIFFERENCE = pa.struct([("expected", pa.string()), ("found", pa.string())])
 _NOTICES = pa.schema(
@@ -55,6 +57,7 @@ class _Notice(NamedTuple):
     confirmed: bool
     reduction: float
     differences: list[Difference]
+    n_matched: int
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
@@ -62,8 +65,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cu
 
     Places count characters from 0 and exclude the end. Case, punctuation and line breaks are no differences; each
     other one is a pair of the word `expected` and the word `found`, either of which may be null. A notice is
-    `confirmed` if few words differ and none that alters the terms. Null and empty texts have no notices. Every row
-    is scanned on its own, whatever its id, and other columns are ignored. No text is shuffled.
+    `confirmed` if few words differ and none that alters the terms; in a whole license text, only the holder's name
+    may differ. Null and empty texts have no notices. Every row is scanned on its own, whatever its id, and other
+    columns are ignored. No text is shuffled.
     """
     if lacking := [each.license for each in templates if not re.search(cues, each.wording, re.IGNORECASE)]:
         raise ValueError(f"no cue occurs in the templates of {', '.join(lacking)}")
@@ -71,10 +75,17 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cu
     return texts.mapInArrow(partial(_scan, templates, cues), from_arrow_schema(_NOTICES))
 
 
-def word_differences(expected: Sequence[str], block: Sequence[str]) -> tuple[int, int, list[Difference]]:
-    """The range of the block's words with the fewest edits from the expected words, and those edits."""
+def word_differences(
+    expected: Sequence[str], block: Sequence[str], anchored: bool = False
+) -> tuple[int, int, list[Difference]]:
+    """The range of the block's words with the fewest edits from the expected words, and those edits.
+
+    An `anchored` range begins with the block.
+    """
     found, steps = np.array(block, object), np.arange(len(block) + 1)
     costs = np.zeros((len(expected) + 1, len(block) + 1), np.int32)
+    if anchored:
+        costs[0] = steps
     for row, word in enumerate(expected, 1):
         costs[row] = costs[row - 1] + 1
         costs[row, 1:] = np.minimum(costs[row, 1:], costs[row - 1, :-1] + (found != word))
@@ -94,7 +105,8 @@ def word_differences(expected: Sequence[str], block: Sequence[str]) -> tuple[int
             column, word = column - 1, None
         if word != other:
             edits.append((word, other))
-    return column, end, edits[::-1]
+    first = 0 if anchored else column
+    return first, end, [*((None, word) for word in block[first:column]), *edits[::-1]]
 
 
 def _scan(templates: Sequence[Template], cues: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +128,8 @@ class _Scanner:
         self._cues = re.compile(cues, re.IGNORECASE)
         self._licenses = [template.license for template in templates]
         self._wordings = [_WORD.findall(template.wording.lower()) for template in templates]
-        self._word_counts = [Counter(words) for words in self._wordings]
+        self._openings = [_WORD.findall(template.opening.lower()) for template in templates]
+        self._word_counts = [[*map(Counter, filter(None, pair))] for pair in zip(self._wordings, self._openings)]
         # Comment marks and indentation make a notice longer than its template.
         self._reach = 3 * max(len(template.wording) for template in templates) // 2
         encoded = [_encode(words) for words in self._wordings]
@@ -124,7 +137,7 @@ class _Scanner:
         self._own_savings = np.array([max(1, self._saving(*pair)) for pair in zip(self._primed, encoded)])
 
     def notices(self, text: str) -> list[_Notice]:
-        """The notices of a text, in order. Of two that overlap, the closer and then the longer one stands."""
+        """The notices of a text, in order. Of two that overlap, the one with more matches over differences stands."""
         found = [notice for start, end in self._blocks(text) for notice in self._notices_in(text, start, end)]
         kept: list[_Notice] = []
         for notice in sorted(found, key=lambda each: each.start):
@@ -167,29 +180,48 @@ class _Scanner:
         return [(index, reductions[index]) for index in np.argsort(-reductions, kind="stable")]
 
     def _could_match(self, index: int, counts: Counter) -> bool:
-        """Whether a block has enough of a template's words. Each one that it lacks is bound to be a difference."""
-        n_lacking = len(self._wordings[index]) - (self._word_counts[index] & counts).total()
-        return n_lacking <= MAX_REPORTED_CHANGE * len(self._wordings[index])
+        """Whether a block has enough words of a template or its opening. Each one that it lacks is a difference."""
+        return any(
+            needed.total() - (needed & counts).total() <= MAX_REPORTED_CHANGE * needed.total()
+            for needed in self._word_counts[index]
+        )
 
     def _compare(self, index: int, reduction: float, tokens: list[re.Match], words: list[str]) -> _Notice | None:
-        expected = self._wordings[index]
-        first, end, differences = word_differences(expected, words)
-        if len(differences) > MAX_REPORTED_CHANGE * len(expected):
+        expected, opening = self._wordings[index], self._openings[index]
+        if not (aligned := _align(expected, opening, words)):
             return None
+        first, end, differences = aligned
+        n_matched = len(expected) - sum(word is not None for word, _ in differences)
         is_negated = first > 0 and words[first - 1] in _NEGATIONS
         alters_terms = any(word and _DECISIVE.fullmatch(word) for pair in differences for word in pair)
+        if opening:
+            # A small share of a whole text is room enough for another clause.
+            alters_terms |= any(word not in _HOLDER_WORDS for word, _ in differences)
         confirmed = len(differences) <= MAX_CONFIRMED_CHANGE * len(expected) and not (alters_terms or is_negated)
         if is_negated:
             first, differences = first - 1, [(None, words[first - 1]), *differences]
         span = tokens[first].start(), tokens[end - 1].end()
-        return _Notice(*span, self._licenses[index], confirmed, reduction, differences)
+        return _Notice(*span, self._licenses[index], confirmed, reduction, differences, n_matched)
 
     def _saving(self, primed: zstandard.ZstdCompressor, block: bytes) -> int:
         return len(self._plain.compress(block)) - len(primed.compress(block))
 
 
+def _align(expected: list[str], opening: list[str], words: list[str]) -> tuple[int, int, list[Difference]] | None:
+    """The range and differences of a notice that is to be reported. Where its opening is found, it begins there."""
+    if opening:
+        first, _, differences = word_differences(opening, words)
+        if len(differences) <= MAX_REPORTED_CHANGE * len(opening):
+            _, length, differences = word_differences(expected, words[first:], anchored=True)
+            return first, first + length, differences
+    first, end, differences = word_differences(expected, words)
+    return (first, end, differences) if len(differences) <= MAX_REPORTED_CHANGE * len(expected) else None
+
+
 def _preference(notice: _Notice) -> tuple:
-    return not notice.confirmed, len(notice.differences), notice.start - notice.end
+    """Matches count first, or a flawless first sentence would hide the changes in the rest of a license."""
+    n_changed = len(notice.differences)
+    return n_changed - notice.n_matched, not notice.confirmed, n_changed, notice.start - notice.end
 
 
 def _encode(words: list[str]) -> bytes:

@@ -12,6 +12,10 @@ from tests.comparing import rows
 from tests.llm.corpus import documents_of, prose, stored_rows
 
 
+def whole_text(license: str) -> str:
+    return max((template.wording for template in TEMPLATES if template.license == license), key=len)
+
+
 def test_differences_are_those_of_the_closest_stretch():
     block = "noise a b x d e extra f h i noise".split()
     assert word_differences("a b c d e f g h i".split(), block) == (1, 10, [("c", "x"), ("f", "extra"), ("g", "f")])
@@ -65,6 +69,28 @@ def test_changed_terms_are_reported_but_not_confirmed(spark):
     ]
 
 
+def test_a_bsd_text_is_confirmed_under_the_name_of_its_holder(spark):
+    two, three = whole_text("BSD-2-Clause"), whole_text("BSD-3-Clause")
+    assert two.startswith("Redistribution and use in source and binary forms")
+    texts = two, re.sub("(?i)the copyright holders?", "Example Inc.", three), two[: two.index(":")]
+    notices = scan_licenses(documents_of(spark, enumerate(f"All rights reserved.\n{text}" for text in texts)))
+    assert rows(notices.where("start > 0"), "doc_id", "license", "confirmed") == [
+        (0, "BSD-2-Clause", True),
+        (1, "BSD-3-Clause", True),
+        (2, "BSD-2-Clause", False),
+    ]
+
+
+@pytest.mark.parametrize(("license", "place"), [("MIT", "sell copies of the Software"), ("ISC", "in all copies.")])
+def test_a_restriction_within_a_whole_text_is_reported_and_not_confirmed(spark, license, place):
+    # The restrictions are made up for the test.
+    added = ["for academic research", f"for academic research {prose(1, 55)}"]
+    texts = [whole_text(license).replace(place, f"{place} {words}") for words in added]
+    expected = [(n, license, False, [(None, word) for word in words.split()]) for n, words in enumerate(added)]
+    notices = scan_licenses(documents_of(spark, enumerate(texts)))
+    assert rows(notices, "doc_id", "license", "confirmed", "differences") == expected
+
+
 def test_odd_rows_and_crowded_notices(spark):
     notice, long_text = "Released under the MIT License", prose(1, 200_000)
     texts = [(1, None), (2, ""), (None, notice), (3, notice), (3, notice), (4, f"{long_text} {notice}")]
