@@ -31,11 +31,18 @@ _KEY_CHAR = r"[A-Za-z0-9_+/-]"
 _VALUE_CHAR = r"""[^\s"'`,;:=&?@()<>\[\]]"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _QUOTED_VALUE = r"""(?<=[=:][ \t]{0,3}["'])(?![a-z]{2,12}://)[^\s"']{8,}+(?=["'])"""
-_NAMED_IN_PROSE = f"(?<= is )(?<=(?i:{'|'.join(CREDENTIAL_WORDS)}) is )"
+_CREDENTIAL = f"(?i:{'|'.join(CREDENTIAL_WORDS)})"
+_NAMED_IN_PROSE = f"(?<= is )(?<={_CREDENTIAL} is )"
+_NAMED_BY_SIGN = rf"""(?<=[=:][ \t]{{0,3}})(?<={_CREDENTIAL}[sS]?["']?[ \t]{{0,3}}[=:]=?[ \t]{{0,3}})"""
+_OUTSIDE_URL = r"(?<![?&][\w.-]{1,80}=)(?<!://[\w.-]{1,80}:)(?![a-z]{2,12}://)"
+_CLOSING_QUOTE = r"""["'`](?:[,;.)\]}]*+(?!\S)|,["'])"""
+# A password may hold any delimiter, so after a credential's name only white space or a string's end closes a value.
+_NAMED_VALUE = rf"""(?:{_NAMED_BY_SIGN}|{_NAMED_IN_PROSE}){_OUTSIDE_URL}(?!["'`=])(?:(?!{_CLOSING_QUOTE})\S){{8,}}+"""
 _BARE_VALUE = rf"(?:(?<=[=:][ \t]{{0,3}})|{_NAMED_IN_PROSE}){_VALUE_CHAR}{{8,}}+={{0,2}}"
 _LONG_TOKEN = rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?=[A-Z]?[a-z_+/-]*+[A-Z0-9])(?:\.?{_KEY_CHAR}++)++={{0,2}}"
+_SHAPES = "|".join([_PRIVATE_KEY, _QUOTED_VALUE, _NAMED_VALUE, _BARE_VALUE, _LONG_TOKEN])
 # The two tests in front are cheap, and rule out nearly every place in ordinary prose.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?=[^ ]{{8}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![A-Za-z0-9])(?=[^ ]{{8}})(?:{_SHAPES})"
 
 
 @dataclass(frozen=True)
@@ -99,9 +106,18 @@ def _with_scores(rows: DataFrame, model: SecretModel) -> DataFrame:
         after = F.left(each["next_gap"], F.lit(CONTEXT_CHARS))
         return F.struct(each["candidates"].alias("candidate"), before.alias("before"), after.alias("after"))
 
+    def readings(each: Column) -> Column:
+        # An unquoted value may run on into other settings, whose plain words must not hide a secret among them.
+        whole = F.array(each["candidate"])
+        pieces = F.regexp_extract_all(each["candidate"], F.lit(rf"{_VALUE_CHAR}{{8,}}+={{0,2}}"), 0)
+        return F.when(each["before"].rlike(r"""["']\z"""), whole).otherwise(F.array_union(whole, pieces))
+
     def describe(each: Column) -> Column:
-        path = F.coalesce("path", F.lit(""))
-        return _features(each["candidate"], each["before"], each["after"], path, model.dictionary)
+        context = each["before"], each["after"], F.coalesce("path", F.lit(""))
+        return F.transform(readings(each), lambda value: _features(value, *context, model.dictionary))
+
+    def highest_score(described: Column) -> Column:
+        return F.array_max(F.transform(described, model.forest.score))
 
     text, count = F.coalesce("text", F.lit("")), F.size("candidates")
     previous = F.slice(F.array_prepend("candidates", ""), 1, count).alias("previous")
@@ -111,7 +127,7 @@ def _with_scores(rows: DataFrame, model: SecretModel) -> DataFrame:
         .withColumn("gaps", F.when(count > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
         .withColumn("found", F.transform(F.arrays_zip("candidates", *neighbours), in_context))
         .withColumn("described", F.transform("found", describe))
-        .withColumn("scores", F.transform("described", model.forest.score))
+        .withColumn("scores", F.transform("described", highest_score))
     )
 
 
