@@ -31,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item. Those without text or id stay."""
+    """Drop the documents that hold half of a benchmark item or 13 of its words in a row. Those without text or id stay."""
     _use_small_batches(spark)
     overlaps = decontamination.benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), overlaps)

@@ -1,7 +1,7 @@
 """Find documents that hold benchmark items, also in pieces and in another order, by greedy string tiling.
 
 Every tile begins with a seed: `min_match` tokens that both texts have. Documents and items are joined on their
-seeds, and only pairs whose seeds could cover enough of the item are tiled.
+seeds, and only pairs whose seeds could cover enough of the item, or that share a long passage, are tiled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,21 +23,28 @@ from skytally.plans.lineage import staged, store
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+# So many tokens in a row are a leak, however small a part of the item they are.
+LONG_MATCH = 13
 
 # The Bloom filter in front of the join has 2^21 words, 16 MB, whatever the size of the benchmark.
 _FILTER_INDEX_BITS = 21
 # A seed that the benchmark has more often than this is boilerplate, such as a common instruction.
 _COMMON_SEED_COUNT = 16
 _TILE = pa.struct([(name, pa.int32()) for name in Tile._fields])
+_SEEDS = "item long, n_tokens long, width long, position long, seed long"
 _OVERLAPS = (
     "doc_id long, item_id long, coverage double, tiles array<struct<item_start: int, doc_start: int, length: int>>"
 )
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
-    """A row per document and item of whose tokens the tiles cover at least `min_coverage`.
+    """A row per document and item whose tiles cover `min_coverage` of the item, or include one of `long_match` tokens.
 
     The columns are `doc_id`, `item_id`, `coverage` and `tiles`, which count tokens from 0. Tokens are runs of
     letters and digits, in lower case. Null texts and those with fewer than `min_match` tokens match nothing. Items
@@ -47,13 +54,16 @@ def benchmark_overlaps(
     texts = identified_texts(docs)
     items = benchmark.groupBy("text").agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     items = store(items.withColumn("item", F.xxhash64("text")))
-    seeds = items.mapInArrow(partial(_item_seeds, min_match), "item long, n_tokens long, position long, seed long")
+    long_match = max(long_match, min_match)
+    widths = {min_match, long_match}
+    seeds = items.mapInArrow(partial(_item_seeds, widths), _SEEDS)
     with staged(seeds) as seeds:
-        hits = texts.mapInArrow(partial(_document_seeds, min_match, _bloom_filter(seeds)), "doc_id long, seed long")
-        pairs = store(_promising_pairs(hits, seeds, min_match, min_coverage))
+        hits = texts.mapInArrow(partial(_document_seeds, widths, _bloom_filter(seeds)), "doc_id long, seed long")
+        pairs = store(_promising_pairs(hits, seeds, min_match, min_coverage, long_match))
     item_texts = broadcast_if_small(items.withColumnRenamed("text", "item_text"))
     with_texts = texts.join(broadcast_if_few(pairs), "doc_id").join(item_texts, "item")
-    return with_texts.mapInArrow(partial(_tile, min_match), _OVERLAPS).where(F.col("coverage") >= min_coverage)
+    is_leak = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_match)
+    return with_texts.mapInArrow(partial(_tile, min_match), _OVERLAPS).where(is_leak)
 
 
 def flag_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -75,11 +85,13 @@ def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
 
 
-def _promising_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """The pairs in which shared seeds cover enough of the item. Tiles never cover more.
+def _promising_pairs(
+    hits: DataFrame, seeds: DataFrame, min_match: int, min_coverage: float, long_match: int
+) -> DataFrame:
+    """The pairs that share a long seed, or in which short ones cover enough of the item. Tiles never cover more.
 
     Boilerplate would pair every document that has it with every item that has it. Where it cannot reach the
-    threshold alone, it is therefore kept out of the join and taken to be shared.
+    threshold alone, its short seeds are therefore kept out of the join and taken to be shared.
     """
 
     def covered(position: Column) -> Column:
@@ -90,15 +102,19 @@ def _promising_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, min_cove
         return n_covered / F.col("n_tokens") >= min_coverage
 
     is_common = F.col("count") > _COMMON_SEED_COUNT
-    counted = seeds.join(for_skew_join(seeds.groupBy("seed").count()), "seed")
+    is_short, is_long = F.col("width") == min_match, F.col("width") == long_match
+    short = seeds.where(is_short)
+    counted = short.join(for_skew_join(short.groupBy("seed").count()), "seed")
     boilerplate = counted.groupBy("item").agg(covered(F.when(is_common, F.col("position"))).alias("n_common"))
     suffices = is_enough(F.col("n_common"))
     needed = counted.join(boilerplate, "item").where(suffices | ~is_common)
-    needed = store(needed.withColumn("n_granted", F.when(suffices, 0).otherwise(F.col("n_common"))))
+    needed = needed.select(*seeds.columns, F.when(suffices, 0).otherwise(F.col("n_common")).alias("n_granted"))
+    needed = store(needed.unionByName(seeds.where(~is_short).withColumn("n_granted", F.lit(0))))
 
-    shared = hits.join(broadcast_if_small(needed), "seed").groupBy("doc_id", "item", "n_tokens", "n_granted")
-    shared = shared.agg(covered(F.col("position")).alias("n_seeded"))
-    return shared.where(is_enough(F.col("n_seeded") + F.col("n_granted"))).select("doc_id", "item")
+    shared = hits.join(broadcast_if_small(needed), "seed").groupBy("doc_id", "item", "n_tokens")
+    n_covered = covered(F.when(is_short, F.col("position"))) + F.max("n_granted")
+    shared = shared.agg(n_covered.alias("n_covered"), F.bool_or(is_long).alias("has_long"))
+    return shared.where(is_enough(F.col("n_covered")) | F.col("has_long")).select("doc_id", "item")
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
@@ -114,25 +130,30 @@ def _tokens(texts: pa.Array) -> Hashes:
     return hash_tokens(spaced, ALPHANUMERIC)
 
 
-def _item_seeds(min_match: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_seeds(widths: set[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         tokens = _tokens(batch["text"])
-        seeds = hash_windows(tokens, min_match)
-        rows, positions = expand(seeds.counts)
-        columns = [batch["item"].take(rows), tokens.counts[rows], positions, seeds.values.view(np.int64)]
-        yield pa.record_batch(columns, names=["item", "n_tokens", "position", "seed"])
+        for width in widths:
+            seeds = hash_windows(tokens, width)
+            rows, positions = expand(seeds.counts)
+            of_item = batch["item"].take(rows), tokens.counts[rows]
+            columns = [*of_item, np.full(len(rows), width), positions, seeds.values.view(np.int64)]
+            yield pa.record_batch(columns, names=["item", "n_tokens", "width", "position", "seed"])
 
 
-def _document_seeds(min_match: int, bloom: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_seeds(widths: set[int], bloom: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     indexes, filled = bloom.value
     words = np.zeros(1 << _FILTER_INDEX_BITS, np.int64)
     words[indexes] = filled
     for batch in small_batches(batches):
-        windows = hash_windows(_tokens(batch["text"]), min_match)
-        seeds, found = windows.values.view(np.int64), words[(windows.values >> 64 - _FILTER_INDEX_BITS).view(np.int64)]
-        passed = np.flatnonzero(found >> (seeds & 63) & found >> (seeds >> 6 & 63) & 1)
-        hits = pa.table({"doc_id": batch["doc_id"].take(windows.rows[passed]), "seed": seeds[passed]})
-        yield from hits.group_by(hits.column_names, use_threads=False).aggregate([]).to_batches()
+        tokens = _tokens(batch["text"])
+        for width in widths:
+            windows = hash_windows(tokens, width)
+            seeds = windows.values.view(np.int64)
+            found = words[(windows.values >> 64 - _FILTER_INDEX_BITS).view(np.int64)]
+            passed = np.flatnonzero(found >> (seeds & 63) & found >> (seeds >> 6 & 63) & 1)
+            hits = pa.table({"doc_id": batch["doc_id"].take(windows.rows[passed]), "seed": seeds[passed]})
+            yield from hits.group_by(hits.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _tile(min_match: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds at least half of a benchmark item, in any order."""
+    """Per document, whether it holds at least half of a benchmark item, in any order, or 13 of its words in a row."""
     docs = read_corpus_table(spark, data_dir, "documents")
     overlaps = decontamination.benchmark_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return decontamination.flag_contamination(docs, overlaps)

@@ -53,15 +53,28 @@ def test_reordered_partial_and_disguised_leaks_are_caught_and_clean_documents_ar
         7: "too short",
         8: "",
         9: None,
+        10: " ".join([*words[:10], "filler", *words[10:20]]),
+        11: " ".join([*words[:10], "filler", *words[10:19]] * 3),
         None: item,
     }
     docs = documents_of(spark, [*texts.items(), (4, texts[4])])
     benchmark = benchmark_of(spark, [(12, item), (11, item), (11, item), (13, "too short"), (14, None), (None, "")])
     overlaps = store(benchmark_overlaps(docs, benchmark))
-    assert rows(overlaps, "doc_id", "item_id", "coverage") == [(1, 11, 1), (2, 11, 1), (3, 11, 1), *[(4, 11, 0.5)] * 2]
+    expected = [(1, 11, 1), (2, 11, 1), (3, 11, 1), *[(4, 11, 0.5)] * 2, (5, 11, 0.475), (10, 11, 0.5)]
+    assert rows(overlaps, "doc_id", "item_id", "coverage") == expected
     assert rows(overlaps.where("doc_id = 1"), "tiles") == [([(0, 60_000, 40)],)]
-    assert rows(drop_contaminated(docs, overlaps), "doc_id") == [(None,), (5,), (6,), (7,), (8,), (9,)]
-    assert rows(flag_contamination(docs, overlaps), "contaminated", "n_items") == [(False, 0)] * 6 + [(True, 1)] * 5
+    assert rows(drop_contaminated(docs, overlaps), "doc_id") == [(None,), (6,), (7,), (8,), (9,), (11,)]
+    assert rows(flag_contamination(docs, overlaps), "contaminated", "n_items") == [(False, 0)] * 6 + [(True, 1)] * 7
+
+
+def test_a_long_passage_is_a_leak_however_little_of_the_item_it_covers(spark):
+    words, instruction = prose(1, 59).split(), prose(2, 10)
+    items = [" ".join(words), *(f"{instruction} {prose(10 + number, 40)}" for number in range(20))]
+    passages = [" ".join(words[20 : 20 + length]) for length in (29, 13, 12)]
+    passages += [f"{instruction} {prose(10, length)}" for length in (3, 2)]
+    docs = documents_of(spark, enumerate(f"{prose(3, 30)} {passage} {prose(4, 30)}" for passage in passages))
+    overlaps = benchmark_overlaps(docs, benchmark_of(spark, enumerate(items)))
+    assert rows(overlaps, "doc_id", "item_id", "coverage") == [(0, 0, 29 / 59), (1, 0, 13 / 59), (3, 1, 13 / 50)]
 
 
 def test_an_instruction_that_all_items_share_counts_but_does_not_suffice(spark):
