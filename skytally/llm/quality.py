@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import matrix_rows, small_batches
 from skytally.llm.network import Network, fit_network
-from skytally.llm.random_indexing import N_FEATURES, learn_word_vectors, pool
+from skytally.llm.random_indexing import N_FEATURES, SLOT_BITS, learn_word_vectors, pool
 from skytally.plans.partitions import spread_if_small
 
 MAX_TRAINING_ROWS = 20_000
@@ -21,7 +21,7 @@ MIN_SCORE = 0.7
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors, of a fixed 8 MB, and the network that was trained on their pools."""
+    """Word vectors, of 8 MB by default, and the network that was trained on their pools."""
 
     vectors: Broadcast
     network: Network
@@ -42,16 +42,21 @@ def is_held_out() -> Column:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = 0,
+    slot_bits: int = SLOT_BITS,
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from at most `max_training_rows` labelled ones.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. The id only finds a label's text and draws the
     sample; a score depends on nothing but the text. Other labels, null ids and labels without a document are
     ignored, and an id with both labels is bad. Without both kinds of example, all texts get the same score.
+    Words share `2 ** slot_bits` vectors; each further bit halves the sharing and doubles the memory.
     """
     texts = spread_if_small(docs.select("doc_id", "text"), ["doc_id"])
-    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(texts))
+    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(texts, slot_bits))
 
     label = F.min("quality").cast("int").alias("label")
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)

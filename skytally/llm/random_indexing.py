@@ -1,11 +1,13 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and documents as pools of them.
 
 Each token has a fixed, sparse, random index vector, and its word vector sums the index vectors of its neighbours
-over the whole corpus. Tokens are hashed to a fixed number of slots, so the vectors do not grow with the corpus.
+over the whole corpus. Tokens are hashed to a chosen number of slots, so the vectors do not grow with the corpus, and
+tokens in the same slot share a vector.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ SLOT_BITS = 15
 DIMENSIONS = 64
 N_FEATURES = 3 * DIMENSIONS
 
-_N_SLOTS = 1 << SLOT_BITS
 _SIGNS = (1, -1, 1, -1)
 # The tasks' sums are added up in this many independent blocks of slots.
 _N_BLOCKS = 1024
@@ -28,20 +29,25 @@ _PRIOR_TOKENS = 16
 _TOKENS_AT_ONCE = 2048
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A vector per slot, from every `text`: the direction in which its contexts stand out, plus its index vector."""
-    schema = "block int, sums binary"
-    partial_sums = docs.select("text").mapInArrow(_sum_contexts, schema)
-    contexts = np.zeros((_N_BLOCKS, _N_SLOTS * DIMENSIONS // _N_BLOCKS), np.float32)
+def learn_word_vectors(docs: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
+    """A vector per slot, from every `text`: the direction in which its contexts stand out, plus its index vector.
+
+    There are `2 ** slot_bits` slots. Each takes 256 bytes in the result, and 512 in every running task.
+    """
+    if not 4 <= slot_bits <= 31:
+        raise ValueError(f"slot_bits must be from 4 to 31, not {slot_bits}")
+    n_slots, schema = 1 << slot_bits, "block int, sums binary"
+    partial_sums = docs.select("text").mapInArrow(partial(_sum_contexts, slot_bits), schema)
+    contexts = np.zeros((_N_BLOCKS, n_slots * DIMENSIONS // _N_BLOCKS), np.float32)
     for block, sums in partial_sums.repartition("block").mapInArrow(_add_blocks, schema).collect():
         contexts[block] = _unpack(sums)
-    contexts = _unit(contexts.reshape(_N_SLOTS, DIMENSIONS))
+    contexts = _unit(contexts.reshape(n_slots, DIMENSIONS))
     is_seen = contexts.any(axis=1)
     contexts[is_seen] -= contexts.sum(axis=0) / max(1, is_seen.sum())
 
     identities = np.zeros_like(contexts)
-    for sign, dimensions in zip(_SIGNS, _index_dimensions()):
-        identities[np.arange(_N_SLOTS), dimensions] += sign
+    for sign, dimensions in zip(_SIGNS, _index_dimensions(n_slots)):
+        identities[np.arange(n_slots), dimensions] += sign
     return _unit(contexts) + _unit(identities)
 
 
@@ -53,7 +59,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(texts), 3, DIMENSIONS), np.float32)
     counts = np.zeros(len(texts), np.float32)
     for rows in text_slices(texts):
-        slots = _slots(texts[rows])
+        slots = _slots(texts[rows], len(vectors).bit_length() - 1)
         counts[rows] = slots.counts
         for row, (plain, squares, products) in enumerate(sums[rows]):
             tokens = slots.of(row)
@@ -68,24 +74,24 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return sums.reshape(-1, N_FEATURES) / (counts + _PRIOR_TOKENS)[:, None]
 
 
-def _slots(texts: pa.Array) -> Hashes:
+def _slots(texts: pa.Array, slot_bits: int) -> Hashes:
     tokens = hash_tokens(texts, WORDS_AND_SYMBOLS)
-    return Hashes((tokens.values >> 64 - SLOT_BITS).astype(np.int32), tokens.offsets)
+    return Hashes((tokens.values >> 64 - slot_bits).astype(np.int32), tokens.offsets)
 
 
-def _index_dimensions() -> np.ndarray:
+def _index_dimensions(n_slots: int) -> np.ndarray:
     """For each of `_SIGNS`, the dimension in which each slot's index vector has it."""
-    hashes = mix(np.arange(1, len(_SIGNS) * _N_SLOTS + 1, dtype=np.uint64) * GOLDEN)
-    return (hashes % DIMENSIONS).astype(np.uint8).reshape(len(_SIGNS), _N_SLOTS)
+    hashes = mix(np.arange(1, len(_SIGNS) * n_slots + 1, dtype=np.uint64) * GOLDEN)
+    return (hashes % DIMENSIONS).astype(np.uint8).reshape(len(_SIGNS), n_slots)
 
 
-def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_contexts(slot_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Rotating the index vector of a following token tells it from a preceding one.
-    preceding = _index_dimensions()
+    preceding = _index_dimensions(1 << slot_bits)
     following = (preceding + 1) % DIMENSIONS
-    sums = np.zeros(_N_SLOTS * DIMENSIONS, np.int64)
+    sums = np.zeros(DIMENSIONS << slot_bits, np.int64)
     for batch in small_batches(batches):
-        slots = _slots(batch["text"])
+        slots = _slots(batch["text"], slot_bits)
         are_neighbours = np.diff(slots.rows) == 0
         left, right = (side[are_neighbours].astype(np.int64) for side in (slots.values[:-1], slots.values[1:]))
         for sign, before, after in zip(_SIGNS, preceding, following):

@@ -67,6 +67,19 @@ def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     assert cat @ dog > 0.3 * (cat @ cat) > cat @ count
 
 
+def test_more_slots_keep_more_words_apart(spark):
+    words = sorted(set(prose(1, 3000).split()))
+    docs, labels = documents_of(spark, [(1, " ".join(words))]), literal_table(spark, [(1, 1)], LABELS)
+
+    def n_merged(**options) -> int:
+        vectors = train_quality_model(docs, labels, **options).vectors.value
+        return len(words) - len(np.unique(pool(pa.array(words), vectors), axis=0))
+
+    assert 4 * n_merged(slot_bits=18) < n_merged()
+    with pytest.raises(ValueError, match="slot_bits"):
+        learn_word_vectors(docs, slot_bits=3)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(3000, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
