@@ -1,8 +1,13 @@
-"""Merge equal rows where they are read, for a shuffle that is dealt by fewer columns than tell the rows apart."""
+"""Merge copies where they are read, so that a hot key does not flood one task of the shuffle that follows.
 
-from collections.abc import Iterator
+Spark's own merging holds or sorts all that a task reads, which for nearly unique keys takes much memory and saves
+little. These hold a fixed number of rows at a time, so copies that lie far apart must be merged after the shuffle.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from skytally.schema import ddl
@@ -16,19 +21,35 @@ def combine_in_tasks(rows: DataFrame, count: str) -> DataFrame:
     This is the first half of `groupBy().count()`, which Spark always follows with a shuffle by all the columns.
     """
 
-    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
+    def merged(table: pa.Table) -> pa.Table:
         counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": count}).to_batches()
+        return counted.rename_columns({"count_all": count})
+
+    return _in_portions(rows, merged, ddl(dict(rows.dtypes) | {count: "bigint"}))
+
+
+def newest_in_tasks(rows: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
+    """Of a key's rows that a task meets close together, only the greatest in `order` stays. Nothing is shuffled."""
+    keys, newest_first = list(keys), [(column, "descending") for column in order]
+
+    def newest(table: pa.Table) -> pa.Table:
+        positions = pc.sort_indices(table, newest_first)
+        ranked = table.select(keys).take(positions).append_column("position", positions)
+        firsts = ranked.group_by(keys, use_threads=False).aggregate([("position", "first")])
+        return table.take(firsts["position_first"].sort())
+
+    return _in_portions(rows, newest, ddl(dict(rows.dtypes)))
+
 
+def _in_portions(rows: DataFrame, merge: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
             if (n_held := n_held + len(batch)) >= _ROWS_AT_ONCE:
-                yield from merged(held)
+                yield from merge(pa.Table.from_batches(held)).to_batches()
                 held, n_held = [], 0
         if held:
-            yield from merged(held)
+            yield from merge(pa.Table.from_batches(held)).to_batches()
 
-    return rows.mapInArrow(combine, ddl(dict(rows.dtypes) | {count: "bigint"}))
+    return rows.mapInArrow(combine, schema)

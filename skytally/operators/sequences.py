@@ -9,6 +9,8 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skytally.plans.partitions import spread_by
+
 
 def with_previous(
     rows: DataFrame, keys: Collection[str], order: str, columns: Iterable[str], reach: float, span: float
@@ -27,7 +29,7 @@ def with_any_previous(
     """Add `previous` however far back it lies. A block's first row finds it among the blocks' first and last rows."""
     previous = F.lag(F.struct(*columns))
     in_block = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(order)
-    linked = rows.withColumn("block", F.floor(F.col(order) / span))
+    linked = spread_by(rows.withColumn("block", F.floor(F.col(order) / span)), [*keys, "block"])
     linked = linked.withColumns({"previous": previous.over(in_block), "next": F.lead(order).over(in_block)})
 
     is_first = F.col("previous").isNull()

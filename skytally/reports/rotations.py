@@ -14,7 +14,9 @@ from skytally.functions.flights import (
     registration,
 )
 from skytally.functions.predicates import all_present
+from skytally.operators.combining import newest_in_tasks
 from skytally.operators.sequences import with_any_previous, with_previous
+from skytally.plans.partitions import spread_by
 from skytally.schema import ROUTE
 
 AIRCRAFT = ("Reporting_Airline", "Tail_Number")
@@ -128,6 +130,9 @@ def _timed_legs(flights: DataFrame) -> DataFrame:
 def _legs(flights: DataFrame) -> DataFrame:
     """Flown legs with a known aircraft and departure, and of several in one minute the newest: at most 1440 a day."""
     flown = flights.where(all_present(*AIRCRAFT, "FlightDate") & has_valid_departure_time() & ~is_cancelled())
-    return flown.groupBy(*AIRCRAFT, "FlightDate", "CRSDepTime").agg(
+    departure = [*AIRCRAFT, "FlightDate", "CRSDepTime"]
+    reports = newest_in_tasks(flown.select(*departure, *_LEG_COLUMNS, "record_id"), departure, ["record_id"])
+    by_day = spread_by(reports, [*AIRCRAFT, "FlightDate"])
+    return by_day.groupBy(departure).agg(
         *(F.max_by(column, "record_id").alias(column) for column in _LEG_COLUMNS), F.max("record_id").alias("record_id")
     )
