@@ -77,5 +77,6 @@ def _looking_back(
 
     # The hash leads the window's sort, which then settles most comparisons on a single number.
     in_order = Window.partitionBy(F.xxhash64(*keys, "block"), *keys, "block").orderBy(position)
-    valued = rows.withColumn("block", F.explode(blocks)).withColumn(name, value(in_order))
+    by_block = spread_by(rows.withColumn("block", F.explode(blocks)), [*keys, "block"])
+    valued = by_block.withColumn(name, value(in_order))
     return valued.where(F.col("block") == own_block).drop("block")

@@ -67,3 +67,7 @@ def test_the_newest_report_of_a_leg_wins_across_portions(spark, small_portions):
     inbound = [flight(ArrDelayMinutes=minutes) for minutes in range(7)]
     flights = flights_of(spark, *inbound, flight(OriginAirportID=2, CRSDepTime=1100)).coalesce(1)
     assert rows(rotations.turnarounds(flights)) == [(8, 7, 2, 60.0, 59.0, 5.0)]
+
+
+def test_rotation_breaks_are_found_in_steady_tasks(spark):
+    assert_steady_tasks(spark, rotations.rotation_breaks, 2)
