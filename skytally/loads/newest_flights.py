@@ -1,6 +1,6 @@
 """A table with the newest report of every flight, kept by upserting deliveries."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from skytally.functions.flights import storage_period
 from skytally.functions.predicates import all_present, is_one_of
 from skytally.months import FileMonth
 from skytally.operators.changes import newest_per_key
+from skytally.operators.combining import newest_in_tasks
 from skytally.plans.concurrency import run_together
-from skytally.plans.joins import broadcast_if_small
+from skytally.plans.joins import BROADCAST_LIMIT_ROWS
 from skytally.plans.lineage import staged
-from skytally.plans.partitions import partitions_in
+from skytally.plans.partitions import filter_partitions, partition_counts, partitions_in, spread_for_writing
 from skytally.schema import FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS, flight_columns
 from skytally.sinks.datasets import FolderDataset, Table
 from skytally.sources.raw_zone import RawZone
@@ -20,7 +21,7 @@ from skytally.sources.raw_zone import RawZone
 _REPORT = flight_columns([*FLIGHT_KEY, *REVISABLE_COLUMNS, *FILE_COLUMNS, "record_id"]) | {"reissued": "boolean"}
 
 # Partitioned by the week of FlightDate, which is part of the key: all reports of a flight meet in one partition.
-NEWEST_FLIGHTS = Table("newest_flights", _REPORT | {"period": "int"}, ("period",))
+NEWEST_FLIGHTS = Table("newest_flights", _REPORT | {"period": "int"}, ("period",), rebalance=False)
 UNKEYED_FLIGHTS = Table("unkeyed_flights", _REPORT | {"delivery": "string"}, ("delivery",))
 
 # A later file wins; within a file, its reissue; within an edition, the later line.
@@ -55,21 +56,29 @@ def upsert_month(dataset: FolderDataset, zone: RawZone, year: int, month: int, r
 def _upsert_keyed(dataset: FolderDataset, reports: DataFrame) -> None:
     dataset.finish_rewrites(NEWEST_FLIGHTS)
     if not dataset.partitions(NEWEST_FLIGHTS):
-        dataset.append(NEWEST_FLIGHTS, newest_per_key(reports, FLIGHT_KEY, _PRECEDENCE))
+        dataset.append(NEWEST_FLIGHTS, _newest_by_week(reports, _PRECEDENCE))
         return
     with staged(dataset.read_matching(NEWEST_FLIGHTS, reports, FLIGHT_KEY)) as rivals:
         both = rivals.withColumn("is_stored", F.lit(True)).unionByName(reports.withColumn("is_stored", F.lit(False)))
-        newest = newest_per_key(both, FLIGHT_KEY, [*_PRECEDENCE, "is_stored"])
+        newest = _newest_by_week(both, [*_PRECEDENCE, "is_stored"])
         with staged(newest.where("NOT is_stored").drop("is_stored")) as winners:
             revised_weeks = partitions_in(rivals.join(winners, list(FLIGHT_KEY), "left_semi"), ["period"])
             is_revised = is_one_of(["period"], revised_weeks)
             if revised_weeks:
-                _rewrite_weeks(dataset, dataset.read(NEWEST_FLIGHTS).where(is_revised), winners.where(is_revised))
+                _rewrite_weeks(dataset, winners.where(is_revised))
             dataset.append(NEWEST_FLIGHTS, winners.where(~is_revised))
 
 
-def _rewrite_weeks(dataset: FolderDataset, stored: DataFrame, winners: DataFrame) -> None:
-    """Only the winners are dealt out by week. The stored rows come by week, and are copied where they are read."""
-    with staged(winners.hint("rebalance", "period")) as winners:
-        kept = stored.join(broadcast_if_small(winners.select(*FLIGHT_KEY)), list(FLIGHT_KEY), "left_anti")
-        dataset.rewrite_partitions(replace(NEWEST_FLIGHTS, rebalance=False), kept.unionByName(winners))
+def _newest_by_week(reports: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Each flight's winning report. A task gets only a few weeks, so one shuffle serves to rank and to write."""
+    candidates = newest_in_tasks(reports, FLIGHT_KEY, precedence)
+    by_week = spread_for_writing(candidates, FLIGHT_KEY, ["period"], partition_counts(reports, ["period"]))
+    newest = newest_per_key(by_week, ["task", *FLIGHT_KEY], precedence)
+    return newest.drop("task").sortWithinPartitions("period", *FLIGHT_KEY)
+
+
+def _rewrite_weeks(dataset: FolderDataset, winners: DataFrame) -> None:
+    """Rewrite the weeks of the winners. In weeks with few of them, the stored rows are copied where they are read."""
+    stored = dataset.read(NEWEST_FLIGHTS)
+    kept = filter_partitions(stored, winners, ["period"], FLIGHT_KEY, "left_anti", BROADCAST_LIMIT_ROWS)
+    dataset.rewrite_partitions(NEWEST_FLIGHTS, kept.unionByName(winners))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.operators import combining
-from skytally.plans.partitions import tasks_for
+from skytally.plans.partitions import filter_partitions, partition_counts, spread_for_writing, tasks_for
 from skytally.reports import rotations
 from skytally.schema import FLIGHT_COLUMNS
 from skytally.sources.tables import literal_table
@@ -71,3 +72,53 @@ def test_the_newest_report_of_a_leg_wins_across_portions(spark, small_portions):
 
 def test_rotation_breaks_are_found_in_steady_tasks(spark):
     assert_steady_tasks(spark, rotations.rotation_breaks, 2)
+
+
+def test_a_first_load_is_shuffled_once_and_not_sorted_before(spark, dataset, monkeypatch, small_portions):
+    append, plans = dataset.append, []
+
+    def append_as_dealt(table, reports):
+        assert not table.rebalance
+        plans.append(plan_of(reports).split("\n(1) ")[1])
+        append(table, reports)
+
+    monkeypatch.setattr(dataset, "append", append_as_dealt)
+    reports = [flight(file=(2024, 2)), *[flight()] * 6, flight("2024-03-05")]
+    upsert_flights(dataset, flights_of(spark, *reports).coalesce(1), "history")
+    scan, *after_shuffles = plans[0].split(") Exchange")
+    assert len(after_shuffles) == 1 and ") Sort" not in scan
+    assert rows(dataset.read(NEWEST_FLIGHTS), "record_id") == [(1,), (8,)]
+
+
+@pytest.mark.parametrize(("limit", "joins"), [(0, {"SortMerge"}), (2, {"SortMerge", "Broadcast"}), (5, {"Broadcast"})])
+def test_only_partitions_with_many_keys_are_shuffled(spark, configure, limit, joins):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    weeks, delivered = [1] * 4 + [2] * 2 + [None] * 2 + [3], [0, 1, 2, 4, 6]
+    stored, delivery = (
+        literal_table(spark, [(weeks[key], key) for key in keys], {"week": "bigint", "key": "bigint"})
+        for keys in (range(len(weeks)), delivered)
+    )
+    for how, expected in {"left_semi": delivered, "left_anti": [3, 5, 7]}.items():
+        result = filter_partitions(stored, delivery, ["week"], ["key"], how, limit)
+        assert set(re.findall("(SortMerge|Broadcast)(?:Hash)?Join", plan_of(result))) == joins
+        assert rows(result, "key") == [(key,) for key in expected]
+
+
+def test_a_reissue_beyond_the_broadcast_limits_replaces_just_its_flights(spark, dataset, monkeypatch):
+    monkeypatch.setattr("skytally.loads.newest_flights.BROADCAST_LIMIT_ROWS", 2)
+    monkeypatch.setattr("skytally.sinks.datasets._BROADCAST_LIMIT_HASHES", 2)
+    first = [flight(date, Flight_Number_Reporting_Airline=n) for date in ("2024-01-10", "2023-11-10") for n in range(4)]
+    upsert_flights(dataset, flights_of(spark, *first), "first")
+    upsert_flights(dataset, flights_of(spark, *first[1:5]), "reissue", reissued=True)
+    stored = rows(dataset.read(NEWEST_FLIGHTS), "FlightDate", "Flight_Number_Reporting_Airline", "reissued")
+    assert [report[2] for report in stored] == [True, False, False, False, False, True, True, True]
+
+
+def test_a_large_partition_is_split_and_small_ones_stay_together(spark, monkeypatch):
+    monkeypatch.setattr("skytally.plans.partitions._ROWS_PER_TASK", 1000)
+    table = spark.range(20_000).selectExpr("id", "int(IF(id < 5000, id DIV 100, NULL)) AS week")
+    dealt = spread_for_writing(table, ["id"], ["week"], partition_counts(table, ["week"]))
+    files = dealt.groupBy(F.spark_partition_id().alias("writer"), "week").count().toPandas()
+    rows_by_writer = files.groupby("writer")["count"].sum()
+    assert rows_by_writer.sum() == 20_000 and rows_by_writer.max() < 1200
+    assert len(files) < 51 + len(rows_by_writer)
