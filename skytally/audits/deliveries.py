@@ -9,28 +9,34 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import file_month_start, file_number
 from skytally.functions.predicates import all_present, is_one_of
 from skytally.operators.changes import newest_per_key
-from skytally.plans.partitions import partitions_in
+from skytally.operators.combining import combine_in_tasks
+from skytally.plans.partitions import partitions_in, spread_by
 from skytally.schema import CORE_COLUMNS, FILE_COLUMNS, FLIGHT_KEY, REVISABLE_COLUMNS
 
 
 def repeated_reports(flights: DataFrame) -> DataFrame:
     """Flights reported more than once: in how many files and versions, and the arrival minutes counted too often.
 
-    This takes one scan and one shuffle, before which each task merges its copies of a flight. The key's hash leads
-    the sort behind the aggregation, which then settles nearly every comparison on a single number.
+    This takes one scan and one shuffle, before which each task merges its copies of a flight. Only flights that turn
+    out to be repeated have their files and versions collected. The key's hash leads the sort that finds them, which
+    then settles nearly every comparison on a single number.
     """
+    keyed = flights.where(all_present(*FLIGHT_KEY))
+    reports = keyed.select(*FLIGHT_KEY, *REVISABLE_COLUMNS, file_number().alias("file"), "record_id")
     minutes = F.coalesce("ArrDelayMinutes", F.lit(0.0))
     return (
-        flights.where(all_present(*FLIGHT_KEY))
-        .groupBy(F.xxhash64(*FLIGHT_KEY).alias("key_hash"), *FLIGHT_KEY)
+        spread_by(combine_in_tasks(reports, "n", greatest=["record_id"]), FLIGHT_KEY)
+        .withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+        .withColumn("is_repeated", F.sum("n").over(Window.partitionBy("key_hash", *FLIGHT_KEY)) > 1)
+        .where("is_repeated")
+        .groupBy("key_hash", *FLIGHT_KEY)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.size(F.collect_set(file_number())).cast("bigint").alias("n_files"),
+            F.sum("n").alias("n_rows"),
+            F.size(F.collect_set("file")).cast("bigint").alias("n_files"),
             F.size(F.collect_set(F.struct(*REVISABLE_COLUMNS))).cast("bigint").alias("n_versions"),
             F.max("record_id").alias("newest_record_id"),
-            (F.sum(minutes) - F.max_by(minutes, "record_id")).alias("surplus_mins_delay_arr"),
+            (F.sum(minutes * F.col("n")) - F.max_by(minutes, "record_id")).alias("surplus_mins_delay_arr"),
         )
-        .where("n_rows > 1")
         .drop("key_hash")
     )
 

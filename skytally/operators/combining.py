@@ -4,7 +4,7 @@ Spark's own merging holds or sorts all that a task reads, which for nearly uniqu
 little. These hold a fixed number of rows at a time, so copies that lie far apart must be merged after the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,15 +15,20 @@ from skytally.schema import ddl
 _ROWS_AT_ONCE = 500_000
 
 
-def combine_in_tasks(rows: DataFrame, count: str) -> DataFrame:
+def combine_in_tasks(rows: DataFrame, count: str, greatest: Collection[str] = ()) -> DataFrame:
     """Equal rows that a task meets close together become one, with their number in `count`. Nothing is shuffled.
 
     This is the first half of `groupBy().count()`, which Spark always follows with a shuffle by all the columns.
+    Columns in `greatest` do not tell rows apart: the merged row has their greatest value.
     """
+    columns = rows.columns
+    keys = [column for column in columns if column not in greatest]
+    aggregates = [([], "count_all"), *((column, "max") for column in greatest)]
+    names = {"count_all": count} | {f"{column}_max": column for column in greatest}
 
     def merged(table: pa.Table) -> pa.Table:
-        counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": count})
+        counted = table.group_by(keys, use_threads=False).aggregate(aggregates)
+        return counted.rename_columns(names).select([*columns, count])
 
     return _in_portions(rows, merged, ddl(dict(rows.dtypes) | {count: "bigint"}))
 

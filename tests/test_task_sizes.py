@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.audits.deliveries import repeated_reports
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.operators import combining
 from skytally.plans.partitions import filter_partitions, partition_counts, spread_for_writing, tasks_for
@@ -122,3 +123,14 @@ def test_a_large_partition_is_split_and_small_ones_stay_together(spark, monkeypa
     rows_by_writer = files.groupby("writer")["count"].sum()
     assert rows_by_writer.sum() == 20_000 and rows_by_writer.max() < 1200
     assert len(files) < 51 + len(rows_by_writer)
+
+
+def test_repeats_are_found_in_steady_tasks(spark):
+    assert_steady_tasks(spark, repeated_reports, 1)
+
+
+def test_repeats_are_counted_within_and_across_portions(spark, small_portions):
+    together = [flight("2024-01-11", Tail_Number=None)] * 3
+    apart = [*[flight()] * 4, flight(file=(2024, 2), ArrDelayMinutes=30), flight()]
+    flights = flights_of(spark, *together, *apart, flight("2024-01-12")).coalesce(1)
+    assert [row[4:] for row in rows(repeated_reports(flights))] == [(6, 2, 2, 9, 58.0), (3, 1, 1, 3, 14.0)]
