@@ -21,7 +21,7 @@ from skytally.streaming.target import FILE_STREAM_OPTIONS, StreamTarget
 
 ENRICHED_FLIGHTS = Table("enriched_flights", {"record_id": "bigint"} | ENRICHED_COLUMNS)
 RUNNING_AIRLINE_SERIES = Table(AIRLINE.table_name, series_columns(AIRLINE) | {"period": "int"}, ("period",))
-DISTINCT_REPORTS = Table("distinct_reports", CORE_COLUMNS | {"period": "int"}, ("period",))
+DISTINCT_REPORTS = Table("distinct_reports", CORE_COLUMNS | {"period": "int"}, ("period",), rebalance=False)
 SET_ASIDE_FLIGHTS = Table("set_aside_flights", FLIGHT_COLUMNS | {"reason": "string"})
 ORIGIN_TOTALS = Table(
     "origin_totals",
@@ -108,7 +108,7 @@ def follow_distinct_reports(flights: DataFrame, target: StreamTarget) -> list[St
 
     def append_unseen(reports: DataFrame, _batch_id: int) -> None:
         seen = dataset.read_matching(DISTINCT_REPORTS, reports, CORE_COLUMNS)
-        dataset.append(DISTINCT_REPORTS, unseen_rows(reports, seen))
+        dataset.append(DISTINCT_REPORTS, unseen_rows(reports, seen, DISTINCT_REPORTS.partition_by))
 
     stream = flights.select(*CORE_COLUMNS, storage_period("month").alias("period"))
     return [target.each_batch(DISTINCT_REPORTS.name, stream, append_unseen)]

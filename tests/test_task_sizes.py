@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skytally.audits.deliveries import repeated_reports
 from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.operators import combining
+from skytally.operators.changes import unseen_rows
 from skytally.plans.partitions import filter_partitions, partition_counts, spread_for_writing, tasks_for
 from skytally.reports import rotations
 from skytally.schema import FLIGHT_COLUMNS
@@ -37,7 +38,7 @@ def assert_steady_tasks(spark, job, n_shuffles: int) -> None:
     for count in (1 << 28, 10 << 28):
         steps = plan_of(job(many_flights(spark, count))).split("\n(1) ")[1]
         assert not re.search(r"\) (\w*Aggregate|Sort)", steps.split(") Exchange")[0])
-        tasks.append([int(number) for number in re.findall(r"partitioning\(.*, (\d+)\), [A-Z]", steps)[:n_shuffles]])
+        tasks.append([int(number) for number in re.findall(r"partition\w+\(.*, (\d+)\), [A-Z]", steps)[:n_shuffles]])
     assert len(tasks[0]) == n_shuffles
     assert tasks[1] == [10 * number for number in tasks[0]]
 
@@ -134,3 +135,18 @@ def test_repeats_are_counted_within_and_across_portions(spark, small_portions):
     apart = [*[flight()] * 4, flight(file=(2024, 2), ArrDelayMinutes=30), flight()]
     flights = flights_of(spark, *together, *apart, flight("2024-01-12")).coalesce(1)
     assert [row[4:] for row in rows(repeated_reports(flights))] == [(6, 2, 2, 9, 58.0), (3, 1, 1, 3, 14.0)]
+
+
+def test_unseen_reports_are_found_in_steady_tasks(spark):
+    def unseen(flights):
+        reports, seen = (table.withColumn("period", F.lit(20240101)) for table in (flights, many_flights(spark, 10)))
+        return unseen_rows(reports, seen, ["period"])
+
+    assert_steady_tasks(spark, unseen, 1)
+
+
+def test_an_unseen_row_is_passed_on_once_across_portions(spark, small_portions):
+    columns = {"tail": "string", "minutes": "double"}
+    batch = literal_table(spark, [("a", 1.0), ("a", 1.0), (None, None), ("", None), ("A", None)] * 3, columns)
+    seen = literal_table(spark, [("A", None), ("b", 2.0)], columns)
+    assert rows(unseen_rows(batch.coalesce(1), seen, ["minutes"])) == [(None, None), ("", None), ("a", 1.0)]
