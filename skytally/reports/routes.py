@@ -12,10 +12,12 @@ from skytally.functions.flights import (
     month_start,
 )
 from skytally.functions.predicates import all_present
+from skytally.operators.combining import combine_in_tasks
 from skytally.operators.percentiles import exact_percentiles
 from skytally.operators.sequences import with_run_length, with_wait
 from skytally.plans.joins import broadcast_if_few, broadcast_if_small
 from skytally.plans.lineage import checkpoint
+from skytally.plans.partitions import spread_by
 from skytally.schema import DEST, ORIGIN, ROUTE
 from skytally.series.enrich import with_names
 from skytally.series.totals import arr_delay_per_flight, flight_measures, summed_measures
@@ -80,10 +82,17 @@ def rebooking_waits(flights: DataFrame, max_wait_minutes: int = MINUTES_PER_DAY)
     A fallback is the airline's next flight on the same route, by the schedule, that was neither cancelled nor
     diverted. Cancellations add no minutes to the delay series, although they cost passengers the most.
     """
+    departures = flights.where(all_present(*AIRLINE_ROUTE, "FlightDate") & has_valid_departure_time()).select(
+        *AIRLINE_ROUTE,
+        month_start(),
+        due_out().alias("due_out"),
+        is_cancelled().alias("cancelled"),
+        (~(is_cancelled() | is_diverted())).alias("completed"),
+    )
     minutes = (
-        flights.where(all_present(*AIRLINE_ROUTE, "FlightDate") & has_valid_departure_time())
-        .groupBy(*AIRLINE_ROUTE, month_start(), due_out().alias("due_out"))
-        .agg(F.count_if(is_cancelled()).alias("n"), F.bool_or(~(is_cancelled() | is_diverted())).alias("completed"))
+        spread_by(combine_in_tasks(departures, "n"), [*AIRLINE_ROUTE, "due_out"])
+        .groupBy(*AIRLINE_ROUTE, "month_start", "due_out")
+        .agg(F.sum(F.col("n") * F.col("cancelled").cast("int")).alias("n"), F.bool_or("completed").alias("completed"))
     )
     waits = with_wait(minutes, AIRLINE_ROUTE, "due_out", F.col("completed"), max_wait_minutes, _BLOCK_MINUTES)
     n_rebookable = F.sum(F.when(F.col("wait").isNotNull(), F.col("n")).otherwise(0))

@@ -11,7 +11,7 @@ from skytally.loads.newest_flights import NEWEST_FLIGHTS, upsert_flights
 from skytally.operators import combining
 from skytally.operators.changes import unseen_rows
 from skytally.plans.partitions import filter_partitions, partition_counts, spread_for_writing, tasks_for
-from skytally.reports import rotations
+from skytally.reports import rotations, routes
 from skytally.schema import FLIGHT_COLUMNS
 from skytally.sources.tables import literal_table
 from tests.building import flight, flights_of
@@ -150,3 +150,13 @@ def test_an_unseen_row_is_passed_on_once_across_portions(spark, small_portions):
     batch = literal_table(spark, [("a", 1.0), ("a", 1.0), (None, None), ("", None), ("A", None)] * 3, columns)
     seen = literal_table(spark, [("A", None), ("b", 2.0)], columns)
     assert rows(unseen_rows(batch.coalesce(1), seen, ["minutes"])) == [(None, None), ("", None), ("a", 1.0)]
+
+
+def test_rebooking_waits_are_found_in_steady_tasks(spark):
+    assert_steady_tasks(spark, routes.rebooking_waits, 2)
+
+
+def test_cancellations_of_one_minute_are_counted_across_portions(spark, small_portions):
+    later = [flight(CRSDepTime=930, Diverted=1), flight(CRSDepTime=1000), flight(CRSDepTime=1100, Cancelled=1)]
+    flights = flights_of(spark, *[flight(Cancelled=1)] * 5, flight(), *later).coalesce(1)
+    assert rows(routes.rebooking_waits(flights), "n_cancelled", "n_rebookable", "mean_wait_mins") == [(6, 5, 60.0)]
